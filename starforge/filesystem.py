@@ -12,13 +12,14 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any file system that the session can reach."""
+    """A folder on any file system that the session can reach; ``location`` is its full URI."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = str(location).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._hadoop_path(self.location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(str(location))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
+        self.location: str = self._path.toString()
 
     def has(self, name: str) -> bool:
         """Tell whether the folder holds an entry of this name."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
 
-from starforge.functions.text import PADDING
+from starforge.functions.text import PADDING_PATTERN
 
 # Spark's casts also accept forms such as 1d and 0x1p3, so the syntax is checked first.
 INTEGER = r"[+-]?[0-9]++"
@@ -28,12 +28,12 @@ def parse_decimal(text: Column | str, padding: str = " ") -> Column:
 
 def coerce_float(text: Column | str) -> Column:
     """Read a finite number inside any white space. A comma makes it unreadable."""
-    return parse_decimal(text, PADDING)
+    return parse_decimal(text, PADDING_PATTERN)
 
 
 def coerce_int(text: Column | str, integer_type: DataType | str = "long") -> Column:
     """Read a number without its commas and truncate it toward zero: ``1,234.9`` gives 1234."""
-    number = _matching(F.replace(text, F.lit(",")), DECIMAL, PADDING).cast("double")
+    number = _matching(F.replace(text, F.lit(",")), DECIMAL, PADDING_PATTERN).cast("double")
     # The cast refuses every value out of range but 2^63, which it would lower to fit.
     return F.nullif(number, F.lit(2.0**63)).try_cast(integer_type)
 
@@ -46,5 +46,5 @@ def coerce(text: Column | str, number_type: DataType) -> Column:
 
 
 def _matching(text: Column | str, syntax: str, padding: str) -> Column:
-    body = F.regexp_extract(text, rf"\A[{padding}]*+({syntax})[{padding}]*+\z", 1)
+    body = F.regexp_extract(text, rf"\A{padding}*+({syntax}){padding}*+\z", 1)
     return F.nullif(body, F.lit(""))

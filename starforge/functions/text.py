@@ -9,13 +9,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property.
-UNICODE_WHITE_SPACE = (
+WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 # Values are also padded with the four ASCII separator controls.
-PADDING = UNICODE_WHITE_SPACE + "\x1c\x1d\x1e\x1f"
+PADDING = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
+
+# The same two sets in a regular expression.
+WHITE_SPACE_PATTERN = r"\p{IsWhite_Space}"
+PADDING_PATTERN = rf"[{WHITE_SPACE_PATTERN}\x1c-\x1f]"
 
 _NAN_SPELLINGS = ["".join(letters) for letters in product("nN", "aA", "nN")]
 
@@ -28,12 +32,12 @@ def strip(text: Column | str) -> Column:
 def clean(text: Column | str) -> Column:
     """Strip a value, and give null when nothing is left or what is left spells ``nan``."""
     stripped = strip(text)
-    return F.when(~stripped.isin("", *_NAN_SPELLINGS), stripped)
+    return F.when((stripped != "") & ~stripped.isin(_NAN_SPELLINGS), stripped)
 
 
-def collapse_spaces(text: Column | str, white_space: str = PADDING) -> Column:
+def collapse_spaces(text: Column | str, white_space: str = PADDING_PATTERN) -> Column:
     """Turn every run of white space into one plain space."""
-    return F.regexp_replace(text, f"[{white_space}]+", " ")
+    return F.regexp_replace(text, f"{white_space}+", " ")
 
 
 def drop_ends(text: Column | str, first: int = 0, last: int = 0) -> Column:
@@ -46,7 +50,7 @@ def fold_name(name: Column | str) -> Column:
     # Spark has no function for Unicode normalization.
     decompose = F.pandas_udf(lambda names: names.str.normalize("NFD"), "string")
     unaccented = F.regexp_replace(decompose(name), r"\p{Mn}+", "")
-    return F.trim(collapse_spaces(F.lower(unaccented), UNICODE_WHITE_SPACE))
+    return F.trim(collapse_spaces(F.lower(unaccented), WHITE_SPACE_PATTERN))
 
 
 def all_that_hold(conditions: Mapping[str, Column]) -> Column:

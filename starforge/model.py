@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -64,6 +64,11 @@ class Link:
         return f"{self.name}_id"
 
 
+def dimensions_of(links: Iterable[Link]) -> list[Dimension]:
+    """List each dimension that the links lead to once."""
+    return list(dict.fromkeys(link.dimension for link in links))
+
+
 @dataclass(frozen=True)
 class StarSpec:
     """A fact table and its links to dimensions."""
@@ -74,7 +79,7 @@ class StarSpec:
     @property
     def dimensions(self) -> list[Dimension]:
         """Each linked dimension once."""
-        return list(dict.fromkeys(link.dimension for link in self.links))
+        return dimensions_of(self.links)
 
     @property
     def tables(self) -> list[Table]:

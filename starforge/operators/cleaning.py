@@ -34,7 +34,9 @@ def split_to_columns(
     )
 
 
-def strip_ends(frame: DataFrame, columns: Iterable[str], first: int = 0, last: int = 0) -> DataFrame:
+def strip_ends(
+    frame: DataFrame, columns: Iterable[str], first: int = 0, last: int = 0
+) -> DataFrame:
     """Remove the ``first`` and ``last`` characters of each value, whatever they are."""
     return frame.withColumns({name: drop_ends(name, first, last) for name in columns})
 

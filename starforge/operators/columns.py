@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 def select_by_position(frame: DataFrame, start: int, stop: int | None = None) -> DataFrame:
     """Keep the columns from ``start`` up to ``stop``, counted as in a Python slice."""
-    return frame.select(*["`" + name.replace("`", "``") + "`" for name in frame.columns[start:stop]])
+    names = frame.columns[start:stop]
+    return frame.select(*["`" + name.replace("`", "``") + "`" for name in names])
 
 
 def normalize_headers(frame: DataFrame) -> DataFrame:

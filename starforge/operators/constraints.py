@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.measures import total
+from starforge.model import Table
 from starforge.operators.columns import stacked, union_all
-from starforge.operators.dimensions import stored_members
+from starforge.operators.dimensions import dangling_keys
 from starforge.operators.joins import lookup
 from starforge.operators.star import Star
+from starforge.scratch import materialize
 
 NOT_NULL, UNIQUE, FOREIGN_KEY = "not_null", "unique", "foreign_key"
-_CELL = ["table_name", "column_name", "value"]
+_FINDING = ["table_name", "column_name", "rule", "value", "n_violations"]
 
 
 class Check(NamedTuple):
@@ -30,18 +32,11 @@ def offending_values(star: Star, checks: Sequence[Check]) -> DataFrame:
     """List each ``value``, as text, that breaks a check, with its ``n_violations``.
 
     A null counts each time, a repeated value once less than it occurs, and a key without a member
-    once per fact. All unique and not-null checks share one aggregate, and all foreign keys another.
+    once per fact.
     """
-    is_null = F.isnull("value")
-    found = [_dangling_keys(star)]
-    if in_one_table := [check for check in checks if check.rule != FOREIGN_KEY]:
-        found.append(
-            union_all(cells.drop("row") for cells in _cells(star, in_one_table))
-            .groupBy(*_CELL)
-            .agg(F.when(is_null, F.count("*")).otherwise(F.count("*") - 1).alias("n_violations"))
-            .where(F.col("n_violations") > 0)
-            .withColumn("rule", F.when(is_null, NOT_NULL).otherwise(UNIQUE))
-        )
+    found = [_without_member(star)]
+    for table, columns in _checked_columns(star, [c for c in checks if c.rule != FOREIGN_KEY]):
+        found += [_repeated_or_null(star[table], table, column) for column in columns]
     requested = F.concat_ws(" ", *Check._fields).isin([" ".join(check) for check in checks])
     return union_all(found).where(requested)
 
@@ -59,40 +54,37 @@ def violation_counts(values: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def offending_rows(star: Star, values: DataFrame, failed: Sequence[Check]) -> DataFrame:
     """List each ``row``, as JSON, that holds an offending value of one of the failed checks."""
-    if not failed:
-        return values.select(*Check._fields, "value", F.lit("").alias("row")).limit(0)
-    return union_all(
-        lookup(cells, values, _CELL, "inner").select(
-            *Check._fields, "value", F.to_json("row").alias("row")
-        )
-        for cells in _cells(star, failed)
-    )
-
-
-def _cells(star: Star, checks: Sequence[Check]) -> Iterator[DataFrame]:
-    """Give, table by table, the values of the checked columns beside their whole ``row``."""
+    cell = ["column_name", "value"]
+    found = [values.select(*Check._fields, "value", F.lit("").alias("row")).limit(0)]
+    for table, columns in _checked_columns(star, failed):
+        # Stored apart, a table's own findings are mostly small enough for Spark to broadcast.
+        own_values = materialize(values.where(F.col("table_name") == table.name))
+        cells = stacked(cell, [(column, F.col(column).cast("string")) for column in columns])
+        rows = star[table].select(F.struct("*").alias("row"), cells)
+        hits = lookup(rows, own_values, cell, "inner")
+        found.append(hits.select(*Check._fields, "value", F.to_json("row").alias("row")))
+    return union_all(found)
+
+
+def _checked_columns(star: Star, checks: Sequence[Check]) -> Iterator[tuple[Table, list[str]]]:
     for table in star.spec.tables:
-        columns = sorted({check.column_name for check in checks if check.table_name == table.name})
-        if columns:
-            values = [(table.name, column, F.col(column).cast("string")) for column in columns]
-            yield star[table].select(F.struct("*").alias("row"), stacked(_CELL, values))
+        if columns := {check.column_name for check in checks if check.table_name == table.name}:
+            yield table, sorted(columns)
 
 
-def _dangling_keys(star: Star) -> DataFrame:
-    uses = [(link.key, link.dimension.name, F.col(link.key)) for link in star.spec.links]
-    members = stored_members(star, star.spec.dimensions).withColumn("is_stored", F.lit(True))
+def _repeated_or_null(rows: DataFrame, table: Table, column: str) -> DataFrame:
+    rule = F.when(F.isnull(column), NOT_NULL).otherwise(UNIQUE)
+    n_violations = F.col("count") - F.isnotnull(column).cast("int")
     return (
-        star.facts.select(stacked(["column_name", "table_name", "member_id"], uses))
-        .where(F.isnotnull("member_id"))
-        .groupBy("column_name", "table_name", "member_id")
-        .agg(F.count("*").alias("n_violations"))
-        .join(members, ["table_name", "member_id"], "left")
-        .where(F.isnull("is_stored"))
-        .select(
-            F.lit(star.spec.fact.name).alias("table_name"),
-            "column_name",
-            F.col("member_id").cast("string").alias("value"),
-            "n_violations",
-            F.lit(FOREIGN_KEY).alias("rule"),
-        )
+        rows.groupBy(column)
+        .count()
+        .where(n_violations > 0)
+        .select(F.lit(table.name), F.lit(column), rule, F.col(column).cast("string"), n_violations)
+        .toDF(*_FINDING)
     )
+
+
+def _without_member(star: Star) -> DataFrame:
+    table, value = F.lit(star.spec.fact.name), F.col("member_id").cast("string")
+    keys = dangling_keys(star).select(table, "column_name", F.lit(FOREIGN_KEY), value, "n_facts")
+    return keys.toDF(*_FINDING)

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from starforge.model import Dimension, Link
 from starforge.operators.columns import stacked, union_all
-from starforge.operators.joins import lookup
+from starforge.operators.joins import lookup, with_count
 from starforge.operators.ordering import number_rows
 from starforge.operators.star import Star
-from starforge.scratch import materialize
+from starforge.scratch import materialize_measured
 
 MEMBER = ["table_name", "member_name"]
+_MEMBER_KEY = ["table_name", "member_id"]
 
 
 @dataclass(frozen=True)
@@ -62,22 +63,40 @@ def stored_members(star: Star, dimensions: Iterable[Dimension]) -> DataFrame:
     )
 
 
-def member_usage(facts: DataFrame, links: Iterable[Link]) -> DataFrame:
-    """Count as ``n_references`` how often facts use each key; every role counts."""
-    uses = [(link.dimension.name, F.col(link.key)) for link in links]
+def held_keys(links: Iterable[Link]) -> Column:
+    """Make a generator of a fact's ``column_name``, ``table_name`` and ``member_id`` per link."""
+    keys = [(link.key, link.dimension.name, F.col(link.key)) for link in links]
+    return stacked(["column_name", *_MEMBER_KEY], keys)
+
+
+def members_with_usage(star: Star, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Add to :func:`stored_members` the ``n_references`` that facts make to each, in any role."""
+    links = [link for link in star.spec.links if link.dimension in dimensions]
+    uses = star.facts.select(held_keys(links))
+    return with_count(stored_members(star, dimensions), uses, _MEMBER_KEY, "n_references")
+
+
+def dangling_keys(star: Star) -> DataFrame:
+    """List per ``column_name`` each ``member_id`` that has no dimension row, with ``n_facts``."""
+    members = stored_members(star, star.spec.dimensions).withColumn("is_stored", F.lit(True))
     return (
-        facts.select(stacked(["table_name", "member_id"], uses))
-        .where(F.col("member_id").isNotNull())
-        .groupBy("table_name", "member_id")
-        .agg(F.count("*").alias("n_references"))
+        star.facts.select(held_keys(star.spec.links))
+        .where(F.isnotnull("member_id"))
+        .groupBy("column_name", *_MEMBER_KEY)
+        .agg(F.count("*").alias("n_facts"))
+        .join(members, _MEMBER_KEY, "left")
+        .where(F.isnull("is_stored"))
+        .select("column_name", "member_id", "n_facts")
     )
 
 
-def key_map(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Give each wanted member that is stored one key: the highest, if it has several."""
+def key_map(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to each wanted member its ``member_id``: the highest stored, or null for a new member."""
+    # An inner join lets a small delivery be broadcast, so that large dimensions are only scanned.
+    found = stored.join(wanted, MEMBER)
     return (
-        stored.join(wanted, MEMBER, "left_semi")
-        .groupBy(*MEMBER)
+        found.unionByName(wanted, allowMissingColumns=True)
+        .groupBy(*wanted.columns)
         .agg(F.max("member_id").alias("member_id"))
     )
 
@@ -88,12 +107,16 @@ def assign_keys(wanted: DataFrame, stored: DataFrame, highest: Mapping[str, int]
     A stored member keeps its key. The others follow their dimension's key in ``highest`` without
     gaps, in order of first appearance.
     """
-    resolved = materialize(wanted.join(key_map(stored, wanted), MEMBER, "left"))
-    is_new = F.col("member_id").isNull()
-    n_delivered, n_new = dict.fromkeys(highest, 0), dict.fromkeys(highest, 0)
-    counts = resolved.groupBy("table_name").agg(F.count("*"), F.count_if(is_new))
-    for table, delivered, unseen in counts.collect():
-        n_delivered[table], n_new[table] = delivered, unseen
+    is_new = F.isnull("member_id")
+
+    def count_per_table(condition: Column) -> Column:
+        of_table = {table: condition & (F.col("table_name") == table) for table in highest}
+        return F.struct(*[F.count_if(test).alias(table) for table, test in of_table.items()])
+
+    resolved, counts = materialize_measured(
+        key_map(wanted, stored), all=count_per_table(F.lit(True)), new=count_per_table(is_new)
+    )
+    n_delivered, n_new = counts["all"].asDict(), counts["new"].asDict()
 
     # One numbering runs through all dimensions, and each one's stretch is moved onto its keys.
     shifts, numbered = [], 0

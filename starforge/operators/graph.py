@@ -6,12 +6,12 @@ part of one step, and a node with a large share of the edges is reduced in every
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.columns import stacked, union_all
 from starforge.operators.joins import lookup, repoint
-from starforge.scratch import materialize, materialize_measured, scratch_scope
+from starforge.scratch import materialize, materialize_counted, scratch_scope
 
 _ENDS = ["node", "neighbour"]
 
@@ -26,17 +26,18 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` on an edge its ``component``, named by its lowest node, and its ``size``.
 
-    In each step every node joins the first of itself and its neighbours, and the graph is replaced
-    by the smaller one between those groups. With a random order this takes a logarithmic number of
-    steps however long the chains are (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    In each step every node joins a nearby leader, and the graph is replaced by the much smaller one
+    between the leaders. Leaders come first in a random order, so even a long chain shrinks by a
+    constant factor per step (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via
+    Local Contractions", 2018).
     """
     with scratch_scope(edges.sparkSession) as keep:
-        remaining, n_edges = _store_simple(edges.toDF(*_ENDS))
+        remaining, n_edges = materialize_counted(_without_loops(edges.toDF(*_ENDS)))
         merges = []
         while n_edges or not merges:
-            merges.append(materialize(_choose_leaders(remaining, step=len(merges))))
-            remaining, n_edges = _store_simple(repoint(remaining, _ENDS, merges[-1]))
+            merges.append(_choose_leaders(remaining))
+            contracted = _without_loops(repoint(remaining, _ENDS, merges[-1]))
+            remaining, n_edges = materialize_counted(contracted.distinct())
 
         # Going from the last and smallest step to the first keeps most of these joins small.
         labels = merges.pop()
@@ -60,37 +61,32 @@ def distances_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
         frontier = sources.toDF("node").withColumn("via", F.lit(None).cast("long"))
         layers = []
         while True:
-            layer, found = materialize_measured(
-                frontier.withColumn("distance", F.lit(len(layers))), nodes=F.count("*")
-            )
+            distance = F.lit(len(layers))
+            layer, n_nodes = materialize_counted(frontier.withColumn("distance", distance))
             layers.append(layer)
-            if not found["nodes"]:
+            if not n_nodes:
                 return keep(union_all(layers))
             # A neighbour of this layer that was reached before lies in it or in the one before.
-            reached = union_all(layers[-2:])
+            reached = union_all(layers[-2:]).select("node", "distance")
             frontier = (
                 steps.join(layer, "node", "left_semi")
                 .groupBy("neighbour")
                 .agg(F.min("node"))
                 .toDF("node", "via")
-                .join(reached, "node", "left_anti")
+                .join(reached, "node", "left")
+                .where(F.isnull("distance"))
             )
 
 
-def _store_simple(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Store the edges without loops and repeats, and count them."""
+def _without_loops(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("node") != F.col("neighbour"))
-    simple = proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
-    stored, figures = materialize_measured(simple, edges=F.count("*"))
-    return stored, figures["edges"]
-
+    return proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
 
-def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        # The plain order folds a star around its lowest node at once; the random one cuts chains.
-        return F.xxhash64(node, F.lit(step)) if step % 2 else F.col(node)
 
-    first_neighbour = F.min_by("neighbour", rank("neighbour")).alias("neighbour")
-    leader = F.when(rank("neighbour") < rank("node"), F.col("neighbour")).otherwise(F.col("node"))
-    nodes = both_directions(edges).groupBy("node").agg(first_neighbour)
-    return nodes.select("node", leader.alias("leader"))
+def _choose_leaders(edges: DataFrame) -> DataFrame:
+    """Map each node to the earlier of its first neighbour and that neighbour's first neighbour."""
+    first = F.min_by("neighbour", F.xxhash64("neighbour")).alias("near")
+    hops = materialize(both_directions(edges).groupBy("node").agg(first))
+    two_hops = repoint(hops.withColumn("far", F.col("near")), ["far"], hops)
+    leader = F.when(F.xxhash64("far") < F.xxhash64("near"), F.col("far")).otherwise(F.col("near"))
+    return materialize(two_hops.select("node", leader.alias("leader")))

@@ -33,7 +33,7 @@ def repoint(rows: DataFrame, columns: Sequence[str], moves: DataFrame) -> DataFr
     return rows
 
 
-def with_count(members: DataFrame, rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Add to each member the number of ``rows`` that hold its ``key``, which may be zero."""
-    counts = rows.groupBy(key).agg(F.count("*").alias(name))
-    return members.join(counts, key, "left").fillna(0, [name])
+def with_count(members: DataFrame, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add to each member the number of ``rows`` that hold its ``keys``, which may be zero."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias(name))
+    return members.join(counts, list(keys), "left").fillna(0, [name])

@@ -75,10 +75,10 @@ class OrderedGroups:
             carried[carry] = F.sum(carry).over(across.rowsBetween(Window.unboundedPreceding, -1))
             so_far = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0))
             results[name] = so_far + F.coalesce(carry, F.lit(0))
-        for values, outermost, shift in ((previous, F.max_by, F.lag), (following, F.min_by, F.lead)):
+        for values, at_edge, shift in ((previous, F.max_by, F.lag), (following, F.min_by, F.lead)):
             for name, value in (values or {}).items():
                 carry = f"_carried_{name}"
-                summaries.append(outermost(value, _OFFSET).alias(carry))
+                summaries.append(at_edge(value, _OFFSET).alias(carry))
                 carried[carry] = shift(carry).over(across)
                 results[name] = F.coalesce(shift(value).over(inside), carry)
 

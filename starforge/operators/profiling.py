@@ -50,7 +50,9 @@ def count_per_column(
     return frame.agg(stacked(["column_name", *tests], rows))
 
 
-def narrowest_types(frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def narrowest_types(
+    frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
     """Name the narrowest of bigint, double and string that fits each text column, per group."""
     values = frame.select(*keys, *columns).unpivot(list(keys), None, "column_name", "value")
     counts = values.groupBy(*keys, "column_name").agg(

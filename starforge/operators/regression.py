@@ -94,9 +94,9 @@ class EffectModel:
 
 def _level_effects(rows: DataFrame, categories: Sequence[str], mean: float) -> DataFrame:
     """Give each level's ``effect`` without each fold and, on one of its rows, ``overall``."""
-    levels = stacked(["category", "level"], [(name, F.col(name).cast("long")) for name in categories])
+    levels = [(name, F.col(name).cast("long")) for name in categories]
     sums = (
-        rows.select(levels, "fold", "label")
+        rows.select(stacked(["category", "level"], levels), "fold", "label")
         .groupBy("category", "level", "fold")
         .agg(F.count("*").alias("n"), F.sum(F.col("label") - mean).alias("excess"))
     )

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from starforge.model import Link, StarSpec, Table
 from starforge.operators.joins import lookup
 from starforge.operators.ranking import top_k
-from starforge.scratch import materialize_measured
+from starforge.scratch import materialize_counted
 
 # How many leading facts are tried for each place of a top list before all facts are joined.
-_CONTENDERS_PER_PLACE = 100
-_MAX_CONTENDERS = 100_000
+_CONTENDERS_PER_PLACE = 10
+_MAX_CONTENDERS = 10_000
 
 
 class Star:
@@ -84,7 +84,7 @@ class Star:
             leaders = self.facts.orderBy(*order).limit(contenders)
             for link in links:
                 leaders = self.role(link).join(F.broadcast(leaders), link.key)
-            best, found = materialize_measured(top_k(leaders, order, k), rows=F.count("*"))
-            if found["rows"] == k:
+            best, n_found = materialize_counted(top_k(leaders, order, k))
+            if n_found == k:
                 return best
         return top_k(self.join(self.facts, links), order, k)

@@ -51,7 +51,7 @@ def gate_feed(feed: DataFrame, store: TableStore) -> DataFrame:
         {name: F.col("measures")[name] for name in MEASURES}
     )
     quarantine = checked.where(~F.col("passed")).select(*feed.columns, "failed_rules")
-    broken = quarantine.select(*[F.col("failed_rules").contains(rule).alias(rule) for rule in RULES])
+    broken = quarantine.withColumns({rule: F.col("failed_rules").contains(rule) for rule in RULES})
     store.commit(
         replace={
             "accepted": accepted.select(*feed.columns),

@@ -4,7 +4,7 @@ WITH cells AS (
         WHEN column_name IN ('release_year_and_country', 'director', 'writer', 'star', 'country',
                              'company') THEN 'not mentioned'
     END) AS filled
-    -- The row of nulls, which has no row_id and is never counted, names the columns of an empty feed.
+    -- A row of nulls, which is never counted, names the columns even of an empty feed.
     FROM (SELECT * FROM movie_feed UNION ALL BY NAME SELECT NULL AS row_id)
     UNPIVOT INCLUDE NULLS (
         value FOR column_name IN (COLUMNS(* EXCLUDE (row_id, received_at, updated_at)))

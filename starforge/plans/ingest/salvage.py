@@ -1,14 +1,13 @@
 """Recovering CSV lines that have more fields than their header.
 
-Such a line has unquoted commas inside its title, date, country or company, or extra fields at its
-end. A comma inside text is followed by a space or, within a number, by three digits. That leaves a
-few ways to read the line, and the one under which the typed columns make most sense is chosen.
+Such a line has unquoted commas inside a value, as in ``June 1, 1994`` or ``Kite, Inc.``, or extra
+fields at its end. What may follow a comma inside each column leaves only a few ways to read the
+line, and the one under which the most values look right is chosen.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,36 +15,43 @@ from pyspark.sql import functions as F
 from starforge.functions.delimited import null_if_missing
 from starforge.functions.text import all_that_hold, clean
 from starforge.movies import CLEANED_LINES, STAND_INS, STANDARD_COLUMNS
+from starforge.operators.columns import with_column_once
 from starforge.operators.csv_lines import split_lines
-from starforge.operators.ranking import keep_first
 from starforge.sources.tables import read_table
 
-# The columns that may hold commas, each with the look of the text that follows such a comma.
-_CONTINUATIONS = {
-    "name": r"^( \S|[0-9]{3}(?![0-9.]))",
-    "released": r"^ +([0-9]{4}\b|[^()]*\))",
-    "country": r"^ \p{L}",
-    "company": r"^ \p{L}",
-}
 
-# What a cleaned value of these columns looks like, dirt such as $5 and 95 min included.
-_AMOUNT = r"^[-+$]*([0-9.][0-9.,]*([eE][-+]?[0-9]+)?|(?i)inf)$"
+class _Syntax(NamedTuple):
+    """How a column's whole value looks, and the text after each comma that it may hold."""
+
+    look: str = ""
+    after_comma: str = ""
+    max_commas: int | None = 0
+
+
 _WORDS = r"^(?![-+$]*[0-9.][-+0-9.,eE]*( \(.*)?$)"
-_LOOKS = {
-    "rating": _WORDS,
-    "genre": _WORDS,
-    "year": r"^[0-9]{4}(\.0)?$",
-    "released": r"[0-9]|^TBA$",
-    "score": r"^[-+]?[0-9]{0,2}([.,][0-9]*)?$",
+_WORD_FOLLOWS = r"^ \p{L}"
+_BRACKET_CLOSES = r"^ [^()]*\)"
+_PERSON = _Syntax(_WORDS, r"^ (?i)(Jr|Sr|II|III|IV)\b", 1)
+_AMOUNT = _Syntax(
+    r"^[-+$]*([1-9][0-9]{0,2}(,[0-9]{3})+|[0-9]*)(\.[0-9]*)?([eE][-+]?[0-9]+)?$", r"^[0-9]{3}\b", 6
+)
+_SYNTAX = {
+    "name": _Syntax("", r"^( \S|[0-9]{3}(?![0-9.]))", None),
+    "rating": _Syntax(_WORDS),
+    "genre": _Syntax(_WORDS, _WORD_FOLLOWS, 3),
+    "year": _Syntax(r"^[0-9]{4}(\.0)?$"),
+    "released": _Syntax("[0-9]|^TBA$", rf"^ +[0-9]{{4}}\b|{_BRACKET_CLOSES}", 2),
+    "release_year_and_country": _Syntax(r"^([0-9]{4}\b|not mentioned)", _BRACKET_CLOSES, 1),
+    "score": _Syntax(r"^[-+]?[0-9]{0,2}([.,][0-9]*)?$", r"^[0-9]\b", 1),
     "votes": _AMOUNT,
-    "director": _WORDS,
-    "writer": _WORDS,
-    "star": _WORDS,
-    "country": _WORDS,
+    "director": _PERSON,
+    "writer": _PERSON,
+    "star": _PERSON,
+    "country": _Syntax(_WORDS, _WORD_FOLLOWS, 1),
     "budget": _AMOUNT,
     "gross": _AMOUNT,
-    "company": _WORDS,
-    "runtime": r"^[-+]?[0-9]{1,3}(\.[0-9]*)?( min)?$",
+    "company": _Syntax(_WORDS, _WORD_FOLLOWS, 3),
+    "runtime": _Syntax(r"^[-+]?[0-9]{1,3}(\.[0-9]*)?( min)?$"),
 }
 
 # A misplaced comma shifts many columns, whereas one odd value is ordinary dirt.
@@ -55,27 +61,37 @@ _MAX_MISFITS = 1
 def salvage_lines(lines: DataFrame) -> DataFrame:
     """Give each over-wide line a ``status`` and, if it is ``recovered``, the standard columns.
 
-    The status is ``ambiguous`` when several readings are equally good and ``unreadable`` when none
+    The status is ``ambiguous`` when several readings are equally good, and ``unreadable`` when none
     fits or the file has no header. ``rejoined`` names the columns that got commas back, and
     ``surplus`` is the text left over at the end of the line.
     """
-    readings = _readings(split_lines(lines, STANDARD_COLUMNS, STAND_INS).where("shape = 'wide'"))
-    misfits = [F.when(~clean(name).rlike(look), 1).otherwise(0) for name, look in _LOOKS.items()]
-    scored = readings.withColumn("n_misfits", reduce(add, misfits))
-
-    merit = ["n_misfits", "n_surplus"]
-    tied = keep_first(scored, ["line_id", *merit], "rejoined", F.count("*").alias("n_equal"))
-    best = keep_first(tied, ["line_id"], F.struct(*merit)).withColumn(
-        "status",
-        F.when(F.isnull("n_surplus") | (F.col("n_misfits") > _MAX_MISFITS), "unreadable")
-        .when(F.col("n_equal") > 1, "ambiguous")
-        .otherwise("recovered"),
+    wide = split_lines(lines, list(_SYNTAX), STAND_INS).where(F.col("shape") == "wide")
+    ranked = with_column_once(wide, "readings", F.sort_array(_readings()))
+
+    best, second = F.get("readings", 0), F.get("readings", 1)
+    is_tied = (best.n_misfits == second.n_misfits) & (best.n_spare == second.n_spare)
+    status = F.when(best.isNull(), "unreadable").when(is_tied, "ambiguous").otherwise("recovered")
+    chosen = ranked.withColumn("cuts", F.when(status == "recovered", best.cuts))
+
+    def fields_between(start: Column, end: Column) -> Column:
+        return F.slice("fields", start + 1, end - start)
+
+    places = {name: F.col("position")[name] for name in STANDARD_COLUMNS}
+    parts = {
+        name: fields_between(F.get("cuts", place), F.get("cuts", place + 1))
+        for name, place in places.items()
+    }
+    rejoined = all_that_hold({name: F.array_size(part) > 1 for name, part in parts.items()})
+    surplus = fields_between(F.array_max("cuts"), F.array_size("fields"))
+    return chosen.select(
+        "line_id",
+        "file_id",
+        "line_no",
+        status.alias("status"),
+        F.when(F.isnotnull("cuts"), rejoined).alias("rejoined"),
+        F.array_join(surplus, ",").alias("surplus"),
+        *[null_if_missing(F.array_join(part, ",")).alias(name) for name, part in parts.items()],
     )
-    recovered = [
-        F.when(F.col("status") == "recovered", F.col(name)).alias(name)
-        for name in ("rejoined", "surplus", *STANDARD_COLUMNS)
-    ]
-    return best.select("line_id", "file_id", "line_no", "status", *recovered)
 
 
 def salvage_wide_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,62 +99,46 @@ def salvage_wide_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return salvage_lines(read_table(spark, data_dir, CLEANED_LINES))
 
 
-def _readings(wide: DataFrame) -> DataFrame:
-    """Give one row per line and way to share its spare commas out among the text columns."""
-    position = F.col("position")
-    elastic = [
-        F.struct(position[name].alias("at"), F.lit(look).alias("look"))
-        for name, look in _CONTINUATIONS.items()
-    ]
-    readings = wide.withColumns(
-        {
-            "elastic": F.array_sort(F.array(*elastic)),
-            "n_surplus": F.array_size("fields") - F.col("width"),
-        }
-    )
-    # From left to right, each elastic column takes in none or more of the fields that follow it.
-    turns = range(len(elastic))
-    for turn in turns:
-        readings = readings.withColumn(
-            f"taken_{turn}", F.explode(F.sequence(F.lit(0), _most_to_take(F.col("elastic")[turn])))
-        ).withColumn("n_surplus", F.col("n_surplus") - F.col(f"taken_{turn}"))
-
-    def taken_before(place: Column) -> Column:
-        return reduce(
-            add,
-            [
-                F.when(F.col("elastic")[turn]["at"] < place, F.col(f"taken_{turn}")).otherwise(0)
-                for turn in turns
-            ],
-        )
-
-    def rejoin(place: Column) -> Column:
-        n_fields = taken_before(place + 1) - taken_before(place) + 1
-        return F.slice("fields", place + taken_before(place) + 1, n_fields)
-
-    readings = readings.withColumn(
-        "parts", F.transform(F.sequence(F.lit(0), F.col("width") - 1), rejoin)
-    )
-    parts = {name: F.get("parts", position[name]) for name in STANDARD_COLUMNS}
-    surplus = F.slice("fields", F.array_size("fields") - F.col("n_surplus") + 1, "n_surplus")
-    return readings.select(
-        "line_id",
-        "file_id",
-        "line_no",
-        "n_surplus",
-        all_that_hold({name: F.array_size(parts[name]) > 1 for name in _CONTINUATIONS}).alias(
-            "rejoined"
-        ),
-        F.array_join(surplus, ",").alias("surplus"),
-        *[null_if_missing(F.array_join(part, ",")).alias(name) for name, part in parts.items()],
+def _readings() -> Column:
+    """List the plausible readings of a line, built up column by column from the left.
+
+    A reading has its number of odd values, its number of unused fields, and as ``cuts`` the number
+    of fields that lie before each column and before the unused ones.
+    """
+
+    def syntax_at(place: Column) -> Column:
+        def literal(syntax: _Syntax) -> Column:
+            return F.struct(*[F.lit(value).alias(name) for name, value in syntax._asdict().items()])
+
+        position = F.col("position")
+        known = [F.when(position[name] == place, literal(_SYNTAX[name])) for name in _SYNTAX]
+        return F.coalesce(*known, literal(_Syntax()))
+
+    header = F.transform(F.sequence(F.lit(0), F.col("width") - 1), syntax_at)
+    start = _reading(F.lit(0), F.array_size("fields") - F.col("width"), F.array(F.lit(0)))
+    return F.aggregate(
+        header,
+        F.array(start),
+        lambda so_far, syntax: F.flatten(F.transform(so_far, lambda one: _extensions(one, syntax))),
     )
 
 
-def _most_to_take(column: Column) -> Column:
-    """Count the spare fields right after an elastic column that look like its continuation."""
-    n_surplus = F.col("n_surplus")
-    taken_so_far = F.array_size("fields") - F.col("width") - n_surplus
-    following = F.slice("fields", column["at"] + taken_so_far + 2, n_surplus)
-    continues = F.transform(following, lambda field: F.regexp_like(field, column["look"]))
-    first_other = F.array_position(F.array_append(continues, False), False)
-    return F.coalesce(first_other - 1, F.lit(0)).cast("int")
+def _extensions(reading: Column, syntax: Column) -> Column:
+    """List the ways in which the next column can take one field and some of the spare ones."""
+    n_used = F.array_max(reading.cuts)
+    following = F.slice("fields", n_used + 2, F.least(reading.n_spare, syntax.max_commas))
+    continues = F.transform(following, lambda field: F.regexp_like(field, syntax.after_comma))
+    most_fields = F.array_position(F.array_append(continues, False), False).cast("int")
+
+    def taking(n_fields: Column) -> Column:
+        value = null_if_missing(F.array_join(F.slice("fields", n_used + 1, n_fields), ","))
+        misfit = F.when(~F.regexp_like(clean(value), syntax.look), 1).otherwise(0)
+        cuts = F.array_append(reading.cuts, n_used + n_fields)
+        return _reading(reading.n_misfits + misfit, reading.n_spare - n_fields + 1, cuts)
+
+    extended = F.transform(F.sequence(F.lit(1), most_fields), taking)
+    return F.filter(extended, lambda option: option.n_misfits <= _MAX_MISFITS)
+
+
+def _reading(n_misfits: Column, n_spare: Column, cuts: Column) -> Column:
+    return F.struct(n_misfits.alias("n_misfits"), n_spare.alias("n_spare"), cuts.alias("cuts"))

@@ -15,10 +15,9 @@ WITH matched AS (
     QUALIFY line_id = min(line_id) OVER (PARTITION BY file_id)
 )
 SELECT line_id, file_id, fields,
-       coalesce(
-           list_transform(given, lambda n: if(NOT list_contains(given, standard[n]), standard[n], n)),
-           []
-       ) AS names,
+       coalesce(list_transform(
+           given, lambda name: if(NOT list_contains(given, standard[name]), standard[name], name)
+       ), []) AS names,
        CASE WHEN line_no = 1 THEN 'header'
             WHEN line = '' THEN 'empty'
             WHEN fields IS NULL THEN 'broken'

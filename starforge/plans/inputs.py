@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.model import Dimension, Link, schema_of
+from starforge.model import Dimension, Link, Table, schema_of
 from starforge.movies import (
     DIM_DATE,
     FEED,
@@ -22,10 +21,11 @@ from starforge.movies import (
 from starforge.operators.cleaning import clean_columns, coerce_columns
 from starforge.operators.columns import conform_columns, normalize_headers, rename_guarded, stacked
 from starforge.operators.star import Star
-from starforge.sources.tables import read_table
+from starforge.sources.tables import DataFolder, read_table
+from starforge.warehouse import Warehouse
 
 # What the warehouse calls the standard columns, where it has another name for them.
-_WAREHOUSE_NAMES = {
+WAREHOUSE_NAMES = {
     "name": "movie_name",
     "genre": "genre_name",
     "rating": "rating_code",
@@ -37,7 +37,17 @@ _WAREHOUSE_NAMES = {
 
 def open_star(spark: SparkSession, data_dir: str) -> Star:
     """Open the movie star whose tables lie in ``data_dir``."""
-    return Star(MOVIE_STAR, partial(read_table, spark, data_dir))
+    return Star(MOVIE_STAR, DataFolder(spark, data_dir).read)
+
+
+def open_warehouse(
+    spark: SparkSession, data_dir: str, output: str | None, tables: Sequence[Table] | None = None
+) -> Warehouse:
+    """Open the warehouse that a job changes: at ``output``, a copy of the star in ``data_dir``.
+
+    If ``output`` already holds a star, the job continues with that one.
+    """
+    return Warehouse.copy_of(spark, MOVIE_STAR, data_dir, output, tables)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +68,7 @@ def standardize(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
 def movie_records(rows: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """Turn a flat table of movies into warehouse records: clean text and numeric measures."""
     columns = MOVIE_STAR.record_columns
-    named = standardize(rows, keep).withColumnsRenamed(_WAREHOUSE_NAMES).select(*keep, *columns)
+    named = standardize(rows, keep).withColumnsRenamed(WAREHOUSE_NAMES).select(*keep, *columns)
     text = [name for name in columns if name not in MEASURE_TYPES]
     return coerce_columns(clean_columns(named, text), MEASURE_TYPES)
 

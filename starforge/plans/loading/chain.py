@@ -16,7 +16,7 @@ from starforge.plans.loading.star import line_records
 from starforge.plans.reports.top_grossing import top_grossing
 from starforge.scratch import scratch_scope
 from starforge.sources.store import LoadId, TableStore
-from starforge.sources.tables import read_table, table_path
+from starforge.sources.tables import read_table
 from starforge.sources.text_files import read_lines
 from starforge.warehouse import Warehouse
 
@@ -85,5 +85,5 @@ def raw_to_top_grossing(
     spark: SparkSession, data_dir: str, output: str | None = None, flat: bool = False
 ) -> DataFrame:
     """Clean the raw lines, load a star from the CSV and report its ten highest-grossing movies."""
-    delivery = Delivery(spark, table_path(data_dir, RAW_LINES), output)
+    delivery = Delivery(spark, str(data_dir), output)
     return delivery.run(read_table(spark, data_dir, RAW_LINES), flat)

@@ -1,8 +1,6 @@
 WITH stored AS {{stored_members}},
 taken AS (
-    SELECT table_name, max(member_id) AS highest
-    FROM (SELECT * FROM stored UNION ALL BY NAME SELECT table_name, 0 AS member_id FROM {{star_tables}})
-    GROUP BY table_name
+    SELECT table_name, greatest(max(member_id), 0) AS highest FROM stored GROUP BY table_name
 ), unseen AS (
     SELECT table_name, member_name, min(row_id) AS first_row
     FROM {{feed_members}} ANTI JOIN stored USING (table_name, member_name)
@@ -11,7 +9,8 @@ taken AS (
     SELECT table_name, member_name, member_id AS stored_id, member_id FROM stored
     UNION ALL
     SELECT table_name, member_name, NULL,
-           highest + row_number() OVER (PARTITION BY table_name ORDER BY first_row, member_name)
-    FROM unseen JOIN taken USING (table_name)
+           coalesce(highest, 0)
+               + row_number() OVER (PARTITION BY table_name ORDER BY first_row, member_name)
+    FROM unseen LEFT JOIN taken USING (table_name)
 )
 SELECT * FROM loaded WHERE table_name <> 'dim_date'

@@ -8,6 +8,7 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions.text import fold_name
 from starforge.movies import (
     DATE,
     DIM_DATE,
@@ -18,9 +19,30 @@ from starforge.movies import (
     NAME_LINKS,
 )
 from starforge.operators.dimensions import distinct_members, key_map, lookup_keys, stored_members
-from starforge.plans.inputs import movie_records, open_star, read_feed
+from starforge.plans.inputs import movie_records, open_star, open_warehouse, read_feed
 from starforge.scratch import materialize
-from starforge.warehouse import Warehouse
+
+
+def new_member_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the names that the feed would add, each with a stored name it may be a variant of.
+
+    ``similar_id`` is the lowest key of the members that differ only in case, spacing or accents.
+    Correcting such a name before the load is far cheaper than merging members after it.
+    """
+    stored = stored_members(open_star(spark, data_dir), NAME_DIMENSIONS)
+    delivered = distinct_members(movie_records(read_feed(spark, data_dir)), NAME_LINKS, "row_id")
+    folded = fold_name("member_name").alias("folded")
+    similar = stored.groupBy("table_name", folded).agg(
+        F.min("member_id").alias("similar_id"),
+        F.min_by("member_name", "member_id").alias("similar_name"),
+    )
+    return (
+        key_map(delivered, stored)
+        .where(F.isnull("member_id"))
+        .select("table_name", "member_name", F.col("first_seen").alias("first_row_id"), folded)
+        .join(similar, ["table_name", "folded"], "left")
+        .drop("folded")
+    )
 
 
 def dimension_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,7 +50,7 @@ def dimension_upsert(spark: SparkSession, data_dir: str, output: str | None = No
 
     ``stored_id`` is a member's key before the load, and null for a new one.
     """
-    warehouse = Warehouse.copy_of(spark, MOVIE_STAR, data_dir, output, NAME_DIMENSIONS)
+    warehouse = open_warehouse(spark, data_dir, output, NAME_DIMENSIONS)
     before = stored_members(warehouse.star, NAME_DIMENSIONS)
     warehouse.add_members(movie_records(read_feed(spark, data_dir)), NAME_LINKS)
     # New keys lie above all stored ones, so one key per table tells old members from new.
@@ -48,7 +70,7 @@ def date_dimension_upsert(
 
     They are keyed in order of first appearance. A label that is no date still gets its row.
     """
-    warehouse = Warehouse.copy_of(spark, MOVIE_STAR, data_dir, output, [DIM_DATE])
+    warehouse = open_warehouse(spark, data_dir, output, [DIM_DATE])
     last_stored = warehouse.star[DIM_DATE].agg(F.max("date_id")).scalar()
     warehouse.add_members(movie_records(read_feed(spark, data_dir)), [DATE])
     is_new = F.coalesce(F.col("date_id") > last_stored, F.lit(True))
@@ -59,7 +81,7 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the feed into fact rows using only stored members, counting the lookups that miss."""
     records = movie_records(read_feed(spark, data_dir))
     stored = stored_members(open_star(spark, data_dir), MOVIE_STAR.dimensions)
-    keys = materialize(key_map(stored, distinct_members(records, LINKS, "row_id")))
+    keys = materialize(key_map(distinct_members(records, LINKS, "row_id"), stored))
     misses = [(F.isnotnull(link.value) & F.isnull(link.key)).cast("int") for link in LINKS]
     return lookup_keys(records, keys, LINKS).select(
         "row_id", *FACT_MOVIES.columns[1:], reduce(add, misses).alias("n_misses")

@@ -9,14 +9,13 @@ from starforge.functions.measures import null_if_nan
 from starforge.functions.text import all_that_hold
 from starforge.movies import LINKS, MEASURES, MOVIE_STAR, NATURAL_KEY
 from starforge.operators.ranking import keep_last
-from starforge.plans.inputs import movie_records, open_star, read_feed
+from starforge.plans.inputs import movie_records, open_star, open_warehouse, read_feed
 from starforge.scratch import materialize
-from starforge.warehouse import Warehouse
 
 
 def incremental_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append to a copy of the star only the feed's unknown movies, and return the new facts."""
-    warehouse = Warehouse.copy_of(spark, MOVIE_STAR, data_dir, output)
+    warehouse = open_warehouse(spark, data_dir, output)
     before = warehouse.store.version
     report = warehouse.append_new(movie_records(read_feed(spark, data_dir)), NATURAL_KEY)
     appended = warehouse.newest_facts(report.n_inserted).join(warehouse.changes(before), "movie_id")
@@ -25,7 +24,7 @@ def incremental_dedup(spark: SparkSession, data_dir: str, output: str | None = N
 
 def incremental_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed into a copy of the star, and return all facts as kept, updated or inserted."""
-    warehouse = Warehouse.copy_of(spark, MOVIE_STAR, data_dir, output)
+    warehouse = open_warehouse(spark, data_dir, output)
     before = warehouse.store.version
     warehouse.upsert(movie_records(read_feed(spark, data_dir)), NATURAL_KEY)
     star = warehouse.star

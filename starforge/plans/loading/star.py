@@ -7,12 +7,14 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.movies import FACT_MOVIES, LINKS, MEASURES, MEMBER_COLUMNS, MOVIE_STAR
+from starforge.movies import CLEANED_LINES, FACT_MOVIES, LINKS, MEASURES, MEMBER_COLUMNS, MOVIE_STAR
 from starforge.operators.columns import stacked
 from starforge.operators.dimensions import MEMBER, member_values, stored_members
-from starforge.plans.ingest.cleaned_files import read_cleaned_files, read_csv_folder
-from starforge.plans.inputs import movie_records, open_star, read_feed
+from starforge.plans.ingest.cleaned_files import standard_rows
+from starforge.plans.inputs import movie_records, open_star, open_warehouse, read_feed
 from starforge.sources.store import LoadId, TableStore
+from starforge.sources.tables import read_table
+from starforge.sources.text_files import read_lines
 from starforge.warehouse import LoadReport, Warehouse
 
 _log = logging.getLogger(__name__)
@@ -23,23 +25,28 @@ def line_records(rows: DataFrame) -> DataFrame:
     return movie_records(rows.withColumnRenamed("line_id", "row_id"))
 
 
+def load_lines(lines: DataFrame, warehouse: Warehouse, load: LoadId | None = None) -> LoadReport:
+    """Append the sound CSV lines to a warehouse, and log how many others were left out."""
+    if warehouse.store.has_committed(load):
+        return LoadReport()
+    dropped = Observation()
+    report = warehouse.append(line_records(standard_rows(lines, dropped)), load)
+    _log.info("Lines left out: %s", dropped.get)
+    return report
+
+
 def load_star_files(
     spark: SparkSession, folder: str, location: str, load: LoadId | None = None
 ) -> LoadReport:
     """Append a folder of CSV files to the star at ``location``, creating its tables if absent."""
     warehouse = Warehouse(TableStore(spark, location), MOVIE_STAR)
-    if warehouse.store.has_committed(load):
-        return LoadReport()
-    dropped = Observation()
-    report = warehouse.append(line_records(read_csv_folder(spark, folder, dropped)), load)
-    _log.info("Lines of %s left out: %s", folder, dropped.get)
-    return report
+    return load_lines(read_lines(spark, folder), warehouse, load)
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Migrate the delivered CSV lines into a new star, and return its facts with their members."""
     warehouse = Warehouse(TableStore(spark, output), MOVIE_STAR)
-    warehouse.append(line_records(read_cleaned_files(spark, data_dir)))
+    load_lines(read_table(spark, data_dir, CLEANED_LINES), warehouse)
     return warehouse.star.flatten().select(
         "movie_id", "movie_name", *MEMBER_COLUMNS, "date_id", "full_date", *MEASURES
     )
@@ -47,7 +54,7 @@ def build_star_schema(spark: SparkSession, data_dir: str, output: str | None = N
 
 def star_append_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the feed to a copy of the stored star, and return the new facts with their members."""
-    warehouse = Warehouse.copy_of(spark, MOVIE_STAR, data_dir, output)
+    warehouse = open_warehouse(spark, data_dir, output)
     report = warehouse.append(movie_records(read_feed(spark, data_dir)))
     appended = warehouse.star.flatten(warehouse.newest_facts(report.n_inserted))
     return appended.select("movie_id", "movie_name", *MEMBER_COLUMNS, "date_id", *MEASURES)
@@ -59,7 +66,7 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is written. A label that is stored under several keys counts as one member.
     """
     star = open_star(spark, data_dir)
-    rows = read_cleaned_files(spark, data_dir)
+    rows = standard_rows(read_table(spark, data_dir, CLEANED_LINES))
     delivered = line_records(rows).select(member_values(LINKS), F.lit(True).alias("in_input"))
     stored = stored_members(star, MOVIE_STAR.dimensions).select(*MEMBER, F.lit(False))
     members = (

@@ -15,7 +15,7 @@ from starforge.operators.constraints import (
     offending_values,
     violation_counts,
 )
-from starforge.operators.dimensions import member_usage, stored_members
+from starforge.operators.dimensions import members_with_usage
 from starforge.operators.star import Star
 from starforge.plans.inputs import open_star
 from starforge.scratch import materialize, scratch_scope
@@ -64,5 +64,5 @@ def quality_checks(
 def unused_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dimension rows that no fact refers to, as failed loads and merges leave them."""
     star = open_star(spark, data_dir)
-    members = stored_members(star, MOVIE_STAR.dimensions)
-    return members.join(member_usage(star.facts, LINKS), ["table_name", "member_id"], "left_anti")
+    members = members_with_usage(star, MOVIE_STAR.dimensions)
+    return members.where(F.col("n_references") == 0).drop("n_references")

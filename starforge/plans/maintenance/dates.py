@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import DATE_PARTS, without_bracketed_ending
 from starforge.functions.text import clean
-from starforge.movies import DIM_DATE
+from starforge.movies import DIM_DATE, FACT_MOVIES
 from starforge.operators.cleaning import with_calendar
 from starforge.operators.joins import repoint, with_count
 from starforge.operators.ranking import superseded
-from starforge.plans.inputs import open_star
+from starforge.plans.inputs import open_warehouse
 from starforge.scratch import materialize
-from starforge.sources.store import publish
 
 
 def date_key_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -22,19 +21,18 @@ def date_key_compaction(spark: SparkSession, data_dir: str, output: str | None =
     Both tables are published in one step, so no fact is ever without its date row. ``n_keys``
     counts the stored rows that a surviving row stands for.
     """
-    star = open_star(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, output)
+    star = warehouse.star
     labelled = star[DIM_DATE].where(F.isnotnull("release_label"))
     moves = materialize(superseded(labelled, "date_id", ["release_label"]))
-    store = publish(
-        spark,
-        output,
-        dim_date=star[DIM_DATE].join(moves, "date_id", "left_anti"),
-        fact_movies=repoint(star.facts, ["date_id"], moves),
-    )
-    dates = store.read("dim_date").select("date_id", "release_label", "full_date")
+    survivors = star[DIM_DATE].join(moves, "date_id", "left_anti")
+    warehouse.revise({DIM_DATE: survivors, FACT_MOVIES: repoint(star.facts, ["date_id"], moves)})
+
+    written = warehouse.star
+    dates = written[DIM_DATE].select("date_id", "release_label", "full_date")
     keys = dates.select("date_id").union(moves.select("survivor_id"))
-    dates = with_count(dates, keys, "date_id", "n_keys")
-    return with_count(dates, store.read("fact_movies"), "date_id", "n_facts")
+    dates = with_count(dates, keys, ["date_id"], "n_keys")
+    return with_count(dates, written.facts, ["date_id"], "n_facts")
 
 
 def date_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -43,12 +41,13 @@ def date_backfill(spark: SparkSession, data_dir: str, output: str | None = None)
     Publishes the whole dimension and returns its formerly undated rows, recovered or not, with the
     number of their facts. No year or day is guessed.
     """
-    star = open_star(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, output)
+    star = warehouse.star
     bare_label = clean(without_bracketed_ending("release_label", stray_quote=True))
     undated = star[DIM_DATE].where(F.isnull("full_date")).withColumn("bare_label", bare_label)
     retried = materialize(with_calendar(undated, "bare_label").drop("bare_label"))
     recovered = retried.where(F.isnotnull("full_date"))
     unchanged = star[DIM_DATE].join(recovered, "date_id", "left_anti")
-    publish(spark, output, dim_date=unchanged.unionByName(recovered))
+    warehouse.revise({DIM_DATE: unchanged.unionByName(recovered)})
     report = retried.select("date_id", "release_label", "full_date", *DATE_PARTS)
-    return with_count(report, star.facts, "date_id", "n_facts")
+    return with_count(report, star.facts, ["date_id"], "n_facts")

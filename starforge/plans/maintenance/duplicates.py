@@ -6,36 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.measures import null_if_nan
-from starforge.movies import DATE, DIM_PERSON, DIRECTOR, MEASURES, NATURAL_KEY, STAR
+from starforge.movies import DATE, DIM_PERSON, DIRECTOR, FACT_MOVIES, MEASURES, NATURAL_KEY, STAR
 from starforge.operators.columns import stacked
 from starforge.operators.graph import connected_components
 from starforge.operators.joins import lookup
 from starforge.operators.ranking import superseded
-from starforge.plans.inputs import open_star, real_members
+from starforge.plans.inputs import open_star, open_warehouse, real_members
 from starforge.scratch import materialize, scratch_scope
-from starforge.sources.store import publish
 
 
 def fact_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep only the latest fact of each movie, and return it with the number of its copies.
 
-    Publishes ``fact_movies`` and ``removed_facts``, which maps each removed id to its survivor.
+    The table ``removed_facts`` beside the compacted star maps each removed id to its survivor.
     """
-    star = open_star(spark, data_dir)
-    with scratch_scope(spark):
+    warehouse = open_warehouse(spark, data_dir, output)
+    star = warehouse.star
+    with scratch_scope(spark) as keep:
         named = star.join(star.facts, [DIRECTOR, DATE], "left").select("movie_id", *NATURAL_KEY)
-        removed = materialize(superseded(materialize(named), "movie_id", NATURAL_KEY))
-        kept = star.facts.join(removed, "movie_id", "left_anti")
-        store = publish(spark, output, fact_movies=kept, removed_facts=removed)
+        removed = keep(superseded(materialize(named), "movie_id", NATURAL_KEY))
+    kept = star.facts.join(removed, "movie_id", "left_anti")
+    warehouse.revise({FACT_MOVIES: kept}, logs={"removed_facts": removed})
 
-    copies = (
-        store.read("removed_facts")
-        .groupBy("survivor_id")
-        .agg(F.min("movie_id").alias("first_removed"), F.count("*").alias("n_removed"))
+    copies = removed.groupBy(F.col("survivor_id").alias("movie_id")).agg(
+        F.min("movie_id").alias("first_removed"), F.count("*").alias("n_removed")
     )
     return (
-        store.read("fact_movies")
-        .join(copies, F.col("movie_id") == F.col("survivor_id"), "left")
+        warehouse.star.facts.join(copies, "movie_id", "left")
         .withColumn("score", null_if_nan("score"))
         .select(
             "movie_id",

@@ -1,8 +1,8 @@
 WITH members AS (
     SELECT table_name, member_id, member_name, count(column_name) AS n_references,
-           trim(regexp_replace(lower(strip_accents(member_name)), '[\pZ\t-\r\x{85}]+', ' ', 'g'), ' ')
-               AS folded
+           {{folded(member_name)}} AS folded
     FROM {{stored_members}} LEFT JOIN {{fact_keys}} USING (table_name, member_id)
+    WHERE table_name <> 'dim_date'
     GROUP BY table_name, member_id, member_name
 )
 SELECT * EXCLUDE (folded),

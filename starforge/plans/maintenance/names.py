@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.text import drop_ends, fold_name
-from starforge.movies import DIM_COMPANY, DIM_PERSON, MOVIE_STAR, NAME_DIMENSIONS, NAME_LINKS
-from starforge.operators.dimensions import member_usage, stored_members
+from starforge.movies import DIM_COMPANY, DIM_PERSON, FACT_MOVIES, MOVIE_STAR, NAME_DIMENSIONS
+from starforge.operators.dimensions import members_with_usage
 from starforge.operators.joins import lookup, repoint, with_count
 from starforge.operators.similarity import pairs_within_one_edit
 from starforge.operators.star import Star
-from starforge.plans.inputs import open_star, real_members
+from starforge.plans.inputs import open_star, open_warehouse, real_members
 from starforge.scratch import materialize, scratch_scope
-from starforge.sources.store import publish
 
 
 def name_variants(star: Star) -> DataFrame:
@@ -22,12 +21,8 @@ def name_variants(star: Star) -> DataFrame:
     The survivor is the variant that facts refer to most often, and of those the lowest key.
     """
     with scratch_scope(star.facts.sparkSession) as keep:
-        members = materialize(
-            stored_members(star, NAME_DIMENSIONS)
-            .join(member_usage(star.facts, NAME_LINKS), ["table_name", "member_id"], "left")
-            .fillna(0, ["n_references"])
-            .withColumn("folded", fold_name("member_name"))
-        )
+        members = members_with_usage(star, NAME_DIMENSIONS)
+        members = materialize(members.withColumn("folded", fold_name("member_name")))
         merit = F.struct("n_references", F.bitwise_not("member_id"))
         groups = (
             members.groupBy("table_name", "folded")
@@ -42,17 +37,18 @@ def merge_name_variants(spark: SparkSession, data_dir: str, output: str | None =
 
     The five name dimensions and the repointed facts are published together.
     """
-    star = open_star(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, output)
+    star = warehouse.star
     variants = name_variants(star)
     merged = variants.where(F.col("member_id") != F.col("survivor_id"))
     facts, dimensions = star.facts, {}
-    for dimension in NAME_DIMENSIONS:
+    for dimension in reversed(NAME_DIMENSIONS):
         moves = merged.where(F.col("table_name") == dimension.name).select(
             F.col("member_id").alias(dimension.key), "survivor_id"
         )
         facts = repoint(facts, [link.key for link in MOVIE_STAR.links_to(dimension)], moves)
-        dimensions[dimension.name] = star[dimension].join(moves, dimension.key, "left_anti")
-    publish(spark, output, fact_movies=facts, **dimensions)
+        dimensions[dimension] = star[dimension].join(moves, dimension.key, "left_anti")
+    warehouse.revise({**dimensions, FACT_MOVIES: facts})
     return variants
 
 
@@ -87,4 +83,4 @@ def truncated_company_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     cut = companies.join(candidates, F.col("company_name") == F.col("cut_form")).drop("cut_form")
-    return with_count(cut, star.facts, "company_id", "n_facts")
+    return with_count(cut, star.facts, ["company_id"], "n_facts")

@@ -15,9 +15,8 @@ from starforge.movies import DATE, DIM_PERSON, FACT_MOVIES, ROLES
 from starforge.operators.joins import lookup
 from starforge.operators.ordering import number_rows
 from starforge.operators.star import Star
-from starforge.plans.inputs import open_star, real_members, role_credits
+from starforge.plans.inputs import open_warehouse, real_members, role_credits
 from starforge.scratch import materialize, scratch_scope
-from starforge.sources.store import publish
 
 _PAUSE = ["person_id", "resumed"]
 
@@ -40,7 +39,8 @@ def split_namesakes(
     the member. A later one gets a new member, ``career_person_id``, named like ``Al (from 2004)``.
     The person dimension and the repointed facts are published together.
     """
-    star, rules = open_star(spark, data_dir), rules or SplitRules()
+    warehouse = open_warehouse(spark, data_dir, output)
+    star, rules = warehouse.star, rules or SplitRules()
     with scratch_scope(spark) as keep:
         crew = F.array_distinct(F.array(*[role.key for role in ROLES]))
         facts = star.join(star.facts, [DATE], "left").withColumn("crew", crew)
@@ -51,15 +51,16 @@ def split_namesakes(
             )
         )
         breaks = _career_breaks(star, pauses, credited, rules)
-        careers = number_rows(breaks, "career_person_id", _PAUSE, _highest_person_key(star) + 1)
+        last_key = warehouse.last_taken_key(DIM_PERSON)
+        careers = number_rows(breaks, "career_person_id", _PAUSE, start=last_key + 1)
         assigned = keep(_assign_careers(credited, careers))
 
         new_name = F.format_string("%s (from %d)", "person_name", "resumed")
-        publish(
-            spark,
-            output,
-            dim_person=star[DIM_PERSON].union(careers.select("career_person_id", new_name)),
-            fact_movies=_recredit(star.facts, assigned.where(F.col("career") > 1)),
+        people = star[DIM_PERSON].union(careers.select("career_person_id", new_name))
+        recredited = _recredit(star.facts, assigned.where(F.col("career") > 1))
+        warehouse.revise(
+            {DIM_PERSON: people, FACT_MOVIES: recredited},
+            last_keys={DIM_PERSON: last_key + careers.count()},
         )
     return assigned
 
@@ -123,12 +124,6 @@ def _career_breaks(
     )
 
 
-def _highest_person_key(star: Star) -> int:
-    """Find the highest key that a member has or a fact holds."""
-    held = star.facts.select(F.greatest(*[role.key for role in ROLES]))
-    return star[DIM_PERSON].select("person_id").union(held).agg(F.max("person_id")).first()[0] or 0
-
-
 def _assign_careers(credited: DataFrame, careers: DataFrame) -> DataFrame:
     # Long pauses are few in any span of years, which bounds each list.
     later = careers.groupBy("person_id", "person_name").agg(
@@ -149,8 +144,5 @@ def _assign_careers(credited: DataFrame, careers: DataFrame) -> DataFrame:
 def _recredit(facts: DataFrame, moved: DataFrame) -> DataFrame:
     roles = [role.name for role in ROLES]
     new_holders = moved.groupBy("movie_id").pivot("role", roles).max("career_person_id")
-    return (
-        facts.join(new_holders, "movie_id", "left")
-        .withColumns({role.key: F.coalesce(role.name, role.key) for role in ROLES})
-        .select(*FACT_MOVIES.columns)
-    )
+    holders = {role.key: F.coalesce(role.name, role.key) for role in ROLES}
+    return facts.join(new_holders, "movie_id", "left").withColumns(holders)

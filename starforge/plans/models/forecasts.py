@@ -1,6 +1,6 @@
 """Forecasting a movie's takings from what is known before its release.
 
-Both models learn from the movies released before a given year and are judged on the later ones.
+Both models learn from the movies released before a given year and are measured on the later ones.
 They never see a later movie's gross, nor any movie's score or votes.
 """
 
@@ -130,7 +130,7 @@ def _split(star: Star, first_year: int) -> tuple[DataFrame, DataFrame]:
 def _train_and_save(
     movies: DataFrame, label: Column, estimator: Estimator, store: TableStore
 ) -> EffectModel | None:
-    """Return the model as read back from the store, so that what was saved is what is judged."""
+    """Return the model as read back from the store, so that predictions use the saved one."""
     model = EffectModel.fit(movies.withColumn("label", label), BEFORE_RELEASE, estimator)
     if model is None:
         return None

@@ -15,7 +15,7 @@ from starforge.functions.measures import all_known
 from starforge.movies import MEASURES
 from starforge.operators.similarity import nearest_neighbours
 from starforge.plans.inputs import open_star, with_release_year
-from starforge.scratch import materialize, scratch_scope
+from starforge.scratch import materialize, materialize_measured, scratch_scope
 from starforge.sources.store import TableStore, publish
 
 # These measures span orders of magnitude, and are compared by their logarithms.
@@ -54,7 +54,7 @@ def movie_segments(
         scaling = materialize(
             raw.agg(_per_measure(F.avg, "mean"), _per_measure(F.stddev_pop, "spread"))
         )
-        members = keep(_cluster(materialize(_standardize(raw, scaling.first())), n_segments))
+        members = keep(_cluster(_standardize(raw, scaling.first()), n_segments))
         segments = members.groupBy("segment").agg(
             F.count("*").alias("n_movies"), _per_measure(F.avg, "centre")
         )
@@ -91,7 +91,9 @@ def _standardize(points: DataFrame, scaling: Row) -> DataFrame:
 
 
 def _cluster(points: DataFrame, n_segments: int) -> DataFrame:
-    if points.isEmpty():
+    points, extent = materialize_measured(points, highest=F.max(F.greatest(*MEASURES)))
+    # KMeans fails unless at least two points differ, and then some coordinate is above its mean.
+    if not extent["highest"]:
         return points.withColumn("segment", F.lit(1))
     vectors = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(points)
     clustered = KMeans(k=n_segments, seed=0, tol=_SETTLED).fit(vectors).transform(vectors)

@@ -1,0 +1,2 @@
+-- The export stores an infinite score as null, because not every database can hold one.
+SELECT * REPLACE (if(isfinite(score), score, NULL) AS score) FROM {{top_grossing_movies}}

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.model import Table
+from starforge.movies import FLAT_MOVIES, MOVIE_STAR
 from starforge.operators.columns import union_all
 from starforge.operators.star import Star
 from starforge.plans.inputs import open_star
@@ -52,23 +55,28 @@ SAVED_QUESTIONS = {
 }
 
 
-def register_views(star: Star) -> None:
-    """Make each table of the star a temporary view under its own name."""
-    for table in star.spec.tables:
+def register_views(star: Star, tables: Iterable[Table]) -> None:
+    """Make tables of a warehouse temporary views under their own names."""
+    for table in tables:
         star[table].createOrReplaceTempView(table.name)
 
 
-def ask(star: Star, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run Spark SQL over the star's tables; ``:name`` in the statement takes a parameter."""
-    register_views(star)
-    return star.facts.sparkSession.sql(statement, args=dict(parameters or {}))
+def ask(
+    spark: SparkSession, star: Star, statement: str, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Run Spark SQL over the star and the flat table; ``:name`` takes one of the parameters."""
+    # A warehouse may hold only the star or only the flat table, so unmentioned ones stay closed.
+    words = set(re.findall(r"\w+", statement.lower()))
+    tables = [*star.spec.tables, FLAT_MOVIES]
+    register_views(star, [table for table in tables if table.name in words])
+    return spark.sql(statement, args=dict(parameters or {}))
 
 
 def warehouse_sql_questions(
     spark: SparkSession, data_dir: str, questions: Mapping[str, str] = SAVED_QUESTIONS
 ) -> DataFrame:
     """Answer analysts' SQL questions about the star, as rows of question, subject and value."""
-    register_views(open_star(spark, data_dir))
+    register_views(open_star(spark, data_dir), MOVIE_STAR.tables)
     return union_all(
         spark.sql(statement)
         .toDF("subject", "value")

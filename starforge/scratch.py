@@ -11,10 +11,14 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.filesystem import TemporaryFolder
 from starforge.session import runs_in_one_process
 
+# Dictionaries cost time to build, and would hide from the optimizer how large the rows are.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -70,9 +74,15 @@ def materialize_measured(frame: DataFrame, **figures: Column) -> tuple[DataFrame
     return materialize(frame.observe(observation, *aggregates)), observation.get
 
 
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``frame`` and count its rows in the same pass."""
+    stored, figures = materialize_measured(frame, n_rows=F.count("*"))
+    return stored, figures["n_rows"]
+
+
 def _store_in(folder: TemporaryFolder, frame: DataFrame, reader: SparkSession) -> DataFrame:
     path = f"{folder.location}/{uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.options(**_WRITE_OPTIONS).parquet(path)
     return reader.read.schema(frame.schema).parquet(path)
 
 

@@ -16,6 +16,8 @@ SETTINGS = {
     # Joins on a hot key are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

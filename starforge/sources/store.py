@@ -11,7 +11,7 @@ A store has one writer at a time. A writer that finds its version number taken f
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from copy import copy, deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -36,6 +36,11 @@ class FileLayout:
     options: Mapping[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
 
+    @property
+    def is_plain(self) -> bool:
+        """Whether the files are Parquet in one flat folder."""
+        return self.format == "parquet" and not self.partition_by
+
 
 class LoadId(NamedTuple):
     """Identifies a load, so that a repeated attempt can tell that it was already committed.
@@ -71,13 +76,16 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self.location = output_folder(spark, location).rstrip("/")
+        self.location = Folder(spark, output_folder(spark, location)).location
         self._log = Folder(spark, f"{self.location}/_versions")
         self._current = self._read_latest()
 
     def __contains__(self, table: str) -> bool:
         return table in self._current.tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._current.tables)
+
     @property
     def version(self) -> int:
         """The number of commits so far."""
@@ -157,6 +165,16 @@ class TableStore:
             version.loads[load.source] = load.number
         self._publish(version)
 
+    def compact(self) -> None:
+        """Rewrite each plain table that appends have spread over many folders into one."""
+        scattered = {
+            name: self.read(name).hint("rebalance")
+            for name, stored in self._current.tables.items()
+            if len(stored.folders) > 1 and FileLayout(**stored.layout).is_plain
+        }
+        if scattered:
+            self.commit(replace=scattered)
+
     def unused_folders(self) -> list[str]:
         """List the folders of replaced versions and failed writes.
 

@@ -1,17 +1,36 @@
-"""Input tables: a folder with one Parquet file or directory per table, named ``<table>.parquet``."""
+"""Finding a job's input tables.
+
+A data folder is either a table store, such as a loaded warehouse, or holds one Parquet file or
+directory per table, named ``<table>.parquet``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.model import Table
+from starforge.sources.store import TableStore
+
+
+class DataFolder:
+    """The tables in one data folder. Those of a store are all read from the same version."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._store = TableStore(spark, location)
 
+    def paths(self, table: Table) -> list[str]:
+        """List where a table's Parquet files are."""
+        if table.name in self._store:
+            return self._store.paths(table.name)
+        return [f"{self._store.location}/{table.name}.parquet"]
 
-def table_path(data_dir: str, table: Table) -> str:
-    """Give the location of one input table."""
-    return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
+    def read(self, table: Table) -> DataFrame:
+        """Read a table by its declared schema."""
+        if table.name in self._store:
+            return self._store.read(table.name).select(*table.columns)
+        return self._store.spark.read.schema(table.schema).parquet(*self.paths(table))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read an input table by its declared schema."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    """Read one table of a data folder."""
+    return DataFolder(spark, data_dir).read(table)

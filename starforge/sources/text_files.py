@@ -21,7 +21,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     ``line_id`` rises through all files, with gaps. Large files are read in parallel blocks; only
     the blocks are sorted, never the lines.
     """
-    # How files are cut into blocks depends on the cluster's size at the time, so they are read once.
+    # Where blocks begin depends on the cluster's size at the time, so the files are read only once.
     lines = materialize(
         spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
             F.col("value").alias("line"),

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starforge.model import Table
 from starforge.scratch import materialize, scratch_scope
 from starforge.sources.store import LoadId, TableStore
-from starforge.sources.tables import read_table, table_path
+from starforge.sources.tables import DataFolder
 
 # State grows with the number of movies, so it is kept on disk instead of in the executors' heap.
 _STATE_SETTINGS = {
@@ -37,13 +37,16 @@ def replay(data_dir: str, table: Table, store: TableStore, n_batches: int = 3) -
     A stream cannot divide a file, so a table with too few files is first rewritten into more. That
     happens once per store, which lets an interrupted replay resume.
     """
-    rows, folder = read_table(store.spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < n_batches:
+    source = DataFolder(store.spark, data_dir)
+    if len(source.paths(table)) != 1 or len(source.read(table).inputFiles()) < n_batches:
         pieces = TableStore(store.spark, f"{store.location}/replay")
         if table.name not in pieces:
-            pieces.commit(replace={table.name: rows.repartition(n_batches, table.key)})
-        rows, [folder] = pieces.read(table.name), pieces.paths(table.name)
-    return read_arrivals(store.spark, folder, table, math.ceil(len(rows.inputFiles()) / n_batches))
+            rows = source.read(table)
+            n_files = max(n_batches, rows.rdd.getNumPartitions())
+            pieces.commit(replace={table.name: rows.repartition(n_files, table.key)})
+        source = DataFolder(store.spark, pieces.location)
+    [folder], n_files = source.paths(table), len(source.read(table).inputFiles())
+    return read_arrivals(store.spark, folder, table, math.ceil(n_files / n_batches))
 
 
 def start_committing(

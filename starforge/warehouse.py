@@ -11,14 +11,15 @@ their order.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from starforge.model import Link, StarSpec, Table, schema_of
+from starforge.functions.measures import total
+from starforge.model import Dimension, Link, StarSpec, Table, dimensions_of, schema_of
 from starforge.operators.columns import stacked, union_all
 from starforge.operators.dimensions import (
     KeyedMembers,
@@ -31,9 +32,10 @@ from starforge.operators.dimensions import (
 from starforge.operators.ordering import number_rows
 from starforge.operators.ranking import keep_first, keep_last
 from starforge.operators.star import Star
-from starforge.scratch import materialize, scratch_scope
+from starforge.scratch import materialize_counted, materialize_measured, scratch_scope
+from starforge.session import run_together
 from starforge.sources.store import LoadId, TableStore
-from starforge.sources.tables import table_path
+from starforge.sources.tables import DataFolder
 
 _log = logging.getLogger(__name__)
 
@@ -73,10 +75,13 @@ class Warehouse:
         location: str | None = None,
         tables: Iterable[Table] | None = None,
     ) -> Warehouse:
-        """Open a warehouse that starts as the tables in ``data_dir`` and never writes to them."""
-        tables = list(tables or spec.tables)
+        """Open the warehouse at ``location``, where absent tables start as those in ``data_dir``.
+
+        The files in ``data_dir`` are never changed. ``tables`` limits what is taken from there.
+        """
+        tables, source = list(tables or spec.tables), DataFolder(spark, data_dir)
         store = TableStore(spark, location)
-        store.create_tables(tables, {table.name: [table_path(data_dir, table)] for table in tables})
+        store.create_tables(tables, {table.name: source.paths(table) for table in tables})
         return cls(store, spec)
 
     @property
@@ -91,7 +96,7 @@ class Warehouse:
         return self.star.facts.where(F.col(fact.key) > self._highest_keys()[fact.name] - count)
 
     def changes(self, since: int = 0) -> DataFrame:
-        """List the fact key, ``row_id`` and ``action`` of each fact loaded after a store version."""
+        """List the fact key, ``row_id`` and ``action`` of each load after a store version."""
         return self.store.read(self._load_log.name).where(F.col("version") > since).drop("version")
 
     def table_sizes(self) -> DataFrame:
@@ -109,23 +114,25 @@ class Warehouse:
     def add_members(self, records: DataFrame, links: Sequence[Link]) -> LoadReport:
         """Add the unseen values of some links to their dimensions, and load no facts."""
         with scratch_scope(self.store.spark):
-            return _report(self._commit_members(records, links))
+            return _report(self._commit_members(records, links, self._highest_keys()))
 
     def append(self, records: DataFrame, load: LoadId | None = None) -> LoadReport:
         """Make every record a new fact, even one that repeats another record or a stored fact."""
         if self.store.has_committed(load):
             return LoadReport()
         with scratch_scope(self.store.spark):
-            records = materialize(records)
-            return self._append(records, load)
+            records, n_records = materialize_counted(records)
+            members = self._insert(records, n_records, load=load)
+            return _report(members, n_records=n_records, n_inserted=n_records)
 
     def append_new(self, records: DataFrame, natural_key: Sequence[str]) -> LoadReport:
         """Append the first record of each natural key that no fact has. A replay adds nothing."""
         with scratch_scope(self.store.spark):
-            firsts = materialize(keep_first(records, natural_key, ROW_ID, _count_as_copies()))
+            firsts, n_records = _one_per_key(records, natural_key, keep_first)
             stored = self.star.matches(firsts, natural_key, ROW_ID).select(ROW_ID).distinct()
-            new = materialize(firsts.join(stored, ROW_ID, "left_anti"))
-            return self._append(new, n_records=_total_copies(firsts), merging=True)
+            new, n_new = materialize_counted(firsts.join(stored, ROW_ID, "left_anti"))
+            members = self._insert(new, n_new, merging=True)
+            return _report(members, n_records=n_records, n_inserted=n_new)
 
     def upsert(self, records: DataFrame, natural_key: Sequence[str]) -> LoadReport:
         """Merge the last record of each natural key into the facts.
@@ -133,79 +140,105 @@ class Warehouse:
         It replaces all values of every fact with that key, each of which keeps its surrogate key.
         Without such a fact it is inserted. The fact table is rewritten and swapped in whole.
         """
-        key = self.spec.fact.key
+        fact, links = self.spec.fact, self.spec.links
         with scratch_scope(self.store.spark):
-            winners = materialize(keep_last(records, natural_key, ROW_ID, _count_as_copies()))
-            matches = materialize(self.star.matches(winners, natural_key, ROW_ID))
-            members = self._commit_members(winners, self.spec.links, merging=True)
-            unmatched = winners.join(matches.select(ROW_ID).distinct(), ROW_ID, "left_anti")
-            inserted = self._number_facts(unmatched.select(ROW_ID))
-            changes = _as_changes(matches, "updated").unionByName(_as_changes(inserted, "inserted"))
-            changed = changes.join(lookup_keys(winners, members.all, self.spec.links), ROW_ID)
-            kept = self.star.facts.join(matches, key, "left_anti")
-            facts = kept.unionByName(changed.select(*self.spec.fact.columns))
-            n_inserted = inserted.count()
-            self._commit_facts(facts, changes, n_inserted, replace=True)
-            return _report(members, _total_copies(winners), n_inserted, matches.count())
-
-    def _append(
+            winners, n_records = _one_per_key(records, natural_key, keep_last)
+            matches = self.star.matches(winners, natural_key, ROW_ID)
+            updated, n_updated = materialize_counted(matches)
+            new, n_new = materialize_counted(
+                winners.select(ROW_ID).join(updated.select(ROW_ID).distinct(), ROW_ID, "left_anti")
+            )
+            members, inserted = self._prepare(winners, new, merging=True)
+            changes = self._logged(updated, "updated").union(self._logged(inserted, "inserted"))
+            changed = changes.join(lookup_keys(winners, members.all, links), ROW_ID)
+            kept = self.star.facts.join(updated, fact.key, "left_anti")
+            self.store.commit(
+                replace={fact.name: kept.union(changed.select(*fact.columns))},
+                append={self._load_log.name: changes},
+                counters={fact.name: self.store.counters[fact.name] + n_new},
+            )
+            return _report(members, n_records=n_records, n_inserted=n_new, n_updated=n_updated)
+
+    def last_taken_key(self, dimension: Dimension) -> int:
+        """Find the highest key that a dimension has given out or that a fact holds for it."""
+        return self._floor(dimension, self._highest_keys(), clear_of_facts=True)
+
+    def revise(
         self,
-        records: DataFrame,
-        load: LoadId | None = None,
-        n_records: int | None = None,
-        merging: bool = False,
-    ) -> LoadReport:
-        members = self._commit_members(records, self.spec.links, merging)
-        numbered = self._number_facts(records)
-        n_inserted = numbered.count()
-        facts = lookup_keys(numbered, members.all, self.spec.links)
-        self._commit_facts(facts, _as_changes(numbered, "inserted"), n_inserted, load=load)
-        return _report(members, n_inserted if n_records is None else n_records, n_inserted)
-
-    def _number_facts(self, records: DataFrame) -> DataFrame:
-        first_key = self._highest_keys()[self.spec.fact.name] + 1
-        return number_rows(records, self.spec.fact.key, [ROW_ID], start=first_key)
+        tables: Mapping[Table, DataFrame],
+        logs: Mapping[str, DataFrame] | None = None,
+        last_keys: Mapping[Table, int] | None = None,
+    ) -> None:
+        """Replace tables of the star in one step, as repairs do.
 
-    def _commit_members(
-        self, records: DataFrame, links: Sequence[Link], merging: bool = False
+        ``logs`` are appended to tables beside the star in the same step. A repair that gives out
+        keys names the highest in ``last_keys``.
+        """
+        self.store.commit(
+            replace={table.name: rows.select(*table.columns) for table, rows in tables.items()},
+            append=logs,
+            counters={table.name: key for table, key in (last_keys or {}).items()},
+        )
+
+    def _insert(
+        self, records: DataFrame, n_records: int, load: LoadId | None = None, merging: bool = False
     ) -> KeyedMembers:
-        highest = self._highest_keys()
-        dimensions = list(dict.fromkeys(link.dimension for link in links))
-        floors = {}
-        for dimension in dimensions:
-            taken = [highest.get(dimension.name, 0)]
-            # In a merge, capturing a dangling key would change the natural key of a stored fact.
-            if merging or not dimension.gapless:
-                taken += [highest.get(link.key, 0) for link in self.spec.links_to(dimension)]
-            floors[dimension.name] = max(taken)
+        fact = self.spec.fact
+        members, numbered = self._prepare(records, records, merging)
+        self.store.commit(
+            append={
+                fact.name: lookup_keys(numbered, members.all, self.spec.links),
+                self._load_log.name: self._logged(numbered, "inserted"),
+            },
+            counters={fact.name: self.store.counters[fact.name] + n_records},
+            load=load,
+        )
+        return members
+
+    def _prepare(
+        self, records: DataFrame, new: DataFrame, merging: bool
+    ) -> tuple[KeyedMembers, DataFrame]:
+        """Commit the members that ``records`` need, and meanwhile give ``new`` their fact keys."""
+        fact, highest = self.spec.fact, self._highest_keys()
+        members, numbered = run_together(
+            self.store.spark,
+            [
+                lambda: self._commit_members(records, self.spec.links, highest, merging),
+                lambda: number_rows(new, fact.key, [ROW_ID], start=highest[fact.name] + 1),
+            ],
+        )
+        return members, numbered
 
+    def _commit_members(
+        self,
+        records: DataFrame,
+        links: Sequence[Link],
+        highest: Mapping[str, int],
+        merging: bool = False,
+    ) -> KeyedMembers:
+        dimensions = dimensions_of(links)
+        # In a merge, capturing a dangling key would change the natural key of a stored fact.
+        floors = {
+            table.name: self._floor(table, highest, clear_of_facts=merging or not table.gapless)
+            for table in dimensions
+        }
         wanted = distinct_members(records, links, ROW_ID)
         members = assign_keys(wanted, stored_members(self.star, dimensions), floors)
         grown = [dimension for dimension in dimensions if members.n_new[dimension.name]]
-        for dimension in grown:
-            highest[dimension.name] = floors[dimension.name] + members.n_new[dimension.name]
+        raised = {table.name: floors[table.name] + members.n_new[table.name] for table in grown}
         self.store.commit(
-            append={dimension.name: dimension_rows(members.new, dimension) for dimension in grown},
-            counters=highest,
+            append={table.name: dimension_rows(members.new, table) for table in grown},
+            counters={**highest, **raised},
         )
         return members
 
-    def _commit_facts(
-        self,
-        facts: DataFrame,
-        changes: DataFrame,
-        n_inserted: int,
-        replace: bool = False,
-        load: LoadId | None = None,
-    ) -> None:
-        name = self.spec.fact.name
-        log = {self._load_log.name: changes.withColumn("version", F.lit(self.store.version + 1))}
-        self.store.commit(
-            append=log if replace else {name: facts, **log},
-            replace={name: facts} if replace else None,
-            counters={name: self._highest_keys()[name] + n_inserted},
-            load=load,
-        )
+    def _floor(self, dimension: Dimension, highest: Mapping[str, int], clear_of_facts: bool) -> int:
+        links = self.spec.links_to(dimension) if clear_of_facts else []
+        return max(highest.get(name, 0) for name in [dimension.name, *[link.key for link in links]])
+
+    def _logged(self, facts: DataFrame, action: str) -> DataFrame:
+        entry = {"version": F.lit(self.store.version + 1), "action": F.lit(action)}
+        return facts.withColumns(entry).select(*self._load_log.columns)
 
     def _highest_keys(self) -> dict[str, int]:
         """The highest key of each table, by its name, and of each foreign key, by its column.
@@ -224,19 +257,18 @@ class Warehouse:
         return {fact.name: 0, **dict(in_facts.union(in_dimensions).dropna().collect())}
 
 
-def _as_changes(rows: DataFrame, action: str) -> DataFrame:
-    return rows.withColumn("action", F.lit(action))
-
-
-def _count_as_copies() -> Column:
-    return F.count("*").alias("n_copies")
-
-
-def _total_copies(records: DataFrame) -> int:
-    return records.agg(F.sum("n_copies")).first()[0] or 0
+def _one_per_key(
+    records: DataFrame, natural_key: Sequence[str], keep: Callable[..., DataFrame]
+) -> tuple[DataFrame, int]:
+    """Store one record of each natural key, and count all the records."""
+    kept = keep(records, natural_key, ROW_ID, F.count("*").alias("n_copies"))
+    kept, figures = materialize_measured(kept, n_records=total("n_copies"))
+    return kept.drop("n_copies"), figures["n_records"]
 
 
-def _report(members: KeyedMembers, *counts: int) -> LoadReport:
-    report = LoadReport(*counts, members_delivered=members.n_delivered, members_added=members.n_new)
+def _report(members: KeyedMembers, **counts: int) -> LoadReport:
+    report = LoadReport(
+        members_delivered=members.n_delivered, members_added=members.n_new, **counts
+    )
     _log.info("%s", report)
     return report
