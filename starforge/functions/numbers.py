@@ -1,8 +1,9 @@
-"""Reading numbers from text. Each function gives null for what it cannot read and never fails."""
+"""Number expressions. Those that read text give null for what they cannot read, and never fail."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +46,11 @@ def coerce(text: Column | str, number_type: DataType) -> Column:
     return coerce_int(text, number_type)
 
 
+def long_array(values: Iterable[int]) -> Column:
+    """Make a constant array in one call to Spark, where ``lit`` takes one for each element."""
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+
+
 def _matching(text: Column | str, syntax: str, padding: str) -> Column:
     body = F.regexp_extract(text, rf"\A{padding}*+({syntax}){padding}*+\z", 1)
     return F.nullif(body, F.lit(""))

@@ -6,9 +6,9 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def select_by_position(frame: DataFrame, start: int, stop: int | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def conform_columns(frame: DataFrame, schema: StructType) -> DataFrame:
     """Give a frame exactly the columns of ``schema``: absent ones are null, extra ones dropped."""
     present = {field.name: field.dataType for field in frame.schema}
 
-    def conformed(name, data_type):
+    def conformed(name: str, data_type: DataType) -> Column | str:
         if present.get(name) == data_type:
             return name
         return (F.col(name) if name in present else F.lit(None)).cast(data_type).alias(name)
@@ -65,6 +65,12 @@ def stacked(names: Sequence[str], rows: Iterable[Sequence[Column | str | int]])
     return F.inline(F.array(*structs))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """Make a frame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    columns = F.inline(F.array().cast(ArrayType(schema)))
+    return spark.range(1).select(columns).where(F.lit(False))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate frames, matching their columns by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.functions.numbers import long_array
 from starforge.operators.joins import lookup
 from starforge.scratch import materialize
 
@@ -34,7 +35,7 @@ def number_rows(
     ranged = _sort_into_ranges(frame, order)
     sizes = dict(ranged.groupBy(_RANGE).count().collect())
     firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
-    first_of_range = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[F.col(_RANGE)]
+    first_of_range = long_array(firsts)[F.col(_RANGE)]
     return ranged.withColumn(name, first_of_range + F.col(_OFFSET)).drop(_RANGE, _OFFSET)
 
 

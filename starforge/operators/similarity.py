@@ -12,13 +12,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.numbers import long_array
 from starforge.operators.columns import stacked
 from starforge.operators.joins import lookup
 from starforge.operators.ordering import number_rows
+from starforge.scratch import materialize
 
 # Coordinates are placed on a grid of 2^30 cells, 2^16 to the unit, that is centred on zero.
 _GRID_BITS = 30
 _CELLS_PER_UNIT = 1 << 16
+_WORD_BITS = 10
+
+_NEIGHBOURS = "array<struct<distance: double, other_id: long>>"
 
 
 def pairs_within_one_edit(frame: DataFrame, key: str, text: Column) -> DataFrame:
@@ -43,9 +48,10 @@ def pairs_within_one_edit(frame: DataFrame, key: str, text: Column) -> DataFrame
     one_replaced = (F.col("low.place") == F.col("high.place")) & (
         F.col("low.dropped") != F.col("high.dropped")
     )
+    # Spark's size estimate overlooks the explosion, and would have the forms broadcast.
     pairs = (
         forms.alias("low")
-        .join(forms.alias("high"), "form")
+        .join(forms.alias("high").hint("merge"), "form")
         .where((F.col("low.key") < F.col("high.key")) & (one_is_whole | one_replaced))
         .select(F.col("low.key").alias("low_key"), F.col("high.key").alias("high_key"))
         .distinct()
@@ -73,14 +79,8 @@ def nearest_neighbours(
     bounded size that are searched exactly. A neighbour is missed only if every curve separates it
     from the point. The work is linear, even for a huge group or a pile of equal points.
     """
-    random = Random(0)
-    shifts = [(curve, *[random.uniform(0, 64) for _ in coordinates]) for curve in range(n_curves)]
-    shifted = points.select(
-        key, group, *coordinates, stacked(["curve", *[f"{c}_shift" for c in coordinates]], shifts)
-    )
-    cells = [_grid_cell(F.col(name) + F.col(f"{name}_shift")) for name in coordinates]
     line = ["curve", group]
-    placed = shifted.select(key, *line, *coordinates, _z_order(cells).alias("z"))
+    placed = _on_curves(points.select(key, group, *coordinates), coordinates, n_curves)
     numbered = number_rows(placed, "position", [*line, "z", key]).drop("z")
 
     # The last block takes the remainder, so a block is never smaller than its group allows.
@@ -90,14 +90,12 @@ def nearest_neighbours(
     )
     block = F.least(F.floor((F.col("position") - F.col("first")) / block_size), "last_block")
     found = (
-        lookup(numbered, lines, line, "inner")
+        lookup(numbered, materialize(lines), line, "inner")
         .select(key, *line, *coordinates, block.alias("block"))
         .groupBy(*line, "block")
-        .applyInArrow(
-            _block_search(key, coordinates, k), f"{key} long, other_id long, distance double"
-        )
+        .applyInArrow(_block_search(key, coordinates, k), f"{key} long, near {_NEIGHBOURS}")
     )
-    nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "other_id"))), 1, k)
+    nearest = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("near")))), 1, k)
     return (
         found.groupBy(key)
         .agg(F.posexplode(nearest).alias("index", "near"))
@@ -105,22 +103,37 @@ def nearest_neighbours(
     )
 
 
+def _on_curves(points: DataFrame, coordinates: Sequence[str], n_curves: int) -> DataFrame:
+    """Repeat each point for each ``curve``, with its sort key ``z`` on that curve."""
+    random = Random(0)
+    shifts = [(curve, [random.uniform(0, 64) for _ in coordinates]) for curve in range(n_curves)]
+    cells = {
+        f"{name}_cell": _grid_cell(F.col(name) + F.col("shift")[axis])
+        for axis, name in enumerate(coordinates)
+    }
+    return (
+        points.select("*", stacked(["curve", "shift"], shifts))
+        .withColumns(cells)
+        .select(*points.columns, "curve", _z_order(list(cells)).alias("z"))
+    )
+
+
 def _grid_cell(coordinate: Column) -> Column:
     cell = coordinate * _CELLS_PER_UNIT + 2 ** (_GRID_BITS - 1)
-    return F.greatest(F.least(cell, F.lit(2**_GRID_BITS - 1)), F.lit(0)).cast("long")
+    return F.greatest(F.least(cell, F.lit(2**_GRID_BITS - 1)), F.lit(0)).cast("int")
 
 
-def _z_order(cells: Sequence[Column]) -> Column:
+def _z_order(cells: Sequence[str]) -> Column:
     """Interleave the bits of the cells into an array of words, the most significant first."""
-    width = 60 // len(cells)
+    # Reading binary digits in base 2^n puts n - 1 zero bits between them.
+    spread = [int(f"{bits:b}", 2 ** len(cells)) for bits in range(2**_WORD_BITS)]
+    table = long_array(spread)
 
     def word(lowest_bit: int) -> Column:
-        # Reading binary digits in base 2^n puts n - 1 zero bits between them.
-        digits = [F.bin(F.shiftright(cell, lowest_bit) % 2**width) for cell in cells]
-        spread = [F.conv(text, 2 ** len(cells), 10).cast("long") for text in digits]
-        return reduce(add, [F.shiftleft(bits, axis) for axis, bits in enumerate(spread)])
+        parts = [table[F.shiftright(cell, lowest_bit) % 2**_WORD_BITS] for cell in cells]
+        return reduce(add, [F.shiftleft(part, axis) for axis, part in enumerate(parts)])
 
-    return F.array(*map(word, reversed(range(0, _GRID_BITS, width))))
+    return F.array(*map(word, reversed(range(0, _GRID_BITS, _WORD_BITS))))
 
 
 def _block_search(key: str, coordinates: Sequence[str], k: int) -> Callable[[pa.Table], pa.Table]:
@@ -135,8 +148,10 @@ def _block_search(key: str, coordinates: Sequence[str], k: int) -> Callable[[pa.
         n_near = min(k, len(ids) - 1)
         near = np.argpartition(squares, n_near, axis=1)[:, :n_near]
         distances = np.sqrt(np.take_along_axis(squares, near, axis=1))
-        return pa.table(
-            {key: ids.repeat(n_near), "other_id": ids[near].ravel(), "distance": distances.ravel()}
+        pairs = pa.StructArray.from_arrays(
+            [distances.ravel(), ids[near].ravel()], ["distance", "other_id"]
         )
+        starts = np.arange(len(ids) + 1) * n_near
+        return pa.table({key: ids, "near": pa.ListArray.from_arrays(starts, pairs)})
 
     return search

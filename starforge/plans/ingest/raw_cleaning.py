@@ -102,9 +102,10 @@ def clean_lines(lines: DataFrame, store: TableStore, strict: bool = False) -> Da
     repaired = materialize(repair_lines(lines))
     accepted, rejected = accepted_rows(repaired, "line_id"), rejected_lines(repaired)
     if strict and (first := rejected.orderBy("line_id").first()):
+        file = first.asDict().get("file_path", f"file {first.file_id}")
         raise RejectedLinesError(
             f"{rejected.count()} lines cannot be repaired. The first is line {first.line_no} "
-            f"of file {first.file_id}: {first.reason}."
+            f"of {file}: {first.reason}."
         )
     store.commit(
         replace={CLEANED_TABLE: in_file_order(accepted, "line_id"), QUARANTINE_TABLE: rejected},

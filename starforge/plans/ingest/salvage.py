@@ -16,7 +16,7 @@ from starforge.functions.delimited import null_if_missing
 from starforge.functions.text import all_that_hold, clean
 from starforge.movies import CLEANED_LINES, STAND_INS, STANDARD_COLUMNS
 from starforge.operators.columns import with_column_once
-from starforge.operators.csv_lines import split_lines
+from starforge.operators.csv_lines import header_layouts, split_lines
 from starforge.sources.tables import read_table
 
 
@@ -65,7 +65,8 @@ def salvage_lines(lines: DataFrame) -> DataFrame:
     fits or the file has no header. ``rejoined`` names the columns that got commas back, and
     ``surplus`` is the text left over at the end of the line.
     """
-    wide = split_lines(lines, list(_SYNTAX), STAND_INS).where(F.col("shape") == "wide")
+    layouts = header_layouts(lines, list(_SYNTAX), STAND_INS)
+    wide = split_lines(lines, layouts).where(F.col("shape") == "wide")
     ranked = with_column_once(wide, "readings", F.sort_array(_readings()))
 
     best, second = F.get("readings", 0), F.get("readings", 1)

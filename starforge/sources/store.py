@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from starforge.filesystem import Folder
 from starforge.model import Table
-from starforge.operators.columns import conform_columns, union_all
+from starforge.operators.columns import conform_columns, no_rows, union_all
 from starforge.scratch import output_folder
 from starforge.session import run_together
 
@@ -115,7 +115,7 @@ class TableStore:
         schema, layout = StructType.fromJson(stored.schema), FileLayout(**stored.layout)
         paths = self.paths(table)
         if not paths:
-            return conform_columns(self.spark.range(0), schema).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).format(layout.format).options(**layout.options)
         if layout.partition_by:
             return union_all(map(reader.load, paths)).select(*schema.fieldNames())

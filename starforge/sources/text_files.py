@@ -17,9 +17,9 @@ _BLOCK_SHIFT = 33
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read files or folders as ``line_id``, ``file_id``, ``line_no``, ``line`` and ``file_path``.
 
-    Files are numbered from 1 in natural order of their paths, and lines from 1 within their file.
-    ``line_id`` rises through all files, with gaps. Large files are read in parallel blocks; only
-    the blocks are sorted, never the lines.
+    Lines count from 1 within their file. ``file_id`` and ``line_id`` rise in natural order of the
+    paths, with gaps. Large files are read in parallel blocks; only the blocks are sorted, never the
+    lines.
     """
     # Where blocks begin depends on the cluster's size at the time, so the files are read only once.
     lines = materialize(
@@ -31,18 +31,19 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         )
     )
     block = ["file_path", "file_block_start"]
+    blocks = lines.groupBy(*block).agg(
+        F.min("serial").alias("first_serial"), F.count("*").alias("n_lines")
+    )
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    blocks = (
-        lines.groupBy(*block)
-        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_lines"))
-        .withColumn("lines_before", F.sum("n_lines").over(in_file) - F.col("n_lines"))
+    blocks = number_rows(blocks, "block_no", [_natural_order("file_path"), *block]).withColumns(
+        {
+            "file_id": F.min("block_no").over(in_file),
+            "lines_before": F.sum("n_lines").over(in_file) - F.col("n_lines"),
+        }
     )
-    blocks = number_rows(blocks, "block_no", [_natural_order("file_path"), *block], start=0)
-    first_blocks = blocks.where(F.col("lines_before") == 0).select("file_path", "block_no")
-    files = number_rows(first_blocks, "file_id", ["block_no"]).drop("block_no")
 
     in_block = F.col("serial") - F.col("first_serial") + 1
-    return lines.join(materialize(blocks.join(files, "file_path")), block).select(
+    return lines.join(materialize(blocks), block).select(
         (F.shiftleft("block_no", _BLOCK_SHIFT) + in_block).alias("line_id"),
         "file_id",
         (F.col("lines_before") + in_block).alias("line_no"),

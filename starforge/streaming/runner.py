@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.model import Table
 from starforge.scratch import materialize, scratch_scope
-from starforge.sources.store import LoadId, TableStore
+from starforge.sources.store import FileLayout, LoadId, TableStore
 from starforge.sources.tables import DataFolder
 
 # State grows with the number of movies, so it is kept on disk instead of in the executors' heap.
@@ -42,11 +42,11 @@ def replay(data_dir: str, table: Table, store: TableStore, n_batches: int = 3) -
         pieces = TableStore(store.spark, f"{store.location}/replay")
         if table.name not in pieces:
             rows = source.read(table)
-            n_files = max(n_batches, rows.rdd.getNumPartitions())
-            pieces.commit(replace={table.name: rows.repartition(n_files, table.key)})
+            layout = FileLayout(options={"maxRecordsPerFile": str(ceil(rows.count() / n_batches))})
+            pieces.commit(replace={table.name: rows}, layouts={table.name: layout})
         source = DataFolder(store.spark, pieces.location)
     [folder], n_files = source.paths(table), len(source.read(table).inputFiles())
-    return read_arrivals(store.spark, folder, table, math.ceil(n_files / n_batches))
+    return read_arrivals(store.spark, folder, table, ceil(n_files / n_batches))
 
 
 def start_committing(

@@ -37,7 +37,7 @@ def test_cleaner_repairs_what_it_can_and_quarantines_the_rest(spark, tmp_path, o
 
 def test_strict_cleaning_writes_nothing(spark, tmp_path):
     folder = write_files(tmp_path / "raw", movies=RAW_FILE)
-    with pytest.raises(RejectedLinesError, match="line 6 of file 1: short_head"):
+    with pytest.raises(RejectedLinesError, match="line 6 of .*/movies.csv: short_head"):
         clean_raw_files(spark, folder, tmp_path / "output", strict=True)
     assert not (tmp_path / "output").exists()
 

@@ -58,10 +58,11 @@ def test_lists_per_group_are_cut_before_the_shuffle(spark, small, name):
     assert re.search("WindowGroupLimit .*Partial", plan(JOBS[name](spark, small)))
 
 
-def test_a_csv_line_is_split_only_once(spark, small):
-    with session_settings(spark, {"spark.sql.debug.maxToStringFields": "999"}):
-        text = plan(JOBS["read_cleaned_files"](spark, small))
-    assert text.count("regexp_extract_all") == 2, "once for the headers and once for the lines"
+def test_csv_lines_are_split_once_and_not_shuffled_to_meet_their_headers(spark, medium):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        text = plan(JOBS["read_cleaned_files"](spark, medium))
+    assert text.count("regexp_extract_all") == 1
+    assert "hashpartitioning" not in text
 
 
 def test_a_hot_key_is_split_even_when_the_other_side_is_an_aggregate(spark):

@@ -101,9 +101,10 @@ def test_lines_keep_their_order_across_blocks_and_files(spark, tmp_path):
     Path(folder, "part-11.csv.gz").write_bytes(gzip.compress(b"\xef\xbb\xbfa\r\nb"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         lines = rows(read_lines(spark, folder))
+    file_ids = sorted({line[1] for line in lines})
     assert [line[1:4] for line in lines] == [
         (file_id, line_no, line)
-        for file_id, texts in enumerate([*files.values(), ["a", "b"]], 1)
+        for file_id, texts in zip(file_ids, [*files.values(), ["a", "b"]], strict=True)
         for line_no, line in enumerate(texts, 1)
     ]
 
