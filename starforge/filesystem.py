@@ -31,6 +31,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """Find the entry that sorts last among those that match a glob pattern."""
+        matches = self._files.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
         with closing(self._files.open(self._child(name))) as stream:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.measures import total
 from starforge.operators.graph import both_directions
-from starforge.scratch import materialize, materialize_measured, scratch_scope
+from starforge.scratch import materialize_measured, scratch_scope
 
 _SHARD = ["neighbour", "shard"]
+_MIN_EDGES_PER_PARTITION = 100_000
 
 
 def solve_on_graph(
@@ -30,8 +32,10 @@ def solve_on_graph(
     """
     with scratch_scope(nodes.sparkSession) as keep:
         n_shards = F.ceil(F.col("n_edges") / edges_per_shard)
-        state = materialize(nodes.withColumn("n_shards", n_shards))
-        matrix = _shard(edges, state).repartition(*_SHARD).sortWithinPartitions(*_SHARD).persist()
+        state, size = materialize_measured(
+            nodes.withColumn("n_shards", n_shards), n_edges=total("n_edges")
+        )
+        matrix = _shard(edges, state, size["n_edges"]).persist()
         zeros = dict.fromkeys(["value", "direction", "direction_image"], F.lit(0.0))
         state = state.withColumns({"residual": F.col("target"), **zeros})
         try:
@@ -55,14 +59,19 @@ def solve_on_graph(
     raise ArithmeticError(f"The system was not solved within {max_steps} steps.")
 
 
-def _shard(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _shard(edges: DataFrame, nodes: DataFrame, n_edges: int) -> DataFrame:
     """Deal the edges of each busy node out over its shards, so that no task holds all of them."""
     busy = nodes.where(F.col("n_shards") > 1).select(F.col("node").alias("neighbour"), "n_shards")
     shard = F.coalesce(F.pmod(F.xxhash64("node"), "n_shards"), F.lit(0))
+    # Adaptive execution does not merge the partitions of a cached frame, however small they are.
+    most_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = min(most_partitions, n_edges // _MIN_EDGES_PER_PARTITION + 1)
     return (
         both_directions(edges)
         .join(busy, "neighbour", "left")
         .select("node", "neighbour", shard.alias("shard"), "weight")
+        .repartition(n_partitions, *_SHARD)
+        .sortWithinPartitions(*_SHARD)
     )
 
 

@@ -41,13 +41,13 @@ def open_star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def open_warehouse(
-    spark: SparkSession, data_dir: str, output: str | None, tables: Sequence[Table] | None = None
+    spark: SparkSession, data_dir: str, output: str | None, needed: Sequence[Table] | None = None
 ) -> Warehouse:
     """Open the warehouse that a job changes: at ``output``, a copy of the star in ``data_dir``.
 
     If ``output`` already holds a star, the job continues with that one.
     """
-    return Warehouse.copy_of(spark, MOVIE_STAR, data_dir, output, tables)
+    return Warehouse.copy_of(spark, MOVIE_STAR, data_dir, output, needed)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 WITH stored AS {{stored_members}},
 taken AS (
-    SELECT table_name, greatest(max(member_id), 0) AS highest FROM stored GROUP BY table_name
+    SELECT table_name, max(member_id) AS highest
+    FROM (SELECT * FROM stored UNION ALL BY NAME SELECT * FROM {{fact_keys}})
+    GROUP BY table_name
 ), unseen AS (
     SELECT table_name, member_name, min(row_id) AS first_row
     FROM {{feed_members}} ANTI JOIN stored USING (table_name, member_name)

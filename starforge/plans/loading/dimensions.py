@@ -50,7 +50,7 @@ def dimension_upsert(spark: SparkSession, data_dir: str, output: str | None = No
 
     ``stored_id`` is a member's key before the load, and null for a new one.
     """
-    warehouse = open_warehouse(spark, data_dir, output, NAME_DIMENSIONS)
+    warehouse = open_warehouse(spark, data_dir, output, needed=NAME_DIMENSIONS)
     before = stored_members(warehouse.star, NAME_DIMENSIONS)
     warehouse.add_members(movie_records(read_feed(spark, data_dir)), NAME_LINKS)
     # New keys lie above all stored ones, so one key per table tells old members from new.
@@ -70,7 +70,7 @@ def date_dimension_upsert(
 
     They are keyed in order of first appearance. A label that is no date still gets its row.
     """
-    warehouse = open_warehouse(spark, data_dir, output, [DIM_DATE])
+    warehouse = open_warehouse(spark, data_dir, output, needed=[DIM_DATE])
     last_stored = warehouse.star[DIM_DATE].agg(F.max("date_id")).scalar()
     warehouse.add_members(movie_records(read_feed(spark, data_dir)), [DATE])
     is_new = F.coalesce(F.col("date_id") > last_stored, F.lit(True))

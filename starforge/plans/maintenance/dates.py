@@ -21,7 +21,7 @@ def date_key_compaction(spark: SparkSession, data_dir: str, output: str | None =
     Both tables are published in one step, so no fact is ever without its date row. ``n_keys``
     counts the stored rows that a surviving row stands for.
     """
-    warehouse = open_warehouse(spark, data_dir, output)
+    warehouse = open_warehouse(spark, data_dir, output, needed=[DIM_DATE, FACT_MOVIES])
     star = warehouse.star
     labelled = star[DIM_DATE].where(F.isnotnull("release_label"))
     moves = materialize(superseded(labelled, "date_id", ["release_label"]))
@@ -41,7 +41,7 @@ def date_backfill(spark: SparkSession, data_dir: str, output: str | None = None)
     Publishes the whole dimension and returns its formerly undated rows, recovered or not, with the
     number of their facts. No year or day is guessed.
     """
-    warehouse = open_warehouse(spark, data_dir, output)
+    warehouse = open_warehouse(spark, data_dir, output, needed=[DIM_DATE, FACT_MOVIES])
     star = warehouse.star
     bare_label = clean(without_bracketed_ending("release_label", stray_quote=True))
     undated = star[DIM_DATE].where(F.isnull("full_date")).withColumn("bare_label", bare_label)

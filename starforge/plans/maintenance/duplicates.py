@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.measures import null_if_nan
-from starforge.movies import DATE, DIM_PERSON, DIRECTOR, FACT_MOVIES, MEASURES, NATURAL_KEY, STAR
+from starforge.movies import (
+    DATE,
+    DIM_DATE,
+    DIM_PERSON,
+    DIRECTOR,
+    FACT_MOVIES,
+    MEASURES,
+    NATURAL_KEY,
+    STAR,
+)
 from starforge.operators.columns import stacked
 from starforge.operators.graph import connected_components
 from starforge.operators.joins import lookup
@@ -20,7 +29,7 @@ def fact_compaction(spark: SparkSession, data_dir: str, output: str | None = Non
 
     The table ``removed_facts`` beside the compacted star maps each removed id to its survivor.
     """
-    warehouse = open_warehouse(spark, data_dir, output)
+    warehouse = open_warehouse(spark, data_dir, output, needed=[DIM_PERSON, DIM_DATE, FACT_MOVIES])
     star = warehouse.star
     with scratch_scope(spark) as keep:
         named = star.join(star.facts, [DIRECTOR, DATE], "left").select("movie_id", *NATURAL_KEY)

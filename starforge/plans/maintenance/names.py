@@ -37,7 +37,7 @@ def merge_name_variants(spark: SparkSession, data_dir: str, output: str | None =
 
     The five name dimensions and the repointed facts are published together.
     """
-    warehouse = open_warehouse(spark, data_dir, output)
+    warehouse = open_warehouse(spark, data_dir, output, needed=[*NAME_DIMENSIONS, FACT_MOVIES])
     star = warehouse.star
     variants = name_variants(star)
     merged = variants.where(F.col("member_id") != F.col("survivor_id"))

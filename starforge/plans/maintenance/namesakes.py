@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.movies import DATE, DIM_PERSON, FACT_MOVIES, ROLES
+from starforge.movies import DATE, DIM_DATE, DIM_PERSON, FACT_MOVIES, ROLES
 from starforge.operators.joins import lookup
 from starforge.operators.ordering import number_rows
 from starforge.operators.star import Star
@@ -39,7 +39,7 @@ def split_namesakes(
     the member. A later one gets a new member, ``career_person_id``, named like ``Al (from 2004)``.
     The person dimension and the repointed facts are published together.
     """
-    warehouse = open_warehouse(spark, data_dir, output)
+    warehouse = open_warehouse(spark, data_dir, output, needed=[DIM_PERSON, DIM_DATE, FACT_MOVIES])
     star, rules = warehouse.star, rules or SplitRules()
     with scratch_scope(spark) as keep:
         crew = F.array_distinct(F.array(*[role.key for role in ROLES]))

@@ -10,9 +10,10 @@ import logging
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.measures import known
@@ -41,8 +42,6 @@ _N_FOLDS = 5
 _RIDGE_PENALTY = 0.001
 # A forecast is held within this natural logarithm of the budget, which keeps it finite.
 _MAX_LOG_MULTIPLE = 20.0
-# Chances that agree to this many decimals count as tied in the area under the curve.
-_CHANCE_DECIMALS = 4
 
 
 def releases(star: Star) -> DataFrame:
@@ -118,7 +117,7 @@ def profit_classifier(
     )
     store.commit(replace={"predictions": chances})
     predictions = store.read("predictions")
-    _report(store, _area_under_curve(predictions))
+    _report(store, _ranking_quality(predictions))
     return predictions
 
 
@@ -138,17 +137,14 @@ def _train_and_save(
     return EffectModel.load(store, BEFORE_RELEASE, type(model.weights))
 
 
-def _area_under_curve(predictions: DataFrame) -> DataFrame:
-    """The chance that a profitable movie is rated above an unprofitable one, ties counting half."""
-    hits, flops = F.col("hits"), F.col("flops")
-    levels = predictions.groupBy(F.round("probability", _CHANCE_DECIMALS).alias("chance")).agg(
-        F.count_if("profitable").cast("double").alias("hits"),
-        F.count_if(~F.col("profitable")).alias("flops"),
-    )
-    beaten = F.sum(flops).over(Window.orderBy("chance")) - flops / 2
-    return levels.withColumn("wins", hits * beaten).agg(
-        F.sum(hits + flops).cast("long").alias("n_movies"),
-        F.try_divide(F.sum("wins"), F.sum(hits) * F.sum(flops)).alias("area_under_curve"),
+def _ranking_quality(predictions: DataFrame) -> DataFrame:
+    """Count the movies whose outcome is known, and find the area under their ROC curve."""
+    outcomes = predictions.select(F.col("profitable").cast("double").alias("label"), "probability")
+    outcomes = outcomes.where(F.isnotnull("label"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(outcomes)
+    has_both_outcomes = F.min("label") < F.max("label")
+    return outcomes.agg(
+        F.count("*").alias("n_movies"), F.when(has_both_outcomes, area).alias("area_under_curve")
     )
 
 

@@ -77,7 +77,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = Folder(spark, output_folder(spark, location)).location
-        self._log = Folder(spark, f"{self.location}/_versions")
+        self._versions = Folder(spark, f"{self.location}/_versions")
         self._current = self._read_latest()
 
     def __contains__(self, table: str) -> bool:
@@ -111,15 +111,7 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         """Read a table. Later commits do not change the returned frame."""
-        stored = self._current.tables[table]
-        schema, layout = StructType.fromJson(stored.schema), FileLayout(**stored.layout)
-        paths = self.paths(table)
-        if not paths:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).format(layout.format).options(**layout.options)
-        if layout.partition_by:
-            return union_all(map(reader.load, paths)).select(*schema.fieldNames())
-        return reader.load(paths)
+        return self._read(self._current.tables[table], self.paths(table))
 
     def create_tables(
         self, tables: Iterable[Table], sources: Mapping[str, Sequence[str]] | None = None
@@ -135,7 +127,7 @@ class TableStore:
             for table in absent:
                 version.tables[table.name] = _new_table(table.schema, FileLayout())
                 version.tables[table.name].borrowed = list((sources or {}).get(table.name, ()))
-            self._publish(version)
+            self._publish(version, frames={})
 
     def commit(
         self,
@@ -152,33 +144,34 @@ class TableStore:
         """
         append, replace, layouts = append or {}, replace or {}, layouts or {}
         version = deepcopy(self._current)
-        writes = []
-        for name, rows in dict(**append, **replace).items():
+        frames = dict(**append, **replace)
+        for name, rows in frames.items():
             if name in replace or name not in version.tables:
                 version.tables[name] = _new_table(rows.schema, layouts.get(name, FileLayout()))
-            folder = f"{name}/v{version.number + 1}-{uuid4().hex}"
-            version.tables[name].folders.append(folder)
-            writes.append(partial(_write, rows, version.tables[name], f"{self.location}/{folder}"))
-        run_together(self.spark, writes)
         version.counters.update(counters or {})
         if load:
             version.loads[load.source] = load.number
-        self._publish(version)
-
-    def compact(self) -> None:
-        """Rewrite each plain table that appends have spread over many folders into one."""
-        scattered = {
-            name: self.read(name).hint("rebalance")
-            for name, stored in self._current.tables.items()
-            if len(stored.folders) > 1 and FileLayout(**stored.layout).is_plain
-        }
-        if scattered:
-            self.commit(replace=scattered)
+        self._publish(version, frames)
+
+    def compact(self, newest: int | None = None) -> None:
+        """Merge the folders that appends have left in each plain table: all, or the ``newest`` few.
+
+        A table with fewer folders than that is left alone.
+        """
+        version, merged = deepcopy(self._current), {}
+        for name, table in version.tables.items():
+            count = newest or len(table.folders)
+            if 1 < count <= len(table.folders) and FileLayout(**table.layout).is_plain:
+                merged[name] = self._read(table, self.paths(name)[-count:]).hint("rebalance")
+                del table.folders[-count:]
+        if merged:
+            self._publish(version, merged)
 
     def unused_folders(self) -> list[str]:
         """List the folders of replaced versions and failed writes.
 
-        They can be deleted once no reader or writer that started earlier is still running.
+        They can be deleted once no reader or writer that started earlier is still running, and no
+        copy of this store borrows them.
         """
         return [
             f"{self.location}/{table}/{name}"
@@ -187,16 +180,32 @@ class TableStore:
             if f"{table}/{name}" not in stored.folders
         ]
 
-    def _publish(self, version: _Version) -> None:
+    def _read(self, table: _StoredTable, paths: list[str]) -> DataFrame:
+        schema, layout = StructType.fromJson(table.schema), FileLayout(**table.layout)
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).format(layout.format).options(**layout.options)
+        if layout.partition_by:
+            return union_all(map(reader.load, paths)).select(*schema.fieldNames())
+        return reader.load(paths)
+
+    def _publish(self, version: _Version, frames: Mapping[str, DataFrame]) -> None:
+        """Add each frame to its table in ``version``, and then make that the current version."""
         version.number += 1
-        self._log.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        writes = []
+        for name, rows in frames.items():
+            folder = f"{name}/v{version.number}-{uuid4().hex}"
+            version.tables[name].folders.append(folder)
+            writes.append(partial(_write, rows, version.tables[name], f"{self.location}/{folder}"))
+        run_together(self.spark, writes)
+        self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
         self._current = version
 
     def _read_latest(self) -> _Version:
-        published = [name for name in self._log.names() if name.endswith(".json")]
-        if not published:
+        latest = self._versions.last_name("*.json")
+        if latest is None:
             return _Version()
-        content = json.loads(self._log.read_text(published[-1]))
+        content = json.loads(self._versions.read_text(latest))
         tables = {name: _StoredTable(**table) for name, table in content.pop("tables").items()}
         return _Version(tables=tables, **content)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.filesystem import Folder
 from starforge.model import Table
 from starforge.sources.store import TableStore
 
@@ -17,12 +18,16 @@ class DataFolder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._store = TableStore(spark, location)
+        self._folder = Folder(spark, location)
+
+    def __contains__(self, table: Table) -> bool:
+        return table.name in self._store or self._folder.has(f"{table.name}.parquet")
 
     def paths(self, table: Table) -> list[str]:
         """List where a table's Parquet files are."""
         if table.name in self._store:
             return self._store.paths(table.name)
-        return [f"{self._store.location}/{table.name}.parquet"]
+        return [f"{self._folder.location}/{table.name}.parquet"]
 
     def read(self, table: Table) -> DataFrame:
         """Read a table by its declared schema."""

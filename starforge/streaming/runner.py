@@ -21,6 +21,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_FOLDERS_PER_MERGE = 32
 
 
 def read_arrivals(
@@ -70,6 +71,7 @@ def start_committing(
             rows = materialize(batch, reader=store.spark)
             if not store.has_committed(load := LoadId(name, batch_id)):
                 commit_batch(rows, load)
+        _merge_small_folders(store, n_batches=batch_id + 1)
 
     writer = (
         stream.writeStream.outputMode("update")
@@ -81,6 +83,13 @@ def start_committing(
         return writer.start()
 
 
+def _merge_small_folders(store: TableStore, n_batches: int) -> None:
+    """Merge runs of batches, then runs of those and so on, so that a row is seldom rewritten."""
+    while n_batches % _FOLDERS_PER_MERGE == 0:
+        store.compact(newest=_FOLDERS_PER_MERGE)
+        n_batches //= _FOLDERS_PER_MERGE
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, for the query that starts inside."""

@@ -13,6 +13,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pyspark.sql.types import LongType, StringType
 
 from starforge.functions.measures import total
 from starforge.model import Dimension, Link, StarSpec, Table, dimensions_of, schema_of
-from starforge.operators.columns import stacked, union_all
+from starforge.operators.columns import union_all
 from starforge.operators.dimensions import (
     KeyedMembers,
     assign_keys,
@@ -34,6 +36,7 @@ from starforge.operators.ranking import keep_first, keep_last
 from starforge.operators.star import Star
 from starforge.scratch import materialize_counted, materialize_measured, scratch_scope
 from starforge.session import run_together
+from starforge.sources.counters import KeyColumn, highest_keys
 from starforge.sources.store import LoadId, TableStore
 from starforge.sources.tables import DataFolder
 
@@ -62,6 +65,7 @@ class Warehouse:
     def __init__(self, store: TableStore, spec: StarSpec):
         self.store = store
         self.spec = spec
+        self._fact_key = KeyColumn.of(spec.fact)
         log_keys = dict.fromkeys([spec.fact.key, ROW_ID, "version"], LongType())
         self._load_log = Table("load_log", schema_of(**log_keys, action=StringType()))
         store.create_tables([*spec.tables, self._load_log])
@@ -73,15 +77,18 @@ class Warehouse:
         spec: StarSpec,
         data_dir: str,
         location: str | None = None,
-        tables: Iterable[Table] | None = None,
+        needed: Iterable[Table] | None = None,
     ) -> Warehouse:
         """Open the warehouse at ``location``, where absent tables start as those in ``data_dir``.
 
-        The files in ``data_dir`` are never changed. ``tables`` limits what is taken from there.
+        The files in ``data_dir`` are never changed. It must hold all tables or those ``needed``.
         """
-        tables, source = list(tables or spec.tables), DataFolder(spark, data_dir)
-        store = TableStore(spark, location)
-        store.create_tables(tables, {table.name: source.paths(table) for table in tables})
+        source, store = DataFolder(spark, data_dir), TableStore(spark, location)
+        offered = [table for table in spec.tables if table in source]
+        for table in needed or spec.tables:
+            if table not in offered and table.name not in store:
+                raise FileNotFoundError(f"There is no table {table.name} in {data_dir}.")
+        store.create_tables(offered, {table.name: source.paths(table) for table in offered})
         return cls(store, spec)
 
     @property
@@ -92,8 +99,8 @@ class Warehouse:
 
     def newest_facts(self, count: int) -> DataFrame:
         """Read the facts that were inserted last; file statistics let the scan skip the others."""
-        fact = self.spec.fact
-        return self.star.facts.where(F.col(fact.key) > self._highest_keys()[fact.name] - count)
+        last_key = highest_keys(self.store, [self._fact_key])[self._fact_key.counter]
+        return self.star.facts.where(F.col(self.spec.fact.key) > last_key - count)
 
     def changes(self, since: int = 0) -> DataFrame:
         """List the fact key, ``row_id`` and ``action`` of each load after a store version."""
@@ -114,7 +121,7 @@ class Warehouse:
     def add_members(self, records: DataFrame, links: Sequence[Link]) -> LoadReport:
         """Add the unseen values of some links to their dimensions, and load no facts."""
         with scratch_scope(self.store.spark):
-            return _report(self._commit_members(records, links, self._highest_keys()))
+            return _report(self._commit_members(records, links))
 
     def append(self, records: DataFrame, load: LoadId | None = None) -> LoadReport:
         """Make every record a new fact, even one that repeats another record or a stored fact."""
@@ -148,20 +155,22 @@ class Warehouse:
             new, n_new = materialize_counted(
                 winners.select(ROW_ID).join(updated.select(ROW_ID).distinct(), ROW_ID, "left_anti")
             )
-            members, inserted = self._prepare(winners, new, merging=True)
+            members, inserted, last_key = self._prepare(winners, new, merging=True)
             changes = self._logged(updated, "updated").union(self._logged(inserted, "inserted"))
             changed = changes.join(lookup_keys(winners, members.all, links), ROW_ID)
             kept = self.star.facts.join(updated, fact.key, "left_anti")
             self.store.commit(
                 replace={fact.name: kept.union(changed.select(*fact.columns))},
                 append={self._load_log.name: changes},
-                counters={fact.name: self.store.counters[fact.name] + n_new},
+                counters={self._fact_key.counter: last_key + n_new},
             )
             return _report(members, n_records=n_records, n_inserted=n_new, n_updated=n_updated)
 
     def last_taken_key(self, dimension: Dimension) -> int:
         """Find the highest key that a dimension has given out or that a fact holds for it."""
-        return self._floor(dimension, self._highest_keys(), clear_of_facts=True)
+        holders = self._key_holders(dimension, with_facts=True)
+        highest = highest_keys(self.store, holders)
+        return max(highest[holder.counter] for holder in holders)
 
     def revise(
         self,
@@ -177,85 +186,70 @@ class Warehouse:
         self.store.commit(
             replace={table.name: rows.select(*table.columns) for table, rows in tables.items()},
             append=logs,
-            counters={table.name: key for table, key in (last_keys or {}).items()},
+            counters={KeyColumn.of(table).counter: key for table, key in (last_keys or {}).items()},
         )
 
     def _insert(
         self, records: DataFrame, n_records: int, load: LoadId | None = None, merging: bool = False
     ) -> KeyedMembers:
-        fact = self.spec.fact
-        members, numbered = self._prepare(records, records, merging)
+        members, numbered, last_key = self._prepare(records, records, merging)
         self.store.commit(
             append={
-                fact.name: lookup_keys(numbered, members.all, self.spec.links),
+                self.spec.fact.name: lookup_keys(numbered, members.all, self.spec.links),
                 self._load_log.name: self._logged(numbered, "inserted"),
             },
-            counters={fact.name: self.store.counters[fact.name] + n_records},
+            counters={self._fact_key.counter: last_key + n_records},
             load=load,
         )
         return members
 
     def _prepare(
         self, records: DataFrame, new: DataFrame, merging: bool
-    ) -> tuple[KeyedMembers, DataFrame]:
-        """Commit the members that ``records`` need, and meanwhile give ``new`` their fact keys."""
-        fact, highest = self.spec.fact, self._highest_keys()
-        members, numbered = run_together(
-            self.store.spark,
-            [
-                lambda: self._commit_members(records, self.spec.links, highest, merging),
-                lambda: number_rows(new, fact.key, [ROW_ID], start=highest[fact.name] + 1),
-            ],
-        )
-        return members, numbered
+    ) -> tuple[KeyedMembers, DataFrame, int]:
+        """Commit the members that ``records`` need, and meanwhile give ``new`` their fact keys.
+
+        Also returns the key that those follow.
+        """
+
+        def number_new() -> tuple[DataFrame, int]:
+            last_key = highest_keys(self.store, [self._fact_key])[self._fact_key.counter]
+            return number_rows(new, self.spec.fact.key, [ROW_ID], start=last_key + 1), last_key
+
+        commit_members = partial(self._commit_members, records, self.spec.links, merging)
+        members, (numbered, last_key) = run_together(self.store.spark, [commit_members, number_new])
+        return members, numbered, last_key
 
     def _commit_members(
-        self,
-        records: DataFrame,
-        links: Sequence[Link],
-        highest: Mapping[str, int],
-        merging: bool = False,
+        self, records: DataFrame, links: Sequence[Link], merging: bool = False
     ) -> KeyedMembers:
         dimensions = dimensions_of(links)
         # In a merge, capturing a dangling key would change the natural key of a stored fact.
-        floors = {
-            table.name: self._floor(table, highest, clear_of_facts=merging or not table.gapless)
+        holders = {
+            table.name: self._key_holders(table, with_facts=merging or not table.gapless)
             for table in dimensions
         }
+        highest = highest_keys(self.store, chain(*holders.values()))
+        floors = {name: max(highest[key.counter] for key in keys) for name, keys in holders.items()}
+
         wanted = distinct_members(records, links, ROW_ID)
         members = assign_keys(wanted, stored_members(self.star, dimensions), floors)
-        grown = [dimension for dimension in dimensions if members.n_new[dimension.name]]
-        raised = {table.name: floors[table.name] + members.n_new[table.name] for table in grown}
-        self.store.commit(
-            append={table.name: dimension_rows(members.new, table) for table in grown},
-            counters={**highest, **raised},
-        )
+        added = {}
+        for table in dimensions:
+            if n_new := members.n_new[table.name]:
+                added[table.name] = dimension_rows(members.new, table)
+                highest[KeyColumn.of(table).counter] = floors[table.name] + n_new
+        self.store.commit(append=added, counters=highest)
         return members
 
-    def _floor(self, dimension: Dimension, highest: Mapping[str, int], clear_of_facts: bool) -> int:
-        links = self.spec.links_to(dimension) if clear_of_facts else []
-        return max(highest.get(name, 0) for name in [dimension.name, *[link.key for link in links]])
+    def _key_holders(self, dimension: Dimension, with_facts: bool) -> list[KeyColumn]:
+        links = self.spec.links_to(dimension) if with_facts else []
+        foreign_keys = [KeyColumn(self.spec.fact.name, link.key) for link in links]
+        return [KeyColumn.of(dimension), *foreign_keys]
 
     def _logged(self, facts: DataFrame, action: str) -> DataFrame:
         entry = {"version": F.lit(self.store.version + 1), "action": F.lit(action)}
         return facts.withColumns(entry).select(*self._load_log.columns)
 
-    def _highest_keys(self) -> dict[str, int]:
-        """The highest key of each table, by its name, and of each foreign key, by its column.
-
-        The tables are scanned for the first load only. Later loads find the figures in the store.
-        """
-        if self.spec.fact.name in self.store.counters:
-            return self.store.counters
-        star, fact = self.star, self.spec.fact
-        columns = {fact.name: fact.key, **{link.key: link.key for link in self.spec.links}}
-        maxima = star.facts.agg(*[F.max(column).alias(column) for column in columns.values()])
-        in_facts = maxima.select(
-            stacked(["name", "key"], [(name, F.col(column)) for name, column in columns.items()])
-        )
-        in_dimensions = stored_members(star, self.spec.dimensions).groupBy("table_name").max()
-        return {fact.name: 0, **dict(in_facts.union(in_dimensions).dropna().collect())}
-
 
 def _one_per_key(
     records: DataFrame, natural_key: Sequence[str], keep: Callable[..., DataFrame]

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.movies import DIM_DATE, DIM_GENRE, DIM_PERSON, MOVIE_STAR, NATURAL_KEY
+from starforge.movies import DIM_DATE, DIM_GENRE, DIM_PERSON, FEED, MOVIE_STAR, NATURAL_KEY
 from starforge.plans.inputs import movie_records, open_star, open_warehouse, read_feed
 from starforge.plans.loading.chain import Delivery, raw_files_to_top_grossing
 from starforge.plans.loading.dimensions import date_dimension_upsert, dimension_upsert
@@ -13,7 +13,7 @@ from starforge.plans.maintenance.checks import quality_checks
 from starforge.sources.store import LoadId, TableStore
 from starforge.warehouse import LoadReport
 from tests.samples import RAW_FILE
-from tests.support import digest, failing_writes, rows, star_rows, write_files
+from tests.support import digest, failing_writes, feed_of, rows, star_rows, write_files, write_table
 
 
 def test_a_second_load_keeps_keys_and_continues_them(spark, tmp_path, output):
@@ -101,6 +101,15 @@ def test_loading_the_same_members_again_changes_no_key(spark, small, output):
     assert rows(again) == rows(dates.withColumn("is_new", F.lit(False)))
 
 
+def test_a_job_needs_only_its_own_tables_but_all_of_those(spark, tmp_path, output):
+    write_table(tmp_path / "movie_feed.parquet", FEED, feed_of({"release_date": "TBA"}))
+    write_table(tmp_path / "dim_date.parquet", DIM_DATE, [{"date_id": -5}])
+    dates = date_dimension_upsert(spark, tmp_path).select("date_id", "release_label", "is_new")
+    assert rows(dates) == [(-5, None, False), (-4, "TBA", True)]
+    with pytest.raises(FileNotFoundError, match="dim_genre"):
+        dimension_upsert(spark, tmp_path, output)
+
+
 def test_the_chain_resumes_without_loading_twice(spark, tmp_path, output):
     folder = write_files(tmp_path / "raw", movies=RAW_FILE)
     with pytest.raises(LookupError, match="not been cleaned"):

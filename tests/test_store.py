@@ -55,6 +55,9 @@ def test_appends_fit_the_table_and_survive_compaction(spark, output):
     for number in range(3):
         appended = spark.range(1).select(F.lit("x").alias("extra"), F.lit(number).alias("id"))
         store.commit(append={"a": appended}, counters={"a": number}, load=LoadId("feed", number))
+    oldest = store.paths("a")[0]
+    store.compact(newest=2)
+    assert (len(store.paths("a")), store.paths("a")[0]) == (2, oldest)
     store.compact()
 
     reopened = TableStore(spark, output)

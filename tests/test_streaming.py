@@ -17,7 +17,7 @@ from starforge.streaming.current import (
     start_top_grossing,
 )
 from starforge.streaming.feed import start_dedup_feed
-from starforge.streaming.runner import read_arrivals
+from starforge.streaming.runner import read_arrivals, replay
 from tests.support import assert_same_rows, failing_writes, feed_of, rows, sql, write_table
 
 
@@ -39,6 +39,14 @@ def test_a_batch_that_is_delivered_again_counts_once(spark, awkward, output, job
     assert_same_rows(resumed, sql(awkward, "{{" + name + "}}"))
 
 
+def test_a_long_stream_does_not_leave_a_folder_per_batch(spark, awkward, output):
+    store = TableStore(spark, output)
+    with patch("starforge.streaming.runner._FOLDERS_PER_MERGE", 2):
+        start_dedup_feed(replay(awkward, FEED, store, n_batches=5), store).awaitTermination()
+    assert len(store.paths("statements")) == 2, "the first four batches, and the fifth"
+    assert_same_rows(store.read("statements"), sql(awkward, "{{stream_dedup_feed}}"))
+
+
 @pytest.fixture
 def deliver(spark, tmp_path, output):
     """Land one file of records, run a job from its checkpoint until it has caught up, and stop."""
