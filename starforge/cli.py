@@ -8,6 +8,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.jobs import JOBS, TOPICS
@@ -46,6 +47,7 @@ _ARGUMENTS = {
     "--name": {"help": "name of this delivery; a name is loaded only once"},
     "--strict": {"action": "store_true", "help": "fail on any line that cannot be repaired"},
     "--flat": {"action": "store_true", "help": "load the flat table too"},
+    "--rejoin-dates": {"action": "store_true", "help": "mend the dates that cleaning cut in two"},
     "--new-only": {"action": "store_true", "help": "leave movies that are stored as they are"},
     "--schema": {"default": "public", "help": "schema of the tables in a database"},
     "--rows": {"type": int, "default": 40, "help": "number of result rows to print"},
@@ -54,15 +56,17 @@ _ARGUMENTS = {
 }
 _RESULT = ("--rows", "--save")
 
+_EXPECTED_ERRORS = (AnalysisException, ExportError, IntegrityError, OSError, RejectedLinesError)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Data that breaks a rule ends it with a message and a non-zero status."""
+    """Run one command. Bad data or a wrong path ends it with a message and a non-zero status."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("starforge").setLevel(logging.INFO)
     try:
         result = arguments.command(arguments)
-    except (RejectedLinesError, IntegrityError, ExportError) as error:
+    except _EXPECTED_ERRORS as error:
         raise SystemExit(str(error)) from error
     if result is not None and arguments.save:
         result.write.parquet(arguments.save)
@@ -83,8 +87,8 @@ def _parser() -> ArgumentParser:
     add("run", _run, "raw", "warehouse", "--name", "--flat", *_RESULT)
     add("clean", _clean, "raw", "output", "--strict")
     add("ingest", _ingest, "raw", "output", *_RESULT)
-    add("load", _load, "csv", "warehouse", "--name")
-    add("merge", _merge, "csv", "warehouse", "--new-only")
+    add("load", _load, "csv", "warehouse", "--name", "--rejoin-dates")
+    add("merge", _merge, "csv", "warehouse", "--new-only", "--rejoin-dates")
     add("load-flat", _load_flat, "csv", "warehouse", *_RESULT)
     add("top", _top, "source", "-k", "--schema", *_RESULT)
     add("sql", _sql, "source", "statement", "--schema", *_RESULT)
@@ -119,15 +123,17 @@ def _ingest(arguments: Namespace) -> DataFrame:
 def _load(arguments: Namespace) -> None:
     """Append CSV files to the star."""
     load = LoadId(arguments.name) if arguments.name else None
-    print(load_star_files(build_session(), arguments.csv, arguments.warehouse, load))
+    spark = build_session()
+    print(load_star_files(spark, arguments.csv, arguments.warehouse, load, arguments.rejoin_dates))
 
 
 def _merge(arguments: Namespace) -> None:
     """Merge CSV files into the star, replacing the movies that they restate."""
     spark = build_session()
+    rows = read_csv_folder(spark, arguments.csv, rejoin_dates=arguments.rejoin_dates)
     warehouse = Warehouse(TableStore(spark, arguments.warehouse), MOVIE_STAR)
     merge = warehouse.append_new if arguments.new_only else warehouse.upsert
-    print(merge(line_records(read_csv_folder(spark, arguments.csv)), NATURAL_KEY))
+    print(merge(line_records(rows), NATURAL_KEY))
 
 
 def _load_flat(arguments: Namespace) -> DataFrame:

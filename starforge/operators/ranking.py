@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from starforge.operators.joins import lookup
 
 
-def top_k(frame: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
-    """Keep the first ``k`` rows and add their ``place``. Each task passes on only its own best."""
-    best = frame.orderBy(*order).limit(k)
-    return best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+def top_k(frame: DataFrame, merit: Sequence[Column], k: int) -> DataFrame:
+    """Keep the ``k`` rows of highest ``merit``, nulls last, and add their ``place``.
+
+    Each task passes on only its own best, and only the winners are numbered.
+    """
+    best = frame.orderBy(*[value.desc() for value in merit]).limit(k)
+    entries = best.select(F.struct(F.struct(*merit), F.struct("*").alias("row")).alias("entry"))
+    ranked = entries.agg(F.posexplode(F.sort_array(F.collect_list("entry"), asc=False)))
+    return ranked.select("col.row.*", (F.col("pos") + 1).alias("place"))
 
 
 def top_k_per_group(

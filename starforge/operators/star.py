@@ -72,19 +72,19 @@ class Star:
         matched = lookup(named, records.select(record_id, *natural_key), natural_key, "inner")
         return matched.select(self.spec.fact.key, record_id)
 
-    def top_joined(self, links: Sequence[Link], order: Sequence[Column], k: int) -> DataFrame:
-        """The first ``k`` facts that have all the links, joined to them, with their ``place``.
+    def top_joined(self, links: Sequence[Link], merit: Sequence[Column], k: int) -> DataFrame:
+        """The best ``k`` facts that have all the links, joined to them, with their ``place``.
 
-        ``order`` must rank the facts without ties by their own columns. If ``k`` of the leading
+        ``merit`` must rank the facts without ties by their own columns. If ``k`` of the leading
         facts survive the joins they are then the exact answer, found without shuffling any table.
         Only when too few survive are all facts joined.
         """
         contenders = k * _CONTENDERS_PER_PLACE
         if contenders <= _MAX_CONTENDERS:
-            leaders = self.facts.orderBy(*order).limit(contenders)
+            leaders = self.facts.orderBy(*[value.desc() for value in merit]).limit(contenders)
             for link in links:
                 leaders = self.role(link).join(F.broadcast(leaders), link.key)
-            best, n_found = materialize_counted(top_k(leaders, order, k))
+            best, n_found = materialize_counted(top_k(leaders, merit, k))
             if n_found == k:
                 return best
-        return top_k(self.join(self.facts, links), order, k)
+        return top_k(self.join(self.facts, links), merit, k)

@@ -63,5 +63,10 @@ def gate_feed(feed: DataFrame, store: TableStore) -> DataFrame:
 
 
 def feed_quality_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pass on the feed's good rows and quarantine the others with every rule they break."""
+    """Pass on the feed's good rows and quarantine the others with every rule they break.
+
+    The rules are ``no_title``, ``bad_number`` (a measure is there but unreadable), ``out_of_range``
+    (a negative measure or a score above 10) and ``bad_date`` (a label that is no date even once
+    repaired).
+    """
     return gate_feed(read_feed(spark, data_dir), TableStore(spark, output))

@@ -18,7 +18,11 @@ _HOT_KEY_COLUMNS = ("movie_name", "release_date", "director", "writer", "star",
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each feed column's missing values, plain and disguised, before and after filling."""
+    """Count each feed column's missing values, plain and disguised, before and after filling.
+
+    ``n_blank`` counts values that are only white space or spell ``nan``. Filling, as the cleaner
+    does it, replaces true nulls only, so those disguised ones survive it.
+    """
 
     def filled(name: str) -> Column:
         return F.coalesce(name, F.lit(FILLS.get(name)))
@@ -34,7 +38,11 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct members that each day, and the whole feed, brings to each dimension."""
+    """Estimate the distinct members that each day, and the whole feed, brings to each dimension.
+
+    ``n_values`` is exact and ``n_distinct`` typically within 1%, which is enough to size a load
+    without shuffling the members themselves.
+    """
     records = movie_records(read_feed(spark, data_dir), keep=["received_at"])
     daily = (
         records.select(F.to_date("received_at").alias("day"), member_values(LINKS))

@@ -124,11 +124,20 @@ def clean_raw_files(
 def clean_raw_movies(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Repair the raw lines into the typed 16-column CSV that the loaders read."""
+    """Repair the raw lines into the typed 16-column CSV that the loaders read.
+
+    Returns one row per repaired line, repeats included. Absent names become ``not mentioned`` and
+    absent measures 0. Lines beyond repair go to ``rejected_lines`` with their reason or, when
+    ``strict``, fail the job before anything is published.
+    """
     return clean_lines(read_table(spark, data_dir, RAW_LINES), TableStore(spark, output), strict)
 
 
 def raw_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every raw line that would stop strict cleaning, so that all can be corrected at once."""
+    """List every raw line that would stop strict cleaning, so that all can be corrected at once.
+
+    The ``reason`` is the first that fits of ``extra_commas``, ``short_head``, ``tail_width``,
+    ``bad_integer`` and ``bad_number``.
+    """
     repaired = repair_lines(read_table(spark, data_dir, RAW_LINES))
     return rejected_lines(repaired).select("line_id", "file_id", "line_no", "reason")

@@ -56,12 +56,20 @@ def ingest_quoted_files(spark: SparkSession, folder: str, output: str | None = N
 def ingest_quoted_fields(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Read the raw lines as quote-aware records of 15 text fields, setting other lines aside."""
+    """Read the raw lines as quote-aware records of 15 text fields, setting other lines aside.
+
+    Fields are unquoted but neither trimmed nor converted, and an empty one is null. A line with
+    broken quoting, another number of fields or a repeated header is rejected.
+    """
     return ingest_quoted_lines(read_table(spark, data_dir, RAW_LINES), TableStore(spark, output))
 
 
 def raw_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per field the true values that the cleaner rejects, keeps, fills over or alters."""
+    """Count per field the true values that the cleaner rejects, keeps, fills over or alters.
+
+    The true values are those of the quote-aware reading. The four counts add up to ``n_present``,
+    and show whether a provider's files can be trusted to the cleaner.
+    """
     # Both readings are projections of the same line, so comparing them needs no join.
     split = split_quoted_lines(read_table(spark, data_dir, RAW_LINES))
     both = repair_lines(split.where(F.isnull("reason")).drop("reason"))

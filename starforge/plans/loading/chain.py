@@ -5,11 +5,9 @@ from __future__ import annotations
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starforge.movies import MOVIE_STAR, RAW_LINES, STANDARD_COLUMNS
-from starforge.plans.feed.values import with_repaired_release
-from starforge.plans.ingest.cleaned_files import standard_rows
+from starforge.movies import MOVIE_STAR, RAW_LINES
+from starforge.plans.ingest.cleaned_files import read_csv_folder
 from starforge.plans.ingest.raw_cleaning import CLEANED_TABLE, clean_lines
 from starforge.plans.loading.flat import append_flat
 from starforge.plans.loading.star import line_records
@@ -66,12 +64,7 @@ class Delivery:
     def _read_cleaned(self) -> DataFrame:
         if CLEANED_TABLE not in self.cleaned:
             raise LookupError(f"The delivery {self.name} has not been cleaned yet.")
-        lines = read_lines(self.spark, self.cleaned.paths(CLEANED_TABLE))
-        rows = standard_rows(lines, extra=["release_year_and_country"])
-        # Without its second half no release date would parse.
-        repaired = with_repaired_release(rows.withColumnRenamed("released", "release_date"))
-        released = repaired.withColumn("released", F.col("release_label"))
-        return released.select("line_id", *STANDARD_COLUMNS)
+        return read_csv_folder(self.spark, self.cleaned.paths(CLEANED_TABLE), rejoin_dates=True)
 
 
 def raw_files_to_top_grossing(

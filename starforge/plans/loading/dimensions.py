@@ -78,7 +78,11 @@ def date_dimension_upsert(
 
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the feed into fact rows using only stored members, counting the lookups that miss."""
+    """Turn the feed into fact rows using only stored members, counting the lookups that miss.
+
+    No member is added and no row is lost: a value without a member gives a null key and counts in
+    ``n_misses``. A label stored under several keys gives the highest.
+    """
     records = movie_records(read_feed(spark, data_dir))
     stored = stored_members(open_star(spark, data_dir), MOVIE_STAR.dimensions)
     keys = materialize(key_map(distinct_members(records, LINKS, "row_id"), stored))

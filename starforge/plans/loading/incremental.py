@@ -14,7 +14,11 @@ from starforge.scratch import materialize
 
 
 def incremental_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append to a copy of the star only the feed's unknown movies, and return the new facts."""
+    """Append to a copy of the star only the feed's unknown movies, and return the new facts.
+
+    Of several records about a new movie the first counts. Records about stored movies are ignored
+    even if their figures differ, so loading a feed twice adds nothing.
+    """
     warehouse = open_warehouse(spark, data_dir, output)
     before = warehouse.store.version
     report = warehouse.append_new(movie_records(read_feed(spark, data_dir)), NATURAL_KEY)
@@ -23,7 +27,11 @@ def incremental_dedup(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def incremental_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the feed into a copy of the star, and return all facts as kept, updated or inserted."""
+    """Merge the feed into a copy of the star, and return all facts as kept, updated or inserted.
+
+    Of several records about a movie the last counts. It replaces every value of the stored facts,
+    nulls included, and they keep their ids.
+    """
     warehouse = open_warehouse(spark, data_dir, output)
     before = warehouse.store.version
     warehouse.upsert(movie_records(read_feed(spark, data_dir)), NATURAL_KEY)

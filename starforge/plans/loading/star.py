@@ -25,26 +25,36 @@ def line_records(rows: DataFrame) -> DataFrame:
     return movie_records(rows.withColumnRenamed("line_id", "row_id"))
 
 
-def load_lines(lines: DataFrame, warehouse: Warehouse, load: LoadId | None = None) -> LoadReport:
+def load_lines(
+    lines: DataFrame, warehouse: Warehouse, load: LoadId | None = None, rejoin_dates: bool = False
+) -> LoadReport:
     """Append the sound CSV lines to a warehouse, and log how many others were left out."""
     if warehouse.store.has_committed(load):
         return LoadReport()
     dropped = Observation()
-    report = warehouse.append(line_records(standard_rows(lines, dropped)), load)
+    report = warehouse.append(line_records(standard_rows(lines, dropped, rejoin_dates)), load)
     _log.info("Lines left out: %s", dropped.get)
     return report
 
 
 def load_star_files(
-    spark: SparkSession, folder: str, location: str, load: LoadId | None = None
+    spark: SparkSession,
+    folder: str,
+    location: str,
+    load: LoadId | None = None,
+    rejoin_dates: bool = False,
 ) -> LoadReport:
     """Append a folder of CSV files to the star at ``location``, creating its tables if absent."""
-    warehouse = Warehouse(TableStore(spark, location), MOVIE_STAR)
-    return load_lines(read_lines(spark, folder), warehouse, load)
+    lines = read_lines(spark, folder)
+    return load_lines(lines, Warehouse(TableStore(spark, location), MOVIE_STAR), load, rejoin_dates)
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Migrate the delivered CSV lines into a new star, and return its facts with their members."""
+    """Migrate the delivered CSV lines into a new star, and return its facts with their members.
+
+    Every sound line becomes a fact, numbered in input order, and every distinct cleaned value a
+    member. A missing value gives a null key and never drops the fact.
+    """
     warehouse = Warehouse(TableStore(spark, output), MOVIE_STAR)
     load_lines(read_table(spark, data_dir, CLEANED_LINES), warehouse)
     return warehouse.star.flatten().select(
@@ -53,7 +63,11 @@ def build_star_schema(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def star_append_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the feed to a copy of the stored star, and return the new facts with their members."""
+    """Append the feed to a copy of the stored star, and return the new facts with their members.
+
+    Stored members keep their keys and unseen ones are added. Every record becomes a fact, even if
+    it repeats a stored movie; the incremental loads avoid that.
+    """
     warehouse = open_warehouse(spark, data_dir, output)
     report = warehouse.append(movie_records(read_feed(spark, data_dir)))
     appended = warehouse.star.flatten(warehouse.newest_facts(report.n_inserted))

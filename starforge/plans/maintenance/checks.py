@@ -57,7 +57,11 @@ def check_star(star: Star, store: TableStore, fail: bool = False) -> DataFrame:
 def quality_checks(
     spark: SparkSession, data_dir: str, output: str | None = None, fail: bool = False
 ) -> DataFrame:
-    """Count the violations of the star's unique, not-null and foreign-key rules."""
+    """Count the violations of the star's unique, not-null and foreign-key rules.
+
+    There is one row per check, passed ones included. ``unique`` counts surplus rows, and
+    ``foreign_key`` the facts whose key has no member. Nothing is repaired.
+    """
     return check_star(open_star(spark, data_dir), TableStore(spark, output), fail)
 
 

@@ -54,7 +54,12 @@ def fact_compaction(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def duplicate_movie_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the facts of one title, in any case, that director, star or release day connect."""
+    """Cluster the facts of one title, in any case, that director, star or release day connect.
+
+    This finds copies of a movie whose labels or credits differ, which compaction keeps apart. Nulls
+    and the unknown person connect nothing. A cluster is named by its lowest id, and facts that
+    stand alone are left out.
+    """
     star = open_star(spark, data_dir)
     titled = star.join(star.facts.where(F.isnotnull("movie_name")), [DATE], "left").select(
         "movie_id",

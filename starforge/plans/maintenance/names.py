@@ -53,7 +53,11 @@ def merge_name_variants(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def similar_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all pairs of people whose names, in any case, are at most one typing error apart."""
+    """Find all pairs of people whose names, in any case, are at most one typing error apart.
+
+    An error is one inserted, deleted or replaced character. The pairs are candidates for merging;
+    nothing is changed.
+    """
     people = real_members(open_star(spark, data_dir), DIM_PERSON)
     return pairs_within_one_edit(people, "person_id", F.lower("person_name")).select(
         "low.person_id",

@@ -46,7 +46,11 @@ def partnerships(star: Star) -> DataFrame:
 
 
 def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split all credited people into the groups that chains of shared movies connect."""
+    """Split all credited people into the groups that chains of shared movies connect.
+
+    This separates the main industry from closed circles. A group is named by its lowest key, and
+    someone who only worked alone is a group of one.
+    """
     star = open_star(spark, data_dir)
     groups = connected_components(partnerships(star).drop("n_movies"))
     return (

@@ -128,17 +128,28 @@ def budget_vs_gross(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the output, spending, takings, mean score and return of every production company."""
+    """Give the output, spending, takings, mean score and return of every production company.
+
+    The placeholder for an unknown company is left out. A total beyond 64 bits fails the job.
+    """
     return company_results(open_star(spark, data_dir))
 
 
 def person_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the yearly output, takings and score of every director and star."""
+    """Follow the yearly output, takings and score of every director and star.
+
+    There is one row per role, person and year with a movie. ``gross_change`` compares with
+    ``previous_year``, the last such year before it, however far back.
+    """
     return person_years(open_star(spark, data_dir))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the five dashboard datasets from one state of the star and publish them together."""
+    """Rebuild the five dashboard datasets from one state of the star and publish them together.
+
+    Readers never see a mix of old and new datasets, even if the refresh fails. Returns each
+    published table's row count and control total.
+    """
     return refresh_dashboards(open_star(spark, data_dir), TableStore(spark, output))
 
 

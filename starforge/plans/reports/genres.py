@@ -20,7 +20,11 @@ _RANK_ACCURACY = 1_000
 
 
 def genre_score_trend(spark: SparkSession, data_dir: str, trailing_years: int = 5) -> DataFrame:
-    """Follow each genre's yearly mean score beside its trailing mean and that of all genres."""
+    """Follow each genre's yearly mean score beside its trailing mean and that of all genres.
+
+    The trailing mean covers ``trailing_years`` calendar years, and weighs every scored movie in
+    them alike.
+    """
     star = open_star(spark, data_dir)
     scored = with_release_year(star, star.facts.where(is_known("score")))
     years = scored.groupBy("genre_id", "release_year").agg(*mean_parts("score"))
@@ -36,7 +40,10 @@ def genre_score_trend(spark: SparkSession, data_dir: str, trailing_years: int =
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of each measure's known values per genre, for distribution charts."""
+    """Estimate percentiles of each measure's known values per genre, for distribution charts.
+
+    Each estimate is one of the values, and within a tenth of a percentage point of its rank.
+    """
     star = open_star(spark, data_dir)
     fractions = [percentile / 100 for percentile in PERCENTILES]
     summaries = [

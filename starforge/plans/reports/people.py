@@ -12,7 +12,11 @@ from starforge.plans.inputs import open_star, real_members, role_credits
 
 
 def director_star_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List directors and stars with two or more shared movies, beside the director's other work."""
+    """List directors and stars with two or more shared movies, beside the director's other work.
+
+    ``other_score`` is the director's mean score without that star, so the two means show whether
+    the partnership pays.
+    """
     star = open_star(spark, data_dir)
     pairs = (
         star.facts.where(F.col("director_id") != F.col("star_id"))
@@ -46,7 +50,11 @@ def director_star_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prior_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each dated movie its director's and star's record as it stood before release day."""
+    """Give each dated movie its director's and star's record as it stood before release day.
+
+    Movies of the same day are not prior to each other, so the figures can serve as features of a
+    forecast without looking ahead.
+    """
     star = open_star(spark, data_dir)
     dated = star.join(star.facts, [DATE]).where(F.isnotnull("full_date"))
     credited = role_credits(dated, [DIRECTOR, STAR], "movie_id", "full_date", "gross", "score")

@@ -51,7 +51,11 @@ def budget_band_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag movies whose multiple lies outside their genre's box-plot fences on a log scale."""
+    """Flag movies whose multiple lies outside their genre's box-plot fences on a log scale.
+
+    The multiple is gross over budget, and ``q1`` and ``q3`` are the genre's exact quartiles of it.
+    A flagged movie is a hit, a flop or a wrongly keyed amount.
+    """
     star = open_star(spark, data_dir)
     priced = _priced(star)
     ranks = {"q1": lambda n: F.ceil(n / 4), "q3": lambda n: F.ceil(3 * n / 4)}
@@ -68,7 +72,11 @@ def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budget_gross_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a least-squares line of log gross on log budget for each genre with varying budgets."""
+    """Fit a least-squares line of log gross on log budget for each genre with varying budgets.
+
+    A ``slope`` above 1 means that takings grow faster than spending. ``r_squared`` is null when all
+    of a genre's movies took the same.
+    """
     star = open_star(spark, data_dir)
     y, x = F.log("gross"), F.log("budget")
     fits = (
@@ -87,7 +95,11 @@ def budget_gross_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the companies by their share of each year's gross, with the share of all up to them."""
+    """Rank the companies by their share of each year's gross, with the share of all up to them.
+
+    How soon ``cumulative_share`` nears 1 shows how concentrated the market is. Ties go to the lower
+    company key, and the placeholder for an unknown company is left out.
+    """
     star = open_star(spark, data_dir)
     takings = (
         with_release_year(star, star.facts.where(F.col("gross") > 0))

@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # The JVM does not compile longer methods, which wide cleaning steps would generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load generates more classes than Spark keeps by default, and with isolated sessions it
+    # compiles each of them again for every class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

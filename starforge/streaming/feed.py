@@ -43,7 +43,11 @@ def start_dedup_feed(
 
 
 def stream_dedup_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pass the feed through as a stream without its resent records, and return what is left."""
+    """Pass the feed through as a stream without its resent records, and return what is left.
+
+    A resend has the same ``updated_at`` and exactly the same text as an earlier record, however
+    long ago that arrived.
+    """
     store = TableStore(spark, output)
     start_dedup_feed(replay(data_dir, FEED, store), store).awaitTermination()
     return store.read(STATEMENTS_TABLE)
@@ -76,7 +80,12 @@ def start_load_monitor(
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Watch the feed as a stream, and return its volume, lateness and gaps hour by hour."""
+    """Watch the feed as a stream, and return its volume, lateness and gaps hour by hour.
+
+    ``n_undated``, ``n_late`` and ``n_ahead`` count records stated at no time, over a day before
+    they arrived, and after they arrived. ``n_incomplete`` counts those without a genre, rating,
+    director, star or release label.
+    """
     store = TableStore(spark, output)
     start_load_monitor(replay(data_dir, FEED, store), store).awaitTermination()
     return hourly_load(store).read()

@@ -46,7 +46,10 @@ def start_raw_ingest(
 
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean the raw lines as a stream, and report per file what became of them."""
+    """Clean the raw lines as a stream, and report per file what became of them.
+
+    A bad line is quarantined with its reason and never stops the stream.
+    """
     store = TableStore(spark, output)
     start_raw_ingest(replay(data_dir, RAW_LINES, store), store).awaitTermination()
     skipped, accepted, rejected = (

@@ -46,6 +46,8 @@ def test_clean_load_merge_and_ask(spark, run, tmp_path):
 def test_bad_data_ends_the_command_with_a_message(run, tmp_path):
     with pytest.raises(SystemExit, match="short_head"):
         run("clean", write_files(tmp_path / "raw", movies=RAW_FILE), tmp_path / "out", "--strict")
+    with pytest.raises(SystemExit, match="does not exist"):
+        run("top", tmp_path / "nowhere")
 
 
 def test_every_job_is_listed(run):
