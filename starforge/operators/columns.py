@@ -56,13 +56,10 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
 def stacked(names: Sequence[str], rows: Iterable[Sequence[Column | str | int]]) -> Column:
     """Make a generator that turns each input row into several rows with the columns ``names``.
 
-    Plain Python values in ``rows`` are literals.
+    Plain Python values in ``rows`` are literals. All values of one column must have the same type.
     """
-    structs = [
-        F.struct(*[F.lit(value).alias(name) for name, value in zip(names, row, strict=True)])
-        for row in rows
-    ]
-    return F.inline(F.array(*structs))
+    values = [F.lit(value) for row in rows for _, value in zip(names, row, strict=True)]
+    return F.stack(F.lit(len(values) // len(names)), *values).alias(*names)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -17,7 +17,7 @@ from starforge.operators.columns import stacked, union_all
 from starforge.operators.joins import lookup, with_count
 from starforge.operators.ordering import number_rows
 from starforge.operators.star import Star
-from starforge.scratch import materialize_measured
+from starforge.scratch import materialize, materialize_measured
 
 MEMBER = ["table_name", "member_name"]
 _MEMBER_KEY = ["table_name", "member_id"]
@@ -92,7 +92,8 @@ def dangling_keys(star: Star) -> DataFrame:
 
 def key_map(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each wanted member its ``member_id``: the highest stored, or null for a new member."""
-    # An inner join lets a small delivery be broadcast, so that large dimensions are only scanned.
+    # Once its size is known, a small delivery is broadcast and large dimensions are only scanned.
+    wanted = materialize(wanted)
     found = stored.join(wanted, MEMBER)
     return (
         found.unionByName(wanted, allowMissingColumns=True)

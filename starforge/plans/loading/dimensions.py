@@ -83,7 +83,7 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     No member is added and no row is lost: a value without a member gives a null key and counts in
     ``n_misses``. A label stored under several keys gives the highest.
     """
-    records = movie_records(read_feed(spark, data_dir))
+    records = materialize(movie_records(read_feed(spark, data_dir)))
     stored = stored_members(open_star(spark, data_dir), MOVIE_STAR.dimensions)
     keys = materialize(key_map(distinct_members(records, LINKS, "row_id"), stored))
     misses = [(F.isnotnull(link.value) & F.isnull(link.key)).cast("int") for link in LINKS]
