@@ -72,6 +72,11 @@ STAND_INS = {
 MEASURE_TYPES = {"score": DOUBLE, "votes": LONG, "budget": LONG, "gross": LONG, "runtime": INT}
 MEASURES = tuple(MEASURE_TYPES)
 
+# What the cleaner writes for an absent field.
+FILLS = dict.fromkeys(MEASURES, "0") | dict.fromkeys(
+    ("release_year_and_country", "director", "writer", "star", "country", "company"), NOT_MENTIONED
+)
+
 _LINES = schema_of(line_id=LONG, file_id=LONG, line_no=LONG, line=TEXT)
 RAW_LINES = Table("raw_movie_lines", _LINES)
 CLEANED_LINES = Table("cleaned_movie_lines", _LINES)

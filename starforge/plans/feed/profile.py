@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from starforge.functions.sketches import distinct_sketch, merged_distinct_count
 from starforge.functions.text import clean
-from starforge.movies import CLEANED_COLUMNS, LINKS, NOT_MENTIONED
+from starforge.movies import CLEANED_COLUMNS, FILLS, LINKS, NOT_MENTIONED
 from starforge.operators.cleaning import clean_columns
 from starforge.operators.dimensions import member_values
 from starforge.operators.profiling import count_per_column, frequent_values
-from starforge.plans.ingest.raw_cleaning import FILLS
 from starforge.plans.inputs import movie_records, read_feed
 
 _HOT_KEY_COLUMNS = ("movie_name", "release_date", "director", "writer", "star", "company")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.text import first_that_holds
-from starforge.movies import CLEANED_COLUMNS, MEASURES, NOT_MENTIONED, RAW_LINES
+from starforge.movies import CLEANED_COLUMNS, FILLS, RAW_LINES
 from starforge.operators.cleaning import (
     cast_decimals,
     cast_integers,
@@ -31,14 +31,18 @@ CLEANED_TABLE = "cleaned_movies"
 QUARANTINE_TABLE = "rejected_lines"
 
 HEAD_COLUMNS, TAIL_COLUMNS = CLEANED_COLUMNS[:5], CLEANED_COLUMNS[5:]
-_NAME_COLUMNS = ("director", "writer", "star", "country", "company")
-_QUOTED_COLUMNS = ("rating_target_audience", "genre", *_NAME_COLUMNS, "gross")
-
-# What the cleaner writes for an absent field.
-FILLS = {
-    **dict.fromkeys(("release_year_and_country", *_NAME_COLUMNS), NOT_MENTIONED),
-    **dict.fromkeys(MEASURES, "0"),
-}
+
+# The columns that raw files enclose in quotes, apart from the release date.
+_QUOTED_COLUMNS = (
+    "rating_target_audience",
+    "genre",
+    "director",
+    "writer",
+    "star",
+    "country",
+    "gross",
+    "company",
+)
 
 
 class RejectedLinesError(ValueError):

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starforge.functions.delimited import split_quoted
 from starforge.functions.text import first_that_holds
-from starforge.movies import RAW_LINES, STANDARD_COLUMNS
+from starforge.movies import FILLS, RAW_LINES, STANDARD_COLUMNS
 from starforge.operators.columns import with_column_once
 from starforge.operators.profiling import count_per_column
-from starforge.plans.ingest.raw_cleaning import FILLS, is_record, repair_lines
+from starforge.plans.ingest.raw_cleaning import is_record, repair_lines
 from starforge.scratch import materialize, scratch_scope
 from starforge.sources.store import TableStore
 from starforge.sources.tables import read_table

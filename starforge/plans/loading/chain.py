@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from starforge.sources.tables import read_table
 from starforge.sources.text_files import read_lines
 from starforge.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 class Delivery:
     """One named delivery of raw lines on its way into the warehouse at ``location``.
@@ -43,9 +46,11 @@ class Delivery:
 
     def clean(self, lines: DataFrame) -> None:
         """Write the delivery's cleaned CSV and quarantine its rejected lines."""
-        if CLEANED_TABLE not in self.cleaned:
-            with scratch_scope(self.spark):
-                clean_lines(lines, self.cleaned)
+        if CLEANED_TABLE in self.cleaned:
+            _log.warning("%s was cleaned before; new files need a new delivery name.", self.name)
+            return
+        with scratch_scope(self.spark):
+            clean_lines(lines, self.cleaned)
 
     def load_star(self) -> None:
         """Append the cleaned CSV to the star."""

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from starforge.filesystem import TemporaryFolder
 from starforge.session import runs_in_one_process
 
-# Dictionaries cost time to build, and would hide from the optimizer how large the rows are.
-_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+_WRITE_OPTIONS = {
+    # Dictionaries cost time to build, and would hide from the optimizer how large the rows are.
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 

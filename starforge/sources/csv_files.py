@@ -30,14 +30,19 @@ CSV = FileLayout(
 
 
 def read_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: StructType | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files with null for every missing-value token.
 
     Columns are matched to ``schema`` by name. Without one, a first pass finds the narrowest of
     bigint, double and string for each column; unlike Spark's inference it sees through ``NA``.
+    ``multi_line`` allows line breaks in quoted fields, at the price of one task per whole file.
     """
-    text = spark.read.options(**CSV.options).csv(paths if isinstance(paths, str) else list(paths))
+    reader = spark.read.options(**CSV.options, multiLine=multi_line)
+    text = reader.csv(paths if isinstance(paths, str) else list(paths))
     # Headers may hold dots and backticks, so columns go by position until the end.
     positions = [f"_{position}" for position in range(len(text.columns))]
     values = text.toDF(*positions).withColumns(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starforge.functions.text import drop_ends
 from starforge.operators.ordering import number_rows
 from starforge.scratch import materialize
 
@@ -17,14 +18,16 @@ _BLOCK_SHIFT = 33
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read files or folders as ``line_id``, ``file_id``, ``line_no``, ``line`` and ``file_path``.
 
-    Lines count from 1 within their file. ``file_id`` and ``line_id`` rise in natural order of the
-    paths, with gaps. Large files are read in parallel blocks; only the blocks are sorted, never the
-    lines.
+    Lines end in LF or CRLF and count from 1 within their file. ``file_id`` and ``line_id`` rise in
+    natural order of the paths, with gaps. Large files are read in parallel blocks; only the blocks
+    are sorted, never the lines.
     """
+    text = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
+    value = F.col("value")
     # Where blocks begin depends on the cluster's size at the time, so the files are read only once.
     lines = materialize(
-        spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
-            F.col("value").alias("line"),
+        text.select(
+            F.when(value.endswith("\r"), drop_ends(value, last=1)).otherwise(value).alias("line"),
             "_metadata.file_path",
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("serial"),

@@ -11,6 +11,7 @@ NBSP, ACUTE = "\N{NO-BREAK SPACE}", "\N{COMBINING ACUTE ACCENT}"
 
 MISSING = [None, "", " ", "nan", " NaN ", "NA", "null", "#N/A", "\x1c", "not mentioned"]
 TITLES = ["Heat", "HEAT", " Heat", "Stop, Go", 'Say "Hi"', "A;B", "#1", "C:\\", "x" * 3000, "🎬"]
+TITLES += ["Stray\rReturn", "Nul\0Byte"]
 GENRES = ["Drama", "drama", "Comédie", "Comedie", "Sci-Fi"]
 RATINGS = ["R", "PG", "pg"]
 COUNTRIES = ["Peru", "Korea, South", "not mentioned"]
@@ -100,7 +101,7 @@ def _star(random):
     facts = [
         {
             "movie_id": BIG + 3 * row,
-            "movie_name": random.choice([None, "", *TITLES]),
+            "movie_name": random.choice([None, "", "Two\nLines", *TITLES]),
             **{f"{link}_id": key_of(tables[table]) for link, table in links.items()},
             "score": random.choice([None, 0.0, nan, inf, -inf, 2.5, 6.1, 7.0, 7.0, 9.9]),
             **{name: random.choice(amounts) for name in ("votes", "budget", "gross")},

@@ -111,7 +111,9 @@ def test_a_job_needs_only_its_own_tables_but_all_of_those(spark, tmp_path, outpu
 
 
 def test_the_chain_resumes_without_loading_twice(spark, tmp_path, output):
-    folder = write_files(tmp_path / "raw", movies=RAW_FILE)
+    odd_title = '#"A\r\0\\"'
+    lines = [line.replace("Suffix", odd_title) for line in RAW_FILE]
+    folder = write_files(tmp_path / "raw", movies=lines)
     with pytest.raises(LookupError, match="not been cleaned"):
         Delivery(spark, folder, output).load_star()
     with failing_writes("movies"):
@@ -120,7 +122,7 @@ def test_the_chain_resumes_without_loading_twice(spark, tmp_path, output):
     top = raw_files_to_top_grossing(spark, folder, output, flat=True)
     assert rows(top.select("place", "movie_name", "director", "release_year", "gross")) == [
         (1, "Plain", "Dir A", 1990, 900),
-        (2, "Suffix", "Dir D", 1993, 50),
+        (2, odd_title, "Dir D", 1993, 50),
         (3, "Yearly", "not mentioned", None, 0),
     ]
     store = TableStore(spark, output)

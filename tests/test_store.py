@@ -101,13 +101,13 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_lines_keep_their_order_across_blocks_and_files(spark, tmp_path):
     files = {f"part-{n}": [f"{n}:{i}" if i % 7 else "" for i in range(40 * n)] for n in (2, 9, 10)}
     folder = write_files(tmp_path / "lines in 100%", **files, nothing="")
-    Path(folder, "part-11.csv.gz").write_bytes(gzip.compress(b"\xef\xbb\xbfa\r\nb"))
+    Path(folder, "part-11.csv.gz").write_bytes(gzip.compress(b"\xef\xbb\xbfa\r\nb\rc"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         lines = rows(read_lines(spark, folder))
     file_ids = sorted({line[1] for line in lines})
     assert [line[1:4] for line in lines] == [
         (file_id, line_no, line)
-        for file_id, texts in zip(file_ids, [*files.values(), ["a", "b"]], strict=True)
+        for file_id, texts in zip(file_ids, [*files.values(), ["a", "b\rc"]], strict=True)
         for line_no, line in enumerate(texts, 1)
     ]
 
