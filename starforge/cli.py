@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.jobs import JOBS, TOPICS
-from starforge.movies import MOVIE_STAR, NATURAL_KEY
+from starforge.movies import FLAT_MOVIES, MOVIE_STAR, NATURAL_KEY
 from starforge.operators.star import Star
 from starforge.plans.ingest.cleaned_files import read_csv_folder
 from starforge.plans.ingest.raw_cleaning import CLEANED_TABLE, RejectedLinesError, clean_raw_files
@@ -22,12 +22,15 @@ from starforge.plans.loading.chain import raw_files_to_top_grossing
 from starforge.plans.loading.flat import load_flat_files
 from starforge.plans.loading.star import line_records, load_star_files
 from starforge.plans.maintenance.checks import IntegrityError, check_star
-from starforge.plans.reports.exports import attached_star, export_star
+from starforge.plans.reports.exports import attached_star, export_flat, export_star
 from starforge.plans.reports.questions import ask
 from starforge.plans.reports.top_grossing import top_grossing
 from starforge.session import build_session
 from starforge.sources.database import Database, ExportError
 from starforge.sources.store import LoadId, TableStore
+from starforge.sources.tables import read_table
+from starforge.streaming.loading import start_raw_file_ingest
+from starforge.streaming.runner import read_arriving_paths
 from starforge.warehouse import Warehouse
 
 # Credentials come from the environment, which keeps them out of shell histories and process lists.
@@ -48,6 +51,8 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on any line that cannot be repaired"},
     "--flat": {"action": "store_true", "help": "load the flat table too"},
     "--rejoin-dates": {"action": "store_true", "help": "mend the dates that cleaning cut in two"},
+    "--flat-only": {"action": "store_true", "help": "copy the flat table instead of the star"},
+    "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--new-only": {"action": "store_true", "help": "leave movies that are stored as they are"},
     "--schema": {"default": "public", "help": "schema of the tables in a database"},
     "--rows": {"type": int, "default": 40, "help": "number of result rows to print"},
@@ -86,6 +91,7 @@ def _parser() -> ArgumentParser:
 
     add("run", _run, "raw", "warehouse", "--name", "--flat", *_RESULT)
     add("clean", _clean, "raw", "output", "--strict")
+    add("watch", _watch, "raw", "output", "--every")
     add("ingest", _ingest, "raw", "output", *_RESULT)
     add("load", _load, "csv", "warehouse", "--name", "--rejoin-dates")
     add("merge", _merge, "csv", "warehouse", "--new-only", "--rejoin-dates")
@@ -93,7 +99,7 @@ def _parser() -> ArgumentParser:
     add("top", _top, "source", "-k", "--schema", *_RESULT)
     add("sql", _sql, "source", "statement", "--schema", *_RESULT)
     add("check", _check, "source", "--output", "--schema", *_RESULT)
-    add("export", _export, "data", "url", "--schema")
+    add("export", _export, "data", "url", "--flat-only", "--schema")
     add("tables", _tables, "warehouse")
     add("compact", _compact, "warehouse")
     add("jobs", _jobs)
@@ -115,6 +121,13 @@ def _clean(arguments: Namespace) -> None:
     print(*TableStore(spark, arguments.output).paths(CLEANED_TABLE))
 
 
+def _watch(arguments: Namespace) -> None:
+    """Clean the raw files that have landed since the last call, each exactly once."""
+    spark = build_session()
+    paths, store = read_arriving_paths(spark, arguments.raw), TableStore(spark, arguments.output)
+    start_raw_file_ingest(paths, store, arguments.every).awaitTermination()
+
+
 def _ingest(arguments: Namespace) -> DataFrame:
     """Read raw files into a table without losing any field."""
     return ingest_quoted_files(build_session(), arguments.raw, arguments.output)
@@ -158,9 +171,13 @@ def _check(arguments: Namespace) -> DataFrame:
 
 
 def _export(arguments: Namespace) -> None:
-    """Copy the star to a relational database."""
+    """Copy the star or the flat table to a relational database."""
     spark = build_session()
-    export_star(open_star(spark, arguments.data), _attach(spark, arguments.url, arguments.schema))
+    database = _attach(spark, arguments.url, arguments.schema)
+    if arguments.flat_only:
+        export_flat(read_table(spark, arguments.data, FLAT_MOVIES), database)
+    else:
+        export_star(open_star(spark, arguments.data), database)
 
 
 def _tables(arguments: Namespace) -> None:

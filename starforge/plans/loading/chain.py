@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,21 +37,21 @@ class Delivery:
         folder = sha256(name.encode()).hexdigest()
         self.cleaned = TableStore(spark, f"{self.warehouse.store.location}/deliveries/{folder}")
 
-    def run(self, lines: DataFrame, flat: bool = False) -> DataFrame:
+    def run(self, read_raw: Callable[[], DataFrame], flat: bool = False) -> DataFrame:
         """Run all stages, the flat load on request, and return the ten highest-grossing movies."""
-        self.clean(lines)
+        self.clean(read_raw)
         self.load_star()
         if flat:
             self.load_flat()
         return top_grossing(self.warehouse.star)
 
-    def clean(self, lines: DataFrame) -> None:
-        """Write the delivery's cleaned CSV and quarantine its rejected lines."""
+    def clean(self, read_raw: Callable[[], DataFrame]) -> None:
+        """Write the cleaned CSV of the lines that ``read_raw`` gives, and quarantine bad ones."""
         if CLEANED_TABLE in self.cleaned:
             _log.warning("%s was cleaned before; new files need a new delivery name.", self.name)
             return
         with scratch_scope(self.spark):
-            clean_lines(lines, self.cleaned)
+            clean_lines(read_raw(), self.cleaned)
 
     def load_star(self) -> None:
         """Append the cleaned CSV to the star."""
@@ -76,7 +77,8 @@ def raw_files_to_top_grossing(
     spark: SparkSession, folder: str, location: str, name: str | None = None, flat: bool = False
 ) -> DataFrame:
     """Run the chain on a folder of raw files, which is also the delivery's default name."""
-    return Delivery(spark, name or str(folder), location).run(read_lines(spark, folder), flat)
+    delivery = Delivery(spark, name or str(folder), location)
+    return delivery.run(lambda: read_lines(spark, folder), flat)
 
 
 def raw_to_top_grossing(
@@ -84,4 +86,4 @@ def raw_to_top_grossing(
 ) -> DataFrame:
     """Clean the raw lines, load a star from the CSV and report its ten highest-grossing movies."""
     delivery = Delivery(spark, str(data_dir), output)
-    return delivery.run(read_table(spark, data_dir, RAW_LINES), flat)
+    return delivery.run(lambda: read_table(spark, data_dir, RAW_LINES), flat)

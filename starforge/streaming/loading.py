@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,33 +20,46 @@ from starforge.plans.ingest.raw_cleaning import (
 )
 from starforge.plans.inputs import movie_records
 from starforge.sources.store import LoadId, TableStore
+from starforge.sources.text_files import read_lines
 from starforge.streaming.runner import replay, start_committing
 from starforge.warehouse import Warehouse
 
 SKIPPED_TABLE = "skipped_lines"
 _FATES = {"n_skipped": SKIPPED_TABLE, "n_accepted": CLEANED_TABLE, "n_rejected": QUARANTINE_TABLE}
 
+# Spark's readers take a path for a pattern unless these are escaped.
+_GLOB_CHARACTER = re.compile(r"[][*?{}\\]")
+
 
 def start_raw_ingest(
     lines: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Append each arriving raw line to one of three tables: cleaned, quarantined or skipped."""
 
-    def sort_out(batch: DataFrame) -> dict[str, DataFrame]:
-        repaired = repair_lines(batch)
-        return {
-            CLEANED_TABLE: accepted_rows(repaired, "line_id", "file_id"),
-            QUARANTINE_TABLE: rejected_lines(repaired),
-            SKIPPED_TABLE: batch.where(~is_record()),
-        }
-
     def commit_batch(batch: DataFrame, load: LoadId) -> None:
-        store.commit(append=sort_out(batch), load=load)
+        store.commit(append=_sort_out(batch, "line_id", "file_id"), load=load)
 
-    store.create_tables(Table(name, rows.schema) for name, rows in sort_out(lines).items())
+    tables = _sort_out(lines, "line_id", "file_id")
+    store.create_tables(Table(name, rows.schema) for name, rows in tables.items())
     return start_committing(lines, store, "raw_ingest", commit_batch, every)
 
 
+def start_raw_file_ingest(
+    paths: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
+    """Do what :func:`start_raw_ingest` does for text files, given as a stream of their paths.
+
+    A stream cannot number lines, so each batch's few files are read by the batch reader.
+    """
+
+    def commit_batch(batch: DataFrame, load: LoadId) -> None:
+        if files := [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in batch.collect()]:
+            lines = read_lines(store.spark, files).select("file_path", "line_no", "line")
+            store.commit(append=_sort_out(lines, "file_path", "line_no"), load=load)
+
+    return start_committing(paths, store, "raw_file_ingest", commit_batch, every)
+
+
 def stream_raw_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the raw lines as a stream, and report per file what became of them.
 
@@ -82,3 +97,12 @@ def stream_star_load(spark: SparkSession, data_dir: str, output: str | None = No
     return star.flatten(star.facts.join(warehouse.changes(), "movie_id")).select(
         "row_id", "movie_id", "movie_name", *MEMBER_COLUMNS, "full_date", *MEASURES
     )
+
+
+def _sort_out(lines: DataFrame, *origin: str) -> dict[str, DataFrame]:
+    repaired = repair_lines(lines)
+    return {
+        CLEANED_TABLE: accepted_rows(repaired, *origin),
+        QUARANTINE_TABLE: rejected_lines(repaired),
+        SKIPPED_TABLE: lines.where(~is_record()),
+    }

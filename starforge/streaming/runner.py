@@ -32,6 +32,15 @@ def read_arrivals(
     return reader.parquet(str(folder))
 
 
+def read_arriving_paths(
+    spark: SparkSession, folder: str, files_per_batch: int = 1_000
+) -> DataFrame:
+    """Stream the ``path`` of each file that lands in a folder, without opening the files."""
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return reader.schema(schema).load(str(folder)).select("path")
+
+
 def replay(data_dir: str, table: Table, store: TableStore, n_batches: int = 3) -> DataFrame:
     """Read a stored table as a stream of several batches, as a backfill does.
 

@@ -5,6 +5,7 @@ import pytest
 from starforge.cli import main
 from starforge.jobs import JOBS
 from starforge.sources.database import embedded_database
+from starforge.sources.store import TableStore
 from tests.samples import RAW_FILE
 from tests.support import rows, write_files
 
@@ -41,6 +42,18 @@ def test_clean_load_merge_and_ask(spark, run, tmp_path):
     with embedded_database(spark) as database:
         run("export", warehouse, database.url, "--schema", "APP")
         assert "7777" in run("top", database.url, "--schema", "APP")
+        run("export", warehouse, database.url, "--schema", "APP", "--flat-only")
+        assert rows(database.query('SELECT "name" FROM "movies"')) == [("Suffix",)]
+
+
+def test_watching_a_folder_cleans_each_file_once(spark, run, tmp_path, output):
+    for name in ("first file", "second [2]"):
+        run("watch", write_files(tmp_path / "raw", **{name: RAW_FILE}), output)
+    store = TableStore(spark, output)
+    assert rows(store.read("cleaned_movies").groupBy("line_no").count()) == [
+        (line_no, 2) for line_no in (2, 3, 4, 5)
+    ]
+    assert rows(store.read("rejected_lines").select("line_no", "reason")) == [(6, "short_head")] * 2
 
 
 def test_bad_data_ends_the_command_with_a_message(run, tmp_path):
