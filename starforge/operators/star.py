@@ -62,15 +62,17 @@ class Star:
         ``records`` has one row per natural key. Text is compared and not surrogate keys, because a
         label may be stored under several. Nulls are equal, and a dangling key reads as null.
         """
-        links = [link for link in self.spec.links if link.value in natural_key]
-        own_columns = [name for name in natural_key if name in self.spec.fact.columns]
-        facts = self.facts
-        if own_columns:
-            # Most facts drop out here, before they would be shuffled to meet the dimensions.
-            facts = lookup(facts, records.select(*own_columns).distinct(), own_columns, "left_semi")
-        named = self.join(facts, links, "left").select(self.spec.fact.key, *natural_key)
-        matched = lookup(named, records.select(record_id, *natural_key), natural_key, "inner")
-        return matched.select(self.spec.fact.key, record_id)
+        return self._match(self._identities(natural_key), records, natural_key, record_id)
+
+    def latest_matches(
+        self, records: DataFrame, natural_key: Sequence[str], record_id: str
+    ) -> DataFrame:
+        """Like :meth:`matches`, but give each matched record only its highest fact key."""
+        facts = self._identities(natural_key)
+        latest = F.max(self.spec.fact.key).alias(self.spec.fact.key)
+        # The copies of a much-repeated fact collapse before any join.
+        distinct = facts.groupBy(*facts.columns[1:]).agg(latest)
+        return self._match(distinct, records, natural_key, record_id).groupBy(record_id).agg(latest)
 
     def top_joined(self, links: Sequence[Link], merit: Sequence[Column], k: int) -> DataFrame:
         """The best ``k`` facts that have all the links, joined to them, with their ``place``.
@@ -88,3 +90,20 @@ class Star:
             if n_found == k:
                 return best
         return top_k(self.join(self.facts, links), merit, k)
+
+    def _identities(self, natural_key: Sequence[str]) -> DataFrame:
+        """The fact key, followed by the columns that hold or lead to the natural key."""
+        foreign_keys = {link.value: link.key for link in self.spec.links}
+        columns = [foreign_keys.get(name, name) for name in natural_key]
+        return self.facts.select(self.spec.fact.key, *columns)
+
+    def _match(
+        self, facts: DataFrame, records: DataFrame, natural_key: Sequence[str], record_id: str
+    ) -> DataFrame:
+        if own_columns := [name for name in natural_key if name in facts.columns]:
+            # Most facts drop out here, before they would be shuffled to meet the dimensions.
+            facts = lookup(facts, records.select(*own_columns).distinct(), own_columns, "left_semi")
+        links = [link for link in self.spec.links if link.value in natural_key]
+        named = self.join(facts, links, "left").select(self.spec.fact.key, *natural_key)
+        matched = lookup(named, records.select(record_id, *natural_key), natural_key, "inner")
+        return matched.select(self.spec.fact.key, record_id)

@@ -50,11 +50,7 @@ def feed_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     star = open_star(spark, data_dir)
     records = movie_records(read_feed(spark, data_dir))
     delivered = materialize(keep_last(records, NATURAL_KEY, "row_id"))
-    latest = (
-        star.matches(delivered, NATURAL_KEY, "row_id")
-        .groupBy("row_id")
-        .agg(F.max("movie_id").alias("movie_id"))
-    )
+    latest = materialize(star.latest_matches(delivered, NATURAL_KEY, "row_id"))
     links = [link for link in LINKS if link.value not in NATURAL_KEY]
     compared = {link.name: link.value for link in links} | {name: name for name in MEASURES}
     stored = (

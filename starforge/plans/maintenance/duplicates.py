@@ -23,6 +23,8 @@ from starforge.operators.ranking import superseded
 from starforge.plans.inputs import open_star, open_warehouse, real_members
 from starforge.scratch import materialize, scratch_scope
 
+_CLUES = (DIRECTOR.key, STAR.key, "day")
+
 
 def fact_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep only the latest fact of each movie, and return it with the number of its copies.
@@ -61,15 +63,16 @@ def duplicate_movie_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     stand alone are left out.
     """
     star = open_star(spark, data_dir)
-    titled = star.join(star.facts.where(F.isnotnull("movie_name")), [DATE], "left").select(
-        "movie_id",
-        F.lower("movie_name").alias("title"),
-        DIRECTOR.key,
-        STAR.key,
-        F.unix_date("full_date").cast("long").alias("day"),
+    titled = star.facts.withColumn("title", F.lower("movie_name")).where(F.isnotnull("title"))
+    # Most titles occur once, and their facts need go no further.
+    repeated = titled.groupBy("title").count().where(F.col("count") > 1)
+    suspects = materialize(
+        star.join(lookup(titled, repeated, ["title"], "left_semi"), [DATE], "left")
+        .withColumn("day", F.unix_date("full_date").cast("long"))
+        .select("movie_id", "title", *_CLUES)
     )
-    clues = stacked(["clue", "value"], [(name, F.col(name)) for name in titled.columns[2:]])
-    evidence = materialize(titled).select("movie_id", "title", clues).where(F.isnotnull("value"))
+    clues = stacked(["clue", "value"], [(name, F.col(name)) for name in _CLUES])
+    evidence = suspects.select("movie_id", "title", clues).where(F.isnotnull("value"))
 
     shared = ["title", "clue", "value"]
     groups = (

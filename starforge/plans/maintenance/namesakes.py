@@ -1,7 +1,8 @@
 """Telling apart different people who were loaded as one member because they share a name.
 
 A member is split at a long pause in their work if nobody worked with them both before and after it,
-and either their genres changed or the pause was twice as long as needed.
+and one career is implausible: the pause is unlikely for someone who works that often, especially if
+their genres changed too, or their work spans too many years.
 """
 
 from __future__ import annotations
@@ -23,11 +24,14 @@ _PAUSE = ["person_id", "resumed"]
 
 @dataclass(frozen=True)
 class SplitRules:
-    """How much evidence a split takes."""
+    """How much evidence a split takes. A chance is that of such a pause in a steady career."""
 
     min_pause_years: int = 10
     min_movies_each_side: int = 2
+    max_chance: float = 0.05
+    max_chance_if_genres_change: float = 0.2
     max_genre_overlap: float = 0.5
+    max_career_years: int = 30
 
 
 def split_namesakes(
@@ -66,10 +70,15 @@ def split_namesakes(
 
 
 def _long_pauses(star: Star, facts: DataFrame, rules: SplitRules) -> DataFrame:
-    """List the year in which a person ``resumed`` work after each long ``pause``."""
+    """List the year in which a person ``resumed`` work after each long pause.
+
+    ``chance`` bounds how often so long a pause would occur if the person's active years lay at
+    random within their ``span``.
+    """
     whole = Window.partitionBy("person_id")
     so_far = whole.orderBy("resumed")
     n_before = F.sum("n").over(so_far) - F.col("n")
+    n_gaps = F.count("*").over(whole) - 1
     return (
         facts.where(F.isnotnull("release_year"))
         .select(F.explode("crew").alias("person_id"), F.col("release_year").alias("resumed"))
@@ -77,17 +86,19 @@ def _long_pauses(star: Star, facts: DataFrame, rules: SplitRules) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .join(real_members(star, DIM_PERSON), "person_id")
         .withColumn("pause", F.col("resumed") - F.lag("resumed").over(so_far))
+        .withColumn("span", F.max("resumed").over(whole) - F.min("resumed").over(whole))
+        .withColumn("chance", n_gaps * F.pow(1 - F.try_divide("pause", "span"), n_gaps - 1))
         .withColumn("n_lesser_side", F.least(n_before, F.sum("n").over(whole) - n_before))
         .where(F.col("pause") >= rules.min_pause_years)
         .where(F.col("n_lesser_side") >= rules.min_movies_each_side)
-        .select(*_PAUSE, "person_name", "pause")
+        .select(*_PAUSE, "person_name", "chance", "span")
     )
 
 
 def _career_breaks(
     star: Star, pauses: DataFrame, credited: DataFrame, rules: SplitRules
 ) -> DataFrame:
-    """Keep the pauses that neither a collaborator nor the genres bridge."""
+    """Keep the pauses that no collaborator bridges and that one career does not explain."""
     sided = lookup(credited, pauses, ["person_id"], "inner").withColumn(
         "is_after", F.col("release_year") >= F.col("resumed")
     )
@@ -116,10 +127,11 @@ def _career_breaks(
         .agg(F.when(F.least(F.sum("before"), F.sum("after")) > 0, F.sum("common")).alias("overlap"))
     )
     changed_genres = F.col("overlap") <= rules.max_genre_overlap
+    bar = F.when(changed_genres, rules.max_chance_if_genres_change).otherwise(rules.max_chance)
     return (
         pauses.join(bridged, _PAUSE, "left_anti")
         .join(overlaps, _PAUSE, "left")
-        .where(changed_genres | (F.col("pause") >= 2 * rules.min_pause_years))
+        .where((F.col("chance") <= bar) | (F.col("span") > rules.max_career_years))
         .select(*_PAUSE, "person_name")
     )
 

@@ -36,15 +36,15 @@ def budget_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     star = open_star(spark, data_dir)
     draw = F.xxhash64(F.coalesce(F.lower("movie_name"), F.col("movie_id").cast("string")))
     movies = materialize(
-        star.join(star.facts, [DATE], "left").select(
+        star.join(star.facts.withColumn("draw", draw), [DATE], "left").select(
             "movie_id",
             "release_year",
             *_FEATURES.categorical,
             *[F.log(known(measure)).alias(f"log_{measure}") for measure in _OTHER_MEASURES],
             known("budget").alias("budget"),
             F.log(known("budget")).alias("label"),
-            F.pmod(draw, 2).alias("half"),
-            F.pmod(draw, _N_FOLDS).alias("fold"),
+            F.pmod("draw", 2).alias("half"),
+            F.pmod("draw", _N_FOLDS).alias("fold"),
         )
     )
     halves = run_together(spark, [partial(_estimate_half, movies, half) for half in (0, 1)])

@@ -17,16 +17,15 @@ from starforge.operators.profiling import narrowest_types
 from starforge.sources.store import FileLayout
 
 # Quotes are doubled and outer white space is kept. Spark would use backslashes and trim.
-CSV = FileLayout(
-    "csv",
-    {
-        "header": "true",
-        "escape": '"',
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-)
+_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# Naming the line end keeps a carriage return inside a value from being read back as one.
+CSV = FileLayout("csv", {**_DIALECT, "lineSep": "\n"})
 
 
 def read_csv(
@@ -41,7 +40,7 @@ def read_csv(
     bigint, double and string for each column; unlike Spark's inference it sees through ``NA``.
     ``multi_line`` allows line breaks in quoted fields, at the price of one task per whole file.
     """
-    reader = spark.read.options(**CSV.options, multiLine=multi_line)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
     text = reader.csv(paths if isinstance(paths, str) else list(paths))
     # Headers may hold dots and backticks, so columns go by position until the end.
     positions = [f"_{position}" for position in range(len(text.columns))]

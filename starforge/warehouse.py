@@ -136,7 +136,7 @@ class Warehouse:
         """Append the first record of each natural key that no fact has. A replay adds nothing."""
         with scratch_scope(self.store.spark):
             firsts, n_records = _one_per_key(records, natural_key, keep_first)
-            stored = self.star.matches(firsts, natural_key, ROW_ID).select(ROW_ID).distinct()
+            stored = self.star.latest_matches(firsts, natural_key, ROW_ID)
             new, n_new = materialize_counted(firsts.join(stored, ROW_ID, "left_anti"))
             members = self._insert(new, n_new, merging=True)
             return _report(members, n_records=n_records, n_inserted=n_new)

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from starforge.movies import DIM_DATE, DIM_PERSON, MEASURES, MEMBER_COLUMNS
+from starforge.movies import DIM_DATE, DIM_PERSON, MEASURES, MEMBER_COLUMNS, ROLES
 from starforge.plans.inputs import open_star
 from starforge.plans.loading.star import star_append_load
 from starforge.plans.maintenance.checks import IntegrityError, quality_checks, unused_members
@@ -15,7 +15,7 @@ from starforge.plans.maintenance.duplicates import duplicate_movie_clusters, fac
 from starforge.plans.maintenance.names import merge_name_variants
 from starforge.plans.maintenance.namesakes import split_namesakes
 from starforge.sources.store import TableStore
-from tests.support import facts_of, failing_writes, feed_of, rows, star_rows, write_tables
+from tests.support import facts_of, failing_writes, feed_of, rows, sql, star_rows, write_tables
 
 
 def test_checks_write_the_offending_rows_and_fail_on_request(spark, tmp_path, output):
@@ -118,9 +118,9 @@ def test_namesakes_are_split_only_where_nothing_bridges_the_pause(spark, tmp_pat
 
     names = {1: "not mentioned", 2: "Two People", 3: "Old Friend", 4: "Same Genre", 5: "Ages Apart"}
     names |= {6: "One Stray Credit", 9: "Latest Star", 10: "Early Star", 11: "Late Star"}
-    facts = [fact for person in range(2, 7) for fact in career(person, [1980, 1982, None], 1, 10)]
-    facts += career(2, [1995, 1996], 2, 11) + career(3, [1995, 1996], 2, 10)
-    facts += career(4, [1995, 1996], 1, 11) + career(5, [2010, 2011], 1, 9)
+    facts = [fact for person in range(2, 7) for fact in career(person, [1980, 1981, None], 1, 10)]
+    facts += career(2, [1994, 1996], 2, 11) + career(3, [1995, 1996], 2, 10)
+    facts += career(4, [1994, 1996], 1, 11) + career(5, [2010, 2011], 1, 9)
     facts += career(6, [2020], 2, 12)
     data = write_tables(
         tmp_path / "in",
@@ -140,9 +140,33 @@ def test_namesakes_are_split_only_where_nothing_bridges_the_pause(spark, tmp_pat
     star_append_load(spark, data, output)
     moved = open_star(spark, output).flatten().where("director_id > 12")
     assert rows(moved.select("director_id", "director", "release_year")) == [
-        (13, "Two People (from 1995)", 1995),
-        (13, "Two People (from 1995)", 1996),
+        (13, "Two People (from 1994)", 1994),
+        (13, "Two People (from 1994)", 1996),
         (14, "Ages Apart (from 2010)", 2010),
         (14, "Ages Apart (from 2010)", 2011),
         (15, "Newcomer", None),
     ]
+
+
+def test_people_who_were_merged_on_purpose_are_told_apart_again(spark, medium, tmp_path):
+    careers = rows(
+        sql(
+            medium,
+            """SELECT person_id, min(release_year), max(release_year) FROM {{credits}}
+               WHERE release_year IS NOT NULL GROUP BY ALL HAVING count(DISTINCT movie_id) >= 4""",
+        )
+    )
+    early = [person for person, _, last in careers if last <= 1997]
+    late = [person for person, first, _ in careers if first >= 2007]
+    merged_into = dict(zip(late, early))
+    tables = {name: sql(medium, f"FROM {name}").to_pylist() for name in ("dim_person", "dim_date")}
+    facts = [
+        fact | {role.key: merged_into.get(fact[role.key], fact[role.key]) for role in ROLES}
+        for fact in sql(medium, "FROM fact_movies").to_pylist()
+    ]
+
+    result = split_namesakes(spark, write_tables(tmp_path, fact_movies=facts, **tables))
+    split, planted = {row[0] for row in rows(result.select("person_id"))}, {*merged_into.values()}
+    assert len(planted) >= 50
+    assert len(split & planted) >= 0.85 * len(planted)
+    assert len(split & planted) >= 0.95 * len(split)
