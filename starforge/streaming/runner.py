@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from starforge.model import Table
 from starforge.scratch import materialize, scratch_scope
@@ -28,15 +28,14 @@ def read_arrivals(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1_000
 ) -> DataFrame:
     """Read the Parquet files that land in a folder as a stream with the table's schema."""
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return _file_reader(spark, files_per_batch).schema(table.schema).parquet(str(folder))
 
 
 def read_arriving_paths(
     spark: SparkSession, folder: str, files_per_batch: int = 1_000
 ) -> DataFrame:
     """Stream the ``path`` of each file that lands in a folder, without opening the files."""
-    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    reader = _file_reader(spark, files_per_batch).format("binaryFile")
     schema = "path string, modificationTime timestamp, length long, content binary"
     return reader.schema(schema).load(str(folder)).select("path")
 
@@ -76,7 +75,7 @@ def start_committing(
     def process(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(store.spark):
             # A repeated batch is computed too, because that is what rebuilds the stream's state.
-            # The store's own session reads it back: the stream's has adaptive execution off.
+            # The store's session reads it back, as a stateful stream's lacks adaptive execution.
             rows = materialize(batch, reader=store.spark)
             if not store.has_committed(load := LoadId(name, batch_id)):
                 commit_batch(rows, load)
@@ -92,6 +91,11 @@ def start_committing(
         return writer.start()
 
 
+def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark ignores a file that is dated over a week before the newest it has seen.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def _merge_small_folders(store: TableStore, n_batches: int) -> None:
     """Merge runs of batches, then runs of those and so on, so that a row is seldom rewritten."""
     while n_batches % _FOLDERS_PER_MERGE == 0:

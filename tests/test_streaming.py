@@ -1,5 +1,6 @@
 """Streams stop, resume and take revisions without losing or repeating anything."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -56,6 +57,8 @@ def deliver(spark, tmp_path, output):
     def run(start, *records, **options):
         number = len(list(landing.iterdir()))
         write_table(landing / f"{number}.parquet", FEED, feed_of(*records, first_row=100 * number))
+        # Every file is dated a year before the last one, as a delivery from an archive may be.
+        os.utime(landing / f"{number}.parquet", (0, datetime(2025 - number, 1, 1).timestamp()))
         store = TableStore(spark, output)
         start(read_arrivals(spark, landing, FEED), store, **options).awaitTermination()
         return TableStore(spark, output)
