@@ -62,7 +62,8 @@ def repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> D
         raise ValueError("min_chars and min_lines must be at least 1.")
     with scratch_scope(docs.sparkSession) as keep:
         stretches = _repeated_stretches(materialize(_line_ids(docs)))
-        index = build_suffix_array(_with_run_lengths(stretches, min_chars, min_lines))
+        lines = _with_run_lengths(stretches, min_chars, min_lines)
+        index = build_suffix_array(lines, depth=F.col("longest"))
         return keep(_join_overlaps(_later_copies(index)))
 
 

@@ -1,15 +1,17 @@
 """A suffix array with its longest common prefixes, built from DataFrame operations alone.
 
-Prefix doubling (Manber and Myers, 1993) orders the suffixes by their first 1, 2, 4, ... symbols. A
-suffix's rank is the number of suffixes known to be smaller, so a rank that is final never changes,
-and a sequence leaves the loop as soon as all of its ranks are final. Every step is stored.
+Prefix doubling (Manber and Myers, 1993) orders the suffixes by their first 4, 8, 16, ... symbols.
+As in Flick and Aluru's distributed version (SC 2015), the first step compares symbols directly, and
+each later one pairs of ranks. A suffix's rank is the number of suffixes known to be smaller, so a
+rank that is final never changes, and a sequence leaves the loop as soon as all of its ranks are
+final. Every step is stored.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.columns import union_all
@@ -17,6 +19,7 @@ from starforge.operators.joins import lookup
 from starforge.operators.ordering import order_groups
 from starforge.scratch import materialize, materialize_measured
 
+_OPENING = 4
 _PAST_THE_END = -1
 
 
@@ -34,43 +37,56 @@ class SuffixArray:
     entries: DataFrame
 
 
-def build_suffix_array(symbols: DataFrame) -> SuffixArray:
-    """Sort all suffixes of the sequences in ``symbols``, however long their common prefixes are.
+def build_suffix_array(symbols: DataFrame, depth: Column | None = None) -> SuffixArray:
+    """Sort all suffixes of the sequences in ``symbols``.
 
     A row has a ``sequence``, a ``position`` that counts up without gaps, the ``symbol`` there and
     the ``length`` of the sequence from there on. None may be null. Further columns are carried
     along.
+
+    A caller that will look up no prefix longer than the largest ``depth`` spares the steps beyond
+    it. Suffixes that are still tied then count as equal, with their lengths cut to what was
+    compared.
     """
+    ahead = Window.partitionBy("sequence").orderBy("position").rowsBetween(0, _OPENING - 1)
+    opened, figures = materialize_measured(
+        symbols.withColumn("opening", F.collect_list("symbol").over(ahead)).drop("symbol"),
+        depth=F.zeroifnull(F.max("length" if depth is None else depth)),
+    )
+    levels = _rank_by_doubling(opened, figures["depth"])
+
     carried = [name for name in symbols.columns if name not in ("sequence", "position", "symbol")]
-    levels = _rank_by_doubling(symbols)
-    final = union_all(level.where(~F.col("unfinished")) for level in levels)
-    suffixes = final.select("rank", "sequence", "position", *carried)
+    compared = F.when(F.col("tied"), max(levels))
+    *earlier, last = levels.values()
+    suffixes = union_all(
+        level.select("rank", "sequence", "position", "tied", *carried)
+        for level in [*[level.where(~F.col("unfinished")) for level in earlier], last]
+    )
+    suffixes = suffixes.withColumn("length", F.least("length", compared)).drop("tied")
 
     earliest = F.min(F.struct("sequence", "position", *carried)).alias("earliest")
     distinct = suffixes.groupBy("rank").agg(earliest, F.count("*").alias("copies"))
-    entries = _with_common_prefixes(distinct.select("rank", "copies", "earliest.*"), levels)
-    return SuffixArray(suffixes, materialize(entries))
+    entries = materialize(distinct.select("rank", "copies", "earliest.*"))
+    return SuffixArray(suffixes, _with_common_prefixes(entries, opened, levels))
 
 
-def _rank_by_doubling(symbols: DataFrame) -> list[DataFrame]:
-    """Return for k = 0, 1, ... the ranks by 2^k symbols of the sequences that still needed them."""
+def _rank_by_doubling(opened: DataFrame, depth: int) -> dict[int, DataFrame]:
+    """Map each width to the ranks by so many symbols, for the sequences that still needed them."""
     whole = Window.partitionBy("sequence")
     unsorted = {"rank": F.lit(0).cast("long"), "tied": F.lit(True)}
-    suffixes = materialize(symbols).withColumnRenamed("symbol", "next").withColumns(unsorted)
-    levels = []
+    suffixes = opened.withColumnRenamed("opening", "next").withColumns(unsorted)
+    levels, width = {}, _OPENING
     while True:
-        width = 1 << len(levels)
         ahead = {
             "next": F.lead("rank", width, _PAST_THE_END).over(whole.orderBy("position")),
             "unfinished": F.max("tied").over(whole),
         }
-        level, figures = materialize_measured(
+        levels[width], figures = materialize_measured(
             _break_ties(suffixes, width).withColumns(ahead), n_tied=F.count_if("tied")
         )
-        levels.append(level)
-        if not figures["n_tied"]:
+        if width >= depth or not figures["n_tied"]:
             return levels
-        suffixes = level.where("unfinished")
+        suffixes, width = levels[width].where("unfinished"), 2 * width
 
 
 def _break_ties(suffixes: DataFrame, width: int) -> DataFrame:
@@ -95,35 +111,38 @@ def _break_ties(suffixes: DataFrame, width: int) -> DataFrame:
     return joined.withColumns(updates).drop("new_rank", "still_tied")
 
 
-def _with_common_prefixes(entries: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _with_common_prefixes(
+    entries: DataFrame, opened: DataFrame, levels: dict[int, DataFrame]
+) -> DataFrame:
     """Measure each entry's common prefix with the one before it, from the widest ranks down.
 
-    Equal ranks at a level prove that many more symbols equal. A pair takes part from the first
-    level that fits into both suffixes, so the many short ones skip most joins.
+    Equal ranks at a level prove that many more symbols equal, and the last few are compared
+    directly. The top level is not needed, since entries differ there.
     """
     before = entries.select(
         (F.col("rank") + F.col("copies")).alias("rank"),
         F.struct("sequence", "position", "length").alias("before"),
     )
-    # The first entry is paired with an empty suffix.
-    nothing = F.struct("sequence", "position", F.lit(0).alias("length"))
-    pairs = entries.join(before, "rank", "left").withColumn("before", F.coalesce("before", nothing))
-    pairs = materialize(pairs.withColumn("lcp", F.lit(0)))
-
-    shorter = F.least("length", "before.length")
-    first_level = F.least(F.length(F.bin(shorter)), F.lit(len(levels))) - 1
-    measured = pairs.limit(0)
-    for level in reversed(range(len(levels))):
-        measured = measured.unionByName(pairs.where(first_level == level))
-        for side, name in (("", "own_rank"), ("before.", "other_rank")):
-            ranks = levels[level].select("sequence", "position", "rank").toDF("of", "at", name)
-            there = [
-                F.col("of") == F.col(f"{side}sequence"),
-                F.col("at") == F.col(f"{side}position") + F.col("lcp"),
-            ]
-            measured = measured.join(ranks, there, "left").drop("of", "at")
-        longer = F.col("lcp") + (1 << level)
-        agree = (F.col("own_rank") == F.col("other_rank")) & (longer <= shorter)
-        measured = measured.withColumn("lcp", F.when(agree, longer).otherwise(F.col("lcp")))
-        measured = measured.drop("own_rank", "other_rank")
-    return measured.drop("before")
+    pairs = entries.join(before, "rank", "left").withColumn("lcp", F.lit(0))
+    for width in sorted(levels, reverse=True)[1:]:
+        longer = F.col("lcp") + width
+        agree = (F.col("own") == F.col("other")) & (longer <= F.least("length", "before.length"))
+        pairs = _after_common_prefix(pairs, levels[width], "rank")
+        pairs = pairs.withColumn("lcp", F.when(agree, longer).otherwise(F.col("lcp")))
+
+    agreements = F.zip_with("own", "other", lambda one, other: one.eqNullSafe(other))
+    n_more = F.zeroifnull(F.array_position(F.array_append(agreements, False), False) - 1)
+    pairs = _after_common_prefix(pairs, opened, "opening")
+    return pairs.select(*entries.columns, (F.col("lcp") + n_more).cast("int").alias("lcp"))
+
+
+def _after_common_prefix(pairs: DataFrame, suffixes: DataFrame, value: str) -> DataFrame:
+    """Fetch as ``own`` and ``other`` a value from where each side's known common prefix ends."""
+    for side, name in (("", "own"), ("before.", "other")):
+        values = suffixes.select("sequence", "position", value).toDF("of", "at", name)
+        there = [
+            F.col("of") == F.col(f"{side}sequence"),
+            F.col("at") == F.col(f"{side}position") + F.col("lcp"),
+        ]
+        pairs = pairs.drop(name).join(values, there, "left").drop("of", "at")
+    return pairs
