@@ -75,7 +75,9 @@ def main_text(html: str) -> str:
     if best is None or (density[best] > _MAX_LINK_DENSITY and not best.looks_like_content):
         return ""
 
-    kept = _with_siblings(_whole_article(best, elements, blocks), blocks, scores, n_chars)
+    n_headlines = _totals(elements, ((b.element, 1) for b in blocks if b.element.tag == "h1"))
+    article = _whole_article(best, n_headlines)
+    kept = _with_siblings(article, blocks, scores, n_chars, has_headline=article in n_headlines)
     for element in elements:
         is_link_list = element.tag in GROUPS and density.get(element, 0) > _MAX_LINK_DENSITY
         if element is best or (element.parent in kept and not is_link_list):
@@ -90,14 +92,12 @@ def _without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block
     n_headlines = _totals(elements, ((e, 1) for e in elements if e.tag == "h1"))
     most_prose = max(_MIN_ARTICLE_CHARS, n_prose[elements[0]] / 2)
 
-    clutter, in_content, in_article_header = set(), set(), set()
+    clutter, in_article_header = set(), set()
     for element in elements:
         wraps = n_mains[element] or (n_headlines[element] and n_prose[element] > most_prose)
-        if element.looks_like_content or element.parent in in_content:
-            in_content.add(element)
         if element.parent in clutter:
             clutter.add(element)
-        elif element.is_header and element in in_content and not n_mains[element]:
+        elif element.is_header and element.in_article and not n_mains[element]:
             in_article_header.add(element)
         elif element.looks_like_clutter and not wraps:
             clutter.add(element)
@@ -122,9 +122,8 @@ def _before_comments(elements: list[Element], blocks: list[Block]) -> list[Block
     return blocks
 
 
-def _whole_article(best: Element, elements: list[Element], blocks: list[Block]) -> Element:
+def _whole_article(best: Element, n_headlines: Counter[Element]) -> Element:
     """Climb from the best container to the article that it is a part of, if the page marks one."""
-    n_headlines = _totals(elements, ((b.element, 1) for b in blocks if b.element.tag == "h1"))
     above = list(_containers(best))
     tagged = [container for container in above if container.tag == "article"]
     named = [c for c in above if c.looks_like_content and n_headlines[c]]
@@ -132,7 +131,11 @@ def _whole_article(best: Element, elements: list[Element], blocks: list[Block])
 
 
 def _with_siblings(
-    article: Element, blocks: list[Block], scores: Counter[Element], n_chars: Counter[Element]
+    article: Element,
+    blocks: list[Block],
+    scores: Counter[Element],
+    n_chars: Counter[Element],
+    has_headline: bool,
 ) -> set[Element]:
     """Add the containers and loose paragraphs beside the article that continue it."""
     needed = max(_MIN_SIBLING_POINTS, _SIBLING_SHARE * max(scores.values()))
@@ -151,7 +154,8 @@ def _with_siblings(
     for element, text, n_linked in blocks:
         if element.container is around and element is not around and n_linked < len(text) / 4:
             is_prose = len(text) >= _MIN_PARAGRAPH_CHARS or element.tag in HEADINGS
-            if element.tag == "h1" or (is_prose and not is_tagged):
+            is_wanted = not has_headline if element.tag == "h1" else is_prose and not is_tagged
+            if is_wanted:
                 kept.add(element)
     return kept
 

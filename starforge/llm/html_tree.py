@@ -34,7 +34,8 @@ _CLUTTER_NAME = re.compile(
     r"|login|(?:main|sub|top)?(?:menu|nav)(?:bar)?|modal|notices?|pager|promo(?:tion)?s?|rail"
     r"|repl(?:y|ies)|respon(?:d|ses)|search|shar(?:e|ing)|side|social|teasers?|topbar)(?![a-z])"
 )
-_CONTENT_NAME = re.compile(r"article|blog|body|content|entry|main|post|story|text")
+_ARTICLE_NAME = re.compile("article|entry|post|story")
+_CONTENT_NAME = re.compile(f"{_ARTICLE_NAME.pattern}|blog|body|content|main|text")
 # Classes such as "has-sidebar" describe the layout or the subject, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
 
@@ -62,6 +63,7 @@ class Element:
     looks_like_clutter: bool = False
     looks_like_content: bool = False
     is_header: bool = False
+    in_article: bool = False
 
     def __post_init__(self):
         is_container = self.parent is None or self.tag in CONTAINERS
@@ -155,20 +157,12 @@ class _Reader:
 
         values = {name.lower(): "".join(rest) for name, *rest in _ATTRIBUTE.findall(attribute_text)}
         names = _names(values) if values else ""
-        named_clutter = tag not in HEADINGS and bool(_CLUTTER_NAME.search(names))
         outer = self._stack[-1]
         element, unread = outer.element, outer.unread or tag in _UNREAD or _is_hidden(values)
         if tag in _BLOCKS:
-            element = Element(
-                tag=values["role"] if values.get("role") in ("article", "main") else tag,
-                parent=outer.element,
-                classes=values.get("class", ""),
-                looks_like_clutter=tag in _CLUTTER or named_clutter,
-                looks_like_content=bool(_CONTENT_NAME.search(f"{tag} {names}")),
-                is_header=tag == "header" or "header" in names,
-            )
+            element = _element(tag, outer.element, values, names)
             self.elements.append(element)
-        elif named_clutter and element.tag not in HEADINGS:
+        elif _CLUTTER_NAME.search(names) and element.tag not in HEADINGS:
             # In highlighted code, a class such as "comment" marks text of the article.
             unread = unread or not (self._n_open["pre"] or self._n_open["code"])
         in_link = outer.in_link or (tag == "a" and "href" in values)
@@ -176,6 +170,22 @@ class _Reader:
         self._n_open[tag] += 1
 
 
+def _element(tag: str, parent: Element, attributes: dict[str, str], names: str) -> Element:
+    if attributes.get("role") in ("article", "main"):
+        tag = attributes["role"]
+    named_clutter = tag not in HEADINGS and bool(_CLUTTER_NAME.search(names))
+    named_article = tag == "main" or bool(_ARTICLE_NAME.search(f"{tag} {names}"))
+    return Element(
+        tag,
+        parent,
+        classes=attributes.get("class", ""),
+        looks_like_clutter=tag in _CLUTTER or named_clutter,
+        looks_like_content=bool(_CONTENT_NAME.search(f"{tag} {names}")),
+        is_header=tag == "header" or "header" in names,
+        in_article=parent.in_article or named_article,
+    )
+
+
 def _names(attributes: dict[str, str]) -> str:
     given = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
     return _DESCRIPTIVE_NAME.sub("", _CAMEL_HUMP.sub("-", given).lower()).strip()

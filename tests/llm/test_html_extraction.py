@@ -34,6 +34,7 @@ LAYOUTS = {
     f"<section>{BODY.removeprefix('<h1>Title</h1>')}</section></article>",
     "siblings": f'<div><h1>Title</h1><div class="x1"><p>{ONE}<h2>Part</h2><p>{TWO}</div>'
     f'<div><ul>{LINKS}</ul></div><div class="x1"><ul><li>Item<li>Other</ul><p>End.</div></div>',
+    "site name": f'<div id="content"><header><h2>Site</h2></header><h1>Blog</h1><article>{BODY}',
     "bare": f"<title>Tab</title><script>a = '</p><p>{THREE}'</script><!-- <p>no -->{BODY}",
 }
 
