@@ -21,6 +21,15 @@ class Folder:
         self._path = self._files.makeQualified(given)
         self.location: str = self._path.toString()
 
+    def create(self) -> Folder:
+        """Make the folder if it is absent."""
+        self._files.mkdirs(self._path)
+        return self
+
+    def n_bytes(self) -> int:
+        """Add up the sizes of all files inside."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         """Tell whether the folder holds an entry of this name."""
         return self._files.exists(self._child(name))
@@ -53,12 +62,17 @@ class Folder:
         return self._hadoop_path(self._path, name)
 
 
+def location_of(spark: SparkSession, file_uri: str) -> str:
+    """Spell the escaped URI by which a scan names a file the way that a folder's location is."""
+    return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file_uri)).toString()
+
+
 class TemporaryFolder(Folder):
     """A newly made folder under a random name: the only kind that this library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.create()
 
     def remove(self) -> None:
         """Delete the folder and what was written into it."""

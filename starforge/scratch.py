@@ -28,16 +28,15 @@ _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that ``spark.checkpoint.dir`` names.
 
-    Only a single-process session may leave it unset, and then gets a local temporary folder.
+    Only a single-process session may leave it unset, and then gets a local temporary folder that is
+    removed when the application ends.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not runs_in_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starforge-"))
-    return context.getCheckpointDir()
+    return _application_folder(spark, f"file:{tempfile.gettempdir()}").location
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:

@@ -11,7 +11,7 @@ A store has one writer at a time. A writer that finds its version number taken f
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from copy import copy, deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -21,7 +21,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starforge.filesystem import Folder
+from starforge.filesystem import Folder, location_of
 from starforge.model import Table
 from starforge.operators.columns import conform_columns, no_rows, union_all
 from starforge.scratch import output_folder
@@ -109,9 +109,20 @@ class TableStore:
         stored = self._current.tables[table]
         return [*stored.borrowed, *[f"{self.location}/{folder}" for folder in stored.folders]]
 
-    def read(self, table: str) -> DataFrame:
-        """Read a table. Later commits do not change the returned frame."""
-        return self._read(self._current.tables[table], self.paths(table))
+    def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """Read a table or some of its parts. Later commits do not change the returned frame."""
+        paths = self.paths(table) if parts is None else list(parts)
+        return self._read(self._current.tables[table], paths)
+
+    def parts_holding(self, table: str, file_uris: Iterable[str]) -> list[str]:
+        """Name what a commit must retire to be rid of some files, given as a scan names them.
+
+        That is each file itself, unless it lies in a subfolder of a borrowed folder, which can only
+        go whole.
+        """
+        files = {location_of(self.spark, uri) for uri in file_uris}
+        folders = {file[:end] for file in files for end, mark in enumerate(file) if mark == "/"}
+        return [part for part in self._parts(table, files) if part in files or part in folders]
 
     def create_tables(
         self, tables: Iterable[Table], sources: Mapping[str, Sequence[str]] | None = None
@@ -136,14 +147,18 @@ class TableStore:
         layouts: Mapping[str, FileLayout] | None = None,
         counters: Mapping[str, int] | None = None,
         load: LoadId | None = None,
+        retire: Mapping[str, Collection[str]] | None = None,
     ) -> None:
         """Write all the frames and then make them visible at once.
 
         Appended rows are fitted to their table's columns. ``layouts`` applies to the tables that
-        are replaced or new, which are otherwise plain Parquet.
+        are replaced or new, which are otherwise plain Parquet. ``retire`` takes results of
+        :meth:`parts_holding` out of their tables.
         """
         append, replace, layouts = append or {}, replace or {}, layouts or {}
         version = deepcopy(self._current)
+        for name, retired in (retire or {}).items():
+            self._leave_out(version.tables[name], name, set(retired))
         frames = dict(**append, **replace)
         for name, rows in frames.items():
             if name in replace or name not in version.tables:
@@ -162,7 +177,8 @@ class TableStore:
         for name, table in version.tables.items():
             count = newest or len(table.folders)
             if 1 < count <= len(table.folders) and FileLayout(**table.layout).is_plain:
-                merged[name] = self._read(table, self.paths(name)[-count:]).hint("rebalance")
+                rows = self._read(table, self.paths(name)[-count:])
+                merged[name] = rows.hint("rebalance").sortWithinPartitions(rows[0])
                 del table.folders[-count:]
         if merged:
             self._publish(version, merged)
@@ -173,12 +189,28 @@ class TableStore:
         They can be deleted once no reader or writer that started earlier is still running, and no
         copy of this store borrows them.
         """
-        return [
-            f"{self.location}/{table}/{name}"
-            for table, stored in self._current.tables.items()
-            for name in Folder(self.spark, f"{self.location}/{table}").names()
-            if f"{table}/{name}" not in stored.folders
-        ]
+        unused = []
+        for table, stored in self._current.tables.items():
+            used = {part.split("/")[1] for part in stored.folders}
+            names = Folder(self.spark, f"{self.location}/{table}").names()
+            unused += [f"{self.location}/{table}/{name}" for name in names if name not in used]
+        return unused
+
+    def _parts(self, table: str, files: Collection[str]) -> Iterator[str]:
+        """List a table's paths, going file by file through the folders that hold ``files``."""
+        opened = {file.rpartition("/")[0] for file in files}
+        for path in self.paths(table):
+            if path in opened:
+                names = Folder(self.spark, path).names()
+                yield from (f"{path}/{name}" for name in names if not name.startswith(("_", ".")))
+            else:
+                yield path
+
+    def _leave_out(self, stored: _StoredTable, table: str, retired: set[str]) -> None:
+        rest = [part for part in self._parts(table, retired) if part not in retired]
+        own = f"{self.location}/"
+        stored.borrowed = [part for part in rest if not part.startswith(f"{own}{table}/")]
+        stored.folders = [part[len(own) :] for part in rest if part.startswith(f"{own}{table}/")]
 
     def _read(self, table: _StoredTable, paths: list[str]) -> DataFrame:
         schema, layout = StructType.fromJson(table.schema), FileLayout(**table.layout)

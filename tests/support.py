@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -129,6 +130,23 @@ def failing_writes(table):
             yield
 
 
+@contextmanager
+def recording_writes(describe):
+    """Yield a list that gets ``describe`` of every frame that the block writes, scratch too."""
+    descriptions = []
+
+    def recorded(write):
+        def record_and_write(writer, *arguments, **options):
+            write(writer, *arguments, **options)
+            descriptions.append(describe(writer._df))
+
+        return record_and_write
+
+    writes = {name: recorded(getattr(DataFrameWriter, name)) for name in ("parquet", "save")}
+    with patch.multiple(DataFrameWriter, **writes):
+        yield descriptions
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change settings of the session for the length of a block."""
