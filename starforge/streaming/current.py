@@ -7,26 +7,35 @@ elsewhere, so whatever the movie counted toward before is brought up to date as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions.measures import known, total
 from starforge.model import Table
 from starforge.movies import FEED, MEASURES, NATURAL_KEY, NOT_MENTIONED
+from starforge.operators.columns import stacked
 from starforge.operators.joins import lookup
 from starforge.operators.ranking import keep_last, top_k_per_group
 from starforge.plans.inputs import timed_records
 from starforge.scratch import materialize
 from starforge.sources.store import LoadId, TableStore
+from starforge.streaming.revisions import track_revisions
 from starforge.streaming.runner import replay, start_committing
 from starforge.streaming.upserts import KeyedTable
 
 LEADERS_TABLE = "top_grossing"
 
+# Scores are summed apart by magnitude, in steps of so many bits. The last constant keeps the unit
+# of the very smallest doubles above zero.
+_MAGNITUDE_BITS, _LOWEST_MAGNITUDE = 16, -67
+_TOTALS = ("n_movies", "total_budget", "total_gross")
+_SUMMED = (*_TOTALS, "n_scores", "score_units")
+_N_SHELVES = 1 << 16
+
 
 def current_movies(store: TableStore) -> KeyedTable:
-    """Open the table of each movie's current record, which every job here keeps in its store."""
+    """Open the table of each movie's current record, which is kept beside company totals too."""
     return KeyedTable(store, "current_movies", NATURAL_KEY)
 
 
@@ -35,6 +44,11 @@ def company_totals(store: TableStore) -> KeyedTable:
     return KeyedTable(store, "company_totals", ["company_name"])
 
 
+def movies_by_genre(store: TableStore) -> KeyedTable:
+    """Open the current records from which :func:`start_top_grossing` refills a list."""
+    return KeyedTable(store, "movies_by_genre", ["shelf", *NATURAL_KEY])
+
+
 def start_latest_movies(
     feed: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
@@ -49,30 +63,26 @@ def start_company_totals(
 ) -> StreamingQuery:
     """Keep the totals of each company's current movies, removing a company that has none left.
 
-    Only the companies that a batch touches are totalled again. Taking old figures back out of a
-    floating-point sum instead would let one absurd score spoil a mean for good.
+    A batch takes each revised movie's old figures out of the sums and adds its new ones, so no
+    stored movie is read. The sums are exact decimals; out of a floating-point sum, one absurd score
+    could never be taken back.
     """
-    latest = _latest_records(feed)
-    movies = current_movies(store).create(latest.schema)
-    totals = company_totals(store).create(_totals_by_company(movies.read()).schema)
-
-    def commit_batch(changed: DataFrame, load: LoadId) -> None:
-        before = movies.read()
-        touched = materialize(
-            _same_movies(before, changed, "left_semi")
-            .unionByName(changed)
-            .where(F.col("company_name") != NOT_MENTIONED)
-            .select("company_name")
-            .distinct()
-        )
-        after = _with_changes(before, changed).join(touched, "company_name", "left_semi")
-        fresh = touched.join(_totals_by_company(after), "company_name", "left")
-        upserts = movies.upsert(changed) | totals.upsert(fresh, is_removed=F.isnull("n_movies"))
-        store.commit(append=upserts, load=load)
-        movies.compact_if_due()
-        totals.compact_if_due()
+    revisions = _revisions(feed)
+    movies = current_movies(store).create(_current(revisions).schema)
+    sums = KeyedTable(store, "company_sums", ["company_name", "magnitude"])
+    sums.create(_added_up(_contributions(revisions)).schema)
+    totals = company_totals(store).create(_totals_by_company(sums.read()).schema)
 
-    return start_committing(latest, store, "company_totals", commit_batch, every)
+    def commit_batch(revised: DataFrame, load: LoadId) -> None:
+        differences = materialize(_added_up(_contributions(revised)))
+        touched = sums.read().join(differences, "company_name", "left_semi")
+        fresh, is_gone = materialize(_added_up(touched.union(differences))), F.col("n_movies") == 0
+        upserts = sums.upsert(fresh, is_gone) | totals.upsert(_totals_by_company(fresh), is_gone)
+        store.commit(append=upserts | movies.upsert(_current(revised)), load=load)
+        for table in (movies, sums, totals):
+            table.compact_if_due()
+
+    return start_committing(revisions, store, "company_totals", commit_batch, every)
 
 
 def start_top_grossing(
@@ -80,21 +90,29 @@ def start_top_grossing(
 ) -> StreamingQuery:
     """Keep the ``k`` highest-grossing current movies of each genre in ``top_grossing``.
 
-    A list normally needs only its old entries and the batch. The stored movies are read when a
-    listed movie loses gross or leaves its genre, since one outside the list may then move up.
+    A list normally needs only its old entries and the batch. When a listed movie loses gross or
+    leaves its genre, one outside the list may move up, and the stored movies of that genre alone
+    are read.
     """
-    latest = _latest_records(feed)
-    movies = current_movies(store).create(latest.schema)
+    revisions = _revisions(feed)
+    movies = movies_by_genre(store).create(_genre_moves(revisions).drop("has_left").schema)
     store.create_tables([Table(LEADERS_TABLE, _leaders(movies.read(), k).schema)])
 
-    def commit_batch(changed: DataFrame, load: LoadId) -> None:
-        listed = store.read(LEADERS_TABLE).drop("place")
-        contenders = listed if _setbacks(listed, changed).isEmpty() else movies.read()
-        leaders = _leaders(_with_changes(contenders, changed), k)
-        store.commit(append=movies.upsert(changed), replace={LEADERS_TABLE: leaders}, load=load)
+    def commit_batch(revised: DataFrame, load: LoadId) -> None:
+        changed, contenders = revised.select("after.*"), store.read(LEADERS_TABLE).drop("place")
+        setbacks = _setbacks(contenders, changed)
+        if shelves := setbacks.agg(F.collect_set(_shelf("old_genre"))).first()[0]:
+            refilled = F.col("shelf").isin(shelves)
+            contenders = contenders.where(~refilled).unionByName(movies.read(refilled))
+        shelved = changed.withColumn("shelf", _shelf("genre_name"))
+        store.commit(
+            append=movies.upsert(_genre_moves(revised), is_removed=F.col("has_left")),
+            replace={LEADERS_TABLE: _leaders(_with_changes(contenders, shelved), k)},
+            load=load,
+        )
         movies.compact_if_due()
 
-    return start_committing(latest, store, "top_grossing", commit_batch, every)
+    return start_committing(revisions, store, "top_grossing", commit_batch, every)
 
 
 def stream_latest_movies(
@@ -126,31 +144,78 @@ def stream_top_grossing(spark: SparkSession, data_dir: str, output: str | None =
     return leaders.select("genre_name", "place", "row_id", "movie_name", "director", "gross")
 
 
+def _statements(feed: DataFrame) -> DataFrame:
+    values = ["genre_name", "company_name", *MEASURES, "as_of"]
+    return timed_records(feed).select(*NATURAL_KEY, "row_id", *values)
+
+
 def _latest_records(feed: DataFrame) -> DataFrame:
-    records = timed_records(feed).select(
-        *NATURAL_KEY, "row_id", "genre_name", "company_name", *MEASURES, "as_of"
-    )
     recency = F.struct("as_of", "row_id")
-    return keep_last(records, NATURAL_KEY, recency, F.count("*").alias("n_records"))
+    return keep_last(_statements(feed), NATURAL_KEY, recency, F.count("*").alias("n_records"))
+
+
+def _revisions(feed: DataFrame) -> DataFrame:
+    stated = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', as_of)")
+    return track_revisions(_statements(feed), NATURAL_KEY, [stated, F.col("row_id")])
 
 
-def _same_movies(movies: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    return lookup(movies, others.select(*NATURAL_KEY), NATURAL_KEY, how)
+def _current(revisions: DataFrame) -> DataFrame:
+    return revisions.select("after.*", "n_records")
 
 
 def _with_changes(movies: DataFrame, changed: DataFrame) -> DataFrame:
-    return _same_movies(movies, changed, "left_anti").unionByName(changed)
+    unchanged = lookup(movies, changed.select(*NATURAL_KEY), NATURAL_KEY, "left_anti")
+    return unchanged.unionByName(changed)
+
+
+def _contributions(revisions: DataFrame) -> DataFrame:
+    """List what each revision adds to its new company's sums and takes from its old one's."""
+    signed = stacked(["movie", "sign"], [(F.col("after"), 1), (F.col("before"), -1)])
+    movies = revisions.select(signed).select("movie.*", "sign")
+    steps = F.zeroifnull(F.floor(F.log2(known("score")) / _MAGNITUDE_BITS))
+    figures = [
+        F.lit(1),
+        *[known(amount).cast("decimal(20, 0)") for amount in ("budget", "gross")],
+        F.isnotnull(known("score")).cast("int"),
+        (known("score") / _score_unit()).cast("decimal(24, 18)"),
+    ]
+    return (
+        movies.where(F.col("company_name") != NOT_MENTIONED)
+        .withColumn("magnitude", F.greatest(steps, F.lit(_LOWEST_MAGNITUDE)))
+        .withColumns({name: figure * F.col("sign") for name, figure in zip(_SUMMED, figures)})
+    )
+
+
+def _added_up(contributions: DataFrame) -> DataFrame:
+    sums = [total(name).alias(name) for name in _SUMMED]
+    return contributions.groupBy("company_name", "magnitude").agg(*sums)
 
 
-def _totals_by_company(movies: DataFrame) -> DataFrame:
-    return movies.groupBy("company_name").agg(
-        F.count("*").alias("n_movies"),
-        total(known("budget")).alias("total_budget"),
-        total(known("gross")).alias("total_gross"),
-        F.avg(known("score")).alias("mean_score"),
+def _score_unit() -> Column:
+    return F.pow(2.0, _MAGNITUDE_BITS * F.col("magnitude"))
+
+
+def _totals_by_company(sums: DataFrame) -> DataFrame:
+    score_sum = F.sum(F.col("score_units").cast("double") * _score_unit())
+    return sums.groupBy("company_name").agg(
+        *[F.sum(name).cast("long").alias(name) for name in _TOTALS],
+        F.try_divide(score_sum, F.sum("n_scores")).alias("mean_score"),
     )
 
 
+def _shelf(genre: str) -> Column:
+    """Number genres within a fixed range, which bounds any list of them however dirty the feed."""
+    return F.pmod(F.xxhash64(genre), F.lit(_N_SHELVES))
+
+
+def _genre_moves(revisions: DataFrame) -> DataFrame:
+    """List each movie on its genre's ``shelf``, and once more on a shelf that it ``has_left``."""
+    old, new = _shelf("before.genre_name"), _shelf("after.genre_name")
+    left = F.when(F.isnotnull("before") & (old != new), old)
+    moves = stacked(["shelf", "has_left"], [(new, False), (left, True)])
+    return revisions.select(moves, "after.*").where(F.isnotnull("shelf"))
+
+
 def _leaders(movies: DataFrame, k: int) -> DataFrame:
     competing = movies.where(F.isnotnull("genre_name") & (F.col("gross") > 0))
     return top_k_per_group(competing, ["genre_name"], [F.desc("gross"), F.asc("row_id")], k)

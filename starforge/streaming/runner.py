@@ -9,10 +9,11 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from starforge.filesystem import Folder
 from starforge.model import Table
 from starforge.scratch import materialize, scratch_scope
-from starforge.sources.store import FileLayout, LoadId, TableStore
-from starforge.sources.tables import DataFolder
+from starforge.sources.store import LoadId, TableStore
+from starforge.sources.tables import read_table
 
 # State grows with the number of movies, so it is kept on disk instead of in the executors' heap.
 _STATE_SETTINGS = {
@@ -40,22 +41,33 @@ def read_arriving_paths(
     return reader.schema(schema).load(str(folder)).select("path")
 
 
-def replay(data_dir: str, table: Table, store: TableStore, n_batches: int = 3) -> DataFrame:
-    """Read a stored table as a stream of several batches, as a backfill does.
+def replay(
+    data_dir: str,
+    table: Table,
+    store: TableStore,
+    n_batches: int = 3,
+    rows_per_file: int = 1_000_000,
+    files_per_batch: int = 1_000,
+) -> DataFrame:
+    """Stream the rows of a stored table that the store has not been given yet, as a backfill does.
 
-    A stream cannot divide a file, so a table with too few files is first rewritten into more. That
-    happens once per store, which lets an interrupted replay resume.
+    A stream cannot divide a file, nor tell a rewritten file from a new one. So every call lands the
+    rows with unseen keys in the store, in files of bounded size, and the stream reads those. A call
+    that stopped halfway is completed by the next. There are about ``n_batches`` batches, or as many
+    more as the two limits require.
     """
-    source = DataFolder(store.spark, data_dir)
-    if len(source.paths(table)) != 1 or len(source.read(table).inputFiles()) < n_batches:
-        pieces = TableStore(store.spark, f"{store.location}/replay")
-        if table.name not in pieces:
-            rows = source.read(table)
-            layout = FileLayout(options={"maxRecordsPerFile": str(ceil(rows.count() / n_batches))})
-            pieces.commit(replace={table.name: rows}, layouts={table.name: layout})
-        source = DataFolder(store.spark, pieces.location)
-    [folder], n_files = source.paths(table), len(source.read(table).inputFiles())
-    return read_arrivals(store.spark, folder, table, ceil(n_files / n_batches))
+    spark = store.spark
+    landing = Folder(spark, f"{store.location}/landing/{table.name}").create().location
+
+    def landed() -> DataFrame:
+        return spark.read.schema(table.schema).parquet(landing)
+
+    unseen = read_table(spark, data_dir, table).join(landed(), table.key, "left_anti")
+    if n_unseen := unseen.count():
+        file_size = min(rows_per_file, ceil(n_unseen / n_batches))
+        unseen.write.option("maxRecordsPerFile", file_size).parquet(landing, mode="append")
+    even_share = max(1, ceil(len(landed().inputFiles()) / n_batches))
+    return read_arrivals(spark, landing, table, min(files_per_batch, even_share))
 
 
 def start_committing(

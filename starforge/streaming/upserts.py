@@ -8,19 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from starforge.filesystem import Folder
 from starforge.model import Table, schema_of
 from starforge.operators.joins import lookup
 from starforge.operators.ranking import keep_last
 from starforge.sources.store import LoadId, TableStore
 
 _CHANGE_COLUMNS = schema_of(version=LongType(), is_removed=BooleanType())
+# Rewriting the base only for this much change keeps the cost per changed row constant.
+_MIN_CHANGED_SHARE = 0.25
 
 
 class KeyedTable:
     """A table with one row per key, kept as a base and the changes made since.
 
     An upsert writes only its own rows. Reading lays the changes over the base, and
-    :meth:`compact_if_due` folds them into it once ``max_changes`` upserts have gathered.
+    :meth:`compact_if_due` folds them into it once ``max_changes`` upserts have gathered and amount
+    to a fair part of it. Files are sorted by the first key, so a condition on it skips most rows.
     """
 
     def __init__(self, store: TableStore, name: str, keys: Sequence[str], max_changes: int = 16):
@@ -33,9 +37,10 @@ class KeyedTable:
         self.store.create_tables([Table(self.name, schema), Table(self._changes, changes)])
         return self
 
-    def read(self) -> DataFrame:
-        """Read the current row of every key."""
-        base, changes = self.store.read(self.name), self.store.read(self._changes)
+    def read(self, of_keys: Column | bool = True) -> DataFrame:
+        """Read the current row of every key, or of the keys that meet a condition."""
+        base = self.store.read(self.name).where(F.lit(of_keys))
+        changes = self.store.read(self._changes).where(F.lit(of_keys))
         latest = keep_last(changes, self.keys, "version").where(~F.col("is_removed"))
         untouched = lookup(base, changes.select(*self.keys), self.keys, "left_anti")
         return untouched.unionByName(latest.select(*base.columns))
@@ -46,7 +51,7 @@ class KeyedTable:
         A row for which ``is_removed`` holds takes its key out of the table.
         """
         marks = {"version": F.lit(self.store.version + 1), "is_removed": F.lit(is_removed)}
-        return {self._changes: rows.withColumns(marks)}
+        return {self._changes: rows.withColumns(marks).sortWithinPartitions(self.keys[0])}
 
     def commit_upsert(self, rows: DataFrame, load: LoadId | None = None) -> None:
         """Upsert one row per key in a commit of its own."""
@@ -55,6 +60,12 @@ class KeyedTable:
 
     def compact_if_due(self) -> None:
         """Fold the changes into the base if enough have gathered; readers see the same rows."""
-        if len(self.store.paths(self._changes)) >= self.max_changes:
+        if len(self.store.paths(self._changes)) < self.max_changes:
+            return
+        if self._n_bytes(self._changes) >= _MIN_CHANGED_SHARE * self._n_bytes(self.name):
+            base = self.read().sortWithinPartitions(self.keys[0])
             emptied = self.store.read(self._changes).limit(0)
-            self.store.commit(replace={self.name: self.read(), self._changes: emptied})
+            self.store.commit(replace={self.name: base, self._changes: emptied})
+
+    def _n_bytes(self, table: str) -> int:
+        return sum(Folder(self.store.spark, path).n_bytes() for path in self.store.paths(table))

@@ -5,11 +5,13 @@ from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starforge.jobs import TOPICS
-from starforge.movies import FEED
+from starforge.movies import FEED, RAW_LINES
 from starforge.sources.store import TableStore
 from starforge.streaming.current import (
     company_totals,
@@ -18,7 +20,8 @@ from starforge.streaming.current import (
     start_top_grossing,
 )
 from starforge.streaming.feed import start_dedup_feed
-from starforge.streaming.runner import read_arrivals, replay
+from starforge.streaming.runner import read_arrivals, replay, start_committing
+from starforge.streaming.upserts import KeyedTable
 from tests.support import assert_same_rows, failing_writes, feed_of, rows, sql, write_table
 
 
@@ -112,3 +115,67 @@ def test_a_setback_lets_another_movie_back_into_the_list(deliver):
     assert leaders(movie("D", 2, 25), movie("A", 2, 40)) == "AD"
     assert leaders(movie("A", 3, "unknown")) == "DC"
     assert leaders(movie("D", 3, 99, genre="Comedy")) == "CB"
+
+
+@pytest.mark.parametrize("job", TOPICS["Streams"])
+def test_a_rerun_takes_in_the_files_that_its_table_gained(spark, awkward, tmp_path, output, job):
+    name = (RAW_LINES if job.__name__ == "stream_raw_ingest" else FEED).name
+    table = pq.read_table(f"{awkward}/{name}.parquet")
+    folder = tmp_path / "growing" / f"{name}.parquet"
+    folder.mkdir(parents=True)
+    for parts in ([0], [1, 2, 3]):
+        for n in parts:
+            pq.write_table(table.take(list(range(n, len(table), 4))), folder / f"{n}.parquet")
+        result = job(spark, str(folder.parent), output).drop("movie_id")
+    definition = "streamed_facts" if job.__name__ == "stream_star_load" else job.__name__
+    assert_same_rows(result, sql(awkward, "{{" + definition + "}}"))
+
+
+def test_batches_stay_bounded_and_a_rewritten_file_repeats_no_row(spark, tmp_path, output):
+    store, batches = TableStore(spark, output), []
+
+    def note(batch, _):
+        batches.append([row_id for row_id, *_ in rows(batch)])
+
+    for n_rows in (6, 6, 70):
+        write_table(tmp_path / "movie_feed.parquet", FEED, feed_of(*[{}] * n_rows))
+        stream = replay(str(tmp_path), FEED, store, rows_per_file=5, files_per_batch=2)
+        start_committing(stream, store, "note", note).awaitTermination()
+    assert sorted(sum(batches, [])) == list(range(1, 71))
+    assert max(map(len, batches)) == 10
+
+
+def test_a_revision_moves_the_totals_without_reading_any_stored_movie(deliver, output):
+    deliver(start_company_totals, *[movie(name, 1, 10, company="Acme") for name in "AB"])
+    # Deliberately spoilt, so that reading them would fail.
+    for file in Path(output).glob("current_movies*/*/*.parquet"):
+        file.write_bytes(b"spoilt")
+    store = deliver(start_company_totals, movie("A", 2, 7, company="Kite", score="5e-324"))
+    totals = [("Acme", 1, 0, 10, None), ("Kite", 1, 0, 7, 5e-324)]
+    assert rows(company_totals(store).read()) == totals
+
+
+def test_a_setback_reads_only_the_movies_of_its_genre(deliver):
+    comedies = [movie(f"Comedy {n}", 1, n, genre="Comedy") for n in range(30)]
+    deliver(start_top_grossing, movie("A", 1, 30), movie("B", 1, 20), *comedies, k=1)
+    read, fetched = KeyedTable.read, []
+
+    def read_and_note(table, *condition):
+        if condition:
+            fetched.extend(rows(read(table, *condition).select("movie_name")))
+        return read(table, *condition)
+
+    with patch.object(KeyedTable, "read", read_and_note):
+        store = deliver(start_top_grossing, movie("A", 2, 5), k=1)
+    assert fetched == [("A",), ("B",)]
+    assert rows(store.read("top_grossing").select("movie_name")) == [("B",), ("Comedy 29",)]
+
+
+def test_a_condition_on_the_first_key_skips_most_stored_rows(spark, output):
+    stored = spark.range(200_000, numPartitions=1).select((F.col("id") % 20).alias("shelf"), "id")
+    table = KeyedTable(TableStore(spark, output), "a", ["shelf", "id"]).create(stored.schema)
+    table.commit_upsert(stored)
+    one_shelf = table.store.read("a_changes").where("shelf = 3")
+    assert len(one_shelf.collect()) == table.read(F.col("shelf") == 3).count() == 10_000
+    scan = one_shelf._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
