@@ -1,8 +1,9 @@
 """Recovering CSV lines that have more fields than their header.
 
 Such a line has unquoted commas inside a value, as in ``June 1, 1994`` or ``Kite, Inc.``, or extra
-fields at its end. What may follow a comma inside each column leaves only a few ways to read the
-line, and the one under which the most values look right is chosen.
+fields at its end. Every way to read the line has a cost, for odd values, unusual commas and unused
+fields. Dynamic programming finds the cheapest and the runner-up, in work that is linear in the
+number of fields.
 """
 
 from __future__ import annotations
@@ -21,57 +22,73 @@ from starforge.sources.tables import read_table
 
 
 class _Syntax(NamedTuple):
-    """How a column's whole value looks, and the text after each comma that it may hold."""
+    """How a column's value starts, and the text on either side of a comma that it often holds."""
 
     look: str = ""
-    after_comma: str = ""
-    max_commas: int | None = 0
+    after_comma: str = "(?!)"
+    before_comma: str = ""
+    is_text: bool = False
+    starts_with_space: bool = False
 
 
 _WORDS = r"^(?![-+$]*[0-9.][-+0-9.,eE]*( \(.*)?$)"
 _WORD_FOLLOWS = r"^ \p{L}"
 _BRACKET_CLOSES = r"^ [^()]*\)"
-_PERSON = _Syntax(_WORDS, r"^ (?i)(Jr|Sr|II|III|IV)\b", 1)
+_NAMES = _Syntax(_WORDS, _WORD_FOLLOWS, is_text=True)
+_PERSON = _Syntax(_WORDS, r"^ (?i)(Jr|Sr|II|III|IV)\b", is_text=True)
 _AMOUNT = _Syntax(
-    r"^[-+$]*([1-9][0-9]{0,2}(,[0-9]{3})+|[0-9]*)(\.[0-9]*)?([eE][-+]?[0-9]+)?$", r"^[0-9]{3}\b", 6
+    r"^[-+$]*([1-9][0-9]{0,2}(,[0-9]{3})+|[0-9]*)(\.[0-9]*)?([eE][-+]?[0-9]+)?$",
+    after_comma=r"^[0-9]{3}\b",
+    before_comma=r"(?<![0-9.])([1-9][0-9]?|[0-9]{3})$",
 )
 _SYNTAX = {
-    "name": _Syntax("", r"^( \S|[0-9]{3}(?![0-9.]))", None),
-    "rating": _Syntax(_WORDS),
-    "genre": _Syntax(_WORDS, _WORD_FOLLOWS, 3),
+    "name": _Syntax("", r"^( \S|[0-9]{3}(?![0-9.]))", is_text=True),
+    "rating": _Syntax(_WORDS, is_text=True),
+    "genre": _NAMES,
     "year": _Syntax(r"^[0-9]{4}(\.0)?$"),
-    "released": _Syntax("[0-9]|^TBA$", rf"^ +[0-9]{{4}}\b|{_BRACKET_CLOSES}", 2),
-    "release_year_and_country": _Syntax(r"^([0-9]{4}\b|not mentioned)", _BRACKET_CLOSES, 1),
-    "score": _Syntax(r"^[-+]?[0-9]{0,2}([.,][0-9]*)?$", r"^[0-9]\b", 1),
+    "released": _Syntax("[0-9]|^TBA$", rf"^ +[0-9]{{4}}\b|{_BRACKET_CLOSES}"),
+    "release_year_and_country": _Syntax(
+        r"^([0-9]{4}\b|not mentioned)", _BRACKET_CLOSES, starts_with_space=True
+    ),
+    "score": _Syntax(r"^[-+]?[0-9]{0,2}([.,][0-9]*)?$", r"^[0-9]\b", r"(?<![0-9.])[0-9]{1,2}$"),
     "votes": _AMOUNT,
     "director": _PERSON,
     "writer": _PERSON,
     "star": _PERSON,
-    "country": _Syntax(_WORDS, _WORD_FOLLOWS, 1),
+    "country": _NAMES,
     "budget": _AMOUNT,
     "gross": _AMOUNT,
-    "company": _Syntax(_WORDS, _WORD_FOLLOWS, 3),
+    "company": _NAMES,
     "runtime": _Syntax(r"^[-+]?[0-9]{1,3}(\.[0-9]*)?( min)?$"),
 }
+_ANY_OTHER = _Syntax(is_text=True)
+_KINDS = list(dict.fromkeys([*_SYNTAX.values(), _ANY_OTHER]))
 
-# A misplaced comma shifts many columns, whereas one odd value is ordinary dirt.
-_MAX_MISFITS = 1
+# The costs. A space at the start of a value is what a wrongly cut comma leaves behind.
+_UNUSED_FIELD, _UNUSUAL_COMMA, _LEADING_SPACE, _ODD_VALUE, _ODD_COMMA = 2, 2, 3, 4, 8
+# A reading counts as the right one if it costs this much less than any other.
+_CLEAR_LEAD = 2
 
 
 def salvage_lines(lines: DataFrame) -> DataFrame:
     """Give each over-wide line a ``status`` and, if it is ``recovered``, the standard columns.
 
-    The status is ``ambiguous`` when several readings are equally good, and ``unreadable`` when none
-    fits or the file has no header. ``rejoined`` names the columns that got commas back, and
-    ``surplus`` is the text left over at the end of the line.
+    The status is ``ambiguous`` when another reading is nearly as good. It is ``unreadable`` when
+    the file has no header, or when the best reading places no comma and still finds most values
+    odd. ``rejoined`` names the columns that got commas back, and ``surplus`` is the text left over
+    at the end of the line.
     """
     layouts = header_layouts(lines, list(_SYNTAX), STAND_INS)
     wide = split_lines(lines, layouts).where(F.col("shape") == "wide")
-    ranked = with_column_once(wide, "readings", F.sort_array(_readings()))
+    ranked = with_column_once(with_column_once(wide, "kinds", _kinds()), "readings", _readings())
 
     best, second = F.get("readings", 0), F.get("readings", 1)
-    is_tied = (best.n_misfits == second.n_misfits) & (best.n_spare == second.n_spare)
-    status = F.when(best.isNull(), "unreadable").when(is_tied, "ambiguous").otherwise("recovered")
+    is_junk = (F.array_max(best.cuts) == F.col("width")) & (2 * best.n_odd > F.col("width"))
+    status = (
+        F.when(best.isNull() | is_junk, "unreadable")
+        .when(second.cost - best.cost < _CLEAR_LEAD, "ambiguous")
+        .otherwise("recovered")
+    )
     chosen = ranked.withColumn("cuts", F.when(status == "recovered", best.cuts))
 
     def fields_between(start: Column, end: Column) -> Column:
@@ -100,46 +117,82 @@ def salvage_wide_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return salvage_lines(read_table(spark, data_dir, CLEANED_LINES))
 
 
+def _kinds() -> Column:
+    """Number the syntax of each column of the header, and then that of the surplus."""
+
+    def kind_at(place: Column) -> Column:
+        position = F.col("position")
+        known = [F.when(position[name] == place, _KINDS.index(_SYNTAX[name])) for name in _SYNTAX]
+        return F.coalesce(*known, F.lit(_KINDS.index(_ANY_OTHER)))
+
+    header = F.transform(F.sequence(F.lit(0), F.col("width") - 1), kind_at)
+    return F.array_append(header, len(_KINDS))
+
+
 def _readings() -> Column:
-    """List the plausible readings of a line, built up column by column from the left.
+    """List a line's best readings, cheapest first.
 
-    A reading has its number of odd values, its number of unused fields, and as ``cuts`` the number
-    of fields that lie before each column and before the unused ones.
+    A reading has its ``cost``, as ``cuts`` the number of fields before each column and before the
+    surplus, and its number of odd values. The fields are taken from the left. For each number of
+    columns begun so far, the two cheapest readings are all that the best two of the whole line can
+    start with.
     """
+    width, n_fields = F.col("width"), F.array_size("fields")
 
-    def syntax_at(place: Column) -> Column:
-        def literal(syntax: _Syntax) -> Column:
-            return F.struct(*[F.lit(value).alias(name) for name, value in syntax._asdict().items()])
+    def take(best: Column, field: Column) -> Column:
+        def in_column(kind: Column, place: Column) -> Column:
+            price = field.prices[kind]
+
+            def begin(earlier: Column) -> Column:
+                cuts = F.array_append(earlier.cuts, field.number)
+                return _reading(earlier.cost + price.to_begin, cuts, earlier.n_odd + price.n_odd)
+
+            def extend(earlier: Column) -> Column:
+                return _reading(earlier.cost + price.to_extend, earlier.cuts, earlier.n_odd)
+
+            options = [F.transform(best[place], begin), F.transform(best[place + 1], extend)]
+            return F.slice(F.sort_array(F.concat(*options)), 1, 2)
+
+        return F.array_prepend(F.transform("kinds", in_column), nothing)
+
+    def finish(best: Column) -> Column:
+        def without_surplus(reading: Column) -> Column:
+            return _reading(reading.cost, F.array_append(reading.cuts, n_fields), reading.n_odd)
+
+        return F.sort_array(F.concat(F.transform(best[width], without_surplus), best[width + 1]))
+
+    nothing = F.array().cast("array<struct<cost: int, cuts: array<int>, n_odd: int>>")
+    start = F.array_append(nothing, _reading(F.lit(0), F.array().cast("array<int>"), F.lit(0)))
+    before_any = F.array_prepend(F.array_repeat(nothing, width + 1), start)
+    return F.aggregate(F.transform("fields", _priced), before_any, take, finish)
 
-        position = F.col("position")
-        known = [F.when(position[name] == place, literal(_SYNTAX[name])) for name in _SYNTAX]
-        return F.coalesce(*known, literal(_Syntax()))
-
-    header = F.transform(F.sequence(F.lit(0), F.col("width") - 1), syntax_at)
-    start = _reading(F.lit(0), F.array_size("fields") - F.col("width"), F.array(F.lit(0)))
-    return F.aggregate(
-        header,
-        F.array(start),
-        lambda so_far, syntax: F.flatten(F.transform(so_far, lambda one: _extensions(one, syntax))),
-    )
 
+def _priced(field: Column, number: Column) -> Column:
+    """Tell what it costs a field to begin, and to extend, a value of each syntax or the surplus."""
 
-def _extensions(reading: Column, syntax: Column) -> Column:
-    """List the ways in which the next column can take one field and some of the spare ones."""
-    n_used = F.array_max(reading.cuts)
-    following = F.slice("fields", n_used + 2, F.least(reading.n_spare, syntax.max_commas))
-    continues = F.transform(following, lambda field: F.regexp_like(field, syntax.after_comma))
-    most_fields = F.array_position(F.array_append(continues, False), False).cast("int")
+    def charge(condition: Column, cost: int) -> Column:
+        return F.when(condition, cost).otherwise(0)
 
-    def taking(n_fields: Column) -> Column:
-        value = null_if_missing(F.array_join(F.slice("fields", n_used + 1, n_fields), ","))
-        misfit = F.when(~F.regexp_like(clean(value), syntax.look), 1).otherwise(0)
-        cuts = F.array_append(reading.cuts, n_used + n_fields)
-        return _reading(reading.n_misfits + misfit, reading.n_spare - n_fields + 1, cuts)
+    def price(to_begin: Column, to_extend: Column, n_odd: Column) -> Column:
+        costs = [to_begin.alias("to_begin"), to_extend.alias("to_extend")]
+        return F.struct(*costs, n_odd.alias("n_odd"))
 
-    extended = F.transform(F.sequence(F.lit(1), most_fields), taking)
-    return F.filter(extended, lambda option: option.n_misfits <= _MAX_MISFITS)
+    previous, value = F.get("fields", number - 1), clean(null_if_missing(field))
+    space = charge(field.rlike(r"^ \S"), _LEADING_SPACE)
+    prices = []
+    for syntax in _KINDS:
+        n_odd = charge(~value.rlike(syntax.look), 1)
+        to_extend = (
+            F.when(field.rlike(syntax.after_comma) & previous.rlike(syntax.before_comma), 0)
+            .when(F.lit(syntax.is_text) & field.rlike(_WORD_FOLLOWS), _UNUSUAL_COMMA)
+            .otherwise(_ODD_COMMA)
+        )
+        to_begin = n_odd * _ODD_VALUE + (0 if syntax.starts_with_space else space)
+        prices.append(price(to_begin, to_extend, n_odd))
+    unused = charge(field != "", _UNUSED_FIELD)
+    prices.append(price(unused + space, unused, F.lit(0)))
+    return F.struct(number.alias("number"), F.array(*prices).alias("prices"))
 
 
-def _reading(n_misfits: Column, n_spare: Column, cuts: Column) -> Column:
-    return F.struct(n_misfits.alias("n_misfits"), n_spare.alias("n_spare"), cuts.alias("cuts"))
+def _reading(cost: Column, cuts: Column, n_odd: Column) -> Column:
+    return F.struct(cost.alias("cost"), cuts.alias("cuts"), n_odd.alias("n_odd"))
