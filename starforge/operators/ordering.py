@@ -23,6 +23,8 @@ _RANGE, _OFFSET = "_range", "_offset"
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
 _OFFSET_MASK = (1 << 33) - 1
 
+_MIN_RANGE_ROWS, _RANGES_PER_PARTITION, _SAMPLES_PER_RANGE = 50_000, 4, 20
+
 
 def number_rows(
     frame: DataFrame, name: str, order: Sequence[Column | str], start: int = 1
@@ -33,10 +35,30 @@ def number_rows(
     run again.
     """
     ranged = _sort_into_ranges(frame, order)
-    sizes = dict(ranged.groupBy(_RANGE).count().collect())
-    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
-    first_of_range = long_array(firsts)[F.col(_RANGE)]
-    return ranged.withColumn(name, first_of_range + F.col(_OFFSET)).drop(_RANGE, _OFFSET)
+    numbers = _rows_before_range(ranged) + F.col(_OFFSET) + start
+    return ranged.withColumn(name, numbers).drop(_RANGE, _OFFSET)
+
+
+def number_stored_rows(
+    stored: DataFrame, n_rows: int, name: str, order: str, start: int = 1
+) -> DataFrame:
+    """Do what :func:`number_rows` does for a stored frame, without storing it a second time.
+
+    ``order`` is a unique integer column. It alone is read to fix the borders and sizes of the
+    ranges, so the rows can be numbered on their way to wherever they are written.
+    """
+    n_partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_borders = min(n_rows // _MIN_RANGE_ROWS, _RANGES_PER_PARTITION * n_partitions)
+    borders = []
+    if n_borders:
+        share = min(1.0, _SAMPLES_PER_RANGE * (n_borders + 1) / n_rows)
+        sample = stored.select(order).dropna().sample(share, seed=0).toArrow()[order]
+        borders = sorted(sample.to_pylist())[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+
+    ranged = stored.withColumn(_RANGE, _n_borders_below(F.col(order), borders))
+    in_range = F.row_number().over(Window.partitionBy(_RANGE).orderBy(order)).cast("long")
+    before = _rows_before_range(ranged) if borders else 0
+    return ranged.withColumn(name, in_range + before + (start - 1)).drop(_RANGE)
 
 
 @dataclass(frozen=True)
@@ -104,6 +126,23 @@ def order_groups(
     return OrderedGroups(ranged, keys, spanning=ranged.where(F.col(_OFFSET) == 0).select(*keys))
 
 
+def _rows_before_range(ranged: DataFrame) -> Column:
+    sizes = dict(ranged.groupBy(_RANGE).count().collect())
+    before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    return long_array(before)[F.col(_RANGE)]
+
+
+def _n_borders_below(value: Column, borders: Sequence[int]) -> Column:
+    """Search ascending borders by halving; null lies below all of them."""
+    steps = long_array(1 << bit for bit in reversed(range(len(borders).bit_length() + 1)))
+
+    def advance(n_below: Column, step: Column) -> Column:
+        border = F.get(long_array(borders).cast("array<long>"), (n_below + step - 1).cast("int"))
+        return F.when(border < value, n_below + step).otherwise(n_below)
+
+    return F.aggregate(steps, F.lit(0).cast("long"), advance)
+
+
 def _sort_into_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # The borders come from a sample, so the result is stored before anything relies on them.
     in_order = frame.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -97,11 +97,14 @@ def rejected_lines(repaired: DataFrame) -> DataFrame:
     return repaired.where(F.isnotnull("reason")).drop(*CLEANED_COLUMNS)
 
 
-def clean_lines(lines: DataFrame, store: TableStore, strict: bool = False) -> DataFrame:
+def clean_lines(
+    lines: DataFrame, store: TableStore, strict: bool = False, in_order: bool = True
+) -> DataFrame:
     """Publish the cleaned CSV and the quarantine in place of earlier ones; return the clean rows.
 
-    The CSV keeps the order of the lines. When ``strict``, any rejected line raises
-    :class:`RejectedLinesError` and nothing is written to the store.
+    ``in_order`` sorts the CSV as the lines came, for a later load that numbers its rows. When
+    ``strict``, any rejected line raises :class:`RejectedLinesError` and nothing is written to the
+    store.
     """
     repaired = materialize(repair_lines(lines))
     accepted, rejected = accepted_rows(repaired, "line_id"), rejected_lines(repaired)
@@ -111,9 +114,9 @@ def clean_lines(lines: DataFrame, store: TableStore, strict: bool = False) -> Da
             f"{rejected.count()} lines cannot be repaired. The first is line {first.line_no} "
             f"of {file}: {first.reason}."
         )
+    written = in_file_order(accepted, "line_id") if in_order else accepted.drop("line_id")
     store.commit(
-        replace={CLEANED_TABLE: in_file_order(accepted, "line_id"), QUARANTINE_TABLE: rejected},
-        layouts={CLEANED_TABLE: CSV},
+        replace={CLEANED_TABLE: written, QUARANTINE_TABLE: rejected}, layouts={CLEANED_TABLE: CSV}
     )
     return accepted
 
@@ -132,9 +135,11 @@ def clean_raw_movies(
 
     Returns one row per repaired line, repeats included. Absent names become ``not mentioned`` and
     absent measures 0. Lines beyond repair go to ``rejected_lines`` with their reason or, when
-    ``strict``, fail the job before anything is published.
+    ``strict``, fail the job before anything is published. Nothing is shuffled, so the CSV follows
+    the order in which the lines are stored.
     """
-    return clean_lines(read_table(spark, data_dir, RAW_LINES), TableStore(spark, output), strict)
+    lines = read_table(spark, data_dir, RAW_LINES)
+    return clean_lines(lines, TableStore(spark, output), strict, in_order=False)
 
 
 def raw_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,12 @@ def movie_records(rows: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFra
     return coerce_columns(clean_columns(named, text), MEASURE_TYPES)
 
 
+def feed_records(warehouse: Warehouse, data_dir: str, use_aliases: bool = False) -> DataFrame:
+    """Read the feed as records for a warehouse, on request under the names that it merged into."""
+    records = movie_records(read_feed(warehouse.store.spark, data_dir))
+    return warehouse.resolve_aliases(records) if use_aliases else records
+
+
 def timed_records(feed: DataFrame) -> DataFrame:
     """Turn the feed into records with ``as_of``: when each was stated, or else when it arrived."""
     timed = feed.withColumn("as_of", F.coalesce("updated_at", "received_at"))

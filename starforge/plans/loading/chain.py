@@ -9,10 +9,9 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.movies import MOVIE_STAR, RAW_LINES
-from starforge.plans.ingest.cleaned_files import read_csv_folder
 from starforge.plans.ingest.raw_cleaning import CLEANED_TABLE, clean_lines
-from starforge.plans.loading.flat import append_flat
-from starforge.plans.loading.star import line_records
+from starforge.plans.loading.flat import load_flat_lines
+from starforge.plans.loading.star import load_lines
 from starforge.plans.reports.top_grossing import top_grossing
 from starforge.scratch import scratch_scope
 from starforge.sources.store import LoadId, TableStore
@@ -58,19 +57,19 @@ class Delivery:
         load = LoadId(f"star:{self.name}")
         if not self.warehouse.store.has_committed(load):
             with scratch_scope(self.spark):
-                self.warehouse.append(line_records(self._read_cleaned()), load)
+                load_lines(self._read_cleaned(), self.warehouse, load, rejoin_dates=True)
 
     def load_flat(self) -> None:
         """Append the cleaned CSV to the flat table."""
         load = LoadId(f"flat:{self.name}")
         if not self.warehouse.store.has_committed(load):
             with scratch_scope(self.spark):
-                append_flat(self._read_cleaned(), self.warehouse.store, load)
+                load_flat_lines(self._read_cleaned(), self.warehouse.store, load, rejoin_dates=True)
 
     def _read_cleaned(self) -> DataFrame:
         if CLEANED_TABLE not in self.cleaned:
             raise LookupError(f"The delivery {self.name} has not been cleaned yet.")
-        return read_csv_folder(self.spark, self.cleaned.paths(CLEANED_TABLE), rejoin_dates=True)
+        return read_lines(self.spark, self.cleaned.paths(CLEANED_TABLE))
 
 
 def raw_files_to_top_grossing(

@@ -9,11 +9,13 @@ from starforge.functions.measures import null_if_nan
 from starforge.functions.text import all_that_hold
 from starforge.movies import LINKS, MEASURES, MOVIE_STAR, NATURAL_KEY
 from starforge.operators.ranking import keep_last
-from starforge.plans.inputs import movie_records, open_star, open_warehouse, read_feed
+from starforge.plans.inputs import feed_records, movie_records, open_star, open_warehouse, read_feed
 from starforge.scratch import materialize
 
 
-def incremental_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def incremental_dedup(
+    spark: SparkSession, data_dir: str, output: str | None = None, use_aliases: bool = False
+) -> DataFrame:
     """Append to a copy of the star only the feed's unknown movies, and return the new facts.
 
     Of several records about a new movie the first counts. Records about stored movies are ignored
@@ -21,12 +23,14 @@ def incremental_dedup(spark: SparkSession, data_dir: str, output: str | None = N
     """
     warehouse = open_warehouse(spark, data_dir, output)
     before = warehouse.store.version
-    report = warehouse.append_new(movie_records(read_feed(spark, data_dir)), NATURAL_KEY)
+    report = warehouse.append_new(feed_records(warehouse, data_dir, use_aliases), NATURAL_KEY)
     appended = warehouse.newest_facts(report.n_inserted).join(warehouse.changes(before), "movie_id")
     return warehouse.star.flatten(appended).select("movie_id", "row_id", *MOVIE_STAR.record_columns)
 
 
-def incremental_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def incremental_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, use_aliases: bool = False
+) -> DataFrame:
     """Merge the feed into a copy of the star, and return all facts as kept, updated or inserted.
 
     Of several records about a movie the last counts. It replaces every value of the stored facts,
@@ -34,7 +38,7 @@ def incremental_upsert(spark: SparkSession, data_dir: str, output: str | None =
     """
     warehouse = open_warehouse(spark, data_dir, output)
     before = warehouse.store.version
-    warehouse.upsert(movie_records(read_feed(spark, data_dir)), NATURAL_KEY)
+    warehouse.upsert(feed_records(warehouse, data_dir, use_aliases), NATURAL_KEY)
     star = warehouse.star
     facts = star.facts.join(warehouse.changes(before), "movie_id", "left").withColumns(
         {"action": F.coalesce("action", F.lit("kept")), "score": null_if_nan("score")}

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.movies import CLEANED_LINES, FACT_MOVIES, LINKS, MEASURES, MEMBER_COLUMNS, MOVIE_STAR
+from starforge.movies import (
+    CLEANED_LINES,
+    FACT_MOVIES,
+    LINKS,
+    MEASURES,
+    MEMBER_COLUMNS,
+    MOVIE_STAR,
+    NATURAL_KEY,
+)
 from starforge.operators.columns import stacked
 from starforge.operators.dimensions import MEMBER, member_values, stored_members
-from starforge.plans.ingest.cleaned_files import standard_rows
-from starforge.plans.inputs import movie_records, open_star, open_warehouse, read_feed
+from starforge.plans.ingest.cleaned_files import csv_lines, reporting_dropped_lines, standard_rows
+from starforge.plans.inputs import feed_records, movie_records, open_star, open_warehouse
 from starforge.sources.store import LoadId, TableStore
 from starforge.sources.tables import read_table
-from starforge.sources.text_files import read_lines
 from starforge.warehouse import LoadReport, Warehouse
 
-_log = logging.getLogger(__name__)
-
 
 def line_records(rows: DataFrame) -> DataFrame:
     """Turn standard text rows into warehouse records that load in ``line_id`` order."""
@@ -26,15 +33,29 @@ def line_records(rows: DataFrame) -> DataFrame:
 
 
 def load_lines(
-    lines: DataFrame, warehouse: Warehouse, load: LoadId | None = None, rejoin_dates: bool = False
+    lines: DataFrame,
+    warehouse: Warehouse,
+    load: LoadId | None = None,
+    rejoin_dates: bool = False,
+    use_aliases: bool = False,
 ) -> LoadReport:
-    """Append the sound CSV lines to a warehouse, and log how many others were left out."""
+    """Append the sound CSV lines to a warehouse, and report how many others were left out."""
     if warehouse.store.has_committed(load):
         return LoadReport()
-    dropped = Observation()
-    report = warehouse.append(line_records(standard_rows(lines, dropped, rejoin_dates)), load)
-    _log.info("Lines left out: %s", dropped.get)
-    return report
+    append = partial(warehouse.append, load=load)
+    return _load_sound_lines(lines, warehouse, append, rejoin_dates, use_aliases)
+
+
+def merge_lines(
+    lines: DataFrame,
+    warehouse: Warehouse,
+    new_only: bool = False,
+    rejoin_dates: bool = False,
+    use_aliases: bool = False,
+) -> LoadReport:
+    """Merge the sound CSV lines into a warehouse, or add only their unknown movies."""
+    merge = partial(warehouse.append_new if new_only else warehouse.upsert, natural_key=NATURAL_KEY)
+    return _load_sound_lines(lines, warehouse, merge, rejoin_dates, use_aliases)
 
 
 def load_star_files(
@@ -43,10 +64,13 @@ def load_star_files(
     location: str,
     load: LoadId | None = None,
     rejoin_dates: bool = False,
+    use_aliases: bool = False,
+    multi_line: bool = False,
 ) -> LoadReport:
     """Append a folder of CSV files to the star at ``location``, creating its tables if absent."""
-    lines = read_lines(spark, folder)
-    return load_lines(lines, Warehouse(TableStore(spark, location), MOVIE_STAR), load, rejoin_dates)
+    lines = csv_lines(spark, folder, multi_line)
+    warehouse = Warehouse(TableStore(spark, location), MOVIE_STAR)
+    return load_lines(lines, warehouse, load, rejoin_dates, use_aliases)
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,14 +86,16 @@ def build_star_schema(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
-def star_append_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def star_append_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, use_aliases: bool = False
+) -> DataFrame:
     """Append the feed to a copy of the stored star, and return the new facts with their members.
 
     Stored members keep their keys and unseen ones are added. Every record becomes a fact, even if
     it repeats a stored movie; the incremental loads avoid that.
     """
     warehouse = open_warehouse(spark, data_dir, output)
-    report = warehouse.append(movie_records(read_feed(spark, data_dir)))
+    report = warehouse.append(feed_records(warehouse, data_dir, use_aliases))
     appended = warehouse.star.flatten(warehouse.newest_facts(report.n_inserted))
     return appended.select("movie_id", "movie_name", *MEMBER_COLUMNS, "date_id", *MEASURES)
 
@@ -101,3 +127,16 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     n_rows = F.count_if("in_input")
     facts = [("input", n_rows, n_rows, n_rows), (FACT_MOVIES.name, n_rows, n_rows, F.count("*"))]
     return origins.agg(stacked(columns, facts)).union(members.agg(stacked(columns, dimensions)))
+
+
+def _load_sound_lines(
+    lines: DataFrame,
+    warehouse: Warehouse,
+    load: Callable[[DataFrame], LoadReport],
+    rejoin_dates: bool,
+    use_aliases: bool,
+) -> LoadReport:
+    with reporting_dropped_lines() as dropped:
+        records = line_records(standard_rows(lines, dropped, rejoin_dates))
+        report = load(warehouse.resolve_aliases(records) if use_aliases else records)
+    return replace(report, lines_dropped=dropped.get)

@@ -35,7 +35,8 @@ def name_variants(star: Star) -> DataFrame:
 def merge_name_variants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge members that differ only in case, spacing or accents, and return the merged groups.
 
-    The five name dimensions and the repointed facts are published together.
+    The five name dimensions and the repointed facts are published together. The merged names are
+    kept as aliases, which later loads can ask to have applied.
     """
     warehouse = open_warehouse(spark, data_dir, output, needed=[*NAME_DIMENSIONS, FACT_MOVIES])
     star = warehouse.star
@@ -48,7 +49,11 @@ def merge_name_variants(spark: SparkSession, data_dir: str, output: str | None =
         )
         facts = repoint(facts, [link.key for link in MOVIE_STAR.links_to(dimension)], moves)
         dimensions[dimension] = star[dimension].join(moves, dimension.key, "left_anti")
-    warehouse.revise({**dimensions, FACT_MOVIES: facts})
+    survivors = variants.where(F.col("member_id") == F.col("survivor_id"))
+    aliases = merged.select("table_name", "survivor_id", F.col("member_name").alias("alias")).join(
+        survivors, ["table_name", "survivor_id"]
+    )
+    warehouse.revise({**dimensions, FACT_MOVIES: facts}, aliases=aliases)
     return variants
 
 

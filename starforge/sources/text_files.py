@@ -15,7 +15,9 @@ from starforge.scratch import materialize
 _BLOCK_SHIFT = 33
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: str | Sequence[str], keep_carriage_returns: bool = False
+) -> DataFrame:
     """Read files or folders as ``line_id``, ``file_id``, ``line_no``, ``line`` and ``file_path``.
 
     Lines end in LF or CRLF and count from 1 within their file. ``file_id`` and ``line_id`` rise in
@@ -27,7 +29,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     # Where blocks begin depends on the cluster's size at the time, so the files are read only once.
     lines = materialize(
         text.select(
-            F.when(value.endswith("\r"), drop_ends(value, last=1)).otherwise(value).alias("line"),
+            (value if keep_carriage_returns else without_carriage_return(value)).alias("line"),
             "_metadata.file_path",
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("serial"),
@@ -55,6 +57,16 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
+def block_of(line_id: Column | str) -> Column:
+    """Number the block that a line was read in: consecutive lines of one file that fit one task."""
+    return F.shiftright(line_id, _BLOCK_SHIFT)
+
+
+def without_carriage_return(line: Column) -> Column:
+    """Remove what is left of a CRLF line end."""
+    return F.when(line.endswith("\r"), drop_ends(line, last=1)).otherwise(line)
+
+
 def _natural_order(path: str) -> Column:
     """Pad every number in a path to one width, so that ``part-9`` sorts before ``part-10``."""
     padded = F.regexp_replace(path, "([0-9]+)", "0" * 20 + "$1")

@@ -31,7 +31,8 @@ from starforge.operators.dimensions import (
     lookup_keys,
     stored_members,
 )
-from starforge.operators.ordering import number_rows
+from starforge.operators.joins import repoint
+from starforge.operators.ordering import number_stored_rows
 from starforge.operators.ranking import keep_first, keep_last
 from starforge.operators.star import Star
 from starforge.scratch import materialize_counted, materialize_measured, scratch_scope
@@ -44,6 +45,12 @@ _log = logging.getLogger(__name__)
 
 ROW_ID = "row_id"
 
+# Names that a repair has merged away, each with the name of the member that took its place.
+ALIASES = Table(
+    "member_aliases",
+    schema_of(alias=StringType(), member_name=StringType(), table_name=StringType()),
+)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -54,6 +61,14 @@ class LoadReport:
     n_updated: int = 0
     members_delivered: Mapping[str, int] = field(default_factory=dict)
     members_added: Mapping[str, int] = field(default_factory=dict)
+    lines_dropped: Mapping[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, members: KeyedMembers, **counts: int) -> LoadReport:
+        """Make and log the report of a load that needed these members."""
+        report = cls(members_delivered=members.n_delivered, members_added=members.n_new, **counts)
+        _log.info("%s", report)
+        return report
 
 
 class Warehouse:
@@ -84,7 +99,7 @@ class Warehouse:
         The files in ``data_dir`` are never changed. It must hold all tables or those ``needed``.
         """
         source, store = DataFolder(spark, data_dir), TableStore(spark, location)
-        offered = [table for table in spec.tables if table in source]
+        offered = [table for table in [*spec.tables, ALIASES] if table in source]
         for table in needed or spec.tables:
             if table not in offered and table.name not in store:
                 raise FileNotFoundError(f"There is no table {table.name} in {data_dir}.")
@@ -118,10 +133,21 @@ class Warehouse:
             for table in self.spec.tables
         )
 
+    def resolve_aliases(self, records: DataFrame) -> DataFrame:
+        """Replace the names that were merged away, so that a load does not bring them back."""
+        if ALIASES.name not in self.store:
+            return records
+        aliases = self.store.read(ALIASES.name)
+        for dimension in self.spec.dimensions:
+            moves = aliases.where(F.col("table_name") == dimension.name).drop("table_name")
+            roles = [link.value for link in self.spec.links_to(dimension)]
+            records = repoint(records, roles, moves)
+        return records
+
     def add_members(self, records: DataFrame, links: Sequence[Link]) -> LoadReport:
         """Add the unseen values of some links to their dimensions, and load no facts."""
         with scratch_scope(self.store.spark):
-            return _report(self._commit_members(records, links))
+            return LoadReport.of(self._commit_members(records, links))
 
     def append(self, records: DataFrame, load: LoadId | None = None) -> LoadReport:
         """Make every record a new fact, even one that repeats another record or a stored fact."""
@@ -130,7 +156,7 @@ class Warehouse:
         with scratch_scope(self.store.spark):
             records, n_records = materialize_counted(records)
             members = self._insert(records, n_records, load=load)
-            return _report(members, n_records=n_records, n_inserted=n_records)
+            return LoadReport.of(members, n_records=n_records, n_inserted=n_records)
 
     def append_new(self, records: DataFrame, natural_key: Sequence[str]) -> LoadReport:
         """Append the first record of each natural key that no fact has. A replay adds nothing."""
@@ -139,13 +165,14 @@ class Warehouse:
             stored = self.star.latest_matches(firsts, natural_key, ROW_ID)
             new, n_new = materialize_counted(firsts.join(stored, ROW_ID, "left_anti"))
             members = self._insert(new, n_new, merging=True)
-            return _report(members, n_records=n_records, n_inserted=n_new)
+            return LoadReport.of(members, n_records=n_records, n_inserted=n_new)
 
     def upsert(self, records: DataFrame, natural_key: Sequence[str]) -> LoadReport:
         """Merge the last record of each natural key into the facts.
 
         It replaces all values of every fact with that key, each of which keeps its surrogate key.
-        Without such a fact it is inserted. The fact table is rewritten and swapped in whole.
+        Without such a fact it is inserted. Only the files that hold a fact whose values really
+        change are rewritten, and they are swapped in together, so a replay rewrites none.
         """
         fact, links = self.spec.fact, self.spec.links
         with scratch_scope(self.store.spark):
@@ -155,16 +182,18 @@ class Warehouse:
             new, n_new = materialize_counted(
                 winners.select(ROW_ID).join(updated.select(ROW_ID).distinct(), ROW_ID, "left_anti")
             )
-            members, inserted, last_key = self._prepare(winners, new, merging=True)
+            members, inserted, last_key = self._prepare(winners, new, n_new, merging=True)
             changes = self._logged(updated, "updated").union(self._logged(inserted, "inserted"))
-            changed = changes.join(lookup_keys(winners, members.all, links), ROW_ID)
-            kept = self.star.facts.join(updated, fact.key, "left_anti")
+            stated = changes.join(lookup_keys(winners, members.all, links), ROW_ID)
+            changed, n_changed, outdated = self._differences(stated.select(*fact.columns), updated)
+            unchanged = self.store.read(fact.name, outdated).join(changed, fact.key, "left_anti")
+            written = {fact.name: unchanged.union(changed)} if n_changed else {}
             self.store.commit(
-                replace={fact.name: kept.union(changed.select(*fact.columns))},
-                append={self._load_log.name: changes},
+                append={**written, self._load_log.name: changes},
+                retire={fact.name: outdated},
                 counters={self._fact_key.counter: last_key + n_new},
             )
-            return _report(members, n_records=n_records, n_inserted=n_new, n_updated=n_updated)
+        return LoadReport.of(members, n_records=n_records, n_inserted=n_new, n_updated=n_updated)
 
     def last_taken_key(self, dimension: Dimension) -> int:
         """Find the highest key that a dimension has given out or that a fact holds for it."""
@@ -177,22 +206,61 @@ class Warehouse:
         tables: Mapping[Table, DataFrame],
         logs: Mapping[str, DataFrame] | None = None,
         last_keys: Mapping[Table, int] | None = None,
+        aliases: DataFrame | None = None,
     ) -> None:
         """Replace tables of the star in one step, as repairs do.
 
-        ``logs`` are appended to tables beside the star in the same step. A repair that gives out
-        keys names the highest in ``last_keys``.
+        ``logs`` are appended to tables beside the star in the same step, and ``aliases`` join the
+        stored ones. A repair that gives out keys names the highest in ``last_keys``. The highest
+        keys of the old tables are recorded, so no key that a repair removes is ever given out
+        again.
         """
-        self.store.commit(
-            replace={table.name: rows.select(*table.columns) for table, rows in tables.items()},
-            append=logs,
-            counters={KeyColumn.of(table).counter: key for table, key in (last_keys or {}).items()},
+        keys = [KeyColumn.of(table) for table in tables]
+        if self.spec.fact in tables:
+            keys += [KeyColumn(self.spec.fact.name, link.key) for link in self.spec.links]
+        given_out = {KeyColumn.of(table).counter: key for table, key in (last_keys or {}).items()}
+        revised = {table.name: rows.select(*table.columns) for table, rows in tables.items()}
+        if aliases is not None:
+            revised[ALIASES.name] = self._with_earlier_aliases(aliases)
+        counters = highest_keys(self.store, keys) | given_out
+        self.store.commit(replace=revised, append=logs, counters=counters)
+
+    def _with_earlier_aliases(self, aliases: DataFrame) -> DataFrame:
+        """Add the stored aliases, led on to where their members have been merged now."""
+        aliases = aliases.select(*ALIASES.columns)
+        if ALIASES.name in self.store:
+            onward = aliases.toDF("member_name", "merged_into", "table_name")
+            earlier = (
+                self.store.read(ALIASES.name)
+                .join(aliases, ["table_name", "alias"], "left_anti")
+                .join(onward, ["table_name", "member_name"], "left")
+                .withColumn("member_name", F.coalesce("merged_into", "member_name"))
+            )
+            aliases = aliases.union(earlier.select(*ALIASES.columns))
+        return aliases.where(F.col("alias") != F.col("member_name")).distinct()
+
+    def _differences(
+        self, stated: DataFrame, updated: DataFrame
+    ) -> tuple[DataFrame, int, list[str]]:
+        """Store and count the stated facts that are new or differ, and name the outdated files."""
+        fact = self.spec.fact
+        values = F.struct(*fact.columns)
+        stored = self.star.facts.select(
+            fact.key, values.alias("stored"), F.input_file_name().alias("file")
+        )
+        compared = stated.join(stored.join(updated, fact.key, "left_semi"), fact.key, "left")
+        changed, figures = materialize_measured(
+            compared.where(~values.eqNullSafe(F.col("stored"))).drop("stored"),
+            n_rows=F.count("*"),
+            files=F.collect_set("file"),
         )
+        outdated = self.store.parts_holding(fact.name, figures["files"])
+        return changed.drop("file"), figures["n_rows"], outdated
 
     def _insert(
         self, records: DataFrame, n_records: int, load: LoadId | None = None, merging: bool = False
     ) -> KeyedMembers:
-        members, numbered, last_key = self._prepare(records, records, merging)
+        members, numbered, last_key = self._prepare(records, records, n_records, merging)
         self.store.commit(
             append={
                 self.spec.fact.name: lookup_keys(numbered, members.all, self.spec.links),
@@ -204,7 +272,7 @@ class Warehouse:
         return members
 
     def _prepare(
-        self, records: DataFrame, new: DataFrame, merging: bool
+        self, records: DataFrame, new: DataFrame, n_new: int, merging: bool
     ) -> tuple[KeyedMembers, DataFrame, int]:
         """Commit the members that ``records`` need, and meanwhile give ``new`` their fact keys.
 
@@ -213,7 +281,8 @@ class Warehouse:
 
         def number_new() -> tuple[DataFrame, int]:
             last_key = highest_keys(self.store, [self._fact_key])[self._fact_key.counter]
-            return number_rows(new, self.spec.fact.key, [ROW_ID], start=last_key + 1), last_key
+            numbered = number_stored_rows(new, n_new, self.spec.fact.key, ROW_ID, last_key + 1)
+            return numbered, last_key
 
         commit_members = partial(self._commit_members, records, self.spec.links, merging)
         members, (numbered, last_key) = run_together(self.store.spark, [commit_members, number_new])
@@ -258,11 +327,3 @@ def _one_per_key(
     kept = keep(records, natural_key, ROW_ID, F.count("*").alias("n_copies"))
     kept, figures = materialize_measured(kept, n_records=total("n_copies"))
     return kept.drop("n_copies"), figures["n_records"]
-
-
-def _report(members: KeyedMembers, **counts: int) -> LoadReport:
-    report = LoadReport(
-        members_delivered=members.n_delivered, members_added=members.n_new, **counts
-    )
-    _log.info("%s", report)
-    return report

@@ -7,13 +7,28 @@ from starforge.movies import DIM_DATE, DIM_GENRE, DIM_PERSON, FEED, MOVIE_STAR,
 from starforge.plans.inputs import movie_records, open_star, open_warehouse, read_feed
 from starforge.plans.loading.chain import Delivery, raw_files_to_top_grossing
 from starforge.plans.loading.dimensions import date_dimension_upsert, dimension_upsert
-from starforge.plans.loading.flat import load_flat_files
-from starforge.plans.loading.star import load_star_files
+from starforge.plans.loading.flat import flat_table_load, load_flat_files
+from starforge.plans.loading.star import (
+    build_star_schema,
+    load_star_files,
+    merge_lines,
+    star_append_load,
+)
 from starforge.plans.maintenance.checks import quality_checks
 from starforge.sources.store import LoadId, TableStore
+from starforge.sources.text_files import read_lines
 from starforge.warehouse import LoadReport
 from tests.samples import RAW_FILE
-from tests.support import digest, failing_writes, feed_of, rows, star_rows, write_files, write_table
+from tests.support import (
+    digest,
+    failing_writes,
+    feed_of,
+    recording_writes,
+    rows,
+    star_rows,
+    write_files,
+    write_table,
+)
 
 
 def test_a_second_load_keeps_keys_and_continues_them(spark, tmp_path, output):
@@ -128,3 +143,20 @@ def test_the_chain_resumes_without_loading_twice(spark, tmp_path, output):
     store = TableStore(spark, output)
     assert store.read("fact_movies").count() == store.read("movies").count() == 4
     assert Delivery(spark, folder, output).cleaned.read("rejected_lines").count() == 1
+
+
+@pytest.mark.parametrize("job", [flat_table_load, build_star_schema, star_append_load])
+def test_a_plain_load_writes_its_delivery_twice(spark, small, job):
+    with recording_writes(lambda frame: frame.columns) as written:
+        job(spark, small)
+    assert sum("gross" in columns for columns in written) == 2
+
+
+def test_every_loader_reports_its_dropped_lines(spark, tmp_path, output, caplog):
+    folder = write_files(tmp_path / "csv", a=["name", "A", "", '"B', "C,D", "E,F"])
+    dropped = {"n_empty": 1, "n_broken": 1, "n_wide": 2}
+    load_flat_files(spark, folder, output)
+    assert load_star_files(spark, folder, output).lines_dropped == dropped
+    warehouse = open_warehouse(spark, output, output)
+    assert merge_lines(read_lines(spark, folder), warehouse, new_only=True).lines_dropped == dropped
+    assert caplog.text.count(f"Lines left out: {dropped}") == 3
