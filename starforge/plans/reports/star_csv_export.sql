@@ -1,7 +1,8 @@
-SELECT movie_id AS id, {{present(movie_name)}} AS name, {{present(rating_code)}} AS rating,
-       {{present(genre_name)}} AS genre, release_year AS year,
-       {{present(release_label)}} AS released, if(isfinite(score), score, NULL) AS score, votes,
-       {{present(director)}} AS director, {{present(writer)}} AS writer, {{present(star)}} AS star,
-       {{present(country_name)}} AS country, budget, gross, {{present(company_name)}} AS company,
-       runtime
+SELECT movie_id AS id, {{one_line_field(movie_name)}} AS name,
+       {{one_line_field(rating_code)}} AS rating, {{one_line_field(genre_name)}} AS genre,
+       release_year AS year, {{one_line_field(release_label)}} AS released,
+       if(isfinite(score), score, NULL) AS score, votes,
+       {{one_line_field(director)}} AS director, {{one_line_field(writer)}} AS writer,
+       {{one_line_field(star)}} AS star, {{one_line_field(country_name)}} AS country,
+       budget, gross, {{one_line_field(company_name)}} AS company, runtime
 FROM {{wide_facts}}
