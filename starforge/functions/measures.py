@@ -40,6 +40,20 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def try_total(amount: str) -> Column:
+    """Aggregate the known values into ``total_<amount>``, which is null if it passes 64 bits.
+
+    With :func:`checked_total`, an overflow fails a job only in a group that the job returns.
+    """
+    return F.try_sum(F.zeroifnull(known(amount))).alias(f"total_{amount}")
+
+
+def checked_total(amount: str) -> Column:
+    """Pass on the result of :func:`try_total`, and fail where it overflowed."""
+    name = f"total_{amount}"
+    return F.coalesce(name, F.raise_error(f"[ARITHMETIC_OVERFLOW] in {name}")).alias(name)
+
+
 def mean_parts(measure: str) -> list[Column]:
     """Aggregate a measure's known values into ``<measure>_sum`` and ``<measure>_count``.
 

@@ -8,7 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.measures import is_known, known, mean_parts, merged_mean, total
+from starforge.functions.measures import (
+    checked_total,
+    is_known,
+    known,
+    mean_parts,
+    merged_mean,
+    total,
+    try_total,
+)
 from starforge.movies import COUNTRY, DATE, DIM_COMPANY, DIM_PERSON, DIRECTOR, GENRE, RATING, STAR
 from starforge.operators.columns import union_all
 from starforge.operators.ranking import top_k_per_group
@@ -58,13 +66,19 @@ def company_results(star: Star) -> DataFrame:
     spent = F.when(is_known("gross"), known("budget").cast("double"))
     totals = star.facts.groupBy("company_id").agg(
         F.count("*").alias("n_movies"),
-        total(known("budget")).alias("total_budget"),
-        total(known("gross")).alias("total_gross"),
+        try_total("budget"),
+        try_total("gross"),
         F.avg(known("score")).alias("mean_score"),
         (F.sum(profit) / F.sum(spent)).alias("return_on_budget"),
     )
-    named = totals.join(real_members(star, DIM_COMPANY), "company_id")
-    return named.select("company_name", *totals.columns[1:])
+    return totals.join(real_members(star, DIM_COMPANY), "company_id").select(
+        "company_name",
+        "n_movies",
+        checked_total("budget"),
+        checked_total("gross"),
+        "mean_score",
+        "return_on_budget",
+    )
 
 
 def person_years(star: Star) -> DataFrame:

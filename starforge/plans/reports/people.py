@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.measures import known, mean_parts, merged_mean, total
+from starforge.functions.measures import checked_total, mean_parts, merged_mean, total, try_total
 from starforge.movies import DATE, DIM_PERSON, DIRECTOR, NOT_MENTIONED, STAR
 from starforge.operators.joins import lookup
 from starforge.plans.inputs import open_star, real_members, role_credits
+from starforge.scratch import materialize
 
 
 def director_star_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,21 +19,27 @@ def director_star_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     the partnership pays.
     """
     star = open_star(spark, data_dir)
-    pairs = (
-        star.facts.where(F.col("director_id") != F.col("star_id"))
+    groups = materialize(
+        star.facts.where(F.isnotnull("director_id"))
         .groupBy("director_id", "star_id")
-        .agg(
-            F.count("*").alias("n_movies"),
-            total(known("gross")).alias("total_gross"),
-            *mean_parts("score"),
-        )
-        .where(F.col("n_movies") >= 2)
+        .agg(F.count("*").alias("n_movies"), try_total("gross"), *mean_parts("score"))
+        .fillna(0, ["score_sum"])
+    )
+    # Taking a pair's sum out of the director's would lose the rest wherever the pair's dwarfs it.
+    # Only a director's largest sum can, so all the others are added up without it.
+    size = F.struct("score_sum", "star_id")
+    largest = groups.groupBy("director_id").agg(F.max(size).alias("largest"))
+    groups = lookup(groups, largest, ["director_id"]).withColumn(
+        "lesser_sum", F.when(size < F.col("largest"), F.col("score_sum"))
+    )
+    careers = groups.groupBy("director_id").agg(
+        total("lesser_sum").alias("lesser_sums"), F.sum("score_count").alias("n_scores")
+    )
+    other_sum = F.coalesce(
+        F.col("lesser_sums") - F.col("lesser_sum") + F.col("largest.score_sum"), "lesser_sums"
     )
-    careers = star.facts.groupBy("director_id").agg(F.struct(*mean_parts("score")).alias("career"))
-
-    def outside_pair(part: str) -> Column:
-        return F.col("career")[part] - F.coalesce(part, F.lit(0))
 
+    pairs = groups.where((F.col("director_id") != F.col("star_id")) & (F.col("n_movies") >= 2))
     return (
         lookup(star.join(pairs, [STAR, DIRECTOR]), careers, ["director_id"])
         .where((F.col("director") != NOT_MENTIONED) & (F.col("star") != NOT_MENTIONED))
@@ -40,11 +47,9 @@ def director_star_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
             "director",
             "star",
             "n_movies",
-            "total_gross",
+            checked_total("gross"),
             F.try_divide("score_sum", "score_count").alias("mean_score"),
-            F.try_divide(outside_pair("score_sum"), outside_pair("score_count")).alias(
-                "other_score"
-            ),
+            F.try_divide(other_sum, F.col("n_scores") - F.col("score_count")).alias("other_score"),
         )
     )
 

@@ -8,14 +8,16 @@ import pytest
 
 from starforge.movies import MEASURES
 from starforge.plans.feed.profile import approx_frequent_members, approx_member_counts
+from starforge.plans.ingest.cleaned_files import read_csv_folder
 from starforge.plans.inputs import open_star
 from starforge.plans.reports.dashboards import company_performance, dashboard_refresh
-from starforge.plans.reports.exports import star_wide_table
+from starforge.plans.reports.exports import star_csv_export, star_wide_table
 from starforge.plans.reports.genres import (
     approx_measure_quantiles,
     approx_people_by_period,
     people_by_period,
 )
+from starforge.plans.reports.people import director_star_pairs
 from starforge.plans.reports.questions import SAVED_QUESTIONS, ask, warehouse_sql_questions
 from starforge.plans.reports.returns import company_market_share
 from starforge.plans.reports.top_grossing import top_grossing_movies
@@ -139,3 +141,32 @@ def test_frequent_members_are_all_found(spark, medium, share):
         for value, figures in listed.items():
             assert counts[value] >= margin
             assert figures == (pytest.approx(counts[value], abs=margin), counts.total())
+
+
+def test_a_pairs_huge_scores_do_not_swallow_the_directors_others(spark, tmp_path):
+    scores = [(2, 1e18), (2, 1e18), (3, 6.0), (3, 8.0), (None, 7.0)]
+    facts = facts_of(*[{"director_id": 1, "star_id": star, "score": s} for star, s in scores])
+    data = write_tables(tmp_path, fact_movies=facts, dim_person=[(1, "Ann"), (2, "Bo"), (3, "Cy")])
+    pairs = director_star_pairs(spark, data).select("star", "mean_score", "other_score")
+    assert rows(pairs) == [("Bo", 1e18, 7.0), ("Cy", 7.0, 2e18 / 3)]
+
+
+def test_only_a_returned_companys_overflow_fails_the_report(spark, tmp_path):
+    facts = facts_of(*[{"company_id": company, "gross": 2**62} for company in (1, 2, 2)])
+
+    def report(name):
+        companies = [(1, "Kite"), (2, name)]
+        data = write_tables(tmp_path / name, fact_movies=facts, dim_company=companies)
+        return rows(company_performance(spark, data).select("company_name", "total_gross"))
+
+    assert report("not mentioned") == [("Kite", 2**62)]
+    with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
+        report("Acme")
+
+
+def test_the_loaders_read_an_exported_title_with_a_line_break(spark, tmp_path, output, caplog):
+    facts = facts_of({"movie_name": 'A,\r\n"B"', "gross": 5}, {"movie_name": "C", "budget": 3})
+    star_csv_export(spark, write_tables(tmp_path / "in", fact_movies=facts), output)
+    loaded = read_csv_folder(spark, TableStore(spark, output).paths("movies_csv"))
+    assert rows(loaded["name", "budget", "gross"]) == [('A, "B"', None, "5"), ("C", "3", None)]
+    assert "became spaces: 1" in caplog.text
