@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from starforge.operators.dimensions import dangling_keys
 from starforge.operators.joins import lookup
 from starforge.operators.star import Star
 from starforge.scratch import materialize
+from starforge.session import run_together
 
 NOT_NULL, UNIQUE, FOREIGN_KEY = "not_null", "unique", "foreign_key"
 _FINDING = ["table_name", "column_name", "rule", "value", "n_violations"]
@@ -54,16 +56,37 @@ def violation_counts(values: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def offending_rows(star: Star, values: DataFrame, failed: Sequence[Check]) -> DataFrame:
     """List each ``row``, as JSON, that holds an offending value of one of the failed checks."""
-    cell = ["column_name", "value"]
-    found = [values.select(*Check._fields, "value", F.lit("").alias("row")).limit(0)]
-    for table, columns in _checked_columns(star, failed):
-        # Stored apart, a table's own findings are mostly small enough for Spark to broadcast.
-        own_values = materialize(values.where(F.col("table_name") == table.name))
-        cells = stacked(cell, [(column, F.col(column).cast("string")) for column in columns])
-        rows = star[table].select(F.struct("*").alias("row"), cells)
-        hits = lookup(rows, own_values, cell, "inner")
-        found.append(hits.select(*Check._fields, "value", F.to_json("row").alias("row")))
-    return union_all(found)
+    none = values.select(*Check._fields, "value", F.lit("").alias("row")).limit(0)
+    searches = [
+        partial(_rows_holding, star[table], columns, values.where(values.table_name == table.name))
+        for table, columns in _checked_columns(star, failed)
+    ]
+    return union_all([none, *run_together(values.sparkSession, searches)])
+
+
+def _rows_holding(rows: DataFrame, columns: Sequence[str], values: DataFrame) -> DataFrame:
+    """Find the offending cells by typed value first, and then fetch each of their rows once.
+
+    A row's key may itself be at fault, so rows go by a hash of the checked columns instead.
+    """
+    # Stored apart, a table's own findings are mostly small enough for Spark to broadcast.
+    values, row_hash = materialize(values), F.xxhash64(*columns).alias("row_hash")
+    types, hits = dict(rows.dtypes), []
+    for data_type in sorted({types[column] for column in columns}):
+        alike = [column for column in columns if types[column] == data_type]
+        cells = stacked(["column_name", "typed"], [(column, F.col(column)) for column in alike])
+        typed = values.withColumn("typed", F.col("value").try_cast(data_type))
+        found = lookup(rows.select(row_hash, cells), typed, ["column_name", "typed"], "inner")
+        hits.append(found.select("row_hash", *Check._fields, "value"))
+
+    # Hashes can collide, so the values have the last word.
+    held = [F.when(F.col("column_name") == c, F.col("row")[c].cast("string")) for c in columns]
+    return (
+        rows.select(row_hash, F.struct("*").alias("row"))
+        .join(materialize(union_all(hits).distinct()), "row_hash")
+        .where(F.coalesce(*held).eqNullSafe(F.col("value")))
+        .select(*Check._fields, "value", F.to_json("row").alias("row"))
+    )
 
 
 def _checked_columns(star: Star, checks: Sequence[Check]) -> Iterator[tuple[Table, list[str]]]:

@@ -1,4 +1,4 @@
-"""Components and distances in an undirected graph, given as a two-column frame of edges.
+"""Components and distances in an undirected graph, given by the first two columns of its edges.
 
 Every step is a join or an aggregate that is stored before the next begins, so a lost executor costs
 part of one step, and a node with a large share of the edges is reduced in every task.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.columns import stacked, union_all
+from starforge.operators.columns import select_by_position, stacked, union_all
 from starforge.operators.joins import lookup, repoint
 from starforge.scratch import materialize, materialize_counted, scratch_scope
 
@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Local Contractions", 2018).
     """
     with scratch_scope(edges.sparkSession) as keep:
-        remaining, n_edges = materialize_counted(_without_loops(edges.toDF(*_ENDS)))
+        ends = select_by_position(edges, 0, 2).toDF(*_ENDS)
+        remaining, n_edges = materialize_counted(_without_loops(ends))
         merges = []
         while n_edges or not merges:
             merges.append(_choose_leaders(remaining))
@@ -54,10 +55,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def distances_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Give each ``node`` that a source reaches its ``distance`` in edges, however great.
 
-    ``via`` is its lowest neighbour that lies one edge nearer, and null for a source.
+    ``via`` is its lowest neighbour that lies one edge nearer, and null for a source. Each level
+    carries forward only the steps that lead to unreached nodes, so a long tail does not cost a scan
+    of the whole graph per edge.
     """
     with scratch_scope(edges.sparkSession) as keep:
-        steps = both_directions(materialize(edges))
+        steps = both_directions(select_by_position(edges, 0, 2))
         frontier = sources.toDF("node").withColumn("via", F.lit(None).cast("long"))
         layers = []
         while True:
@@ -66,16 +69,10 @@ def distances_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
             layers.append(layer)
             if not n_nodes:
                 return keep(union_all(layers))
-            # A neighbour of this layer that was reached before lies in it or in the one before.
-            reached = union_all(layers[-2:]).select("node", "distance")
-            frontier = (
-                steps.join(layer, "node", "left_semi")
-                .groupBy("neighbour")
-                .agg(F.min("node"))
-                .toDF("node", "via")
-                .join(reached, "node", "left")
-                .where(F.isnull("distance"))
-            )
+            reached = layer.select(F.col("node").alias("neighbour"))
+            steps = materialize(steps.join(reached, "neighbour", "left_anti"))
+            onward = steps.join(layer, "node", "left_semi")
+            frontier = onward.groupBy("neighbour").agg(F.min("node")).toDF("node", "via")
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:

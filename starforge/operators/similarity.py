@@ -37,25 +37,29 @@ def pairs_within_one_edit(frame: DataFrame, key: str, text: Column) -> DataFrame
     rows = frame.select(F.col(key).alias("key"), text.alias("text"), F.struct("*").alias("row"))
     place = F.col("place")
     shortened = F.concat(F.left("text", place - 1), F.substr("text", place + 1))
-    forms = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("text")))).select(
-        "key",
-        "place",
-        F.xxhash64(shortened).alias("form"),
-        F.substring("text", place, 1).alias("dropped"),
-    )
-    # Place 0 drops nothing.
-    one_is_whole = (F.col("low.place") == 0) | (F.col("high.place") == 0)
-    one_replaced = (F.col("low.place") == F.col("high.place")) & (
-        F.col("low.dropped") != F.col("high.dropped")
+    dropped = F.substring("text", place, 1)
+    # Place 0 drops nothing. All places in a run of equal characters give the same form.
+    repeats_form = (place > 1) & (dropped == F.substring("text", place - 1, 1))
+    placed = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("text"))))
+    forms = materialize(
+        placed.select(
+            "key",
+            "place",
+            F.xxhash64(shortened).alias("form"),
+            dropped.alias("dropped"),
+            repeats_form.alias("repeats_form"),
+        )
     )
-    # Spark's size estimate overlooks the explosion, and would have the forms broadcast.
-    pairs = (
-        forms.alias("low")
-        .join(forms.alias("high").hint("merge"), "form")
-        .where((F.col("low.key") < F.col("high.key")) & (one_is_whole | one_replaced))
-        .select(F.col("low.key").alias("low_key"), F.col("high.key").alias("high_key"))
-        .distinct()
+    whole, partial = forms.where(place == 0), forms.where(place > 0)
+    inserted = whole.alias("one").join(forms.where(~F.col("repeats_form")).alias("other"), "form")
+    replaced = (
+        partial.alias("one")
+        .join(partial.alias("other"), ["form", "place"])
+        .where(F.col("one.dropped") < F.col("other.dropped"))
     )
+    ends = [pick("one.key", "other.key") for pick in (F.least, F.greatest)]
+    pairs = inserted.select(*ends).union(replaced.select(*ends)).toDF("low_key", "high_key")
+    pairs = pairs.where(F.col("low_key") < F.col("high_key")).distinct()
     for side in ("low", "high"):
         pairs = pairs.join(rows.toDF(f"{side}_key", f"{side}_text", side), f"{side}_key")
     # Hashes can collide, so the texts have the last word.

@@ -11,7 +11,7 @@ from starforge.operators.graph import connected_components, distances_from
 from starforge.operators.linear_system import solve_on_graph
 from starforge.operators.similarity import nearest_neighbours, pairs_within_one_edit
 from starforge.plans.network.collaboration import collaboration_distance, person_influence
-from tests.support import facts_of, rows, sql, write_tables
+from tests.support import facts_of, recording_writes, rows, sql, write_tables
 
 
 def test_components_of_a_long_chain_a_hub_and_small_pieces(spark):
@@ -118,3 +118,20 @@ def test_neighbours_in_tiny_groups_and_in_a_pile_of_equal_points(spark, many_par
     pile = [row for row in found if row[0] >= 10]
     assert [row[:2] for row in pile] == list(product(range(10, 1000), (1, 2, 3)))
     assert len({(key, other) for key, _, other, _ in pile if key != other >= 10}) == len(pile)
+
+
+def test_the_links_left_to_follow_shrink_at_each_level(spark):
+    chain = spark.range(4).select("id", F.col("id") + 1)
+    with recording_writes(lambda frame: (frame.columns, frame.count())) as written:
+        distances_from(chain, spark.range(1))
+    assert [n_rows for columns, n_rows in written if "neighbour" in columns] == [7, 5, 3, 1, 0]
+
+
+def test_a_run_of_equal_characters_offers_each_form_once_for_insertions(spark):
+    run = "a" * 3000
+    words = spark.createDataFrame(list(enumerate([f"{run}a", run, f"{run}b"])), ["id", "w"])
+    insertions = F.count_if(~F.col("repeats_form"))
+    with recording_writes(lambda forms: forms.agg(insertions).first()[0]) as written:
+        found = pairs_within_one_edit(words, "id", F.col("w"))
+    assert written == [7]
+    assert rows(found.select("low.id", "high.id")) == [(0, 1), (0, 2), (1, 2)]

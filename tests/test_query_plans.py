@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.jobs import JOBS
+from starforge.movies import FACT_MOVIES
 from starforge.operators.joins import lookup
-from tests.support import session_settings
+from starforge.plans.inputs import open_warehouse
+from tests.support import facts_of, feed_of, recording_writes, session_settings, write_tables
 
 WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -78,3 +80,51 @@ def test_a_hot_key_is_split_even_when_the_other_side_is_an_aggregate(spark):
         joined = lookup(facts, members, ["key"])
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan(joined)
+
+
+def final_plan(frame):
+    frame.collect()
+    return plan(frame).partition("== Initial Plan ==")[0]
+
+
+@pytest.fixture(scope="module")
+def hot_placeholder(spark, tmp_path_factory):
+    """A feed, and a star in several files in which one movie makes up a third of the facts."""
+    folder = tmp_path_factory.mktemp("hot")
+    titles = [f"Movie {n}" if n % 3 else "Untitled Project" for n in range(30_000)]
+    facts = facts_of(*[{"movie_name": title, "director_id": 1} for title in titles])
+    feed = feed_of(*[{"movie_name": title, "director": "Ann"} for title in set(titles)])
+    data = write_tables(folder, fact_movies=facts, movie_feed=feed, dim_person=[(1, "Ann")])
+    warehouse = open_warehouse(spark, data, str(folder / "star"))
+    warehouse.revise({FACT_MOVIES: warehouse.star.facts.repartition(8)})
+    warehouse.store.commit(replace={"movie_feed": spark.read.parquet(f"{data}/movie_feed.parquet")})
+    return warehouse.store.location
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("incremental_upsert", "movie_name"),
+        ("fact_compaction", "movie_name"),
+        ("duplicate_movie_clusters", "title"),
+    ],
+)
+def test_joins_on_the_placeholder_movie_are_split(spark, hot_placeholder, name, key):
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    with session_settings(spark, WITHOUT_BROADCASTS | scaled_down):
+        with recording_writes(final_plan) as plans:
+            JOBS[name](spark, hot_placeholder)
+    joins = re.findall(rf"Join\S* \[coalesce\({key}#.*", "".join(plans))
+    assert joins and [join for join in joins if "skew=true" not in join] == []
+
+
+def test_checks_shuffle_no_fact_once_per_failed_column(spark, awkward):
+    with session_settings(spark, WITHOUT_BROADCASTS), recording_writes(plan) as plans:
+        JOBS["quality_checks"](spark, awkward)
+    generators = re.findall(r"Generate stack.*", "".join(plans))
+    assert sum("genre_id#" in line for line in generators) == 2, "to count, and to find the rows"
+    assert not any(re.search(r"\b(row|movie_name|gross)#", line) for line in generators)
