@@ -12,15 +12,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.jobs import JOBS, TOPICS
-from starforge.movies import FLAT_MOVIES, MOVIE_STAR, NATURAL_KEY
+from starforge.movies import FLAT_MOVIES, MOVIE_STAR
 from starforge.operators.star import Star
-from starforge.plans.ingest.cleaned_files import read_csv_folder
+from starforge.plans.ingest.cleaned_files import csv_lines
+from starforge.plans.ingest.headerless import load_headerless_files
 from starforge.plans.ingest.raw_cleaning import CLEANED_TABLE, RejectedLinesError, clean_raw_files
 from starforge.plans.ingest.raw_quoted import ingest_quoted_files
 from starforge.plans.inputs import open_star
 from starforge.plans.loading.chain import raw_files_to_top_grossing
+from starforge.plans.loading.database import append_lines_to_database
 from starforge.plans.loading.flat import load_flat_files
-from starforge.plans.loading.star import line_records, load_star_files
+from starforge.plans.loading.star import load_star_files, merge_lines
 from starforge.plans.maintenance.checks import IntegrityError, check_star
 from starforge.plans.reports.exports import attached_star, export_flat, export_star
 from starforge.plans.reports.questions import ask
@@ -51,6 +53,9 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on any line that cannot be repaired"},
     "--flat": {"action": "store_true", "help": "load the flat table too"},
     "--rejoin-dates": {"action": "store_true", "help": "mend the dates that cleaning cut in two"},
+    "--multi-line": {"action": "store_true", "help": "allow line breaks inside quoted fields"},
+    "--aliases": {"action": "store_true", "help": "replace the names that were merged away"},
+    "--constraints": {"action": "store_true", "help": "declare unique names and foreign keys"},
     "--flat-only": {"action": "store_true", "help": "copy the flat table instead of the star"},
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--new-only": {"action": "store_true", "help": "leave movies that are stored as they are"},
@@ -60,6 +65,7 @@ _ARGUMENTS = {
     "-k": {"type": int, "default": 10, "help": "number of movies"},
 }
 _RESULT = ("--rows", "--save")
+_READING = ("--rejoin-dates", "--multi-line")
 
 _EXPECTED_ERRORS = (AnalysisException, ExportError, IntegrityError, OSError, RejectedLinesError)
 
@@ -93,13 +99,15 @@ def _parser() -> ArgumentParser:
     add("clean", _clean, "raw", "output", "--strict")
     add("watch", _watch, "raw", "output", "--every")
     add("ingest", _ingest, "raw", "output", *_RESULT)
-    add("load", _load, "csv", "warehouse", "--name", "--rejoin-dates")
-    add("merge", _merge, "csv", "warehouse", "--new-only", "--rejoin-dates")
-    add("load-flat", _load_flat, "csv", "warehouse", *_RESULT)
+    add("load", _load, "csv", "warehouse", "--name", "--aliases", *_READING)
+    add("merge", _merge, "csv", "warehouse", "--new-only", "--aliases", *_READING)
+    add("load-flat", _load_flat, "csv", "warehouse", "--multi-line", *_RESULT)
+    add("load-database", _load_database, "csv", "url", "--schema", "--constraints", *_READING)
+    add("load-headerless", _load_headerless, "csv", "data", "output", *_RESULT)
     add("top", _top, "source", "-k", "--schema", *_RESULT)
     add("sql", _sql, "source", "statement", "--schema", *_RESULT)
     add("check", _check, "source", "--output", "--schema", *_RESULT)
-    add("export", _export, "data", "url", "--flat-only", "--schema")
+    add("export", _export, "data", "url", "--flat-only", "--schema", "--constraints")
     add("tables", _tables, "warehouse")
     add("compact", _compact, "warehouse")
     add("jobs", _jobs)
@@ -136,22 +144,36 @@ def _ingest(arguments: Namespace) -> DataFrame:
 def _load(arguments: Namespace) -> None:
     """Append CSV files to the star."""
     load = LoadId(arguments.name) if arguments.name else None
-    spark = build_session()
-    print(load_star_files(spark, arguments.csv, arguments.warehouse, load, arguments.rejoin_dates))
+    options = (arguments.rejoin_dates, arguments.aliases, arguments.multi_line)
+    print(load_star_files(build_session(), arguments.csv, arguments.warehouse, load, *options))
 
 
 def _merge(arguments: Namespace) -> None:
     """Merge CSV files into the star, replacing the movies that they restate."""
     spark = build_session()
-    rows = read_csv_folder(spark, arguments.csv, rejoin_dates=arguments.rejoin_dates)
+    lines = csv_lines(spark, arguments.csv, arguments.multi_line)
     warehouse = Warehouse(TableStore(spark, arguments.warehouse), MOVIE_STAR)
-    merge = warehouse.append_new if arguments.new_only else warehouse.upsert
-    print(merge(line_records(rows), NATURAL_KEY))
+    options = (arguments.new_only, arguments.rejoin_dates, arguments.aliases)
+    print(merge_lines(lines, warehouse, *options))
 
 
 def _load_flat(arguments: Namespace) -> DataFrame:
     """Append CSV files to the flat movies table."""
-    return load_flat_files(build_session(), arguments.csv, arguments.warehouse)
+    spark = build_session()
+    return load_flat_files(spark, arguments.csv, arguments.warehouse, arguments.multi_line)
+
+
+def _load_database(arguments: Namespace) -> None:
+    """Append CSV files to a star in a relational database."""
+    spark = build_session()
+    lines = csv_lines(spark, arguments.csv, arguments.multi_line)
+    database = _attach(spark, arguments.url, arguments.schema)
+    print(append_lines_to_database(lines, database, arguments.constraints, arguments.rejoin_dates))
+
+
+def _load_headerless(arguments: Namespace) -> DataFrame:
+    """Read CSV files without headers into a table, and show where each column was found."""
+    return load_headerless_files(build_session(), arguments.csv, arguments.data, arguments.output)
 
 
 def _top(arguments: Namespace) -> DataFrame:
@@ -177,7 +199,7 @@ def _export(arguments: Namespace) -> None:
     if arguments.flat_only:
         export_flat(read_table(spark, arguments.data, FLAT_MOVIES), database)
     else:
-        export_star(open_star(spark, arguments.data), database)
+        export_star(open_star(spark, arguments.data), database, constraints=arguments.constraints)
 
 
 def _tables(arguments: Namespace) -> None:

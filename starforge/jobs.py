@@ -6,10 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from starforge.plans.feed import gate, history, profile, values
-from starforge.plans.ingest import cleaned_files, raw_cleaning, raw_inspection, raw_quoted, salvage
+from starforge.plans.feed import drift, gate, history, profile, values
+from starforge.plans.ingest import (
+    cleaned_files,
+    headerless,
+    raw_cleaning,
+    raw_inspection,
+    raw_quoted,
+    salvage,
+)
 from starforge.plans.loading import chain, dimensions, flat, incremental, star
-from starforge.plans.maintenance import checks, cleanup, dates, duplicates, names, namesakes
+from starforge.plans.maintenance import checks, cleanup, dates, duplicates, names, namesakes, units
 from starforge.plans.models import forecasts, imputation, peers, ratings
 from starforge.plans.network import collaboration
 from starforge.plans.reports import (
@@ -35,6 +42,7 @@ TOPICS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         cleaned_files.cleaned_file_audit,
         cleaned_files.type_profile,
         salvage.salvage_wide_lines,
+        headerless.headerless_file_load,
     ),
     "Delivered records": (
         values.clean_text,
@@ -45,6 +53,7 @@ TOPICS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         profile.null_counts,
         profile.approx_member_counts,
         profile.approx_frequent_members,
+        drift.feed_drift_report,
         gate.feed_quality_gate,
         history.movie_version_history,
     ),
@@ -75,6 +84,7 @@ TOPICS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         names.similar_person_names,
         names.truncated_company_repair,
         namesakes.split_namesakes,
+        units.rescale_miskeyed_amounts,
     ),
     "Reports": (
         top_grossing.top_grossing_movies,

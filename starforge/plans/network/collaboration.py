@@ -52,7 +52,7 @@ def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     someone who only worked alone is a group of one.
     """
     star = open_star(spark, data_dir)
-    groups = connected_components(partnerships(star).drop("n_movies"))
+    groups = connected_components(partnerships(star))
     return (
         credited_people(star)
         .join(groups, "node", "left")
@@ -71,7 +71,7 @@ def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     star = open_star(spark, data_dir)
     busiest = credited_people(star, [STAR]).orderBy(F.desc("n_credits"), "node").limit(1)
-    reached = distances_from(partnerships(star).drop("n_movies"), busiest.select("node"))
+    reached = distances_from(partnerships(star), busiest.select("node"))
     people = credited_people(star).where(F.lit(not reached.isEmpty()))
     return people.join(reached, "node", "left").select(
         F.col("node").alias("person_id"), "distance", F.col("via").alias("via_id")

@@ -5,7 +5,9 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starforge.movies import CLEANED_COLUMNS, CLEANED_LINES, STANDARD_COLUMNS
+from starforge.plans.feed.drift import feed_drift_report
 from starforge.plans.feed.gate import feed_quality_gate
+from starforge.plans.feed.values import release_year_check
 from starforge.plans.ingest.cleaned_files import read_csv_folder, standard_rows
 from starforge.plans.ingest.raw_cleaning import (
     RejectedLinesError,
@@ -17,7 +19,7 @@ from starforge.plans.ingest.salvage import salvage_lines, salvage_wide_lines
 from starforge.sources.store import TableStore
 from starforge.sources.tables import read_table
 from tests.samples import RAW_FILE
-from tests.support import feed_of, lines_of, rows, write_files, write_tables
+from tests.support import facts_of, feed_of, lines_of, rows, write_files, write_tables
 
 
 def test_cleaner_repairs_what_it_can_and_quarantines_the_rest(spark, tmp_path, output):
@@ -137,3 +139,54 @@ def test_every_feed_row_is_accepted_or_quarantined(spark, tmp_path, output):
     assert rows(quarantine) == [(" Owing ", "-1", "out_of_range"), ("nan", None, all_rules)]
     counts = {"no_title": 1, "bad_number": 1, "out_of_range": 2, "bad_date": 1}
     assert dict(rows(store.read("rule_counts"))) == counts
+
+
+def test_salvage_weighs_dirt_and_commas_instead_of_giving_up(spark, tmp_path):
+    long_title = ", ".join(["Go"] * 1500)
+    files = [
+        ["name,released,votes,budget,gross", "A,June 1, 1994,unknown,inf,1,200,300"],
+        ["name,year,company,runtime", "B,1994,Ash, Birch, Cole, Dunn, Inc.,110"],
+        ["name,year,director,writer,star", "C,1994,Doe, John,Bo,Cy"],
+        ["name,year", f"{long_title},1994"],
+    ]
+    found = salvage_wide_lines(spark, write_tables(tmp_path, cleaned_movie_lines=lines_of(*files)))
+    assert rows(found.select("status", "surplus")) == [("recovered", "")] * 4
+    assert [list(filter(None, row)) for row in rows(found.select(*STANDARD_COLUMNS))] == [
+        ["A", "June 1, 1994", "unknown", "inf", "1,200,300"],
+        ["B", "1994", "Ash, Birch, Cole, Dunn, Inc.", "110"],
+        ["C", "1994", "Doe, John", "Bo", "Cy"],
+        [long_title, "1994"],
+    ]
+
+
+def test_stated_years_are_held_against_any_label_that_names_one(spark, tmp_path):
+    cases = [
+        ("May 4, 2009", "2009.0", "consistent"),
+        ("October 2010", "2010", "consistent"),
+        ("October 2010", "2009", "conflict"),
+        ("2010-10-01 12:00:00", "2009", "conflict"),
+        ("May 4, 2009", "soon", "unstated"),
+        ("2009 (Peru)", "0", "unstated"),
+        ("May 4", "2009", "completed"),
+        ("May 4", None, "undated"),
+        ("TBA", "2009", "undated"),
+    ]
+    feed = feed_of(*[{"release_date": label, "release_year": year} for label, year, _ in cases])
+    checked = release_year_check(spark, write_tables(tmp_path, movie_feed=feed))
+    assert [row[1] for row in rows(checked["row_id", "status"])] == [case[2] for case in cases]
+
+
+def test_drift_by_hand(spark, tmp_path):
+    takings = [1, 2, 3, 4, 0]
+    data = write_tables(
+        tmp_path,
+        movie_feed=feed_of(
+            {"gross": "3", "genre": "Drama", "score": "5"}, {"gross": "9", "genre": "New"}
+        ),
+        fact_movies=facts_of(*[{"gross": gross, "genre_id": min(gross, 2)} for gross in takings]),
+        dim_genre=[(1, "Drama"), (2, "Comedy")],
+    )
+    report = {name: tuple(figures) for name, *figures in rows(feed_drift_report(spark, data))}
+    assert len(report) == 9
+    assert (report["gross"], report["genre"]) == ((2, 4, 0.5), (2, 4, 0.75))
+    assert (report["score"], report["company"]) == ((1, 0, None), (0, 0, None))

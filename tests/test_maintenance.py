@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -14,6 +15,7 @@ from starforge.plans.maintenance.dates import date_backfill, date_key_compaction
 from starforge.plans.maintenance.duplicates import duplicate_movie_clusters, fact_compaction
 from starforge.plans.maintenance.names import merge_name_variants
 from starforge.plans.maintenance.namesakes import split_namesakes
+from starforge.plans.maintenance.units import rescale_miskeyed_amounts
 from starforge.sources.store import TableStore
 from tests.support import facts_of, failing_writes, feed_of, rows, sql, star_rows, write_tables
 
@@ -170,3 +172,29 @@ def test_people_who_were_merged_on_purpose_are_told_apart_again(spark, medium, t
     assert len(planted) >= 50
     assert len(split & planted) >= 0.85 * len(planted)
     assert len(split & planted) >= 0.95 * len(split)
+
+
+def test_miskeyed_amounts_are_rescaled_and_nothing_else_changes(spark, tmp_path, output):
+    random = Random(0)
+    sizes = [10 ** random.gauss(7, 0.5) for _ in range(400)]
+    figures = [(size, size * 10 ** random.gauss(0, 0.3), size / 1000) for size in sizes]
+    cases = {
+        (9_000, 8_000_000, 9_000): (1_000, 1),
+        (9_000_000, 8, None): (1, 1_000_000),
+        (9, 8_000, 9_000): (1_000_000, 1_000),
+        (0, 20_000, 20_000): (1, 1_000),
+        (90_000, 80_000, 90): (1, 1),
+        (None, -5, 1): (1, 1),
+        (2**62, 2**54, 2**52): (1, 1),
+    }
+    given = [*cases, *[tuple(map(int, row)) for row in figures]]
+    facts = facts_of(*[dict(zip(("budget", "gross", "votes"), row), genre_id=1) for row in given])
+    data = write_tables(tmp_path / "in", fact_movies=facts)
+    report = rescale_miskeyed_amounts(spark, data, output)
+    factors = [row[1:] for row in rows(report["movie_id", "budget_factor", "gross_factor"])]
+    assert factors == [*cases.values(), *[(1, 1)] * len(figures)]
+
+    before, after = open_star(spark, data).facts, open_star(spark, output).facts
+    repaired = report["movie_id", "repaired_budget", "repaired_gross"]
+    assert rows(after["movie_id", "budget", "gross"]) == rows(repaired)
+    assert rows(after.drop("budget", "gross")) == rows(before.drop("budget", "gross"))
