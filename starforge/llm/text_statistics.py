@@ -25,6 +25,7 @@ _BYTE_CLASSES = {
 }
 _SHORT_WORD, _LONG_WORD, _SHORT_LINE = 3, 20, 30
 _REPEATED_RUNS = (2, 3, 5)
+_PASSAGE_WORDS = 128
 
 # A text's number within its chunk goes into the top bits of a hash, so one sort serves all texts.
 _OWNER_BITS = np.uint64(16)
@@ -62,7 +63,11 @@ def _of_words(words: Tokens) -> dict[str, np.ndarray]:
         "short_word_share": _mean(words, lengths <= _SHORT_WORD),
         "long_word_share": _mean(words, lengths >= _LONG_WORD),
     }
-    found["repeated_word_share"], found["top_word_share"] = _repeats(words, words.owners, hashes)
+    # Any long text repeats most of its words, so repeats count only within a passage.
+    places = np.arange(len(hashes)) - (np.cumsum(words.counts) - words.counts)[words.owners]
+    in_passage = hashes + scramble((places // _PASSAGE_WORDS).astype(np.uint64))
+    found["repeated_word_share"], _ = _repeats(words, words.owners, in_passage)
+    _, found["top_word_share"] = _repeats(words, words.owners, hashes)
     runs = hashes
     for width in range(2, max(_REPEATED_RUNS) + 1):
         runs = scramble(runs[:-1]) + hashes[width - 1 :]

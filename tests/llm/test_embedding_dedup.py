@@ -63,6 +63,16 @@ def test_groups_equal_those_of_all_pairs_when_dealt_into_cells_and_tiles(spark):
     assert rows(embedding_groups(table_of(spark, VECTORS, made), search)) == expected
 
 
+def test_pairs_right_at_the_limit_keep_their_recall_in_a_large_label(spark):
+    generator = np.random.default_rng(3)
+    units = unit_vectors(generator.standard_normal((5000, 64)))
+    vectors = np.vstack([units, at_cosine(units, 0.9301, generator)]).tolist()
+    made = [(n, vector, 1) for n, vector in enumerate(vectors)]
+    groups = rows(embedding_groups(table_of(spark, VECTORS, made)))
+    assert all(n_links <= 1 and n % 5000 == lowest % 5000 for n, n_links, lowest, _ in groups)
+    assert sum(n_links for _, n_links, _, _ in groups) >= 0.997 * len(made)
+
+
 def test_odd_rows_and_extra_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 0.0], None)] * 2

@@ -38,6 +38,12 @@ def test_statistics_stay_within_their_own_text():
     assert all(values[2] == 0 and values[0] == values[3] for values in found.values())
 
 
+def test_a_long_text_does_not_look_repetitive():
+    found = text_statistics(pa.array([prose(1, 1000), prose(2, 100_000)], pa.large_string()))
+    short, long = found["repeated_word_share"]
+    assert long == pytest.approx(short, abs=0.03)
+
+
 def test_trees_learn_an_interaction_and_flat_arrays_walk_like_trees():
     points = np.random.default_rng(0).uniform(-1, 1, (4000, 3))
     labels = ((points[:, 0] > 0.2) != (points[:, 1] > -0.3)).astype(float)
