@@ -20,27 +20,27 @@ def load_multiline_files(
     folder: str,
     location: str | None = None,
     flat: bool = False,
-    reference_columns: Sequence[str] = (),
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Append the files to the star, and on request to the flat table, keeping every record whole.
 
     Each file is read by its own header. Broken and over-wide records are skipped whole, and their
     number is logged. Returns the new facts with their members, after the text of the files' own
-    ``reference_columns``, by which a provider can trace each record.
+    ``extra_columns``, by which a provider can trace each record.
     """
     warehouse = Warehouse(TableStore(spark, location), MOVIE_STAR)
     before = warehouse.store.version
     with scratch_scope(spark) as keep:
         with reporting_dropped_lines() as dropped:
             records = csv_lines(spark, folder, multi_line=True)
-            rows = materialize(standard_rows(records, dropped, extra_columns=reference_columns))
-        warehouse.append(line_records(rows.drop(*reference_columns)))
+            rows = materialize(standard_rows(records, dropped, extra_columns=extra_columns))
+        warehouse.append(line_records(rows.drop(*extra_columns)))
         if flat:
-            append_flat(rows.drop(*reference_columns), warehouse.store)
-        references = keep(rows.select("line_id", *reference_columns))
+            append_flat(rows.drop(*extra_columns), warehouse.store)
+        extras = keep(rows.select("line_id", *extra_columns))
 
     origins = warehouse.changes(before).withColumnRenamed(ROW_ID, "line_id")
-    loaded = warehouse.star.facts.join(origins.join(references, "line_id"), "movie_id")
+    loaded = warehouse.star.facts.join(origins.join(extras, "line_id"), "movie_id")
     return warehouse.star.flatten(loaded).select(
-        *reference_columns, "movie_id", "movie_name", *MEMBER_COLUMNS, *MEASURES
+        *extra_columns, "movie_id", "movie_name", *MEMBER_COLUMNS, *MEASURES
     )

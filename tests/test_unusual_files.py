@@ -37,7 +37,7 @@ def test_multi_line_files_reach_the_star_and_the_flat_table(spark, tmp_path, out
         a='ref,name,company\nr1,"Two:\nLines","Kite,\r\nInc."\nr2,"Too\nwide",Kite,x\n',
         b="Gross,Movie Name\n5,Plain\n",
     )
-    facts = load_multiline_files(spark, folder, output, flat=True, reference_columns=["ref"])
+    facts = load_multiline_files(spark, folder, output, flat=True, extra_columns=["ref"])
     assert rows(facts.select("movie_id", "ref", "movie_name", "company_name", "gross")) == [
         (1, "r1", "Two:\nLines", "Kite,\r\nInc.", None),
         (2, None, "Plain", None, 5),
