@@ -15,7 +15,7 @@ from starforge.functions.delimited import null_if_missing, split_quoted
 from starforge.functions.numbers import coerce_float
 from starforge.functions.text import clean
 from starforge.movies import CLEANED_LINES, DIM_DATE, LINKS, MEASURES, MOVIE_STAR, STANDARD_COLUMNS
-from starforge.operators.columns import stacked, union_all
+from starforge.operators.columns import stacked, union_all, with_column_once
 from starforge.operators.csv_lines import KEPT_SHAPES, kept_records, split_lines
 from starforge.operators.dimensions import stored_members
 from starforge.operators.joins import lookup
@@ -89,13 +89,13 @@ def _usual_widths(lines: DataFrame) -> DataFrame:
     return counts.groupBy("file_id").agg(F.max(F.struct("count", "width")).width.alias("width"))
 
 
-def _clues(value: Column) -> list[Column]:
-    """Describe a cleaned value by its ``exact`` text, unless it is a number, and by its ``form``.
+def _with_clues(values: DataFrame) -> DataFrame:
+    """Describe each ``value`` by its ``exact`` text, unless it is a number, and by its ``form``.
 
     The form of a number is its size and its count of significant digits. That of a text is its
     pattern of capitals, small letters, digits and punctuation.
     """
-    number = F.abs(coerce_float(F.replace(value, F.lit(","))))
+    value, number = F.col("value"), F.col("number")
     digits = F.btrim(F.regexp_replace(number.cast("string"), r"\.|E.*", ""), F.lit("0"))
     size = F.floor(F.log10(number) * _STEPS_PER_DECADE)
     pattern = value
@@ -104,7 +104,8 @@ def _clues(value: Column) -> list[Column]:
     exact = F.when(number.isNull(), F.concat(F.lit("="), value))
     form = F.when(number.isNull(), F.concat(F.lit("~"), pattern))
     form = form.otherwise(F.concat_ws("/", size, F.length(digits)))
-    return [exact.alias("exact"), form.alias("form")]
+    parsed = with_column_once(values, "number", F.abs(coerce_float(F.replace(value, F.lit(",")))))
+    return parsed.withColumns({"exact": exact, "form": form})
 
 
 def _uses_in(star: Star) -> DataFrame:
@@ -131,8 +132,8 @@ def _uses_in(star: Star) -> DataFrame:
         F.sum(F.when(F.col("column") == name, weight).otherwise(0)).alias(name)
         for name in STANDARD_COLUMNS
     ]
-    clues = values.withColumn("clue", F.explode(F.array(*_clues(F.col("value"))))).dropna()
-    uses = materialize(clues.groupBy("clue").agg(*per_column))
+    clues = _with_clues(values).withColumn("clue", F.explode(F.array("exact", "form")))
+    uses = materialize(clues.dropna(subset="clue").groupBy("clue").agg(*per_column))
 
     totals = uses.where(~is_pattern).groupBy().sum(*STANDARD_COLUMNS).first()
     rates = [F.col(name) / (n_uses or 1) for name, n_uses in zip(STANDARD_COLUMNS, totals)]
@@ -146,7 +147,7 @@ def _support(kept: DataFrame, uses: DataFrame) -> DataFrame:
     fields = kept.select("file_id", F.posexplode("fields").alias("place", "field"))
     values = fields.groupBy("file_id", "place", "field").count()
     cleaned = values.withColumn("value", clean(null_if_missing(F.col("field")))).dropna()
-    described = cleaned.groupBy("file_id", "place", *_clues(F.col("value")))
+    described = _with_clues(cleaned).groupBy("file_id", "place", "exact", "form")
     votes = described.agg(F.sum("count").alias("n"))
     for clue in ("exact", "form"):
         votes = lookup(votes, uses.toDF(clue, f"by_{clue}"), [clue])

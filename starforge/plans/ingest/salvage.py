@@ -8,6 +8,7 @@ number of fields.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,6 +64,7 @@ _SYNTAX = {
 }
 _ANY_OTHER = _Syntax(is_text=True)
 _KINDS = list(dict.fromkeys([*_SYNTAX.values(), _ANY_OTHER]))
+_SURPLUS = len(_KINDS)
 
 # The costs. A space at the start of a value is what a wrongly cut comma leaves behind.
 _UNUSED_FIELD, _UNUSUAL_COMMA, _LEADING_SPACE, _ODD_VALUE, _ODD_COMMA = 2, 2, 3, 4, 8
@@ -80,7 +82,9 @@ def salvage_lines(lines: DataFrame) -> DataFrame:
     """
     layouts = header_layouts(lines, list(_SYNTAX), STAND_INS)
     wide = split_lines(lines, layouts).where(F.col("shape") == "wide")
-    ranked = with_column_once(with_column_once(wide, "kinds", _kinds()), "readings", _readings())
+    values = F.transform("fields", lambda field: clean(null_if_missing(field)))
+    prepared = with_column_once(with_column_once(wide, "kinds", _kinds()), "values", values)
+    ranked = with_column_once(prepared, "readings", _readings())
 
     best, second = F.get("readings", 0), F.get("readings", 1)
     is_junk = (F.array_max(best.cuts) == F.col("width")) & (2 * best.n_odd > F.col("width"))
@@ -126,7 +130,7 @@ def _kinds() -> Column:
         return F.coalesce(*known, F.lit(_KINDS.index(_ANY_OTHER)))
 
     header = F.transform(F.sequence(F.lit(0), F.col("width") - 1), kind_at)
-    return F.array_append(header, len(_KINDS))
+    return F.array_append(header, _SURPLUS)
 
 
 def _readings() -> Column:
@@ -139,19 +143,21 @@ def _readings() -> Column:
     """
     width, n_fields = F.col("width"), F.array_size("fields")
 
-    def take(best: Column, field: Column) -> Column:
+    def take(best: Column, number: Column) -> Column:
         def in_column(kind: Column, place: Column) -> Column:
-            price = field.prices[kind]
+            to_begin, to_extend, n_odd = _prices(kind, number)
 
             def begin(earlier: Column) -> Column:
-                cuts = F.array_append(earlier.cuts, field.number)
-                return _reading(earlier.cost + price.to_begin, cuts, earlier.n_odd + price.n_odd)
+                cuts = F.array_append(earlier.cuts, number)
+                return _reading(earlier.cost + to_begin, cuts, earlier.n_odd + n_odd)
 
             def extend(earlier: Column) -> Column:
-                return _reading(earlier.cost + price.to_extend, earlier.cuts, earlier.n_odd)
+                return _reading(earlier.cost + to_extend, earlier.cuts, earlier.n_odd)
 
             options = [F.transform(best[place], begin), F.transform(best[place + 1], extend)]
-            return F.slice(F.sort_array(F.concat(*options)), 1, 2)
+            cheapest = F.slice(F.sort_array(F.concat(*options)), 1, 2)
+            leaves_enough = n_fields - number >= width - place
+            return F.when((place <= number) & leaves_enough, cheapest).otherwise(nothing)
 
         return F.array_prepend(F.transform("kinds", in_column), nothing)
 
@@ -164,34 +170,31 @@ def _readings() -> Column:
     nothing = F.array().cast("array<struct<cost: int, cuts: array<int>, n_odd: int>>")
     start = F.array_append(nothing, _reading(F.lit(0), F.array().cast("array<int>"), F.lit(0)))
     before_any = F.array_prepend(F.array_repeat(nothing, width + 1), start)
-    return F.aggregate(F.transform("fields", _priced), before_any, take, finish)
+    return F.aggregate(F.sequence(F.lit(0), n_fields - 1), before_any, take, finish)
 
 
-def _priced(field: Column, number: Column) -> Column:
-    """Tell what it costs a field to begin, and to extend, a value of each syntax or the surplus."""
+def _prices(kind: Column, number: Column) -> tuple[Column, Column, Column]:
+    """Tell what it costs a field to begin and to extend a value of some kind, and if it is odd."""
 
     def charge(condition: Column, cost: int) -> Column:
         return F.when(condition, cost).otherwise(0)
 
-    def price(to_begin: Column, to_extend: Column, n_odd: Column) -> Column:
-        costs = [to_begin.alias("to_begin"), to_extend.alias("to_extend")]
-        return F.struct(*costs, n_odd.alias("n_odd"))
-
-    previous, value = F.get("fields", number - 1), clean(null_if_missing(field))
-    space = charge(field.rlike(r"^ \S"), _LEADING_SPACE)
-    prices = []
-    for syntax in _KINDS:
-        n_odd = charge(~value.rlike(syntax.look), 1)
-        to_extend = (
-            F.when(field.rlike(syntax.after_comma) & previous.rlike(syntax.before_comma), 0)
-            .when(F.lit(syntax.is_text) & field.rlike(_WORD_FOLLOWS), _UNUSUAL_COMMA)
-            .otherwise(_ODD_COMMA)
-        )
-        to_begin = n_odd * _ODD_VALUE + (0 if syntax.starts_with_space else space)
-        prices.append(price(to_begin, to_extend, n_odd))
-    unused = charge(field != "", _UNUSED_FIELD)
-    prices.append(price(unused + space, unused, F.lit(0)))
-    return F.struct(number.alias("number"), F.array(*prices).alias("prices"))
+    def by_syntax(test: Callable[[_Syntax], Column | bool]) -> Column:
+        return F.coalesce(*[F.when(kind == n, test(syntax)) for n, syntax in enumerate(_KINDS)])
+
+    field, previous = F.get("fields", number), F.get("fields", number - 1)
+    n_odd = charge(by_syntax(lambda syntax: ~F.get("values", number).rlike(syntax.look)), 1)
+    is_usual = by_syntax(lambda s: field.rlike(s.after_comma) & previous.rlike(s.before_comma))
+    allows_space = by_syntax(lambda syntax: syntax.starts_with_space).eqNullSafe(True)
+    space = charge(field.rlike(r"^ \S") & ~allows_space, _LEADING_SPACE)
+    unused = charge((kind == _SURPLUS) & (field != ""), _UNUSED_FIELD)
+    to_extend = (
+        F.when(kind == _SURPLUS, unused)
+        .when(is_usual, 0)
+        .when(by_syntax(lambda syntax: syntax.is_text) & field.rlike(_WORD_FOLLOWS), _UNUSUAL_COMMA)
+        .otherwise(_ODD_COMMA)
+    )
+    return n_odd * _ODD_VALUE + space + unused, to_extend, n_odd
 
 
 def _reading(cost: Column, cuts: Column, n_odd: Column) -> Column:
