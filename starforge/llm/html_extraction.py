@@ -7,33 +7,33 @@ kept together with those of its siblings that continue it. Pages are never shuff
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starforge.llm.batches import as_strings, text_function
-from starforge.llm.html_tree import GROUPS, HEADINGS, Block, Element, read_blocks
+from starforge.llm.html_clutter import without_clutter
+from starforge.llm.html_tree import (
+    GROUPS,
+    HEADINGS,
+    Block,
+    Element,
+    containers_above,
+    read_blocks,
+    subtree_totals,
+)
 
 # How much of a paragraph's points each container above it gets, from the nearest upwards.
 _INHERITANCE = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CHARS_PER_POINT, _MAX_LENGTH_POINTS = 100, 3
-_CONTENT_BONUS = 10
+# What a container gains by a telling name, and an article element by holding the headline.
+_CONTENT_BONUS, _HEADLINE_FACTOR = 10, 4
 _SIBLING_SHARE, _MIN_SIBLING_POINTS = 0.2, 5
 _MAX_LINK_DENSITY = 0.5
-_MIN_PARAGRAPH_CHARS, _MIN_ARTICLE_CHARS = 80, 200
+_MIN_PARAGRAPH_CHARS = 80
 _COMMAS = ",،、，"
 
-# Headings that open the readers' comments, in English, German, French and Spanish.
-_COMMENTS_HEADING = re.compile(
-    r"(?:\d+ |readers?'? |user |leser)?"
-    r"(?:comments|leave a (?:comment|reply)|kommentare|commentaires|comentarios)"
-    r"(?: \(\d+\))?:?",
-    re.IGNORECASE,
-)
-
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add as ``text`` the article in each page's whole ``html``, one block per line.
@@ -53,31 +53,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """Extract the article of one page."""
     elements, blocks = read_blocks(html)
-    blocks = _without_clutter(elements, blocks)
-    n_chars = _totals(elements, ((block.element, len(block.text)) for block in blocks))
-    n_linked = _totals(elements, ((block.element, block.n_linked) for block in blocks))
-    density = {element: n_linked[element] / n for element, n in n_chars.items() if n}
+    blocks = without_clutter(elements, blocks)
+    n_chars = subtree_totals(elements, blocks, lambda block: len(block.text))
+    n_linked = subtree_totals(elements, blocks, lambda block: block.n_linked)
+    n_headlines = subtree_totals(elements, blocks, lambda block: block.element.tag == "h1")
+    density = {element: n_linked[element] / n for element, n in n_chars.items()}
 
-    points: Counter[Element] = Counter()
-    for block in blocks:
-        earned = 1 + sum(map(block.text.count, _COMMAS))
-        earned += min(len(block.text) / _CHARS_PER_POINT, _MAX_LENGTH_POINTS)
-        for share, container in zip(_INHERITANCE, _containers(block.element)):
-            points[container] += share * earned
-    scores = Counter(
-        {
-            container: (earned + _CONTENT_BONUS * container.looks_like_content)
-            * (1 - density[container])
-            for container, earned in points.items()
-        }
-    )
+    scores = _scores(blocks, density, n_headlines)
     best = max(scores, key=scores.get, default=None)
     if best is None or (density[best] > _MAX_LINK_DENSITY and not best.looks_like_content):
         return ""
 
-    n_headlines = _totals(elements, ((b.element, 1) for b in blocks if b.element.tag == "h1"))
     article = _whole_article(best, n_headlines)
-    kept = _with_siblings(article, blocks, scores, n_chars, has_headline=article in n_headlines)
+    kept = _with_siblings(article, blocks, scores, n_chars, has_headline=n_headlines[article] > 0)
     for element in elements:
         is_link_list = element.tag in GROUPS and density.get(element, 0) > _MAX_LINK_DENSITY
         if element is best or (element.parent in kept and not is_link_list):
@@ -85,46 +73,27 @@ def main_text(html: str) -> str:
     return "\n".join(block.text for block in blocks if block.element in kept)
 
 
-def _without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop the blocks inside clutter, unless it merely wraps the article or holds its headline."""
-    n_prose = _totals(elements, ((b.element, len(b.text) - b.n_linked) for b in blocks))
-    n_mains = _totals(elements, ((element, 1) for element in elements if element.tag == "main"))
-    n_headlines = _totals(elements, ((e, 1) for e in elements if e.tag == "h1"))
-    most_prose = max(_MIN_ARTICLE_CHARS, n_prose[elements[0]] / 2)
+def _scores(
+    blocks: list[Block], density: dict[Element, float], n_headlines: Counter[Element]
+) -> dict[Element, float]:
+    """Score every container that a paragraph's points reach."""
+    points: Counter[Element] = Counter()
+    for block in blocks:
+        earned = 1 + sum(map(block.text.count, _COMMAS))
+        earned += min(len(block.text) / _CHARS_PER_POINT, _MAX_LENGTH_POINTS)
+        for share, container in zip(_INHERITANCE, containers_above(block.element)):
+            points[container] += share * earned
 
-    clutter, in_article_header = set(), set()
-    for element in elements:
-        wraps = n_mains[element] or (n_headlines[element] and n_prose[element] > most_prose)
-        if element.parent in clutter:
-            clutter.add(element)
-        elif element.is_header and element.in_article and not n_mains[element]:
-            in_article_header.add(element)
-        elif element.looks_like_clutter and not wraps:
-            clutter.add(element)
-        elif element.parent in in_article_header:
-            in_article_header.add(element)
-
-    def is_wanted(element: Element) -> bool:
-        return element.tag in HEADINGS if element in in_article_header else element not in clutter
-
-    return _before_comments(elements, [block for block in blocks if is_wanted(block.element)])
-
-
-def _before_comments(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop a heading such as "3 Comments" and all that follows it in its container."""
-    for place, block in enumerate(blocks):
-        if place and block.element.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
-            inside = {block.element.container}
-            for element in elements:
-                if element.parent in inside:
-                    inside.add(element)
-            return blocks[:place] + [b for b in blocks[place:] if b.element not in inside]
-    return blocks
+    for container in points:
+        points[container] += _CONTENT_BONUS * container.looks_like_content
+        if container.tag == "article" and n_headlines[container]:
+            points[container] *= _HEADLINE_FACTOR
+    return {container: earned * (1 - density[container]) for container, earned in points.items()}
 
 
 def _whole_article(best: Element, n_headlines: Counter[Element]) -> Element:
     """Climb from the best container to the article that it is a part of, if the page marks one."""
-    above = list(_containers(best))
+    above = list(containers_above(best))
     tagged = [container for container in above if container.tag == "article"]
     named = [c for c in above if c.looks_like_content and n_headlines[c]]
     return (tagged or named or above)[0]
@@ -133,7 +102,7 @@ def _whole_article(best: Element, n_headlines: Counter[Element]) -> Element:
 def _with_siblings(
     article: Element,
     blocks: list[Block],
-    scores: Counter[Element],
+    scores: dict[Element, float],
     n_chars: Counter[Element],
     has_headline: bool,
 ) -> set[Element]:
@@ -158,20 +127,3 @@ def _with_siblings(
             if is_wanted:
                 kept.add(element)
     return kept
-
-
-def _containers(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element.container
-        element = element.container.parent
-
-
-def _totals(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> Counter[Element]:
-    """Add up amounts over each element's whole subtree."""
-    totals: Counter[Element] = Counter()
-    for element, amount in amounts:
-        totals[element] += amount
-    for element in reversed(elements[1:]):
-        if element in totals:
-            totals[element.parent] += totals[element]
-    return totals

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -99,6 +99,26 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     return reader.elements, reader.blocks
 
 
+def containers_above(element: Element | None) -> Iterator[Element]:
+    """Yield an element's container and all those around it, from the nearest outwards."""
+    while element:
+        yield element.container
+        element = element.container.parent
+
+
+def subtree_totals(
+    elements: list[Element], blocks: list[Block], amount: Callable[[Block], int]
+) -> Counter[Element]:
+    """Add up an amount over all the blocks inside each element."""
+    totals: Counter[Element] = Counter()
+    for block in blocks:
+        totals[block.element] += amount(block)
+    for element in reversed(elements[1:]):
+        if element in totals:
+            totals[element.parent] += totals[element]
+    return totals
+
+
 def _pieces(html: str) -> Iterator[tuple[str, str, str | None]]:
     """Yield each text with the tag after it and that tag's attributes, or None for an end tag."""
     position = 0

@@ -25,6 +25,8 @@ LAYOUTS = {
     "named": f'<div id="topMenu">{LINKS}</div><div class="cookie-bar">{THREE}</div><div '
     f'class="post has-sidebar">{BODY}</div><div id="comments">{CHATTER}</div>',
     "nameless": f"<div><ul>{LINKS}</ul></div><div><div>{BODY}</div></div><div>Imprint</div>",
+    "nameless comments": f"<div>{BODY}</div><div><h3>Voices</h3>{CHATTER}</div>",
+    "long neighbour": f"<main><article>{BODY}</article><div>{f'<p>{THREE}' * 9}</div></main>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}</table>",
     "clutter inside": f'<article><div class="ad">{THREE}</div>{BODY}<form><p>{THREE}<button>Go'
     f"</button></form><ul>{LINKS}</ul><p hidden>{THREE}<p style='display: none'>{THREE}"
