@@ -69,7 +69,9 @@ def find_leaks(
 
     A null text has no words and stays null. Repeated documents are repeated. An item without words
     matches nothing, and one without an id is removed but not listed. No automaton holds more than
-    ``block_bytes`` of test items, or else a single item.
+    ``block_bytes`` of test items, or else a single item. Texts of any length are streamed whole,
+    and items that tie for a span are all listed. An empty table stays empty, and other columns pass
+    through unless a result takes their name.
     """
     earlier_hits, block = [], []
     for following in _blocks(benchmark, block_bytes):

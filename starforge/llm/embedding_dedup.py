@@ -69,7 +69,8 @@ def embedding_groups(vectors: DataFrame, search: VectorSearch = VectorSearch())
 
     A row links with nothing if its id, label or vector is null, or its vector is empty, zero, or
     has a component that is null or not finite. Vectors of different lengths are not compared.
-    Repeated rows link with each other and get the same result. Other columns are ignored.
+    Repeated rows link with each other and get the same result. Other columns are ignored. An empty
+    table gives an empty result.
     """
     sound = F.forall("embedding", lambda x: (F.abs(x) < float("inf")).eqNullSafe(True))
     linkable = F.isnotnull("vec_id") & F.isnotnull("label") & sound

@@ -42,6 +42,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     readers' comments are left out. Character references are decoded, and white space inside a block
     becomes one space. A page that is null, empty or all clutter gets the empty text. Of containers
     with equal scores the first wins. Each row is read on its own, so repeated rows are repeated.
+    Pages may be of any length and depth. An empty table stays empty, and other columns pass through
+    unless a result takes their name.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

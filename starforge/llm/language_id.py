@@ -69,7 +69,8 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
     A null address or page, or a declared language that the model lacks, is no evidence. A page with
     no evidence at all is ``und`` with null confidence, as is every page under a model without
     languages. Ties go to the first language in alphabetical order. Repeated rows are repeated, and
-    each counts towards its host.
+    each counts towards its host. Texts of any length count whole, and an empty table gives an empty
+    result.
     """
     if smoothing <= 0:
         raise ValueError("smoothing must be positive.")

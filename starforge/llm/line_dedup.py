@@ -31,7 +31,9 @@ def delete_repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int =
     Adds ``deleted_runs``, with the fields of :func:`repeated_runs`, and ``n_deleted_lines``. Every
     row is returned, and a whole copy is left empty. Null and empty texts and rows without an id
     come back unchanged. Rows with equal id and text are one document and get the same result; rows
-    that share only the id are separate documents, in the order of their texts' hashes.
+    that share only the id are separate documents, in the order of their texts' hashes. Texts and
+    runs may be of any length. An empty table stays empty, and other columns pass through unless a
+    result takes their name.
     """
     runs = repeated_runs(docs, min_chars, min_lines)
     run = F.struct("first_line", "last_line", "source_doc_id")

@@ -100,7 +100,9 @@ def mix_to_targets(
     than its target gives all that it has, and the others make up for it in proportion.
 
     The draw depends only on ``doc_id`` and ``seed``, so repeated rows stay or go together, as do
-    rows without an id. A row whose ``n_tokens`` is null or zero has probability zero.
+    rows without an id. A row whose ``n_tokens`` is null or zero has probability zero. A document of
+    any length is taken whole or not at all. An empty table stays empty, and other columns pass
+    through unless a result takes their name.
     """
     return sample_mixture(docs, fit_mixture(docs, marginals, token_fraction), seed)
 

@@ -46,7 +46,8 @@ def near_duplicate_groups(
 
     A text with fewer words is a single shingle. A null or blank text links with nothing. Repeated
     rows get the same result, and an id with several texts links through each of them. A row without
-    an id links with nothing, has a null component and is kept. Other columns are ignored.
+    an id links with nothing, has a null component and is kept. Other columns are ignored. Texts of
+    any length are compared whole, and an empty table gives an empty result.
     """
     if not 10 <= min_percent <= 100:
         raise ValueError("min_percent must lie between 10 and 100.")

@@ -49,7 +49,8 @@ def score_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> Dat
     """Add each ``text``'s ``score`` from 0 to 1, and ``predicted``, 1 from ``min_score`` on.
 
     A null, empty or blank text scores 0. Equal texts score the same, and repeated rows are
-    repeated.
+    repeated. Texts of any length are measured whole. An empty table stays empty, and other columns
+    pass through unless a result takes their name.
     """
 
     def predict(texts: pa.Array) -> pa.Array:

@@ -131,7 +131,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]") ->
     ``assign`` is a value assigned to a word such as "password", ``access`` a cloud access key id
     and ``hex`` a long hexadecimal number. The network adds those of kind ``learned``. Findings are
     ordered by start, and ties by kind as listed here. A null or empty text has none and stays as it
-    is. Each row is scanned on its own, so repeated rows are repeated.
+    is. Each row is scanned on its own, so repeated rows are repeated. Texts and spans may be of any
+    length. An empty table stays empty, and other columns pass through unless a result takes their
+    name.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

@@ -88,7 +88,9 @@ def filter_urls(
     touches them.
 
     Without ``://`` the host and path are empty, and no rule fits. A null or empty address is
-    allowed. Each row is judged on its own, so repeated rows are repeated.
+    allowed. Each row is judged on its own, so repeated rows are repeated. Addresses may be of any
+    length. An empty table stays empty, and other columns pass through unless a result takes their
+    name.
     """
     found = with_fields(pages, _find_terms("url", vocabulary))
     parsed = found.withColumns({"host": url_host("url"), "path": _url_part("url", 2)})
