@@ -3,11 +3,13 @@
 A stage takes a session, the documents that the stage before it kept, and the data folder, which
 also holds ``labels`` and ``benchmark``. It returns the columns that it was given, with ``n_chars``
 following the text, and the last stage adds its own. Extra columns pass through untouched whatever
-their names, except that the last stage's results replace them. An empty table stays empty.
+their names, except that the last stage's results replace them. Texts of any length are read whole,
+ties go to the lower id, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 from functools import wraps
 
@@ -22,6 +24,7 @@ from starforge.llm.near_dedup import drop_near_duplicates
 from starforge.llm.quality import fit_quality_model, score_quality
 from starforge.llm.queries import is_held_out
 from starforge.scratch import materialize, scratch_scope
+from starforge.session import build_session
 
 type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -102,8 +105,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(last(spark, docs, sf_dir))
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sampled documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     n_chars = F.when(F.col("changed"), F.length("text")).otherwise(F.col("n_chars"))
     return docs.withColumn("n_chars", n_chars)
+
+
+if __name__ == "__main__":
+    main()
