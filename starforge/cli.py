@@ -48,7 +48,7 @@ _ARGUMENTS = {
     "url": {"help": "JDBC URL of the database"},
     "statement": {"help": "Spark SQL over the warehouse's table names"},
     "job": {"choices": JOBS, "metavar": "job", "help": "a name that the jobs command lists"},
-    "--output": {"help": "location for the tables that it writes"},
+    "--output": {"help": "location at which to keep the tables that it writes"},
     "--name": {"help": "name of this delivery; a name is loaded only once"},
     "--strict": {"action": "store_true", "help": "fail on any line that cannot be repaired"},
     "--flat": {"action": "store_true", "help": "load the flat table too"},
