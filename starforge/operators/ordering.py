@@ -35,17 +35,16 @@ def number_rows(
     run again.
     """
     ranged = _sort_into_ranges(frame, order)
-    numbers = _rows_before_range(ranged) + F.col(_OFFSET) + start
+    numbers = _rows_before(ranged, F.col(_RANGE)) + F.col(_OFFSET) + start
     return ranged.withColumn(name, numbers).drop(_RANGE, _OFFSET)
 
 
-def number_stored_rows(
-    stored: DataFrame, n_rows: int, name: str, order: str, start: int = 1
-) -> DataFrame:
-    """Do what :func:`number_rows` does for a stored frame, without storing it a second time.
+def row_numbers(stored: DataFrame, n_rows: int, order: str, start: int = 1) -> Column:
+    """Give the numbers of :func:`number_rows` for a stored frame, without storing it again.
 
     ``order`` is a unique integer column. It alone is read to fix the borders and sizes of the
-    ranges, so the rows can be numbered on their way to wherever they are written.
+    ranges. The result numbers any frame with the same values in it, so rows can be numbered last,
+    on their way to wherever they are written.
     """
     n_partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_borders = min(n_rows // _MIN_RANGE_ROWS, _RANGES_PER_PARTITION * n_partitions)
@@ -55,10 +54,9 @@ def number_stored_rows(
         sample = stored.select(order).dropna().sample(share, seed=0).toArrow()[order]
         borders = sorted(sample.to_pylist())[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
-    ranged = stored.withColumn(_RANGE, _n_borders_below(F.col(order), borders))
-    in_range = F.row_number().over(Window.partitionBy(_RANGE).orderBy(order)).cast("long")
-    before = _rows_before_range(ranged) if borders else 0
-    return ranged.withColumn(name, in_range + before + (start - 1)).drop(_RANGE)
+    own_range = _n_borders_below(F.col(order), borders)
+    in_range = F.row_number().over(Window.partitionBy(own_range).orderBy(order)).cast("long")
+    return in_range + (_rows_before(stored, own_range) if borders else 0) + (start - 1)
 
 
 @dataclass(frozen=True)
@@ -126,10 +124,10 @@ def order_groups(
     return OrderedGroups(ranged, keys, spanning=ranged.where(F.col(_OFFSET) == 0).select(*keys))
 
 
-def _rows_before_range(ranged: DataFrame) -> Column:
-    sizes = dict(ranged.groupBy(_RANGE).count().collect())
+def _rows_before(rows: DataFrame, own_range: Column) -> Column:
+    sizes = dict(rows.groupBy(own_range).count().collect())
     before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    return long_array(before)[F.col(_RANGE)]
+    return long_array(before)[own_range]
 
 
 def _n_borders_below(value: Column, borders: Sequence[int]) -> Column:

@@ -14,7 +14,7 @@ from starforge.operators.dimensions import (
     lookup_keys,
     stored_members,
 )
-from starforge.operators.ordering import number_stored_rows
+from starforge.operators.ordering import row_numbers
 from starforge.plans.ingest.cleaned_files import reporting_dropped_lines, standard_rows
 from starforge.plans.loading.star import line_records
 from starforge.plans.reports.exports import attached_star, create_star
@@ -49,8 +49,9 @@ def append_records_to_database(
                 database.append(dimension, dimension_rows(members.new, dimension), batch_size)
 
         first_key = database.highest(FACT_MOVIES, FACT_MOVIES.key) + 1
-        numbered = number_stored_rows(records, n_records, FACT_MOVIES.key, ROW_ID, first_key)
-        database.append(FACT_MOVIES, lookup_keys(numbered, members.all, LINKS), batch_size)
+        keys = row_numbers(records, n_records, ROW_ID, start=first_key)
+        facts = lookup_keys(records, members.all, LINKS).withColumn(FACT_MOVIES.key, keys)
+        database.append(FACT_MOVIES, facts, batch_size)
     return LoadReport.of(members, n_records=n_records, n_inserted=n_records)
 
 

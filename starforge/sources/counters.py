@@ -37,8 +37,9 @@ def highest_keys(store: TableStore, columns: Iterable[KeyColumn]) -> dict[str, i
     Only columns that no commit has recorded are scanned, so a caller that commits the result spares
     every later load the scan.
     """
-    counters = store.counters
-    unknown = sorted({key for key in columns if key.counter not in counters})
+    columns = set(columns)
+    counters = {key.counter: 0 for key in columns if not store.paths(key.table)} | store.counters
+    unknown = sorted(key for key in columns if key.counter not in counters)
     if not unknown:
         return counters
     maxima = union_all(

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -32,7 +32,7 @@ from starforge.operators.dimensions import (
     stored_members,
 )
 from starforge.operators.joins import repoint
-from starforge.operators.ordering import number_stored_rows
+from starforge.operators.ordering import row_numbers
 from starforge.operators.ranking import keep_first, keep_last
 from starforge.operators.star import Star
 from starforge.scratch import materialize_counted, materialize_measured, scratch_scope
@@ -154,14 +154,15 @@ class Warehouse:
         if self.store.has_committed(load):
             return LoadReport()
         with scratch_scope(self.store.spark):
-            records, n_records = materialize_counted(records)
+            records, n_records = self._while_finding_keys(partial(materialize_counted, records))
             members = self._insert(records, n_records, load=load)
             return LoadReport.of(members, n_records=n_records, n_inserted=n_records)
 
     def append_new(self, records: DataFrame, natural_key: Sequence[str]) -> LoadReport:
         """Append the first record of each natural key that no fact has. A replay adds nothing."""
         with scratch_scope(self.store.spark):
-            firsts, n_records = _one_per_key(records, natural_key, keep_first)
+            choose = partial(_one_per_key, records, natural_key, keep_first)
+            firsts, n_records = self._while_finding_keys(choose)
             stored = self.star.latest_matches(firsts, natural_key, ROW_ID)
             new, n_new = materialize_counted(firsts.join(stored, ROW_ID, "left_anti"))
             members = self._insert(new, n_new, merging=True)
@@ -176,13 +177,14 @@ class Warehouse:
         """
         fact, links = self.spec.fact, self.spec.links
         with scratch_scope(self.store.spark):
-            winners, n_records = _one_per_key(records, natural_key, keep_last)
-            matches = self.star.matches(winners, natural_key, ROW_ID)
-            updated, n_updated = materialize_counted(matches)
-            new, n_new = materialize_counted(
-                winners.select(ROW_ID).join(updated.select(ROW_ID).distinct(), ROW_ID, "left_anti")
-            )
-            members, inserted, last_key = self._prepare(winners, new, n_new, merging=True)
+            choose = partial(_one_per_key, records, natural_key, keep_last)
+            winners, n_records = self._while_finding_keys(choose)
+            commit_members = partial(self._commit_members, winners, links, merging=True)
+            sort_out = partial(_sort_out, winners, self.star.matches(winners, natural_key, ROW_ID))
+            members, outcome = run_together(self.store.spark, [commit_members, sort_out])
+            (updated, n_updated), (new, n_new) = outcome
+            keys, last_key = self._new_fact_keys(new, n_new)
+            inserted = new.withColumn(fact.key, keys)
             changes = self._logged(updated, "updated").union(self._logged(inserted, "inserted"))
             stated = changes.join(lookup_keys(winners, members.all, links), ROW_ID)
             changed, n_changed, outdated = self._differences(stated.select(*fact.columns), updated)
@@ -260,33 +262,34 @@ class Warehouse:
     def _insert(
         self, records: DataFrame, n_records: int, load: LoadId | None = None, merging: bool = False
     ) -> KeyedMembers:
-        members, numbered, last_key = self._prepare(records, records, n_records, merging)
+        fact, links = self.spec.fact, self.spec.links
+        commit_members = partial(self._commit_members, records, links, merging)
+        find_keys = partial(self._new_fact_keys, records, n_records)
+        members, (keys, last_key) = run_together(self.store.spark, [commit_members, find_keys])
         self.store.commit(
             append={
-                self.spec.fact.name: lookup_keys(numbered, members.all, self.spec.links),
-                self._load_log.name: self._logged(numbered, "inserted"),
+                # Numbering comes last, so that it shuffles keys instead of names.
+                fact.name: lookup_keys(records, members.all, links).withColumn(fact.key, keys),
+                self._load_log.name: self._logged(records.withColumn(fact.key, keys), "inserted"),
             },
             counters={self._fact_key.counter: last_key + n_records},
             load=load,
         )
         return members
 
-    def _prepare(
-        self, records: DataFrame, new: DataFrame, n_new: int, merging: bool
-    ) -> tuple[KeyedMembers, DataFrame, int]:
-        """Commit the members that ``records`` need, and meanwhile give ``new`` their fact keys.
-
-        Also returns the key that those follow.
-        """
-
-        def number_new() -> tuple[DataFrame, int]:
-            last_key = highest_keys(self.store, [self._fact_key])[self._fact_key.counter]
-            numbered = number_stored_rows(new, n_new, self.spec.fact.key, ROW_ID, last_key + 1)
-            return numbered, last_key
-
-        commit_members = partial(self._commit_members, records, self.spec.links, merging)
-        members, (numbered, last_key) = run_together(self.store.spark, [commit_members, number_new])
-        return members, numbered, last_key
+    def _while_finding_keys[T](self, action: Callable[[], T]) -> T:
+        """Run an action, and meanwhile record the highest keys that no earlier load has."""
+        holders = [self._key_holders(table, with_facts=True) for table in self.spec.dimensions]
+        scan = partial(highest_keys, self.store, chain([self._fact_key], *holders))
+        result, highest = run_together(self.store.spark, [action, scan])
+        if highest != self.store.counters:
+            self.store.commit(counters=highest)
+        return result
+
+    def _new_fact_keys(self, new: DataFrame, n_new: int) -> tuple[Column, int]:
+        """Give the fact keys for stored records, and the key that those follow."""
+        last_key = highest_keys(self.store, [self._fact_key])[self._fact_key.counter]
+        return row_numbers(new, n_new, ROW_ID, start=last_key + 1), last_key
 
     def _commit_members(
         self, records: DataFrame, links: Sequence[Link], merging: bool = False
@@ -327,3 +330,12 @@ def _one_per_key(
     kept = keep(records, natural_key, ROW_ID, F.count("*").alias("n_copies"))
     kept, figures = materialize_measured(kept, n_records=total("n_copies"))
     return kept.drop("n_copies"), figures["n_records"]
+
+
+def _sort_out(
+    records: DataFrame, matches: DataFrame
+) -> tuple[tuple[DataFrame, int], tuple[DataFrame, int]]:
+    """Store and count the matches, and then the ids of the records that have none."""
+    matched, n_matched = materialize_counted(matches)
+    unmatched = records.select(ROW_ID).join(matched.select(ROW_ID).distinct(), ROW_ID, "left_anti")
+    return (matched, n_matched), materialize_counted(unmatched)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starforge.operators.ordering import number_rows, number_stored_rows, order_groups
+from starforge.operators.ordering import number_rows, order_groups, row_numbers
 from starforge.operators.quantiles import order_statistics
 from starforge.operators.ranking import keep_first, keep_last, superseded
 from tests.support import rows
@@ -78,7 +78,7 @@ def test_keeping_one_row_per_key_treats_nulls_as_equal(spark):
 def test_stored_rows_are_numbered_in_even_ranges_whatever_gaps_their_order_has(spark):
     order = F.when(F.col("id") < 150_000, F.col("id") - 2**40).otherwise(F.col("id") * F.col("id"))
     frame = spark.range(200_000).withColumn("order", order)
-    numbered = number_stored_rows(frame, 200_000, "number", "order", start=2**33)
+    numbered = frame.withColumn("number", row_numbers(frame, 200_000, "order", start=2**33))
     tasks = numbered.groupBy(F.spark_partition_id()).agg(
         F.count("*"), F.count_if(F.col("number") != F.col("id") + 2**33)
     )
