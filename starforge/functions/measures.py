@@ -51,7 +51,8 @@ def try_total(amount: str) -> Column:
 def checked_total(amount: str) -> Column:
     """Pass on the result of :func:`try_total`, and fail where it overflowed."""
     name = f"total_{amount}"
-    return F.coalesce(name, F.raise_error(f"[ARITHMETIC_OVERFLOW] in {name}")).alias(name)
+    failure = F.raise_error(f"[ARITHMETIC_OVERFLOW] {name} overflows 64 bits.")
+    return F.coalesce(name, failure).alias(name)
 
 
 def mean_parts(measure: str) -> list[Column]:
