@@ -1,6 +1,7 @@
 """Streams stop, resume and take revisions without losing or repeating anything."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -117,18 +118,31 @@ def test_a_setback_lets_another_movie_back_into_the_list(deliver):
     assert leaders(movie("D", 3, 99, genre="Comedy")) == "CB"
 
 
+@pytest.fixture(scope="module")
+def reruns(spark, awkward, tmp_path_factory):
+    """Run every stream on one file of its table and then on all four, the streams side by side."""
+
+    def run_twice(job, place):
+        name = (RAW_LINES if job.__name__ == "stream_raw_ingest" else FEED).name
+        table, folder = pq.read_table(f"{awkward}/{name}.parquet"), place / f"{name}.parquet"
+        folder.mkdir()
+        for parts in ([0], [1, 2, 3]):
+            for n in parts:
+                pq.write_table(table.take(list(range(n, len(table), 4))), folder / f"{n}.parquet")
+            result = job(spark, str(place), str(place / "output"))
+        return result.drop("movie_id")
+
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            job: pool.submit(run_twice, job, tmp_path_factory.mktemp("growing"))
+            for job in TOPICS["Streams"]
+        }
+
+
 @pytest.mark.parametrize("job", TOPICS["Streams"])
-def test_a_rerun_takes_in_the_files_that_its_table_gained(spark, awkward, tmp_path, output, job):
-    name = (RAW_LINES if job.__name__ == "stream_raw_ingest" else FEED).name
-    table = pq.read_table(f"{awkward}/{name}.parquet")
-    folder = tmp_path / "growing" / f"{name}.parquet"
-    folder.mkdir(parents=True)
-    for parts in ([0], [1, 2, 3]):
-        for n in parts:
-            pq.write_table(table.take(list(range(n, len(table), 4))), folder / f"{n}.parquet")
-        result = job(spark, str(folder.parent), output).drop("movie_id")
+def test_a_rerun_takes_in_the_files_that_its_table_gained(reruns, awkward, job):
     definition = "streamed_facts" if job.__name__ == "stream_star_load" else job.__name__
-    assert_same_rows(result, sql(awkward, "{{" + definition + "}}"))
+    assert_same_rows(reruns[job].result(), sql(awkward, "{{" + definition + "}}"))
 
 
 def test_batches_stay_bounded_and_a_rewritten_file_repeats_no_row(spark, tmp_path, output):
