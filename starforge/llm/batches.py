@@ -25,21 +25,25 @@ LETTERS_AND_DIGITS = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b
 
 
 def text_function(compute: Callable[..., pa.Array], returns: pa.DataType) -> Callable[..., Column]:
-    """Make a column function of one that maps texts, and any further arrays, to an array.
-
-    ``compute`` sees null as the empty text. It gets about half a megabyte at a time, whatever the
-    size of Spark's batches, but a text is never cut.
-    """
+    """Make a column function that applies ``compute`` to every batch with :func:`in_chunks`."""
 
     def over_texts(*columns: pa.Array) -> pa.Array:
-        texts = columns[0].cast(pa.large_string()).fill_null("")
-        arrays = [texts, *columns[1:]]
-        chunks = ([array[rows] for array in arrays] for rows in chunk_slices(texts))
-        return pa.concat_arrays([compute(*chunk) for chunk in chunks])
+        return in_chunks(compute, *columns)
 
     return F.arrow_udf(over_texts, from_arrow_type(returns))
 
 
+def in_chunks(compute: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array) -> pa.Array:
+    """Apply a function that maps texts, and any further arrays, to an array.
+
+    ``compute`` sees null as the empty text. It gets about half a megabyte at a time, however many
+    texts there are, but a text is never cut.
+    """
+    arrays = [texts.cast(pa.large_string()).fill_null(""), *others]
+    chunks = ([array[rows] for array in arrays] for rows in chunk_slices(arrays[0]))
+    return pa.concat_arrays([compute(*chunk) for chunk in chunks])
+
+
 def chunk_slices(texts: pa.LargeStringArray) -> list[slice]:
     """Cut texts without nulls into consecutive chunks of similar size."""
     chunk = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES) // _CHUNK_BYTES

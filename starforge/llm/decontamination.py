@@ -1,15 +1,16 @@
 """Finding and removing passages of test sets in training documents.
 
 The test items become a suffix automaton, through which every task streams its documents. A
-benchmark that fits one block costs a single pass without a shuffle. A larger one is taken block by
-block, and the hits of the earlier blocks are joined to the documents for the last.
+benchmark that fits one block costs a single pass without a shuffle. A larger one stays on the
+cluster: each text travels to the blocks that it may share a window with, whose automata are built
+in the tasks, so the corpus is read three times however many blocks there are.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import chain
 from math import ceil
@@ -19,20 +20,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from starforge.llm.batches import LETTERS_AND_DIGITS, Tokens, split_words, text_function
+from starforge.llm.batches import LETTERS_AND_DIGITS, Tokens, in_chunks, split_words, text_function
 from starforge.llm.frames import join_results, with_fields
 from starforge.llm.suffix_automaton import UNKNOWN_WORD, SuffixAutomaton
-from starforge.operators.columns import union_all
-from starforge.scratch import materialize
+from starforge.llm.window_routing import route_texts
+from starforge.operators.joins import lookup
+from starforge.scratch import materialize, scratch_scope
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _HITS = pa.struct([("hit_spans", _SPANS), ("item_ids", pa.list_(pa.string()))])
 _FINDINGS = pa.struct(
     [("n_words", pa.int64()), ("n_hit", pa.int64()), *_HITS, ("clean_text", pa.string())]
 )
+_ROUTED_HITS = pa.schema([("text_hash", pa.binary()), *_HITS])
 _WORD = re.compile(rb"[^ ]+")
+# A task streams about so many bytes of texts per byte of the items in its automaton.
+_TEXT_PER_BLOCK = 16
 
 type _Item = tuple[str | None, bytes]
 type _Span = tuple[int, int]
@@ -68,27 +73,20 @@ def find_leaks(
     those spans.
 
     A null text has no words and stays null. Repeated documents are repeated. An item without words
-    matches nothing, and one without an id is removed but not listed. No automaton holds more than
-    ``block_bytes`` of test items, or else a single item. Texts of any length are streamed whole,
-    and items that tie for a span are all listed. An empty table stays empty, and other columns pass
-    through unless a result takes their name.
+    matches nothing, and one without an id is removed but not listed. An automaton holds about
+    ``block_bytes`` of whole test items at most. Texts of any length are streamed whole, and items
+    that tie for a span are all listed. An empty table stays empty, and other columns pass through
+    unless a result takes their name.
     """
-    earlier_hits, block = [], []
-    for following in _blocks(benchmark, block_bytes):
-        if block:
-            found = with_fields(docs.select("text"), _Matcher(block, limits).findings())
-            leaks = found.where(F.col("n_hit") > 0).withColumn("text_hash", F.sha2("text", 256))
-            earlier_hits.append(materialize(leaks.select("text_hash", *_HITS.names).distinct()))
-        block = following
-
-    matcher = _Matcher(block, limits)
-    if earlier_hits:
-        gathered = [F.flatten(F.collect_list(name)).alias(name) for name in _HITS.names]
-        by_text = union_all(earlier_hits).groupBy("text_hash").agg(*gathered)
-        joined, earlier = join_results(docs, by_text, {"text_hash": F.sha2("text", 256)})
-        found = with_fields(joined, matcher.findings(F.col(earlier))).drop(earlier)
+    items = benchmark.where(F.length("text") > 0).select(F.col("item_id").cast("string"), "text")
+    item_bytes = F.octet_length(F.concat_ws("", "item_id", "text"))
+    n_blocks = ceil(items.agg(F.zeroifnull(F.sum(item_bytes))).first()[0] / block_bytes)
+    if n_blocks <= 1:
+        found = with_fields(docs, _Matcher(_listed(items.toArrow()), limits).findings())
     else:
-        found = with_fields(docs, matcher.findings())
+        by_text = _hits_in_blocks(docs, items, limits, n_blocks, _TEXT_PER_BLOCK * block_bytes)
+        joined, hits = join_results(docs, by_text, {"text_hash": _text_hash()})
+        found = with_fields(joined, _Matcher([], limits).findings(F.col(hits))).drop(hits)
     return found.withColumn("clean_text", F.coalesce("clean_text", "text"))
 
 
@@ -107,17 +105,46 @@ def remove_leaks(
     return kept.withColumn("text", F.col("clean_text")).drop("clean_text")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[_Item]]:
-    items = benchmark.where(F.length("text") > 0)
-    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    block, n_bytes = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and n_bytes + len(text) > block_bytes:
-            yield block
-            block, n_bytes = [], 0
-        block.append((item_id, bytes(text)))
-        n_bytes += len(text)
-    yield block
+def _hits_in_blocks(
+    docs: DataFrame, items: DataFrame, limits: MatchLimits, n_blocks: int, part_bytes: int
+) -> DataFrame:
+    """Give each distinct text with leaks, by ``text_hash``, its hits in all blocks of items.
+
+    The texts that meet a block are divided into parts, so a much quoted item fills no single task.
+    """
+
+    def search(block: pa.Table, part: pa.Table) -> pa.Table:
+        matcher, no_hits = _Matcher(_listed(block), limits), pa.nulls(len(part), _HITS)
+        found = in_chunks(matcher.search, part["text"].combine_chunks(), no_hits)
+        hits = pa.table([part["text_hash"], *map(found.field, _HITS.names)], schema=_ROUTED_HITS)
+        return hits.filter(pc.greater(found.field("n_hit"), 0))
+
+    texts = docs.select(_text_hash().alias("text_hash"), "text")
+    with scratch_scope(docs.sparkSession) as keep:
+        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+        blocks = materialize(items.distinct().withColumn("block", block))
+        sized = texts.withColumn("n_bytes", F.octet_length("text"))
+        routes = materialize(route_texts(sized, blocks, limits.window))
+        loads = routes.groupBy("block").agg(F.ceil(F.sum("n_bytes") / part_bytes).alias("n_parts"))
+        part = F.pmod(F.xxhash64("text_hash"), "n_parts").alias("part")
+        visits = materialize(lookup(routes, loads, ["block"]).select("text_hash", "block", part))
+
+        suspects = lookup(texts, visits.select("text_hash"), ["text_hash"], "left_semi").distinct()
+        hosts = blocks.join(visits.select("block", "part").distinct(), "block")
+        guests = suspects.join(visits, "text_hash")
+        meetings = hosts.groupBy("block", "part").cogroup(guests.groupBy("block", "part"))
+        hits = meetings.applyInArrow(search, from_arrow_schema(_ROUTED_HITS))
+        gathered = [F.flatten(F.collect_list(name)).alias(name) for name in _HITS.names]
+        return keep(hits.groupBy("text_hash").agg(*gathered))
+
+
+def _text_hash() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
+def _listed(items: pa.Table) -> list[_Item]:
+    texts = items["text"].cast(pa.large_binary())
+    return list(zip(items["item_id"].to_pylist(), texts.to_pylist()))
 
 
 class _Matcher:
@@ -133,12 +160,13 @@ class _Matcher:
         self._narrowest = min(filter(None, widths), default=1)
 
     def findings(self, earlier: Column | None = None) -> Column:
-        """Search the ``text`` column, and merge the result with the hits of earlier blocks."""
+        """Search the ``text`` column, and merge the result with any hits found earlier."""
         if earlier is None:
             earlier = F.lit(None).cast(from_arrow_type(_HITS))
-        return text_function(self._search, _FINDINGS)("text", earlier)
+        return text_function(self.search, _FINDINGS)("text", earlier)
 
-    def _search(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    def search(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        """Compute :meth:`findings` for a chunk of texts."""
         words = split_words(texts, LETTERS_AND_DIGITS)
         spans, item_ids = self._hits(words)
         for row in pc.indices_nonzero(earlier.is_valid()).to_pylist():

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from starforge.llm.decontamination import MatchLimits, find_leaks, remove_leaks
 from starforge.llm.queries import benchmark_leaks
 from starforge.llm.suffix_automaton import SuffixAutomaton
+from starforge.llm.window_routing import route_texts
 from tests.llm.corpus import assert_extras_kept, defined_result, documents, prose, with_extras
 from tests.support import assert_same_rows, rows
 
@@ -70,6 +71,31 @@ def test_hits_do_not_depend_on_the_blocks(spark, block_bytes):
     assert [(*row[:3], row[3].split()) for row in actual] == expected
 
 
+@pytest.mark.parametrize("max_filter_bytes", [1 << 20, 8])
+def test_a_text_travels_only_to_the_blocks_that_it_quotes(spark, max_filter_bytes):
+    items = [prose(seed) for seed in range(20)]
+    texts = [prose(50), f"{prose(51)} {items[3]}", f"{items[7]} {items[19]}", None]
+    blocks = documents(spark, items).withColumnRenamed("doc_id", "block")
+    routes = route_texts(documents(spark, texts), blocks, MatchLimits().window, max_filter_bytes)
+    assert rows(routes) == [(1, 3), (2, 7), (2, 19)]
+
+
+def test_many_blocks_cost_three_passes_over_the_corpus(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    items = [prose(seed, 12) for seed in range(40)]
+    docs = documents(spark, [f"{prose(100 + n)} {items[n % 2]}" for n in range(50)])
+    benchmark = benchmark_of(spark, items)
+    found = find_leaks(docs.mapInArrow(counted, docs.schema), benchmark, block_bytes=80)
+    assert rows(found["doc_id", "n_hit", "item_ids"]) == [(n, 12, [str(n % 2)]) for n in range(50)]
+    assert n_read.value == 3 * 50
+
+
 def test_length_and_coverage_limits(spark):
     item, before, after = prose(1, 16).split(), prose(2), prose(3)
     texts = [f"{before}\n{' - '.join(item[:n]).upper()}\n{after}" for n in (7, 8, 10)]
@@ -84,12 +110,13 @@ def test_length_and_coverage_limits(spark):
     assert kept(MatchLimits(item_coverage=0.5)) == [texts[0], cut, cut]
 
 
-def test_odd_rows_and_extra_columns(spark):
+@pytest.mark.parametrize("block_bytes", [10**6, 8])
+def test_odd_rows_and_extra_columns(spark, block_bytes):
     items = [(10, "Été 42"), (10, "Été 42"), (9, "42"), (None, "orphan"), (3, None), (4, "?!")]
     given = [(None, "orphan"), (1, None), (2, ""), (3, "été, 42"), (3, "été, 42")]
     given.append((4, "x " * 400_000 + "Été_42"))
     docs = with_extras(documents(spark, given), "text_hash", "n_words")
-    found = find_leaks(docs, benchmark_of(spark, items))
+    found = find_leaks(docs, benchmark_of(spark, items), block_bytes=block_bytes)
     assert rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "clean_text")) == [
         (None, 1, 1, [], ""),
         (1, 0, 0, [], None),
@@ -106,5 +133,11 @@ def test_empty_tables(spark):
     assert rows(found.select("n_words", "n_hit")) == [(0, 0), (2, 0)]
 
 
+def test_blocks_without_documents_words_or_matches(spark):
+    for texts, items in (([], ["a", "b"]), (["a b"], ["?", "!"]), (["a b"], ["c", "d"])):
+        found = find_leaks(documents(spark, texts), benchmark_of(spark, items), block_bytes=1)
+        assert rows(found["n_words", "n_hit"]) == [(2, 0)] * len(texts)
+
+
 def test_stored_documents_match_the_definition(spark, medium):
     assert_same_rows(benchmark_leaks(spark, medium), defined_result(medium, "benchmark_leaks"))
