@@ -5,8 +5,10 @@ A large group of copies never turns into pairs:
 1. Documents with equal shingle sets count as one from the start.
 2. Each candidate is compared with its pivot, the most central document that it shares a bucket
    with. This settles most of a group of near copies in linear work.
-3. Whoever still shares a bucket without following the same pivot is compared in tiles of bounded
-   size. So no bucket is capped, and the groups are those that comparing all its pairs would give.
+3. Texts made from one template crowd into the same buckets without being copies. Counting the
+   shingles that each has to itself proves, again in linear work, which of them cannot link.
+4. Whoever still shares a bucket is compared in tiles of bounded size. So no bucket is capped, and
+   the groups are those that comparing all its pairs would give.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from starforge.scratch import materialize, scratch_scope
 # A block's documents count as having at least this many shingles, so long ones take more room.
 _USUAL_SHINGLES = 1024
 _COLUMNS_AT_ONCE = 2048
+# Originality is counted in so many parts of the difference that a link allows.
+_ALLOWANCE = 2
 
 
 def near_duplicate_groups(
@@ -66,7 +70,10 @@ def near_duplicate_groups(
             with_text.select("doc_id", "pivot", shingle_set("text", n_words).alias("shingles"))
         )
         tested = materialize(_test_against_pivots(sets, min_percent))
-        tiles = _open_tiles(candidates, tested, block_size)
+        crowd = candidates.where(F.col("largest_bucket") > block_size).select("doc_id")
+        crowd = materialize(crowd.join(tested.where(~F.col("follows")), "doc_id", "left_semi"))
+        graded = _originality(sets.join(crowd, "doc_id", "left_semi"), min_percent)
+        tiles = _open_tiles(candidates, tested.join(graded, "doc_id", "left"), block_size)
         links = tested.where("follows").select("doc_id", "pivot")
         links = links.union(_links_in_tiles(tiles, sets, min_percent))
 
@@ -105,13 +112,18 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     """Keep the documents that share a bucket, with those ``buckets`` and their ``centrality``.
 
     The text that a group was copied from lies in its largest buckets, so their sizes are added up.
+    ``largest_bucket`` is the highest of these sizes.
     """
     members = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
     return (
         lookup(members, shared, ["bucket"], "inner")
         .groupBy("doc_id")
-        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
+        .agg(
+            F.collect_list("bucket").alias("buckets"),
+            F.sum("count").alias("centrality"),
+            F.max("count").alias("largest_bucket"),
+        )
     )
 
 
@@ -135,13 +147,37 @@ def _test_against_pivots(sets: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
+def _originality(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Grade each document by the shingles that no other of these ``sets`` has.
+
+    Linked sets differ by ``(100 - min_percent) / min_percent`` of what they have in common at most.
+    A document's ``originality`` is the number of parts of that allowance which its own shingles
+    exceed. So two documents whose grades add up to the whole allowance cannot link.
+    """
+    keyed = sets.withColumn("set_id", F.xxhash64("doc_id", "shingles"))
+    holders = (
+        keyed.select("set_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n_holders"), F.min("set_id").alias("set_id"))
+    )
+    own = holders.where(F.col("n_holders") == 1).groupBy("set_id").count()
+    n_own = F.zeroifnull("count")
+    allowed = (100 - min_percent) * (F.col("size") - n_own)
+    used = _ALLOWANCE * min_percent * n_own
+    grade = sum((used > parts * allowed).cast("int") for parts in range(1, _ALLOWANCE + 1))
+    sizes = keyed.select("doc_id", "set_id", F.size("shingles").alias("size"))
+    by_document = sizes.join(own, "set_id", "left").groupBy("doc_id")
+    return materialize(by_document.agg(F.min(grade).alias("originality")))
+
+
 def _open_tiles(candidates: DataFrame, tested: DataFrame, block_size: int) -> DataFrame:
     """Send each candidate to a tile with every block in which it may have an untested partner.
 
-    The followers of a pivot are one party, and those who failed against it another. Followers are
-    connected already, so they meet only other parties.
+    The followers of a pivot are one party, and those who failed against it one per originality.
+    Followers are connected already, so they meet only other parties.
     """
-    parties = tested.select("doc_id", "n_shingles", F.struct("pivot", "follows").alias("party"))
+    party = F.struct("pivot", "follows", "originality")
+    parties = tested.select("doc_id", "n_shingles", party.alias("party"))
     room = F.sum(F.greatest("n_shingles", F.lit(_USUAL_SHINGLES))) / _USUAL_SHINGLES
     sizes = parties.groupBy("party").agg(F.ceil(room / block_size).alias("n_blocks"))
     placed = lookup(parties, sizes, ["party"], "inner").join(candidates, "doc_id")
@@ -151,9 +187,11 @@ def _open_tiles(candidates: DataFrame, tested: DataFrame, block_size: int) -> Da
     present = members.groupBy("bucket", "party", "n_blocks").count()
     present = present.toDF("bucket", "other_party", "other_blocks", "n_present")
     among_themselves = ~F.col("party.follows") & (F.col("n_present") > 1)
+    differences = F.col("party.originality") + F.col("other_party.originality")
     meetings = (
         lookup(members, present, ["bucket"], "inner")
         .where((F.col("party") != F.col("other_party")) | among_themselves)
+        .where(F.zeroifnull(differences) < _ALLOWANCE)
         .drop("bucket", "n_present")
         .distinct()
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from starforge.llm import near_dedup
 from starforge.llm.minmax_hash import Banding, signatures
 from starforge.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from starforge.llm.queries import similar_documents
@@ -62,6 +63,29 @@ def test_groups_equal_those_of_all_pairs_when_cut_into_blocks(spark):
     assert rows(groups) == groups_of_all_pairs(texts, 85)
 
 
+def test_links_among_texts_of_one_template_are_all_found(spark):
+    template = prose(0, 120)
+    texts = [f"{template} {prose(n, 1 + n % 30)}" for n in range(1, 151)]
+    texts += [f"{text} again" for text in texts[::13]]
+    groups = near_duplicate_groups(documents(spark, texts), min_percent=85, block_size=10)
+    assert rows(groups) == groups_of_all_pairs(texts, 85)
+
+
+def test_texts_of_one_template_just_under_the_limit_cost_linear_work(spark, monkeypatch):
+    compare, n_placed = near_dedup._links_in_tiles, []
+
+    def counting(tiles, *others):
+        n_placed.append(tiles.count())
+        return compare(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_links_in_tiles", counting)
+    template = prose(0, 240)
+    texts = [f"{template} {prose(n, 24)}" for n in range(1, 401)]
+    groups = near_duplicate_groups(documents(spark, texts), min_percent=85, block_size=10)
+    assert rows(groups["doc_id", "kept"]) == [(n, True) for n in range(len(texts))]
+    assert n_placed[0] < 2 * len(texts)
+
+
 def test_the_limit_is_inclusive_and_odd_rows_are_defined(spark):
     words, long = [f"w{n}" for n in range(24)], prose(1, 60_000)
     given = [
