@@ -37,7 +37,7 @@ _FINDINGS = pa.struct(
 _ROUTED_HITS = pa.schema([("text_hash", pa.binary()), *_HITS])
 _WORD = re.compile(rb"[^ ]+")
 # A task streams about so many bytes of texts per byte of the items in its automaton.
-_TEXT_PER_BLOCK = 16
+_TEXT_PER_BLOCK = 32
 
 type _Item = tuple[str | None, bytes]
 type _Span = tuple[int, int]
@@ -63,7 +63,7 @@ def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     limits: MatchLimits = MatchLimits(),
-    block_bytes: int = 4 << 20,
+    block_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Add what each document's ``text`` shares with test items of ``item_id`` and ``text``.
 
@@ -74,9 +74,9 @@ def find_leaks(
 
     A null text has no words and stays null. Repeated documents are repeated. An item without words
     matches nothing, and one without an id is removed but not listed. An automaton holds about
-    ``block_bytes`` of whole test items at most. Texts of any length are streamed whole, and items
-    that tie for a span are all listed. An empty table stays empty, and other columns pass through
-    unless a result takes their name.
+    ``block_bytes`` of whole test items at most, and takes some 200 times that to build. Texts of
+    any length are streamed whole, and items that tie for a span are all listed. An empty table
+    stays empty, and other columns pass through unless a result takes their name.
     """
     items = benchmark.where(F.length("text") > 0).select(F.col("item_id").cast("string"), "text")
     item_bytes = F.octet_length(F.concat_ws("", "item_id", "text"))
