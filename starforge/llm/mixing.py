@@ -1,8 +1,9 @@
 """Sampling a corpus so that its tokens meet target shares of source, language and topic at once.
 
-Spark adds up the tokens of every combination of values. Iterative proportional fitting (Deming and
-Stephan, 1940) then rakes one weight per combination until every marginal is met, and each document
-is drawn with the weight of its combination as its probability. No document is shuffled.
+Spark adds up the tokens of every combination of values, however many there are. Iterative
+proportional fitting then rakes one weight per combination until every marginal is met, and each
+document is drawn with the weight of its combination as its probability. No document is shuffled as
+long as Spark can broadcast the weights; beyond that, adaptive execution splits a hot combination.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 
 from starforge.llm.batches import LETTERS_AND_DIGITS, split_words, text_function
 from starforge.llm.frames import join_results, lottery_number, with_fields
+from starforge.llm.raking import Raking, rake_table
 from starforge.scratch import materialize, scratch_scope
 
 _PROFILE = pa.struct([("n_tokens", pa.int64()), ("topic", pa.int32())])
 _MIN_KEYWORD_BYTES = 7
-_MAX_WEIGHT = 1e6
 
 
 @dataclass(frozen=True)
@@ -30,25 +31,36 @@ class Marginal:
 
     ``shares`` names values, as text, and their shares. Null and all other values form one pool that
     gets what is left of 1. Without ``shares``, each value's share follows its tokens raised to
-    ``exponent``, from 1 for the corpus as it is to 0 for equal shares. The ``n_named`` largest
-    values are then met one by one and the pool of the others as a whole.
+    ``exponent``, from 1 for the corpus as it is to 0 for equal shares. Every value is then met on
+    its own, null included.
     """
 
     column: str
     shares: Mapping[str, float] | None = None
     exponent: float = 1.0
-    n_named: int = 100
 
     def __post_init__(self):
         if self.shares and (min(self.shares.values()) < 0 or sum(self.shares.values()) > 1 + 1e-9):
             raise ValueError(f"Shares of {self.column} must not be negative or add up to over 1.")
 
+    def value(self) -> Column:
+        """Give the value, as text, that a document counts towards; null stands for the pool."""
+        value = F.col(self.column).cast("string")
+        return value if self.shares is None else F.when(value.isin(list(self.shares)), value)
+
+    def share(self, value: Column, n_tokens: Column) -> Column:
+        """Give a value with so many tokens its share, up to a factor common to all values."""
+        if self.shares is None:
+            return F.pow(n_tokens, self.exponent)
+        named = [F.when(value == name, float(share)) for name, share in self.shares.items()]
+        return F.coalesce(*named, F.lit(max(0.0, round(1.0 - sum(self.shares.values()), 12))))
+
 
 # Small sources, languages and topics get more than their natural share.
 BALANCED = (
-    Marginal("source", exponent=0.5, n_named=500),
-    Marginal("lang", exponent=0.7, n_named=50),
-    Marginal("topic", exponent=0.7, n_named=16),
+    Marginal("source", exponent=0.5),
+    Marginal("lang", exponent=0.7),
+    Marginal("topic", exponent=0.7),
 )
 
 
@@ -56,14 +68,13 @@ BALANCED = (
 class Mixture:
     """Fitted sampling probabilities.
 
-    ``shares`` holds the targets by column and value, with ``None`` for the pool. ``cells`` has a
-    row for each combination of those values, so the targets bound its size. ``gap`` is the most by
-    which an attainable target is missed, as a share of the sample; it stays large if targets
-    conflict.
+    ``cells`` has each combination of values that is to be sampled, with its ``n_tokens`` and its
+    ``probability``. ``gap`` is the most by which an attainable target is missed, as a share of the
+    sample; it stays large if targets conflict.
     """
 
-    shares: dict[str, dict[str | None, float]]
-    cells: pa.Table
+    marginals: Sequence[Marginal]
+    cells: DataFrame
     gap: float
 
 
@@ -107,100 +118,31 @@ def mix_to_targets(
     return sample_mixture(docs, fit_mixture(docs, marginals, token_fraction), seed)
 
 
-def fit_mixture(docs: DataFrame, marginals: Sequence[Marginal], token_fraction: float) -> Mixture:
+def fit_mixture(
+    docs: DataFrame, marginals: Sequence[Marginal], token_fraction: float, raking: Raking = Raking()
+) -> Mixture:
     """Count the tokens of all documents in one pass, and rake their weights to the marginals."""
     if not 0 < token_fraction <= 1:
         raise ValueError("token_fraction must be above 0 and at most 1.")
-    values = [F.col(each.column).cast("string").alias(each.column) for each in marginals]
-    tokens = F.sum("n_tokens").alias("n_tokens")
-    with scratch_scope(docs.sparkSession):
-        totals = materialize(docs.where(F.col("n_tokens") > 0).groupBy(*values).agg(tokens))
-        shares = {marginal.column: _target_shares(totals, marginal) for marginal in marginals}
-        pooled = totals.withColumns(_pooled_values(shares)).groupBy(*shares).agg(tokens)
-        cells = pooled.toArrow().sort_by([(column, "ascending") for column in shares])
-
-    levels = []
-    for column, by_value in shares.items():
-        place = {value: n for n, value in enumerate(by_value)}
-        levels.append(np.array([place[value] for value in cells[column].to_pylist()], np.int64))
-    wanted = [np.array(list(by_value.values())) for by_value in shares.values()]
-    weights, gap = rake(cells["n_tokens"].to_numpy().astype(float), levels, wanted, token_fraction)
-    return Mixture(shares, cells.append_column("probability", pa.array(weights)), gap)
+    keyed = {f"value_{n}": marginal for n, marginal in enumerate(marginals)}
+    values = [marginal.value().alias(key) for key, marginal in keyed.items()]
+    tokens = F.sum("n_tokens")
+    with scratch_scope(docs.sparkSession) as keep:
+        grouped = docs.where(F.col("n_tokens") > 0).groupBy(*values)
+        totals = materialize(grouped.agg(tokens.alias("n_tokens")))
+        shares = {
+            key: totals.groupBy(key).agg(marginal.share(F.col(key), tokens).alias("share"))
+            for key, marginal in keyed.items()
+        }
+        cells, gap = rake_table(totals, shares, token_fraction, raking)
+        columns = [marginal.column for marginal in marginals]
+        return Mixture(marginals, keep(cells.toDF(*columns, "n_tokens", "probability")), gap)
 
 
 def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Add ``probability`` and ``sampled``; combinations that the fit never saw are not sampled."""
-    cells = F.broadcast(docs.sparkSession.createDataFrame(mixture.cells))
-    joined, cell = join_results(docs, cells, _pooled_values(mixture.shares))
+    values = {marginal.column: marginal.value() for marginal in mixture.marginals}
+    joined, cell = join_results(docs, mixture.cells, values)
     probability = F.coalesce(F.when(F.col("n_tokens") > 0, F.col(cell).probability), F.lit(0.0))
     sampled = lottery_number("doc_id", seed=seed) < probability
     return joined.withColumns({"probability": probability, "sampled": sampled}).drop(cell)
-
-
-def rake(
-    tokens: np.ndarray,
-    levels: Sequence[np.ndarray],
-    shares: Sequence[np.ndarray],
-    token_fraction: float,
-    tolerance: float = 1e-9,
-    max_sweeps: int = 2000,
-) -> tuple[np.ndarray, float]:
-    """Fit a probability for each cell, and return these with the gap to the targets that remains.
-
-    Cell ``c`` holds ``tokens[c]`` and counts towards ``shares[m][levels[m][c]]`` in marginal ``m``.
-    Weights count as 1 at most, so cells that are used up leave the rest of a target to the others.
-    """
-    wanted = np.all([share[level] > 0 for level, share in zip(levels, shares)], axis=0)
-    budget = min(token_fraction * tokens.sum(), tokens[wanted].sum())
-    if not budget:
-        return np.zeros(len(tokens)), 0.0
-    targets = [
-        _attainable(share, np.bincount(level, tokens * wanted, len(share)), budget)
-        for level, share in zip(levels, shares)
-    ]
-
-    def expected(level: np.ndarray, target: np.ndarray) -> np.ndarray:
-        return np.bincount(level, tokens * np.minimum(weights, 1), len(target))
-
-    weights = wanted * budget / tokens[wanted].sum()
-    for _ in range(max_sweeps):
-        for level, target in zip(levels, targets):
-            reached = expected(level, target)
-            factors = np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)
-            weights = np.minimum(weights * factors[level], _MAX_WEIGHT)
-        misses = [expected(level, target) - target for level, target in zip(levels, targets)]
-        gap = np.abs(np.concatenate(misses)).max() / budget
-        if gap <= tolerance:
-            break
-    return np.minimum(weights, 1), float(gap)
-
-
-def _attainable(shares: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Divide a budget by shares, passing on to the others what a value cannot supply."""
-    used_up = np.zeros(len(shares), bool)
-    while True:
-        open_shares = shares * ~used_up
-        rest = (budget - available[used_up].sum()) * open_shares / (open_shares.sum() or 1)
-        targets = np.where(used_up, available, rest)
-        if np.all(targets <= available):
-            return targets
-        used_up |= targets > available
-
-
-def _target_shares(totals: DataFrame, marginal: Marginal) -> dict[str | None, float]:
-    named = marginal.shares
-    if named is None:
-        by_value = totals.groupBy(F.col(marginal.column).alias("value"))
-        pulls = by_value.agg(F.pow(F.sum("n_tokens"), marginal.exponent).alias("pull"))
-        whole = pulls.agg(F.sum("pull")).first()[0]
-        largest = pulls.dropna().orderBy(F.desc("pull"), "value").take(marginal.n_named)
-        named = {value: pull / whole for value, pull in largest}
-    return {**named, None: max(0.0, round(1 - sum(named.values()), 12))}
-
-
-def _pooled_values(shares: Mapping[str, Mapping[str | None, float]]) -> dict[str, Column]:
-    def pooled(column: str) -> Column:
-        value = F.col(column).cast("string")
-        return F.when(value.isin([name for name in shares[column] if name is not None]), value)
-
-    return {column: pooled(column) for column in shares}

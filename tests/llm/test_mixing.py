@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starforge.llm.mixing import Marginal, fit_mixture, mix_to_targets, rake, with_tokens_and_topic
+from starforge.llm.mixing import Marginal, fit_mixture, mix_to_targets, with_tokens_and_topic
+from starforge.llm.raking import Raking, rake
 from tests.llm.corpus import assert_extras_kept, documents, table_of, with_extras
 from tests.support import rows
 
@@ -65,12 +66,41 @@ def test_conflicting_targets_leave_a_gap():
     assert rake(np.array([50.0, 50]), [same, same], shares, 0.1)[1] == pytest.approx(0.8)
 
 
-def test_small_values_and_null_are_met_as_one_pool(spark):
+def test_unnamed_values_and_null_are_met_as_one_pool(spark):
     sizes = {"big": 900, "a": 100, "b": 100, None: 100}
     docs = table_of(spark, COUNTED, [(0, source, None, None, n) for source, n in sizes.items()])
-    mixture = fit_mixture(docs, [Marginal("source", exponent=0.5, n_named=1)], 0.25)
-    assert mixture.shares == {"source": {"big": 0.5, None: 0.5}}
-    assert mixture.cells["probability"].to_pylist() == pytest.approx([1 / 6, 1 / 2])
+    mixture = fit_mixture(docs, [Marginal("source", {"big": 0.5})], 0.25)
+    assert sorted(mixture.cells.collect(), key=lambda cell: cell.n_tokens) == [
+        (None, 300, pytest.approx(1 / 2)),
+        ("big", 900, pytest.approx(1 / 6)),
+    ]
+
+
+def test_each_of_thousands_of_sources_gets_its_own_share(spark):
+    made = [(n, f"host{n}", "en", 0, (100 + n) ** 2) for n in range(3000)]
+    mixed = mix_to_targets(table_of(spark, COUNTED, made), token_fraction=0.01).toArrow()
+    tokens = mixed["n_tokens"].to_numpy()
+    targets = 0.01 * tokens.sum() * np.sqrt(tokens) / np.sqrt(tokens).sum()
+    assert tokens * mixed["probability"].to_numpy() == pytest.approx(targets)
+
+
+def test_raking_on_the_cluster_equals_raking_in_memory(spark):
+    random = Random(2)
+    made = [
+        (n, random.choice([None, "hot", f"host{n % 40}"]), random.choice(["en", "de", "xx"]), 0, n)
+        for n in range(400)
+    ]
+    docs = table_of(spark, COUNTED, made)
+    marginals = [Marginal("source", exponent=0.3), Marginal("lang", {"en": 0.6, "de": 0.4})]
+    here, there = (
+        fit_mixture(docs, marginals, 0.3, Raking(max_sweeps=2, max_local_bytes=n_bytes))
+        for n_bytes in (1 << 20, 0)
+    )
+    expected = {cell[:2]: cell.probability for cell in here.cells.collect()}
+    assert {cell[:2]: cell.probability for cell in there.cells.collect()} == pytest.approx(expected)
+    assert there.gap == pytest.approx(here.gap)
+    assert {lang for _, lang in expected} == {"en", "de"}
+    assert min(expected.values()) < max(expected.values()) == 1
 
 
 def test_nulls_repeats_and_extra_columns(spark):
