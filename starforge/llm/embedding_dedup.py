@@ -1,10 +1,10 @@
 """Grouping embeddings that point in almost the same direction.
 
 Equal vectors count as one. Random hyperplanes deal each label's vectors into cells of bounded size,
-several times over, and a cell that is still large is cut into tiles. The tiles are first searched
-by binary codes alone. Only vectors in a pair that the confidence bounds leave open are then
-fetched, and those pairs are recomputed exactly. Tasks report counts and spanning forests, never all
-pairs.
+several times over, and a cell that is still large is cut into tiles. Near copies that crowd a cell
+form a clique, whose members meet only the vectors outside it. The tiles are first searched by
+binary codes alone. Only vectors in a pair that the confidence bounds leave open are then fetched,
+and those pairs are recomputed exactly. Tasks report counts and spanning forests, never all pairs.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from math import acos, ceil, log, pi
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.batches import list_array
 from starforge.llm.binary_codes import Codes, encode, may_reach, random_rotation, unit_vectors
 from starforge.llm.tiles import forest_roots, sides_of, tile_columns, with_component
+from starforge.llm.vector_cliques import find_cliques, links_in_cliques
 from starforge.operators.joins import lookup
 from starforge.scratch import materialize, scratch_scope
 
@@ -54,6 +55,11 @@ class VectorSearch:
         if not (0 < self.min_cosine < 1 and 0 < self.recall < 1):
             raise ValueError("min_cosine and recall must lie between 0 and 1.")
 
+    @property
+    def crowd_size(self) -> int:
+        """The size beyond which seeking a clique in a cell costs less than its tiles would."""
+        return 2 * self.block_size
+
     def n_deals(self, n_planes: int) -> int:
         """Tell how often vectors must be dealt by so many hyperplanes to reach the recall."""
         together = (1 - acos(self.min_cosine) / pi) ** n_planes
@@ -90,8 +96,11 @@ def embedding_groups(vectors: DataFrame, search: VectorSearch = VectorSearch())
             .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         )
         encoded = materialize(_with_codes(materialize(distinct), search))
-        undecided = _screen(_into_tiles(encoded, search), search)
-        found = materialize(_confirm(undecided.join(encoded.drop("label"), "fingerprint"), search))
+        cliques = find_cliques(encoded, _in_cells(encoded), search.min_cosine, search.crowd_size)
+        encoded = encoded.join(cliques, "fingerprint", "left")
+        undecided = _screen(into_tiles(_in_cells(encoded), search.block_size), search)
+        confirmed = _confirm(undecided.join(encoded.drop("label"), "fingerprint"), search)
+        found = materialize(confirmed.unionByName(links_in_cliques(encoded)))
 
         counts = found.groupBy("fingerprint").agg(F.sum("n_links").alias("n_others"))
         originals = encoded.select("fingerprint", "vec_id", "copies")
@@ -107,6 +116,33 @@ def embedding_groups(vectors: DataFrame, search: VectorSearch = VectorSearch())
         return keep(grouped)
 
 
+def into_tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """Send each member of a ``cell`` to a tile with every block of it that it has to meet.
+
+    A ``clique`` that fills a block is a party of its own, whose blocks never meet each other. All
+    other members are the party without a name.
+    """
+    party = F.when(F.col("count") >= block_size, F.col("clique"))
+    n_blocks = F.ceil(F.sum("count").over(Window.partitionBy("cell", "party")) / block_size)
+    parties = F.collect_set(F.struct("party", "n_blocks")).over(Window.partitionBy("cell"))
+    layout = (
+        members.groupBy("cell", "clique")
+        .count()
+        .withColumn("party", party)
+        .withColumn("n_blocks", n_blocks)
+        .withColumn("parties", parties)
+    )
+    met = F.filter("parties", lambda other: ~(other.party == F.col("party")).eqNullSafe(True))
+    own = F.struct("party", F.pmod(F.xxhash64("fingerprint"), "n_blocks").alias("block"))
+    return (
+        lookup(members, layout, ["cell", "clique"], "inner")
+        .withColumn("other", F.explode(met))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other.n_blocks") - 1)))
+        .withColumns(tile_columns(own, F.struct(F.col("other.party").alias("party"), "block")))
+        .select(*members.columns, "tile", "side")
+    )
+
+
 def _with_codes(vectors: DataFrame, search: VectorSearch) -> DataFrame:
     """Add each vector's code and its cell in every deal; larger labels get more hyperplanes."""
 
@@ -143,18 +179,12 @@ def _deal(units: np.ndarray, n_planes: int, search: VectorSearch) -> np.ndarray:
     return np.column_stack([(units @ deal > 0) @ digits for deal in planes]).astype(np.int32)
 
 
-def _into_tiles(encoded: DataFrame, search: VectorSearch) -> DataFrame:
+def _in_cells(encoded: DataFrame) -> DataFrame:
+    """List each vector's codes once per deal, with its ``cell`` there."""
     dealt = encoded.select("*", F.posexplode("cells").alias("deal", "number"))
     cell = F.struct("label", F.size("embedding").alias("n_dimensions"), "deal", "number")
-    members = dealt.select("fingerprint", *_CODE_TYPES, cell.alias("cell"))
-    n_blocks = F.ceil(F.count("*") / search.block_size).alias("n_blocks")
-    own = F.pmod(F.xxhash64("fingerprint"), "n_blocks")
-    return (
-        lookup(members, members.groupBy("cell").agg(n_blocks), ["cell"], "inner")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns(tile_columns(own, F.col("block")))
-        .drop("block", "n_blocks")
-    )
+    unneeded = ("label", "embedding", "vec_id", "copies", "deal", "number")
+    return dealt.withColumn("cell", cell).drop(*unneeded)
 
 
 def _screen(tiles: DataFrame, search: VectorSearch) -> DataFrame:
@@ -193,6 +223,7 @@ def _undecided_pairs(
     """Return a tile's sides and the pairs between them that may be links.
 
     A pair is marked once in the whole search: in one order, in the first deal that unites it.
+    Pairs inside a clique are known to be links, and are never marked.
     """
     left, right = sides_of(tile)
     codes = Codes(
@@ -207,6 +238,10 @@ def _undecided_pairs(
         undecided &= order[:, None] < order
     for cells in _matrix(tile["cells"]).T[: tile["cell"][0]["deal"].as_py()]:
         undecided &= cells[left, None] != cells[right]
+    if tile["clique"].null_count < len(tile):
+        numbered = tile["clique"].combine_chunks().dictionary_encode().indices
+        cliques = numbered.fill_null(-1).to_numpy()
+        undecided &= (cliques[left, None] != cliques[right]) | (cliques[right] < 0)
     return left, right, undecided
 
 

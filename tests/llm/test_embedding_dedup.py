@@ -11,7 +11,8 @@ from starforge.llm.binary_codes import (
     random_rotation,
     unit_vectors,
 )
-from starforge.llm.embedding_dedup import VectorSearch, embedding_groups
+from starforge.llm.embedding_dedup import VectorSearch, embedding_groups, into_tiles
+from starforge.llm.vector_cliques import find_cliques
 from tests.llm.corpus import table_of, with_extras
 from tests.support import rows
 
@@ -26,6 +27,18 @@ def at_cosine(units, cosine, generator):
     return cosine * units + np.sqrt(1 - cosine**2) * across
 
 
+def assert_groups_of_all_pairs(spark, vectors, search):
+    labels = np.arange(len(vectors)) % 2
+    made = [(n, vector.tolist(), label) for n, (vector, label) in enumerate(zip(vectors, labels))]
+    units = unit_vectors(vectors)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    component = np.arange(len(vectors))
+    for _ in range(20):
+        component = np.where(linked, component, len(vectors)).min(axis=1)
+    expected = [(n, linked[n].sum() - 1, label, n == label) for n, label in enumerate(component)]
+    assert rows(embedding_groups(table_of(spark, VECTORS, made), search)) == expected
+
+
 @pytest.mark.parametrize("cosine", [0.0, 0.5, 0.93])
 def test_estimates_are_unbiased_over_rotations(cosine):
     one = np.eye(20)[:1]
@@ -50,17 +63,37 @@ def test_groups_equal_those_of_all_pairs_when_dealt_into_cells_and_tiles(spark):
     crowd = at_cosine(np.repeat(centres[:1], 150, axis=0), 0.96, generator)
     near = at_cosine(centres, generator.uniform(0.9, 0.96, (150, 1)), generator)
     vectors = np.vstack([centres, near, crowd, crowd[:30], 3 * near[:30]]).astype(np.float32)
-    labels = np.arange(len(vectors)) % 2
-    made = [(n, vector.tolist(), label) for n, (vector, label) in enumerate(zip(vectors, labels))]
-    search = VectorSearch(block_size=70, recall=0.99999)
-
-    units = unit_vectors(vectors)
-    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
-    component = np.arange(len(vectors))
-    for _ in range(20):
-        component = np.where(linked, component, len(vectors)).min(axis=1)
-    expected = [(n, linked[n].sum() - 1, label, n == label) for n, label in enumerate(component)]
-    assert rows(embedding_groups(table_of(spark, VECTORS, made), search)) == expected
+    assert_groups_of_all_pairs(spark, vectors, VectorSearch(block_size=70, recall=0.99999))
+
+
+def test_groups_equal_those_of_all_pairs_with_cliques_and_their_fringes(spark):
+    generator = np.random.default_rng(4)
+    others = unit_vectors(generator.standard_normal((100, 24)))
+    centres = np.repeat(others[:2], [400, 250], axis=0)
+    crowds = at_cosine(centres, generator.uniform(0.98, 1, (len(centres), 1)), generator)
+    fringes = at_cosine(centres[::10], generator.uniform(0.9, 0.98, (65, 1)), generator)
+    vectors = np.vstack([fringes, crowds, crowds[:40], others]).astype(np.float32)
+    assert_groups_of_all_pairs(spark, vectors, VectorSearch(block_size=50, recall=0.99999))
+
+
+def test_a_clique_takes_in_its_stragglers_and_no_distant_vector(spark):
+    generator = np.random.default_rng(5)
+    centre = np.repeat(np.eye(16)[:1], 110, axis=0)
+    cosines = np.repeat([[0.995], [0.97]], [100, 10], axis=0)
+    scales = np.resize([[1e-200], [1.0], [1e200]], (110, 1))
+    made = list(enumerate((scales * at_cosine(centre, cosines, generator)).tolist()))
+    vectors = spark.createDataFrame(made, "fingerprint long, embedding array<double>")
+    dealt = [(n, 0) for n in range(5, 110)] + [(n, 1) for n in range(90)]
+    members = spark.createDataFrame(dealt, "fingerprint long, cell long")
+    found = rows(find_cliques(vectors, members, min_cosine=0.93, usual_size=50))
+    assert found == [(n, found[0][1]) for n in range(100)]
+
+
+def test_tiles_grow_with_a_clique_and_not_with_its_square(spark):
+    members = spark.range(10_050).selectExpr(
+        "id AS fingerprint", "0 AS cell", "IF(id < 10000, 7L, NULL) AS clique"
+    )
+    assert into_tiles(members, block_size=100).count() == 10_000 + 50 * (100 + 1)
 
 
 def test_pairs_right_at_the_limit_keep_their_recall_in_a_large_label(spark):
