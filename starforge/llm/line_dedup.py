@@ -3,6 +3,7 @@
 Every line becomes a 128-bit id. A line that occurs once can be part of no repeat, so it only cuts
 its document into stretches of repeated lines. In the suffix array of those stretches, the copies of
 a run lie side by side as an interval of long common prefixes, and all but the earliest are deleted.
+Short runs can agree by chance, so their copies are counted, and deleted only if there are many.
 The texts themselves are shuffled once at most, to meet their deletions.
 """
 
@@ -20,13 +21,16 @@ from starforge.scratch import materialize, scratch_scope
 BLANKS = " \t\r"
 
 
-def delete_repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def delete_repeated_runs(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, frequent_from: int = 10
+) -> DataFrame:
     """Delete from ``text`` every line inside a run of lines that also starts somewhere earlier.
 
-    A run counts if it has ``min_chars`` characters and ``min_lines`` lines, so short lines that
-    agree by chance stay. Earlier means in a lower ``doc_id`` or higher up in the same document.
-    Lines are compared without the blanks around them; blank lines are skipped, and go only inside a
-    run.
+    A run of at least ``min_lines`` lines counts if it has ``min_chars`` characters or, however
+    short, occurs ``frequent_from`` times or more in the whole corpus. So boilerplate goes, and rare
+    short lines that agree by chance stay. Earlier means in a lower ``doc_id`` or higher up in the
+    same document. Lines are compared without the blanks around them; blank lines are skipped, and
+    go only inside a run, not between short lines that each count on their own.
 
     Adds ``deleted_runs``, with the fields of :func:`repeated_runs`, and ``n_deleted_lines``. Every
     row is returned, and a whole copy is left empty. Null and empty texts and rows without an id
@@ -35,7 +39,7 @@ def delete_repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int =
     runs may be of any length. An empty table stays empty, and other columns pass through unless a
     result takes their name.
     """
-    runs = repeated_runs(docs, min_chars, min_lines)
+    runs = repeated_runs(docs, min_chars, min_lines, frequent_from)
     run = F.struct("first_line", "last_line", "source_doc_id")
     by_document = runs.groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_list(run)).alias("runs"),
@@ -54,17 +58,20 @@ def delete_repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int =
     return joined.withColumns(results).drop(name)
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, frequent_from: int = 10
+) -> DataFrame:
     """List the later copies of maximal repeated runs, with overlapping ones joined.
 
     A row names a document by ``doc_id`` and ``text_hash``, the run's ``first_line`` and
     ``last_line`` counted from 0, and a ``source_doc_id`` in which its opening lines occur earlier.
     """
-    if min_chars < 1 or min_lines < 1:
-        raise ValueError("min_chars and min_lines must be at least 1.")
+    if min(min_chars, min_lines, frequent_from) < 1:
+        raise ValueError("min_chars, min_lines and frequent_from must be at least 1.")
     with scratch_scope(docs.sparkSession) as keep:
         stretches = _repeated_stretches(materialize(_line_ids(docs)))
-        lines = _with_run_lengths(stretches, min_chars, min_lines)
+        marked = _with_frequent_copies(stretches, min_lines, frequent_from)
+        lines = _with_run_lengths(marked, min_chars, min_lines)
         index = build_suffix_array(lines, depth=F.col("longest"))
         return keep(_join_overlaps(_later_copies(index)))
 
@@ -100,6 +107,29 @@ def _repeated_stretches(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_frequent_copies(lines: DataFrame, min_lines: int, frequent_from: int) -> DataFrame:
+    """Give a ``frequent_copy`` to each line that opens a later copy of a frequent run.
+
+    Every part of a frequent run is frequent too, so runs of exactly ``min_lines`` cover them all.
+    """
+    ahead = Window.partitionBy("sequence").orderBy("position").rowsBetween(0, min_lines - 1)
+    runs = materialize(lines.withColumn("run", F.collect_list("symbol").over(ahead)))
+    start = F.struct("sequence", "position")
+    frequent = (
+        runs.where(F.size("run") == min_lines)
+        .groupBy("run")
+        .agg(F.count("*").alias("copies"), F.min(start).alias("original"))
+        .where(F.col("copies") >= frequent_from)
+    )
+    copy = F.when(F.col("original") < start, _copy_of(F.lit(min_lines), "original"))
+    return lookup(runs, frequent, ["run"]).select(*lines.columns, copy.alias("frequent_copy"))
+
+
+def _copy_of(n_lines: Column, start: str) -> Column:
+    source = F.col(f"{start}.sequence.doc_id").alias("source_doc_id")
+    return F.struct(n_lines.alias("n_lines"), source)
+
+
 def _with_run_lengths(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     """Give each suffix its ``length``, and the ``shortest`` and ``longest`` run to look up for it.
 
@@ -149,12 +179,7 @@ def _prefix_intervals(entries: DataFrame) -> DataFrame:
 
 def _later_copies(index: SuffixArray) -> DataFrame:
     """Give each suffix the ``copy`` that it opens with, if any: how many lines, and from where."""
-
-    def copy_of(n_lines: str, start: str) -> Column:
-        source = F.col(f"{start}.sequence.doc_id").alias("source_doc_id")
-        return F.struct(F.col(n_lines).alias("n_lines"), source)
-
-    partly = F.when(F.col("original") < F.col("start"), copy_of("n_lines", "original"))
+    partly = F.when(F.col("original") < F.col("start"), _copy_of(F.col("n_lines"), "original"))
     by_entry = (
         _prefix_intervals(index.entries)
         .groupBy("rank", "start")
@@ -162,9 +187,10 @@ def _later_copies(index: SuffixArray) -> DataFrame:
     )
     # Of equal suffixes, only the earliest is in doubt. The others copy it to their end.
     is_later = F.col("start") < F.struct("sequence", "position")
-    copy = F.when(is_later, copy_of("length", "start")).otherwise(F.col("partial_copy"))
-    suffixes = index.suffixes.select("rank", "sequence", "position", "length", "line_no")
-    return lookup(suffixes, by_entry, ["rank"]).withColumn("copy", copy)
+    copy = F.when(is_later, _copy_of(F.col("length"), "start")).otherwise(F.col("partial_copy"))
+    return lookup(index.suffixes, by_entry, ["rank"]).select(
+        "sequence", "position", "line_no", F.coalesce(copy, "frequent_copy").alias("copy")
+    )
 
 
 def _join_overlaps(suffixes: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The suffix array and the deletions that it leads to, against brute force."""
 
 from collections import Counter
+from itertools import combinations
 from os.path import commonprefix
 from random import Random
 
@@ -17,15 +18,21 @@ SYMBOLS = pa.schema(
 )
 
 
-def without_later_copies(texts, min_chars, min_lines):
+def without_later_copies(texts, min_chars, min_lines, frequent_from):
     """Try every run of lines of every text, in order. The texts have no blank lines."""
+    copies = Counter(
+        tuple(lines[start:end])
+        for lines in (text.split("\n") for text in texts)
+        for start, end in combinations(range(len(lines) + 1), 2)
+    )
     seen, results = set(), []
     for text in texts:
         lines, deleted = tuple(text.split("\n")), set()
         for start in range(len(lines)):
             for end in range(start + min_lines, len(lines) + 1):
                 run = lines[start:end]
-                if run in seen and sum(map(len, run)) >= min_chars:
+                counts = sum(map(len, run)) >= min_chars or copies[run] >= frequent_from
+                if run in seen and counts:
                     deleted.update(range(start, end))
                 seen.add(run)
         results.append("\n".join(line for n, line in enumerate(lines) if n not in deleted))
@@ -55,8 +62,11 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(spark, many_partiti
     assert rows(index.entries.select("rank", "sequence", "position", "copies", "lcp")) == entries
 
 
-@pytest.mark.parametrize(("min_chars", "min_lines"), [(12, 1), (1, 3)])
-def test_deletions_equal_brute_force(spark, min_chars, min_lines):
+@pytest.mark.parametrize(
+    ("min_chars", "min_lines", "frequent_from"),
+    [(12, 1, 10_000), (12, 1, 10), (1, 3, 10), (30, 1, 150), (30, 3, 10)],
+)
+def test_deletions_equal_brute_force(spark, min_chars, min_lines, frequent_from):
     random = Random(min_chars)
     lines = ["aa", "bbb", "ccccc", "ddddddd", "e" * 12]
     weights = [4, 3, 2, 2, 1, 1]
@@ -65,11 +75,32 @@ def test_deletions_equal_brute_force(spark, min_chars, min_lines):
         for n in range(80)
     ]
     texts += [texts[0]] * 40 + ["\n".join(["aa"] * 30)]
-    result = delete_repeated_runs(documents(spark, texts), min_chars, min_lines)
-    expected = without_later_copies(texts, min_chars, min_lines)
+    result = delete_repeated_runs(documents(spark, texts), min_chars, min_lines, frequent_from)
+    expected = without_later_copies(texts, min_chars, min_lines, frequent_from)
     assert rows(result.select("doc_id", "text")) == list(enumerate(expected))
 
 
+def test_a_short_line_that_hundreds_of_documents_share_is_kept_once(spark):
+    # The notice and the texts around it are made up for the test.
+    texts = [f"Above {n}\nAll rights reserved.\nBelow {n}" for n in range(300)]
+    result = delete_repeated_runs(documents(spark, texts))
+    assert rows(result.select("doc_id", "text", "n_deleted_lines")) == [
+        (0, texts[0], 0),
+        *[(n, f"Above {n}\nBelow {n}", 1) for n in range(1, 300)],
+    ]
+    assert result.where("doc_id = 299").first().deleted_runs == [(1, 1, 0)]
+
+
+def test_rare_short_lines_stay_beside_frequent_ones_and_in_repeated_rows(spark):
+    given = [(n, "nine times\nten times") for n in range(9)] + [(9, "ten times")]
+    result = delete_repeated_runs(documents(spark, given + [given[8]] * 20))
+    assert rows(result.select("doc_id", "text")) == [
+        given[0],
+        *[(n, "nine times") for n in [*range(1, 9), *[8] * 20]],
+        (9, ""),
+    ]
+
+
 def test_odd_rows_and_extra_columns(spark):
     first, second, own = prose(1), prose(2), prose(3)
     long = "\n".join(f"line {n}" for n in range(20_000))

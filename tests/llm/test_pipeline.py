@@ -86,6 +86,15 @@ def test_odd_rows_and_extra_columns(spark, folder, name, kept):
     assert_extras_kept(result, *EXTRAS)
 
 
+def test_line_dedup_deletes_a_short_line_that_many_documents_share(spark, folder):
+    # The notice and the texts around it are made up for the test.
+    given = [(n, f"Text {n}\nAll rights reserved.") for n in range(200)]
+    docs = full_documents(spark, [*given, (200, "All rights reserved.")])
+    result = dict(STAGES)["line_dedup"](spark, docs, folder)
+    kept = [given[0], *[(n, f"Text {n}") for n in range(1, 200)]]
+    assert rows(result["doc_id", "text", "n_chars"]) == [(n, text, len(text)) for n, text in kept]
+
+
 def test_mixing_takes_odd_rows_and_extra_columns(spark, folder):
     docs = with_extras(full_documents(spark, ODD + CLEAN), *EXTRAS, "topic")
     sample = STAGES[-1][1](spark, docs, folder)
