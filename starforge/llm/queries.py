@@ -15,7 +15,7 @@ from starforge.llm.line_dedup import delete_repeated_runs
 from starforge.llm.mixing import mix_to_targets, with_tokens_and_topic
 from starforge.llm.near_dedup import near_duplicate_groups
 from starforge.llm.quality import fit_quality_model, score_quality
-from starforge.llm.secret_scan import BASE_KINDS, fit_secret_model, scan_secrets
+from starforge.llm.secret_scan import BASE_KINDS, LEARNED_KIND, fit_secret_model, scan_secrets
 from starforge.llm.starter_findings import starter_findings
 from starforge.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 
@@ -104,14 +104,21 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets in every document, with counts and a digest of those of the base kinds."""
+    """List the secrets in every document, with counts and a digest of those of the base kinds.
+
+    A base span is the whole match of its pattern, so that of an assignment begins at its word.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
 
+    def placed(finding: Column) -> Column:
+        rank = F.array_position(F.lit([*BASE_KINDS, LEARNED_KIND]), finding.kind)
+        label = F.concat_ws(":", finding.kind, finding.match_start, finding.end)
+        return F.struct(finding.match_start, rank, finding.end, label.alias("label"))
+
     def listed(findings: Column | str) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(findings, placed))["label"], ",")
 
     docs = read_corpus_table(spark, data_dir, "documents")
     return scan_secrets(docs, fit_secret_model(starter_findings(docs))).select(

@@ -35,7 +35,13 @@ _CALIBRATION_SHARE = 0.25
 _RECALL_DEVIATIONS = 1.645
 
 _FINDING = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "probability": pa.float64(),
+        "match_start": pa.int64(),
+    }
 )
 _RESULT = pa.struct([("findings", pa.list_(_FINDING)), ("redacted_text", pa.string())])
 
@@ -134,6 +140,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]") ->
     is. Each row is scanned on its own, so repeated rows are repeated. Texts and spans may be of any
     length. An empty table stays empty, and other columns pass through unless a result takes their
     name.
+
+    ``start`` is where the secret begins, and only the secret is masked. ``match_start`` is where an
+    assignment begins with its word, and equals ``start`` for the other kinds.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -142,10 +151,13 @@ def scan_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]") ->
         pieces = [list(samples_of(strings[row], span)) for row, span in spans]
         scores = iter(model.probabilities([piece for of_span in pieces for piece in of_span]))
         findings = [[] for _ in strings]
+        assigning = {row for row, span in spans if span.kind == "assign"}
+        openings = {row: _assignment_starts(strings[row]) for row in assigning}
         for (row, span), of_span in zip(spans, pieces):
             probability = max(next(scores) for _ in of_span)
             if span.kind in BASE_KINDS or probability >= model.threshold:
-                findings[row].append((*span, probability))
+                match_start = openings.get(row, {}).get(span, span.start)
+                findings[row].append((*span, probability, match_start))
         redacted = [_redact(*both, mask) if both[1] else None for both in zip(strings, findings)]
         return pa.array(zip(findings, redacted), _RESULT)
 
@@ -198,6 +210,13 @@ def recall_threshold(of_secrets: np.ndarray, min_recall: float) -> float:
     return float(min(0.5, np.sort(of_secrets)[max(int(allowed) - 1, 0)]))
 
 
+def _assignment_starts(text: str) -> dict[Span, int]:
+    """Map the span of each assigned value to the start of its whole assignment."""
+    kind, expression, _ = _BASE_PATTERNS[0]
+    matches = re.finditer(expression, text, re.ASCII)
+    return {Span(kind, *match.span("value")): match.start() for match in matches}
+
+
 def _not_inside(spans: list[Span], others: list[Span]) -> list[Span]:
     """Keep the spans that none of the ``others``, which are ordered by start, contains."""
     starts = [other.start for other in others]
@@ -207,7 +226,7 @@ def _not_inside(spans: list[Span], others: list[Span]) -> list[Span]:
 
 def _redact(text: str, findings: Iterable[tuple], mask: str) -> str:
     parts, position = [], 0
-    for _, start, end, _ in findings:
+    for _, start, end, *_ in findings:
         if start >= position:
             parts += [text[position:start], mask]
         position = max(position, end)

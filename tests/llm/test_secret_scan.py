@@ -32,11 +32,11 @@ PIECES = [*"=: '\"é😀ſ", "Token", "ecret", "API_key", "AKIA", "12" * 4, "abc
 SAMPLES = [Sample("key = ", "aB3dE5gH", " and"), Sample("", "é", ""), Sample("x" * 40, "01", "y")]
 
 
-def base_spans(text):
+def base_spans(text, group=1):
     assignment = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = [(assignment, 6), ("(AKIA[A-Z0-9]+)", 20), ("([0-9a-f]+)", 24)]
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, shortest) in zip(BASE_KINDS, rules)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= shortest
@@ -138,10 +138,20 @@ def test_stored_documents_keep_their_base_spans_and_get_few_others(spark, medium
     texts = pq.read_table(f"{medium}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     found, n_with_more = rows(secret_spans(spark, medium)), 0
     for text, (_, *counts, digest, listed) in zip(texts, found, strict=True):
-        spans = base_spans(text)
+        spans = base_spans(text, group=0)
         base = [":".join(map(str, span)) for span in spans]
         assert counts == [sum(span[0] == kind for span in spans) for kind in BASE_KINDS]
         assert digest == sha256(",".join(base).encode()).hexdigest()
         assert set(base) <= set(listed.split(","))
         n_with_more += listed != ",".join(base)
     assert n_with_more <= 0.005 * len(texts)
+
+
+def test_listed_spans_cover_whole_assignments_in_the_order_of_their_starts(spark, tmp_path):
+    texts = [f"😀 Token = '{'ab' * 12}'", f"AKIA{'X' * 16}SECRET=changeme", "token=short", None]
+    table = pa.table({"doc_id": range(104), "text": [*texts, *map(prose, range(100))]})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    expected = ["assign:2:35,hex:11:35", "access:0:26,assign:20:35", "", ""]
+    for (*_, digest, listed), base in zip(rows(secret_spans(spark, str(tmp_path))), expected):
+        assert digest == sha256(base.encode()).hexdigest()
+        assert ",".join(span for span in listed.split(",") if span.startswith(BASE_KINDS)) == base
