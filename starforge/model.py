@@ -38,12 +38,14 @@ class Dimension(Table):
 
     ``describe`` derives the table's further columns from that text, if it has any. New keys
     normally start above every key that a fact holds, so that they cannot capture a dangling one;
-    in a ``gapless`` dimension, a plain append continues right after the highest stored key.
+    in a ``gapless`` dimension, a plain append continues right after the highest stored key. A
+    ``code_list`` has few members however many facts there are.
     """
 
     member: str
     describe: Callable[[DataFrame], DataFrame] | None = field(default=None, compare=False)
     gapless: bool = False
+    code_list: bool = False
 
 
 @dataclass(frozen=True)

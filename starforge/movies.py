@@ -95,10 +95,14 @@ FLAT_MOVIES = Table(
     schema_of(id=LONG, **dict.fromkeys(STANDARD_COLUMNS, TEXT) | MEASURE_TYPES | {"year": INT}),
 )
 
-DIM_GENRE = Dimension("dim_genre", schema_of(genre_id=LONG, genre_name=TEXT), "genre_name")
-DIM_RATING = Dimension("dim_rating", schema_of(rating_id=LONG, rating_code=TEXT), "rating_code")
+DIM_GENRE = Dimension(
+    "dim_genre", schema_of(genre_id=LONG, genre_name=TEXT), "genre_name", code_list=True
+)
+DIM_RATING = Dimension(
+    "dim_rating", schema_of(rating_id=LONG, rating_code=TEXT), "rating_code", code_list=True
+)
 DIM_COUNTRY = Dimension(
-    "dim_country", schema_of(country_id=LONG, country_name=TEXT), "country_name"
+    "dim_country", schema_of(country_id=LONG, country_name=TEXT), "country_name", code_list=True
 )
 DIM_COMPANY = Dimension(
     "dim_company", schema_of(company_id=LONG, company_name=TEXT), "company_name"

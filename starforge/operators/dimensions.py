@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starforge.model import Dimension, Link
 from starforge.operators.columns import stacked, union_all
-from starforge.operators.joins import lookup, with_count
+from starforge.operators.joins import join_each, lookup, with_count
 from starforge.operators.ordering import number_rows
 from starforge.operators.star import Star
 from starforge.scratch import materialize, materialize_measured
@@ -138,13 +138,19 @@ def dimension_rows(members: DataFrame, dimension: Dimension) -> DataFrame:
     return (dimension.describe(rows) if dimension.describe else rows).select(*dimension.columns)
 
 
-def lookup_keys(records: DataFrame, members: DataFrame, links: Sequence[Link]) -> DataFrame:
-    """Add the key of each link's value. A null or unknown value gives null and keeps the row."""
-    # Small dimensions are declared first. By their turn Spark knows that it can broadcast them.
-    for link in reversed(links):
-        keys = _members_as(members, link.dimension, link.key, link.value)
-        records = lookup(records, keys, [link.value])
-    return records
+def lookup_keys(
+    records: DataFrame, members: DataFrame, links: Sequence[Link], row_id: str = "row_id"
+) -> DataFrame:
+    """Add the key of each link's value to stored records; a null or unknown value gives null."""
+    links = links[::-1]
+    keys = {link: _members_as(members, link.dimension, link.key, link.value) for link in links}
+    growing = {link.value: keys[link] for link in links if not link.dimension.code_list}
+    keyed = join_each(records, row_id, growing)
+    # The code lists come last. By their turn Spark knows that it can broadcast them.
+    for link in links:
+        if link.dimension.code_list:
+            keyed = lookup(keyed, keys[link], [link.value])
+    return keyed.select(*records.columns, *[link.key for link in links])
 
 
 def _members_as(members: DataFrame, dimension: Dimension, key: str, value: str) -> DataFrame:

@@ -7,11 +7,16 @@ adaptive execution splits the partition of a hot key over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.key_sets import count_keys
+
+# With fewer rows, further stages cost more than the bytes that they could save.
+_MIN_ROWS_TO_JOIN_APART = 100_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table on columns of the same name, with nulls equal to each other.
@@ -25,6 +30,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
+def join_each(rows: DataFrame, row_id: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join each table on the column that it is listed under, shuffling whole rows only once.
+
+    A chain of joins would shuffle the ever wider rows for every table. Here only the integer
+    ``row_id`` and one column meet each table, and the findings come together under ``row_id``.
+    ``rows`` is read once per table, so it should be stored. Few rows, or rows whose ids repeat or
+    are null, take the chain, with the same result.
+    """
+    n_rows = rows.count() if len(tables) > 1 else 0
+    apart = n_rows >= _MIN_ROWS_TO_JOIN_APART and count_keys(rows, row_id) == n_rows
+    joined = rows
+    for column, table in tables.items():
+        if apart:
+            found = rows.select(row_id, column).where(F.isnotnull(column))
+            joined = joined.join(found.join(table, column, "left").drop(column), row_id, "left")
+        else:
+            joined = joined.join(table, column, "left")
+    return joined
+
+
 def repoint(rows: DataFrame, columns: Sequence[str], moves: DataFrame) -> DataFrame:
     """Replace keys in ``columns`` by a two-column table of old and new key; other keys stay."""
     for column in columns:

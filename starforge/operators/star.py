@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.model import Link, StarSpec, Table
-from starforge.operators.joins import lookup
+from starforge.operators.joins import join_each, lookup
+from starforge.operators.key_sets import possible_matches
 from starforge.operators.ranking import top_k
 from starforge.scratch import materialize_counted
 
@@ -52,9 +53,12 @@ class Star:
         return rows
 
     def flatten(self, facts: DataFrame | None = None) -> DataFrame:
-        """Add the columns of all dimensions to the given facts, or to all, and lose none."""
-        # Small dimensions are declared first. Joining them last keeps their text out of shuffles.
-        return self.join(self.facts if facts is None else facts, reversed(self.spec.links), "left")
+        """Add the columns of all dimensions to some stored facts, or to all, and lose none."""
+        links = self.spec.links[::-1]
+        growing = {link.key: self.role(link) for link in links if not link.dimension.code_list}
+        wide = join_each(self.facts if facts is None else facts, self.spec.fact.key, growing)
+        # Joining the code lists last keeps their text out of shuffles.
+        return self.join(wide, [link for link in links if link.dimension.code_list], "left")
 
     def matches(self, records: DataFrame, natural_key: Sequence[str], record_id: str) -> DataFrame:
         """Pair each fact's key with the ``record_id`` of the record that has its natural key.
@@ -62,13 +66,13 @@ class Star:
         ``records`` has one row per natural key. Text is compared and not surrogate keys, because a
         label may be stored under several. Nulls are equal, and a dangling key reads as null.
         """
-        return self._match(self._identities(natural_key), records, natural_key, record_id)
+        return self._match(self._candidates(records, natural_key), records, natural_key, record_id)
 
     def latest_matches(
         self, records: DataFrame, natural_key: Sequence[str], record_id: str
     ) -> DataFrame:
         """Like :meth:`matches`, but give each matched record only its highest fact key."""
-        facts = self._identities(natural_key)
+        facts = self._candidates(records, natural_key)
         latest = F.max(self.spec.fact.key).alias(self.spec.fact.key)
         # The copies of a much-repeated fact collapse before any join.
         distinct = facts.groupBy(*facts.columns[1:]).agg(latest)
@@ -91,18 +95,19 @@ class Star:
                 return best
         return top_k(self.join(self.facts, links), merit, k)
 
-    def _identities(self, natural_key: Sequence[str]) -> DataFrame:
-        """The fact key, followed by the columns that hold or lead to the natural key."""
+    def _candidates(self, records: DataFrame, natural_key: Sequence[str]) -> DataFrame:
+        """The key of each fact that may match, then what holds or leads to its natural key."""
         foreign_keys = {link.value: link.key for link in self.spec.links}
         columns = [foreign_keys.get(name, name) for name in natural_key]
-        return self.facts.select(self.spec.fact.key, *columns)
+        facts = self.facts.select(self.spec.fact.key, *columns)
+        if own_columns := [name for name in natural_key if name in facts.columns]:
+            # Most facts drop out here, before they would be shuffled to meet the dimensions.
+            facts = possible_matches(facts, records.select(*own_columns))
+        return facts
 
     def _match(
         self, facts: DataFrame, records: DataFrame, natural_key: Sequence[str], record_id: str
     ) -> DataFrame:
-        if own_columns := [name for name in natural_key if name in facts.columns]:
-            # Most facts drop out here, before they would be shuffled to meet the dimensions.
-            facts = lookup(facts, records.select(*own_columns).distinct(), own_columns, "left_semi")
         links = [link for link in self.spec.links if link.value in natural_key]
         named = self.join(facts, links, "left").select(self.spec.fact.key, *natural_key)
         matched = lookup(named, records.select(record_id, *natural_key), natural_key, "inner")

@@ -39,11 +39,11 @@ def incremental_upsert(
     warehouse = open_warehouse(spark, data_dir, output)
     before = warehouse.store.version
     warehouse.upsert(feed_records(warehouse, data_dir, use_aliases), NATURAL_KEY)
-    star = warehouse.star
-    facts = star.facts.join(warehouse.changes(before), "movie_id", "left").withColumns(
+    flat = warehouse.star.flatten()
+    facts = flat.join(warehouse.changes(before), "movie_id", "left").withColumns(
         {"action": F.coalesce("action", F.lit("kept")), "score": null_if_nan("score")}
     )
-    return star.flatten(facts).select("movie_id", "action", *MOVIE_STAR.record_columns)
+    return facts.select("movie_id", "action", *MOVIE_STAR.record_columns)
 
 
 def feed_change_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ from starforge.operators.dimensions import (
     stored_members,
 )
 from starforge.operators.joins import repoint
+from starforge.operators.key_sets import with_keys_of, without_keys_of
 from starforge.operators.ordering import row_numbers
 from starforge.operators.ranking import keep_first, keep_last
 from starforge.operators.star import Star
@@ -188,7 +189,7 @@ class Warehouse:
             changes = self._logged(updated, "updated").union(self._logged(inserted, "inserted"))
             stated = changes.join(lookup_keys(winners, members.all, links), ROW_ID)
             changed, n_changed, outdated = self._differences(stated.select(*fact.columns), updated)
-            unchanged = self.store.read(fact.name, outdated).join(changed, fact.key, "left_anti")
+            unchanged = without_keys_of(self.store.read(fact.name, outdated), changed, fact.key)
             written = {fact.name: unchanged.union(changed)} if n_changed else {}
             self.store.commit(
                 append={**written, self._load_log.name: changes},
@@ -250,7 +251,7 @@ class Warehouse:
         stored = self.star.facts.select(
             fact.key, values.alias("stored"), F.input_file_name().alias("file")
         )
-        compared = stated.join(stored.join(updated, fact.key, "left_semi"), fact.key, "left")
+        compared = stated.join(with_keys_of(stored, updated, fact.key), fact.key, "left")
         changed, figures = materialize_measured(
             compared.where(~values.eqNullSafe(F.col("stored"))).drop("stored"),
             n_rows=F.count("*"),
@@ -337,5 +338,5 @@ def _sort_out(
 ) -> tuple[tuple[DataFrame, int], tuple[DataFrame, int]]:
     """Store and count the matches, and then the ids of the records that have none."""
     matched, n_matched = materialize_counted(matches)
-    unmatched = records.select(ROW_ID).join(matched.select(ROW_ID).distinct(), ROW_ID, "left_anti")
+    unmatched = without_keys_of(records.select(ROW_ID), matched, ROW_ID)
     return (matched, n_matched), materialize_counted(unmatched)

@@ -1,5 +1,6 @@
 """Building input tables and comparing results."""
 
+import re
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -19,6 +20,12 @@ from starforge.sources.store import TableStore
 
 TABLES = [RAW_LINES, CLEANED_LINES, FEED, *MOVIE_STAR.tables]
 
+# The columns by which facts and records meet the dimensions that grow with them.
+GROWING_LINKS = {
+    *("company_id", "director_id", "writer_id", "star_id", "date_id"),
+    *("company_name", "director", "writer", "star", "release_label"),
+}
+
 
 def write_table(path, table, rows):
     """Write rows given as dicts, whose absent columns are null, or as whole tuples."""
@@ -147,6 +154,25 @@ def recording_writes(describe):
         yield descriptions
 
 
+def shuffles(frame):
+    """List for each shuffle in a frame's plan its first key and the columns that it carries."""
+    text = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    exchange = r"\) Exchange\nInput (.*)\nArguments: hashpartitioning\((?:coalesce\()?(\w+)"
+    return [(key, re.findall(r"(\w+)#", columns)) for columns, key in re.findall(exchange, text)]
+
+
+def run_as_if_large(spark, job, data_dir):
+    """Run a job as on large tables; return its rows, and by which keys it shuffled whole facts."""
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch("starforge.operators.joins._MIN_ROWS_TO_JOIN_APART", 0),
+        recording_writes(shuffles) as written,
+    ):
+        result = job(spark, data_dir)
+        keys = [key for key, columns in sum(written, shuffles(result)) if "gross" in columns]
+        return result.toArrow(), keys
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change settings of the session for the length of a block."""
