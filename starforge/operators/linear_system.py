@@ -1,110 +1,218 @@
-"""Solving a sparse linear system that has one unknown for each node of a graph."""
+"""Solving a sparse linear system that has one unknown for each node of a graph.
+
+Nodes and edges are dealt over shards of bounded size, each of which is one row of arrays. Which
+numbers two shards exchange is worked out once, so a step shuffles neither edges nor node ids.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import sys
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.measures import total
-from starforge.operators.graph import both_directions
-from starforge.scratch import materialize_measured, scratch_scope
+from starforge.scratch import materialize, materialize_measured, scratch_scope
+
+# Tasks carry this module's functions with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_VECTORS = ("diagonal", "value", "residual", "direction", "image")
+_STATE = (
+    "shard int, diagonal array<double>, value array<double>, residual array<double>,"
+    " direction array<float>, image array<double>"
+)
+_MATRIX = "shard int, one array<int>, other array<int>, weight array<double>"
+_NEEDS = "home array<int>, slots array<array<int>>"
+_SUMS = "shard int, sender int, numbers array<double>"
 
-_SHARD = ["neighbour", "shard"]
-_MIN_EDGES_PER_PARTITION = 100_000
+# A node's address is its shard, followed by so many bits for its slot in that shard's arrays.
+_SLOT_BITS = 32
+_PLACE = ["_shard", "_slot"]
 
 
 def solve_on_graph(
     nodes: DataFrame,
     edges: DataFrame,
     is_solved: Column,
-    edges_per_shard: int = 10_000,
+    edges_per_shard: int = 1_000_000,
     max_steps: int = 1_000,
 ) -> DataFrame:
     """Find the ``value`` of each ``node`` in a symmetric, positive definite system.
 
     A node's equation is ``diagonal * value + sum(weight * neighbour's value) = target``. ``nodes``
     has the columns ``node``, ``diagonal``, ``target`` and ``n_edges``; ``edges`` has its two ends
-    and ``weight``. ``is_solved`` is an aggregate over the nodes with their ``value`` and
-    ``residual``, and ends the search when it is true.
+    and ``weight``. ``is_solved`` is an aggregate over the ``diagonal``, ``value`` and ``residual``
+    of the nodes, and ends the search when it is true.
 
     The method is conjugate gradients with a diagonal preconditioner, arranged so that each step
-    needs one pass over the data (Chronopoulos and Gear, 1989). The edges are shuffled only once.
+    needs one pass over the edges. These are shuffled only before the first step.
     """
-    with scratch_scope(nodes.sparkSession) as keep:
-        n_shards = F.ceil(F.col("n_edges") / edges_per_shard)
-        state, size = materialize_measured(
-            nodes.withColumn("n_shards", n_shards), n_edges=total("n_edges")
+    spark = nodes.sparkSession
+    with scratch_scope(spark) as keep:
+        nodes, size = materialize_measured(
+            nodes,
+            n_nodes=F.count("*"),
+            n_ends=total("n_edges"),
+            scale=F.max(F.abs(F.col("target") / F.col("diagonal")).cast("double")),
+        )
+        n_shards = ceil(max(size["n_ends"] / 2, size["n_nodes"], 1) / edges_per_shard)
+        # Adaptive execution does not merge the partitions of a cached frame, however small.
+        n_partitions = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        placed = materialize(_place_nodes(nodes, n_shards))
+        packed = materialize(_pack_edges(edges, placed))
+        state = materialize(_first_state(placed, size["scale"] or 1.0))
+        matrix, routes = (
+            frame.repartition(n_partitions, "shard").sortWithinPartitions("shard").persist()
+            for frame in (packed.drop("home", "slots"), materialize(_routes(packed)))
         )
-        matrix = _shard(edges, state, size["n_edges"]).persist()
-        zeros = dict.fromkeys(["value", "direction", "direction_image"], F.lit(0.0))
-        state = state.withColumns({"residual": F.col("target"), **zeros})
         try:
-            last_energy = last_length = float("inf")
             for _ in range(max_steps):
-                state, figures = materialize_measured(
-                    _with_image(state, matrix),
-                    energy=F.sum(_correction() * F.col("residual")),
-                    curvature=F.sum(_correction() * F.col("image")),
-                    is_solved=is_solved,
-                )
-                energy = figures["energy"]
-                if figures["is_solved"] or not energy:
-                    return keep(state.select(*nodes.columns, "value"))
-                momentum = energy / last_energy
-                length = energy / (figures["curvature"] - momentum * energy / last_length)
-                state = _advance(state, momentum, length)
-                last_energy, last_length = energy, length
+                state = materialize(_with_image(state, matrix, routes))
+                figures = _measure(state, is_solved)
+                if figures.is_solved or not figures.curvature:
+                    values = state.select("shard", F.posexplode("value"))
+                    solved = placed.join(values.toDF(*_PLACE, "value"), _PLACE)
+                    return keep(solved.select(*nodes.columns, "value"))
+                state = _advance(state, figures)
         finally:
             matrix.unpersist()
+            routes.unpersist()
     raise ArithmeticError(f"The system was not solved within {max_steps} steps.")
 
 
-def _shard(edges: DataFrame, nodes: DataFrame, n_edges: int) -> DataFrame:
-    """Deal the edges of each busy node out over its shards, so that no task holds all of them."""
-    busy = nodes.where(F.col("n_shards") > 1).select(F.col("node").alias("neighbour"), "n_shards")
-    shard = F.coalesce(F.pmod(F.xxhash64("node"), "n_shards"), F.lit(0))
-    # Adaptive execution does not merge the partitions of a cached frame, however small they are.
-    most_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_partitions = min(most_partitions, n_edges // _MIN_EDGES_PER_PARTITION + 1)
-    return (
-        both_directions(edges)
-        .join(busy, "neighbour", "left")
-        .select("node", "neighbour", shard.alias("shard"), "weight")
-        .repartition(n_partitions, *_SHARD)
-        .sortWithinPartitions(*_SHARD)
-    )
+def _place_nodes(nodes: DataFrame, n_shards: int) -> DataFrame:
+    shard = F.pmod(F.xxhash64("node"), F.lit(n_shards)).cast("int")
+    slot = F.row_number().over(Window.partitionBy("_shard").orderBy("node")) - 1
+    return nodes.withColumn("_shard", shard).withColumn("_slot", slot)
 
 
-def _correction() -> Column:
-    return F.col("residual") / F.col("diagonal")
+def _pack_edges(edges: DataFrame, placed: DataFrame) -> DataFrame:
+    """Gather each shard's edges, and list the ``slots`` of their ends in each ``home`` shard.
 
+    An edge goes to the shard of its less busy end, so that no task holds all edges of a busy node.
+    """
 
-def _with_image(state: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Add ``image``: the system's matrix times the vector of corrections."""
-    offers = state.select(
-        F.col("node").alias("neighbour"),
-        F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard"),
-        _correction().alias("correction"),
+    def pack(own: pa.Table) -> pa.Table:
+        ends = np.concatenate([own["one"].to_numpy(), own["other"].to_numpy()])
+        addresses, positions = np.unique(ends, return_inverse=True)
+        homes, slots = (part.astype(np.int32) for part in np.divmod(addresses, 1 << _SLOT_BITS))
+        homes, sizes = np.unique(homes, return_counts=True)
+        one, other = np.split(positions.astype(np.int32), 2)
+        arrays = {"one": one, "other": other, "weight": own["weight"].to_numpy()}
+        arrays |= {"home": homes, "slots": _cut(slots, sizes)}
+        row = {name: _cut(values, [len(values)]) for name, values in arrays.items()}
+        return pa.table({"shard": own["shard"][:1], **row})
+
+    address = F.shiftleft(F.col("_shard").cast("long"), _SLOT_BITS) + F.col("_slot")
+    places = placed.select("node", F.struct("n_edges", address.alias("address")))
+    located = edges.select(*edges.columns[:2], F.col("weight").cast("double"))
+    located = located.toDF("one_node", "other_node", "weight")
+    for end in ("one", "other"):
+        located = located.join(places.toDF(f"{end}_node", end), f"{end}_node")
+    quiet, busy = F.least("one", "other").address, F.greatest("one", "other").address
+    shard = F.shiftright(quiet, _SLOT_BITS).cast("int")
+    dealt = located.select(shard, quiet, busy, "weight").toDF("shard", "one", "other", "weight")
+    return dealt.groupBy("shard").applyInArrow(pack, f"{_MATRIX}, {_NEEDS}")
+
+
+def _routes(packed: DataFrame) -> DataFrame:
+    """List for each shard which of its ``slots`` every ``receiver`` needs, in their order."""
+    needs = packed.select(F.col("shard").alias("receiver"), F.inline(F.arrays_zip("home", "slots")))
+    routes = F.sort_array(F.collect_list(F.struct("receiver", "slots")))
+    return needs.groupBy(F.col("home").alias("shard")).agg(routes.alias("routes"))
+
+
+def _first_state(placed: DataFrame, scale: float) -> DataFrame:
+    numbers = [F.col(name).cast("double").alias(name) for name in ("diagonal", "target")]
+    shards = placed.groupBy(F.col("_shard").alias("shard")).agg(
+        F.sort_array(F.collect_list(F.struct("_slot", *numbers))).alias("nodes")
+    )
+    direction = F.transform("nodes", lambda node: node.target / node.diagonal / scale)
+    return shards.select(
+        "shard",
+        "nodes.diagonal",
+        F.array_repeat(F.lit(0.0), F.size("nodes")).alias("value"),
+        F.col("nodes.target").alias("residual"),
+        direction.cast("array<float>").alias("direction"),
     )
-    from_neighbours = matrix.join(offers, _SHARD).select(
-        "node", (F.col("weight") * F.col("correction")).alias("image")
+
+
+def _with_image(state: DataFrame, matrix: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add ``image``: the system's matrix times ``direction``."""
+
+    def multiply(edges: pa.Table, offers: pa.Table) -> pa.Table:
+        offers = offers.sort_by("sender")
+        offered = _joined(offers, "numbers")
+        one, other, weight = (_joined(edges, name) for name in ("one", "other", "weight"))
+        sums = np.bincount(one, weight * offered[other], len(offered))
+        sums += np.bincount(other, weight * offered[one], len(offered))
+        numbers = _cut(sums, pc.list_value_length(offers["numbers"]).to_numpy())
+        return pa.table({"shard": offers["sender"], "sender": offers["shard"], "numbers": numbers})
+
+    def add_up(own: pa.Table, sums: pa.Table) -> pa.Table:
+        image = _joined(own, "diagonal") * _joined(own, "direction")
+        if sums.num_rows:
+            received = _joined(sums.sort_by("sender"), "numbers")
+            image += np.bincount(_joined(own, "slots"), received, len(image))
+        return own.drop_columns("slots").append_column("image", _cut(image, [len(image)]))
+
+    def offer(route: Column) -> Column:
+        numbers = F.transform(route.slots, lambda slot: F.col("direction")[slot])
+        return F.struct(route.receiver.alias("shard"), numbers.alias("numbers"))
+
+    # The routes are already in the order that this join needs; a broadcast would move them.
+    routed = state.join(routes.hint("merge"), "shard", "left")
+    offers = routed.select(F.col("shard").alias("sender"), F.inline(F.transform("routes", offer)))
+    sums = matrix.groupBy("shard").cogroup(offers.groupBy("shard")).applyInArrow(multiply, _SUMS)
+    own = routed.select(*state.columns, F.flatten("routes.slots").alias("slots"))
+    return own.groupBy("shard").cogroup(sums.groupBy("shard")).applyInArrow(add_up, _STATE)
+
+
+def _measure(state: DataFrame, is_solved: Column) -> Row:
+    diagonal, _, residual, direction, image = map(F.col, _VECTORS)
+    figures = state.select(F.inline(F.arrays_zip(*_VECTORS))).agg(
+        F.sum(direction * residual).alias("slope"),
+        F.sum(direction * image).alias("curvature"),
+        F.sum(image * residual / diagonal).alias("overlap"),
+        F.sum(image * image / diagonal).alias("image_energy"),
+        F.max(F.abs(residual / diagonal)).alias("scale"),
+        is_solved.alias("is_solved"),
     )
-    # Each node's own row joins the sum, which carries its other columns along without a join.
-    own = state.withColumn("image", F.col("residual"))
-    return (
-        own.unionByName(from_neighbours, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*[F.sum(name).alias(name) for name in own.columns if name != "node"])
+    return figures.first()
+
+
+def _advance(state: DataFrame, figures: Row) -> DataFrame:
+    """Go to the lowest point along the direction, and turn to one that is conjugate to it.
+
+    The direction is scaled to about 1 and rounded to single precision, which halves what shards
+    offer each other. Values and residuals follow the rounded direction in double precision, so the
+    answer is no less exact.
+    """
+    length = figures.slope / figures.curvature
+    momentum = (length * figures.image_energy - figures.overlap) / figures.curvature
+    scale = figures.scale or 1.0
+    value = F.zip_with("value", "direction", lambda old, step: old + length * step)
+    residual = F.zip_with("residual", "image", lambda old, step: old - length * step)
+    correction = F.zip_with(residual, "diagonal", lambda rest, diagonal: rest / diagonal)
+    direction = F.zip_with(correction, "direction", lambda new, old: (new + momentum * old) / scale)
+    return state.select(
+        "shard",
+        "diagonal",
+        value.alias("value"),
+        residual.alias("residual"),
+        direction.cast("array<float>").alias("direction"),
     )
 
 
-def _advance(state: DataFrame, momentum: float, length: float) -> DataFrame:
-    turned = {
-        "direction": _correction() + momentum * F.col("direction"),
-        "direction_image": F.col("image") + momentum * F.col("direction_image"),
-    }
-    moved = {
-        "value": F.col("value") + length * F.col("direction"),
-        "residual": F.col("residual") - length * F.col("direction_image"),
-    }
-    return state.withColumns(turned).withColumns(moved)
+def _joined(table: pa.Table, name: str) -> np.ndarray:
+    return pc.list_flatten(table[name]).to_numpy()
+
+
+def _cut(values: np.ndarray | pa.Array, sizes: np.ndarray | list[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), values)
