@@ -40,3 +40,7 @@ def test_joining_apart_equals_a_chain_even_if_ids_repeat_or_are_null(spark, ids)
 def test_a_merge_shuffles_no_whole_fact_to_a_dimension(spark, awkward):
     keys = assert_right_and_narrow(spark, awkward, "incremental_upsert")
     assert keys.count("movie_id") == 3, "to compare, to flatten and to meet the log, not to rewrite"
+
+
+def test_the_wide_table_shuffles_no_whole_fact_to_a_dimension(spark, awkward):
+    assert_right_and_narrow(spark, awkward, "star_wide_table")
