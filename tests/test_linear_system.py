@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators.linear_system import solve_on_graph
+from starforge.plans.models.ratings import director_star_effects
 from tests.support import recording_writes, rows, shuffles
 
 
@@ -28,3 +29,9 @@ def test_steps_shuffle_only_shards_even_with_huge_targets_loops_and_lone_nodes(s
     values = [value for _, value in rows(solved["node", "value"])]
     assert values == pytest.approx(np.linalg.solve(system, targets), rel=1e-9)
     assert set(sum(keys, [])) == {"shard"}
+
+
+def test_the_steps_of_a_rating_shuffle_only_shards(spark, awkward):
+    with recording_writes(step_shuffles) as keys:
+        director_star_effects(spark, awkward)
+    assert set(sum(keys, [])) == {"shard"}
