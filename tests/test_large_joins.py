@@ -48,3 +48,7 @@ def test_the_wide_table_shuffles_no_whole_fact_to_a_dimension(spark, awkward):
 
 def test_an_append_shuffles_no_whole_fact_to_a_dimension(spark, awkward):
     assert_right_and_narrow(spark, awkward, "star_append_load")
+
+
+def test_the_csv_export_shuffles_no_whole_fact_to_a_dimension(spark, awkward):
+    assert_right_and_narrow(spark, awkward, "star_csv_export")
