@@ -24,8 +24,9 @@ def incremental_dedup(
     warehouse = open_warehouse(spark, data_dir, output)
     before = warehouse.store.version
     report = warehouse.append_new(feed_records(warehouse, data_dir, use_aliases), NATURAL_KEY)
-    appended = warehouse.newest_facts(report.n_inserted).join(warehouse.changes(before), "movie_id")
-    return warehouse.star.flatten(appended).select("movie_id", "row_id", *MOVIE_STAR.record_columns)
+    appended = warehouse.star.flatten(warehouse.newest_facts(report.n_inserted))
+    traced = appended.join(warehouse.changes(before), "movie_id")
+    return traced.select("movie_id", "row_id", *MOVIE_STAR.record_columns)
 
 
 def incremental_upsert(

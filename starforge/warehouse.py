@@ -165,7 +165,7 @@ class Warehouse:
             choose = partial(_one_per_key, records, natural_key, keep_first)
             firsts, n_records = self._while_finding_keys(choose)
             stored = self.star.latest_matches(firsts, natural_key, ROW_ID)
-            new, n_new = materialize_counted(firsts.join(stored, ROW_ID, "left_anti"))
+            new, n_new = materialize_counted(without_keys_of(firsts, stored, ROW_ID))
             members = self._insert(new, n_new, merging=True)
             return LoadReport.of(members, n_records=n_records, n_inserted=n_new)
 

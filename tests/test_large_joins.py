@@ -52,3 +52,8 @@ def test_an_append_shuffles_no_whole_fact_to_a_dimension(spark, awkward):
 
 def test_the_csv_export_shuffles_no_whole_fact_to_a_dimension(spark, awkward):
     assert_right_and_narrow(spark, awkward, "star_csv_export")
+
+
+def test_known_movies_are_dropped_without_shuffling_the_records(spark, awkward):
+    keys = assert_right_and_narrow(spark, awkward, "incremental_dedup")
+    assert keys.count("row_id") == 1, "only to look up the keys of the new movies"
