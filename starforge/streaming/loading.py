@@ -93,10 +93,8 @@ def stream_star_load(spark: SparkSession, data_dir: str, output: str | None = No
     store = TableStore(spark, output)
     start_star_load(replay(data_dir, FEED, store), store).awaitTermination()
     warehouse = Warehouse(store, MOVIE_STAR)
-    star = warehouse.star
-    return star.flatten(star.facts.join(warehouse.changes(), "movie_id")).select(
-        "row_id", "movie_id", "movie_name", *MEMBER_COLUMNS, "full_date", *MEASURES
-    )
+    flat = warehouse.star.flatten().join(warehouse.changes(), "movie_id")
+    return flat.select("row_id", "movie_id", "movie_name", *MEMBER_COLUMNS, "full_date", *MEASURES)
 
 
 def _sort_out(lines: DataFrame, *origin: str) -> dict[str, DataFrame]:

@@ -57,3 +57,9 @@ def test_the_csv_export_shuffles_no_whole_fact_to_a_dimension(spark, awkward):
 def test_known_movies_are_dropped_without_shuffling_the_records(spark, awkward):
     keys = assert_right_and_narrow(spark, awkward, "incremental_dedup")
     assert keys.count("row_id") == 1, "only to look up the keys of the new movies"
+
+
+def test_a_streamed_load_shuffles_no_whole_fact_to_a_dimension(spark, awkward):
+    result, keys = run_as_if_large(spark, JOBS["stream_star_load"], awkward)
+    assert_same_rows(result.drop_columns("movie_id"), sql(awkward, "{{streamed_facts}}"))
+    assert not GROWING_LINKS & set(keys)
