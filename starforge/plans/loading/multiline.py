@@ -34,13 +34,13 @@ def load_multiline_files(
         with reporting_dropped_lines() as dropped:
             records = csv_lines(spark, folder, multi_line=True)
             rows = materialize(standard_rows(records, dropped, extra_columns=extra_columns))
-        warehouse.append(line_records(rows.drop(*extra_columns)))
+        report = warehouse.append(line_records(rows.drop(*extra_columns)))
         if flat:
             append_flat(rows.drop(*extra_columns), warehouse.store)
         extras = keep(rows.select("line_id", *extra_columns))
 
     origins = warehouse.changes(before).withColumnRenamed(ROW_ID, "line_id")
-    loaded = warehouse.star.facts.join(origins.join(extras, "line_id"), "movie_id")
-    return warehouse.star.flatten(loaded).select(
+    loaded = warehouse.star.flatten(warehouse.newest_facts(report.n_inserted))
+    return loaded.join(origins.join(extras, "line_id"), "movie_id").select(
         *extra_columns, "movie_id", "movie_name", *MEMBER_COLUMNS, *MEASURES
     )
