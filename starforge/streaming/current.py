@@ -20,7 +20,7 @@ from starforge.operators.ranking import keep_last, top_k_per_group
 from starforge.plans.inputs import timed_records
 from starforge.scratch import materialize
 from starforge.sources.store import LoadId, TableStore
-from starforge.streaming.revisions import track_revisions
+from starforge.streaming.revisions import STATE_GROUPS, track_revisions
 from starforge.streaming.runner import replay, start_committing
 from starforge.streaming.upserts import KeyedTable
 
@@ -59,15 +59,15 @@ def start_latest_movies(
 
 
 def start_company_totals(
-    feed: DataFrame, store: TableStore, every: str | None = None
+    feed: DataFrame, store: TableStore, every: str | None = None, state_groups: int = STATE_GROUPS
 ) -> StreamingQuery:
     """Keep the totals of each company's current movies, removing a company that has none left.
 
     A batch takes each revised movie's old figures out of the sums and adds its new ones, so no
     stored movie is read. The sums are exact decimals; out of a floating-point sum, one absurd score
-    could never be taken back.
+    could never be taken back. For ``state_groups``, see :func:`track_revisions`.
     """
-    revisions = _revisions(feed)
+    revisions = _revisions(feed, state_groups)
     movies = current_movies(store).create(_current(revisions).schema)
     sums = KeyedTable(store, "company_sums", ["company_name", "magnitude"])
     sums.create(_added_up(_contributions(revisions)).schema)
@@ -86,15 +86,19 @@ def start_company_totals(
 
 
 def start_top_grossing(
-    feed: DataFrame, store: TableStore, every: str | None = None, k: int = 10
+    feed: DataFrame,
+    store: TableStore,
+    every: str | None = None,
+    k: int = 10,
+    state_groups: int = STATE_GROUPS,
 ) -> StreamingQuery:
     """Keep the ``k`` highest-grossing current movies of each genre in ``top_grossing``.
 
     A list normally needs only its old entries and the batch. When a listed movie loses gross or
     leaves its genre, one outside the list may move up, and the stored movies of that genre alone
-    are read.
+    are read. For ``state_groups``, see :func:`track_revisions`.
     """
-    revisions = _revisions(feed)
+    revisions = _revisions(feed, state_groups)
     movies = movies_by_genre(store).create(_genre_moves(revisions).drop("has_left").schema)
     store.create_tables([Table(LEADERS_TABLE, _leaders(movies.read(), k).schema)])
 
@@ -154,9 +158,9 @@ def _latest_records(feed: DataFrame) -> DataFrame:
     return keep_last(_statements(feed), NATURAL_KEY, recency, F.count("*").alias("n_records"))
 
 
-def _revisions(feed: DataFrame) -> DataFrame:
+def _revisions(feed: DataFrame, n_groups: int) -> DataFrame:
     stated = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', as_of)")
-    return track_revisions(_statements(feed), NATURAL_KEY, [stated, F.col("row_id")])
+    return track_revisions(_statements(feed), NATURAL_KEY, [stated, F.col("row_id")], n_groups)
 
 
 def _current(revisions: DataFrame) -> DataFrame:

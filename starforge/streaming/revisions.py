@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
@@ -13,14 +15,23 @@ from pyspark.sql.streaming.state import GroupState
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _HEX_DIGITS = 16
 
+STATE_GROUPS = 1 << 12
 
-def track_revisions(stream: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+
+def track_revisions(
+    stream: DataFrame, keys: Sequence[str], order: Sequence[Column], n_groups: int = STATE_GROUPS
+) -> DataFrame:
     """Give each key that a batch mentions its latest row ``before`` and ``after`` that batch.
 
     Later means higher in ``order``, which are 64-bit integers and never null. ``before`` is null
     for a new key, and ``n_records`` counts the key's rows so far. An aggregate could give only the
     new row; with the old one too, whatever the key counted toward can be corrected without reading
     a table.
+
+    Calling a stateful function costs far more than revising a row, so the keys are hashed into
+    ``n_groups`` that each take one call and one compressed entry of state. A batch rewrites the
+    groups that it mentions. Allow one for every few thousand keys, and keep the number for the life
+    of a checkpoint.
     """
 
     def fold_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,13 +44,17 @@ def track_revisions(stream: DataFrame, keys: Sequence[str], order: Sequence[Colu
     def revise(
         _: tuple, parts: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        before, n_records = state.getOption or (None, 0)
-        after = before or ""
+        known = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+        before = {}
         for part in parts:
-            after = max(after, *part["entry_max"].tolist())
-            n_records += sum(part["count_all"].tolist())
-        state.update((after, n_records))
-        yield pd.DataFrame({"before": [before], "after": [after], "n_records": [n_records]})
+            columns = (part[name].tolist() for name in ("key", "entry_max", "count_all"))
+            for key, entry, n_new in zip(*columns):
+                latest, n_records = known.get(key, (None, 0))
+                before.setdefault(key, latest)
+                known[key] = (max(latest or "", entry), n_records + n_new)
+        state.update((zlib.compress(json.dumps(known).encode(), level=1),))
+        revisions = [(displaced, *known[key]) for key, displaced in before.items()]
+        yield pd.DataFrame(revisions, columns=["before", "after", "n_records"])
 
     # An entry is a row as JSON behind its place in the order, so the greatest is the latest.
     places = [F.lpad(F.hex(value.bitwiseXOR(-(2**63))), _HEX_DIGITS, "0") for value in order]
@@ -49,11 +64,12 @@ def track_revisions(stream: DataFrame, keys: Sequence[str], order: Sequence[Colu
     )
     revised = (
         entries.mapInArrow(fold_repeats, "key string, entry_max string, count_all long")
-        .groupBy("key")
+        .withColumn("group", F.pmod(F.xxhash64("key"), F.lit(n_groups)))
+        .groupBy("group")
         .applyInPandasWithState(
             revise,
             outputStructType="before string, after string, n_records long",
-            stateStructType="entry string, n_records long",
+            stateStructType="known binary",
             outputMode="update",
             timeoutConf="NoTimeout",
         )

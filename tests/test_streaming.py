@@ -169,6 +169,15 @@ def test_a_revision_moves_the_totals_without_reading_any_stored_movie(deliver, o
     assert rows(company_totals(store).read()) == totals
 
 
+def test_top_lists_keep_many_movies_in_one_entry_of_state(spark, awkward, output):
+    store = TableStore(spark, output)
+    query = start_top_grossing(replay(awkward, FEED, store), store, state_groups=2)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    expected = sql(awkward, "{{stream_top_grossing}}")
+    assert_same_rows(store.read("top_grossing")[expected.column_names], expected)
+
+
 def test_a_setback_reads_only_the_movies_of_its_genre(deliver):
     comedies = [movie(f"Comedy {n}", 1, n, genre="Comedy") for n in range(30)]
     deliver(start_top_grossing, movie("A", 1, 30), movie("B", 1, 20), *comedies, k=1)
