@@ -178,6 +178,14 @@ def test_top_lists_keep_many_movies_in_one_entry_of_state(spark, awkward, output
     assert_same_rows(store.read("top_grossing")[expected.column_names], expected)
 
 
+def test_company_totals_keep_many_movies_in_one_entry_of_state(spark, awkward, output):
+    store = TableStore(spark, output)
+    query = start_company_totals(replay(awkward, FEED, store), store, state_groups=2)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert_same_rows(company_totals(store).read(), sql(awkward, "{{stream_company_totals}}"))
+
+
 def test_a_setback_reads_only_the_movies_of_its_genre(deliver):
     comedies = [movie(f"Comedy {n}", 1, n, genre="Comedy") for n in range(30)]
     deliver(start_top_grossing, movie("A", 1, 30), movie("B", 1, 20), *comedies, k=1)
