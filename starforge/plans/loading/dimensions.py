@@ -86,7 +86,9 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     records = materialize(movie_records(read_feed(spark, data_dir)))
     stored = stored_members(open_star(spark, data_dir), MOVIE_STAR.dimensions)
     keys = materialize(key_map(distinct_members(records, LINKS, "row_id"), stored))
-    misses = [(F.isnotnull(link.value) & F.isnull(link.key)).cast("int") for link in LINKS]
-    return lookup_keys(records, keys, LINKS).select(
-        "row_id", *FACT_MOVIES.columns[1:], reduce(add, misses).alias("n_misses")
+    # Counting the values first spares the records from carrying them through the lookups.
+    n_values = reduce(add, [F.isnotnull(link.value).cast("int") for link in LINKS])
+    n_keys = reduce(add, [F.isnotnull(link.key).cast("int") for link in LINKS])
+    return lookup_keys(records.withColumn("n_values", n_values), keys, LINKS).select(
+        "row_id", *FACT_MOVIES.columns[1:], (F.col("n_values") - n_keys).alias("n_misses")
     )

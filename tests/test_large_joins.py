@@ -63,3 +63,7 @@ def test_a_streamed_load_shuffles_no_whole_fact_to_a_dimension(spark, awkward):
     result, keys = run_as_if_large(spark, JOBS["stream_star_load"], awkward)
     assert_same_rows(result.drop_columns("movie_id"), sql(awkward, "{{streamed_facts}}"))
     assert not GROWING_LINKS & set(keys)
+
+
+def test_looking_up_keys_shuffles_no_whole_record_to_a_dimension(spark, awkward):
+    assert_right_and_narrow(spark, awkward, "build_fact")
