@@ -17,11 +17,14 @@ from starforge.operators.columns import stacked, union_all
 from starforge.operators.joins import join_each, lookup, with_count
 from starforge.operators.ordering import number_rows
 from starforge.operators.star import Star
-from starforge.scratch import materialize, materialize_measured
+from starforge.scratch import materialize_counted, materialize_measured
 
 MEMBER = ["table_name", "member_name"]
 _MEMBER_KEY = ["table_name", "member_id"]
 
+# About as many names as fit into the 10 MB that Spark broadcasts by default.
+_MAX_SMALL_DELIVERY = 500_000
+
 
 @dataclass(frozen=True)
 class KeyedMembers:
@@ -92,14 +95,13 @@ def dangling_keys(star: Star) -> DataFrame:
 
 def key_map(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each wanted member its ``member_id``: the highest stored, or null for a new member."""
+    wanted, n_wanted = materialize_counted(wanted)
+    highest = F.max("member_id").alias("member_id")
+    if n_wanted > _MAX_SMALL_DELIVERY:
+        return wanted.join(stored.groupBy(*MEMBER).agg(highest), MEMBER, "left")
     # Once its size is known, a small delivery is broadcast and large dimensions are only scanned.
-    wanted = materialize(wanted)
     found = stored.join(wanted, MEMBER)
-    return (
-        found.unionByName(wanted, allowMissingColumns=True)
-        .groupBy(*wanted.columns)
-        .agg(F.max("member_id").alias("member_id"))
-    )
+    return found.unionByName(wanted, allowMissingColumns=True).groupBy(*wanted.columns).agg(highest)
 
 
 def assign_keys(wanted: DataFrame, stored: DataFrame, highest: Mapping[str, int]) -> KeyedMembers:

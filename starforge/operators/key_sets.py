@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.measures import total
 from starforge.scratch import materialize_counted
 
 _WORD, _BITS = "_word", "_bits"
@@ -19,7 +20,14 @@ _MAX_BROADCAST_WORDS = 2_000_000
 
 def count_keys(rows: DataFrame, key: str) -> int:
     """Count the distinct non-null values of an integer column."""
-    return _words(rows, F.col(key)).agg(F.sum(F.bit_count(_BITS))).first()[0] or 0
+    return row_and_key_counts(rows, key).select("n_keys").first()[0]
+
+
+def row_and_key_counts(rows: DataFrame, key: str) -> DataFrame:
+    """Give one row with ``n_rows`` and ``n_keys``, the distinct non-null values of ``key``."""
+    return _words(rows, F.col(key), F.count("*").alias("n_rows")).agg(
+        total("n_rows").alias("n_rows"), total(F.bit_count(_BITS)).alias("n_keys")
+    )
 
 
 def with_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -51,9 +59,9 @@ def _filter(rows: DataFrame, others: DataFrame, key: Column, keep_found: bool) -
     return marked.where(is_found if keep_found else ~is_found).drop(_WORD, _BITS)
 
 
-def _words(rows: DataFrame, key: Column) -> DataFrame:
+def _words(rows: DataFrame, key: Column, *figures: Column) -> DataFrame:
     own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), _bit(key))
-    return rows.groupBy(_word(key).alias(_WORD)).agg(F.bit_or(own_bit).alias(_BITS))
+    return rows.groupBy(_word(key).alias(_WORD)).agg(F.bit_or(own_bit).alias(_BITS), *figures)
 
 
 def _word(key: Column) -> Column:

@@ -32,7 +32,7 @@ from starforge.operators.dimensions import (
     stored_members,
 )
 from starforge.operators.joins import repoint
-from starforge.operators.key_sets import with_keys_of, without_keys_of
+from starforge.operators.key_sets import row_and_key_counts, with_keys_of, without_keys_of
 from starforge.operators.ordering import row_numbers
 from starforge.operators.ranking import keep_first, keep_last
 from starforge.operators.star import Star
@@ -126,10 +126,8 @@ class Warehouse:
         """Count the rows and the distinct keys that a reader now sees in each table."""
         star = self.star
         return union_all(
-            star[table].agg(
-                F.lit(table.name).alias("table_name"),
-                F.count("*").alias("n_rows"),
-                F.count_distinct(table.key).alias("n_keys"),
+            row_and_key_counts(star[table], table.key).select(
+                F.lit(table.name).alias("table_name"), "*"
             )
             for table in self.spec.tables
         )

@@ -5,9 +5,20 @@ from unittest.mock import patch
 import pytest
 
 from starforge.jobs import JOBS
+from starforge.operators.dimensions import MEMBER, key_map
 from starforge.operators.joins import join_each
 from starforge.operators.key_sets import count_keys, with_keys_of, without_keys_of
-from tests.support import GROWING_LINKS, assert_same_rows, rows, run_as_if_large, sql
+from starforge.plans.inputs import open_warehouse
+from tests.support import (
+    GROWING_LINKS,
+    assert_same_rows,
+    rows,
+    run_as_if_large,
+    session_settings,
+    shuffles,
+    sql,
+    write_tables,
+)
 
 
 def assert_right_and_narrow(spark, data, name):
@@ -67,3 +78,22 @@ def test_a_streamed_load_shuffles_no_whole_fact_to_a_dimension(spark, awkward):
 
 def test_looking_up_keys_shuffles_no_whole_record_to_a_dimension(spark, awkward):
     assert_right_and_narrow(spark, awkward, "build_fact")
+
+
+def test_table_sizes_are_exact_without_shuffling_every_key(spark, tmp_path, output):
+    facts = [{"movie_id": key} for key in (None, -(2**63), -1, 1, 1, 63, 64, 2**63 - 1)]
+    data = write_tables(tmp_path / "star", fact_movies=facts)
+    sizes = open_warehouse(spark, data, output).table_sizes()
+    assert rows(sizes)[-2:] == [("dim_rating", 0, 0), ("fact_movies", 8, 6)]
+    assert "movie_id" not in dict(shuffles(sizes))
+
+
+def test_a_large_delivery_shuffles_each_name_once_to_find_its_key(spark):
+    wanted = spark.createDataFrame([("a", "x", 1), ("a", "y", 2)], [*MEMBER, "first_seen"])
+    members = [("a", "x", 7), ("a", "x", 9), ("b", "y", 3)]
+    stored = spark.createDataFrame(members, [*MEMBER, "member_id"])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with patch("starforge.operators.dimensions._MAX_SMALL_DELIVERY", 1):
+            keyed = key_map(wanted, stored)
+        assert len(shuffles(keyed)) == 2
+    assert rows(keyed) == rows(key_map(wanted, stored)) == [("a", "x", 1, 9), ("a", "y", 2, None)]
