@@ -141,18 +141,25 @@ def dimension_rows(members: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def lookup_keys(
-    records: DataFrame, members: DataFrame, links: Sequence[Link], row_id: str = "row_id"
+    records: DataFrame,
+    members: DataFrame,
+    links: Sequence[Link],
+    row_id: str = "row_id",
+    numbers: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add the key of each link's value to stored records; a null or unknown value gives null."""
+    """Add the key of each link's value to stored records; a null or unknown value gives null.
+
+    For ``numbers``, see :func:`join_each`.
+    """
     links = links[::-1]
     keys = {link: _members_as(members, link.dimension, link.key, link.value) for link in links}
     growing = {link.value: keys[link] for link in links if not link.dimension.code_list}
-    keyed = join_each(records, row_id, growing)
+    keyed = join_each(records, row_id, growing, numbers)
     # The code lists come last. By their turn Spark knows that it can broadcast them.
     for link in links:
         if link.dimension.code_list:
             keyed = lookup(keyed, keys[link], [link.value])
-    return keyed.select(*records.columns, *[link.key for link in links])
+    return keyed.select(*records.columns, *[link.key for link in links], *(numbers or ()))
 
 
 def _members_as(members: DataFrame, dimension: Dimension, key: str, value: str) -> DataFrame:

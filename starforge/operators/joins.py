@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.key_sets import count_keys
@@ -33,13 +33,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
-def join_each(rows: DataFrame, row_id: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def join_each(
+    rows: DataFrame,
+    row_id: str,
+    tables: Mapping[str, DataFrame],
+    numbers: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Left-join each table on the column that it is listed under, shuffling whole rows only once.
 
     A chain of joins would shuffle the ever wider rows for every table. Here only the integer
     ``row_id`` and one column meet each table, and the findings come together under ``row_id``.
     ``rows`` is read once per table, so it should be stored. Few rows, or rows whose ids repeat or
     are null, take the chain, with the same result.
+
+    ``numbers`` are further columns that need only ``row_id`` but a shuffle of their own, as row
+    numbers do. They are found apart likewise.
     """
     n_rows = rows.count() if len(tables) > 1 else 0
     apart = n_rows >= _MIN_ROWS_TO_JOIN_APART and count_keys(rows, row_id) == n_rows
@@ -50,7 +58,9 @@ def join_each(rows: DataFrame, row_id: str, tables: Mapping[str, DataFrame]) ->
             joined = joined.join(found.join(table, column, "left").drop(column), row_id, "left")
         else:
             joined = joined.join(table, column, "left")
-    return joined
+    if numbers and apart:
+        return joined.join(rows.select(row_id).withColumns(numbers), row_id, "left")
+    return joined.withColumns(numbers or {})
 
 
 def repoint(rows: DataFrame, columns: Sequence[str], moves: DataFrame) -> DataFrame:

@@ -267,8 +267,7 @@ class Warehouse:
         members, (keys, last_key) = run_together(self.store.spark, [commit_members, find_keys])
         self.store.commit(
             append={
-                # Numbering comes last, so that it shuffles keys instead of names.
-                fact.name: lookup_keys(records, members.all, links).withColumn(fact.key, keys),
+                fact.name: lookup_keys(records, members.all, links, numbers={fact.key: keys}),
                 self._load_log.name: self._logged(records.withColumn(fact.key, keys), "inserted"),
             },
             counters={self._fact_key.counter: last_key + n_records},

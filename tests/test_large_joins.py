@@ -97,3 +97,10 @@ def test_a_large_delivery_shuffles_each_name_once_to_find_its_key(spark):
             keyed = key_map(wanted, stored)
         assert len(shuffles(keyed)) == 2
     assert rows(keyed) == rows(key_map(wanted, stored)) == [("a", "x", 1, 9), ("a", "y", 2, None)]
+
+
+def test_an_append_numbers_its_facts_without_shuffling_them_again(spark, awkward):
+    keys = assert_right_and_narrow(spark, awkward, "star_append_load")
+    # Code lists are shuffled to only because this test allows no broadcast at all.
+    others = [key for key in keys if not key.startswith(("genre", "rating", "country"))]
+    assert sorted(others) == ["movie_id", "row_id"], "to flatten, and to look up the keys"
