@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starforge.functions.measures import is_known
 from starforge.movies import DIM_PERSON, DIRECTOR, STAR
 from starforge.operators.graph import both_directions
+from starforge.operators.key_sets import with_keys_of
 from starforge.operators.linear_system import solve_on_graph
 from starforge.plans.inputs import open_star, real_members
 from starforge.scratch import materialize_measured
@@ -24,14 +25,13 @@ def director_star_effects(
     """
     star = open_star(spark, data_dir)
     roles = (DIRECTOR, STAR)
-    pairs = (
-        star.facts.where(is_known("score"))
-        .groupBy(*[role.key for role in roles])
-        .agg(F.count("*").alias("weight"), F.sum("score").alias("score_sum"))
-    )
+    rated = star.facts.where(is_known("score"))
     people = real_members(star, DIM_PERSON).select("person_id")
     for role in roles:
-        pairs = pairs.join(people.toDF(role.key), role.key)
+        rated = with_keys_of(rated, people.toDF(role.key), role.key)
+    pairs = rated.groupBy(*[role.key for role in roles]).agg(
+        F.count("*").alias("weight"), F.sum("score").alias("score_sum")
+    )
     pairs, overall = materialize_measured(pairs, mean=F.sum("score_sum") / F.sum("weight"))
     mean = F.lit(overall["mean"]).cast("double")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.linear_system import solve_on_graph
 from starforge.plans.models.ratings import director_star_effects
-from tests.support import recording_writes, rows, shuffles
+from tests.support import recording_writes, rows, session_settings, shuffles
 
 
 def step_shuffles(frame):
@@ -35,3 +35,13 @@ def test_the_steps_of_a_rating_shuffle_only_shards(spark, awkward):
     with recording_writes(step_shuffles) as keys:
         director_star_effects(spark, awkward)
     assert set(sum(keys, [])) == {"shard"}
+
+
+def test_scored_pairs_are_shuffled_once_and_not_to_meet_their_people(spark, awkward):
+    def pair_shuffles(frame):
+        return shuffles(frame) if "score_sum" in frame.columns else []
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with recording_writes(pair_shuffles) as written:
+            director_star_effects(spark, awkward)
+    assert [key for key, _ in sum(written, [])] == ["director_id"]
