@@ -37,7 +37,8 @@ def track_revisions(
     def fold_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark combines nothing before it shuffles to a stateful function.
         for batch in batches:
-            by_key = pa.table(batch).group_by("key")
+            # A task has one core, and must not wait for Arrow's threads in a forked worker.
+            by_key = pa.table(batch).group_by("key", use_threads=False)
             folded = by_key.aggregate([("entry", "max"), ([], "count_all")])
             yield from folded.select(["key", "entry_max", "count_all"]).to_batches()
 

@@ -23,6 +23,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _FOLDERS_PER_MERGE = 32
+# Tasks cannot share a Parquet row group, so with one per file a batch would leave most cores idle.
+_ROWS_PER_GROUP = 20_000
 
 
 def read_arrivals(
@@ -65,7 +67,8 @@ def replay(
     unseen = read_table(spark, data_dir, table).join(landed(), table.key, "left_anti")
     if n_unseen := unseen.count():
         file_size = min(rows_per_file, ceil(n_unseen / n_batches))
-        unseen.write.option("maxRecordsPerFile", file_size).parquet(landing, mode="append")
+        limits = {"maxRecordsPerFile": file_size, "parquet.block.row.count.limit": _ROWS_PER_GROUP}
+        unseen.write.options(**limits).parquet(landing, mode="append")
     even_share = max(1, ceil(len(landed().inputFiles()) / n_batches))
     return read_arrivals(spark, landing, table, min(files_per_batch, even_share))
 

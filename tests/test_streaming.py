@@ -210,3 +210,11 @@ def test_a_condition_on_the_first_key_skips_most_stored_rows(spark, output):
     assert len(one_shelf.collect()) == table.read(F.col("shelf") == 3).count() == 10_000
     scan = one_shelf._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
+def test_a_replayed_file_can_be_shared_among_tasks(spark, tmp_path, output):
+    feed = spark.range(150_000, numPartitions=1).toDF("row_id")
+    feed.write.parquet(str(tmp_path / "movie_feed.parquet"))
+    replay(str(tmp_path), FEED, TableStore(spark, output))
+    landed = [pq.read_metadata(file) for file in Path(output).glob("landing/*/*.parquet")]
+    assert [(file.num_rows, file.num_row_groups) for file in landed] == [(50_000, 3)] * 3
