@@ -27,6 +27,20 @@ _DIALECT = {
 # Naming the line end keeps a carriage return inside a value from being read back as one.
 CSV = FileLayout("csv", {**_DIALECT, "lineSep": "\n"})
 
+# Tasks cannot share a gzip file, so only many small ones are read in parallel.
+_MAX_RECORDS_PER_GZIP_FILE = 250_000
+
+
+def gzipped_csv() -> FileLayout:
+    """Give the layout of :data:`CSV` in ``.csv.gz`` files, which take about half the space."""
+    options = {
+        "compression": "gzip",
+        # The default level takes three times as long to save another tenth.
+        "zlib.compress.level": "BEST_SPEED",
+        "maxRecordsPerFile": str(_MAX_RECORDS_PER_GZIP_FILE),
+    }
+    return FileLayout(CSV.format, {**CSV.options, **options})
+
 
 def read_csv(
     spark: SparkSession,
